@@ -1,0 +1,5 @@
+"""Tests of the library. ``TEST_DATA_DIR`` names the folder with the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

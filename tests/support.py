@@ -1,12 +1,16 @@
-"""Comparing results, and running SQL definitions in DuckDB."""
+"""Building inputs, comparing results, and running SQL definitions in DuckDB."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavepool.sources.tables import SCHEMAS, table_path
 
@@ -18,6 +22,23 @@ SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
 }
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "binary": pa.binary(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+# As on a large archive: nothing fits a broadcast, and a shuffle keeps all its partitions.
+NOTHING_IS_SMALL = {
+    "spark.wavepool.broadcastBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def data_dir(scale: str) -> str:
@@ -25,6 +46,56 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """Rows of an input table, as tuples in schema order or as dicts; the rest is null."""
+    fields = dict(field.split() for field in SCHEMAS[name].split(", "))
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in fields.items()})
+    named = [row if isinstance(row, Mapping) else dict(zip(fields, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def write_inputs(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+    """An input folder with the given rows; all other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(str(folder), name))
+    return str(folder)
+
+
+def input_rows(input_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, without Spark."""
+    return pq.read_table(table_path(input_dir, name)).to_pylist()
+
+
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What a column expression gives for each value, in order."""
+    table = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+    return [row[0] for row in table.select(expression(F.col("x"))).collect()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def duckdb_over(input_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 
 _ESCAPE_CLASS_OR_END = re.compile(r"\\.|\[(?:\\.|[^\]])*\]|\$", re.DOTALL)
+_SYNTAX = re.compile(r"[\\.^$*+?()\[\]{}]")
 _NEVER = "(?!)"
 
 
@@ -18,6 +19,12 @@ def any_pattern(patterns: Iterable[str], ignore_case: bool = False) -> str:
     return f"(?iu){alternatives}" if ignore_case else alternatives
 
 
+def plain_alternatives(patterns: Iterable[str]) -> list[str] | None:
+    """The texts that patterns like ``TRUST|RELY`` stand for; ``None`` if they use other syntax."""
+    texts = [text for pattern in patterns for text in pattern.split("|")]
+    return None if any(_SYNTAX.search(text) for text in texts) else texts
+
+
 def any_text(texts: Iterable[str]) -> str:
     """One expression that matches the longest of several plain texts."""
     return any_pattern(re.escape(text) for text in sorted(texts, key=len, reverse=True))

@@ -10,7 +10,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wavepool.functions.patterns import any_pattern, whole_word
+from wavepool.functions.patterns import any_pattern, plain_alternatives, whole_word
+
+# Up to this many substring searches are faster than one regular expression.
+_FEW_TEXTS = 8
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -54,7 +57,11 @@ def match_labels_exact(labels: Sequence[str]) -> Column:
 
 def match_labels_regex(patterns: Iterable[str], ignore_case: bool = False) -> Column:
     """Variables in whose label one of the regular expressions is found."""
-    return F.col("var_label").rlike(any_pattern(patterns, ignore_case))
+    label, patterns = F.col("var_label"), list(patterns)
+    texts = plain_alternatives(patterns)
+    if texts is not None and len(texts) <= _FEW_TEXTS and not ignore_case:
+        return contains_any(label, texts)
+    return label.rlike(any_pattern(patterns, ignore_case))
 
 
 def exclude_labels(patterns: Iterable[str], whole_words: bool = False) -> Column:

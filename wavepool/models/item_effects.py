@@ -15,13 +15,13 @@ from wavepool.runtime import collect_at_most
 MAX_ITEMS = 4096
 
 
-def remove_item_effects(observations: DataFrame, by: Sequence[str]) -> DataFrame:
+def remove_item_effects(observations: DataFrame, by: Sequence[str], penalty: float = 1.0) -> DataFrame:
     """Add ``adjusted``: each ``value`` minus the effect of its item ``var``.
 
     There is one observation per group and item. With a level for each group, the effects minimize
-    ``sum((value - level - effect) ** 2) + sum(effect ** 2)``, and a group's level is then the mean
-    of its adjusted values. Spark eliminates the levels while it sums the normal equations, which
-    leaves one equation per item, whatever the number of groups.
+    ``sum((value - level - effect) ** 2) + penalty * sum(effect ** 2)``, and a group's level is then
+    the mean of its adjusted values. Spark eliminates the levels while it sums the normal equations,
+    which leaves one equation per item, whatever the number of groups.
 
     The observations are read three times, so pass them checkpointed.
     """
@@ -34,7 +34,7 @@ def remove_item_effects(observations: DataFrame, by: Sequence[str]) -> DataFrame
         groups.select("level", "k", F.inline("observed"))
         .groupBy("var")
         .agg(
-            (1 + F.sum(1 - 1 / F.col("k"))).alias("diagonal"),
+            (penalty + F.sum(1 - 1 / F.col("k"))).alias("diagonal"),
             F.sum(F.col("value") - F.col("level")).alias("excess"),
         )
     )

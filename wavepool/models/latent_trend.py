@@ -13,6 +13,10 @@ from wavepool.runtime import checkpoint, ship_with_tasks
 # still linked to the items of the years around it.
 LINKING_YEARS = 5
 
+# Items differ by about one logit and an observation errs by about 0.2. The ridge penalty that
+# expresses this is the ratio of the two variances.
+ITEM_PENALTY = 0.2**2
+
 # The standard deviations, in logits, that are considered for yearly change and for survey noise.
 DRIFT_GRID = np.geomspace(0.01, 1.0, 12)
 NOISE_GRID = np.geomspace(0.01, 1.0, 10)
@@ -42,7 +46,7 @@ def latent_series(shares: DataFrame) -> DataFrame:
     )
     period = ["country", "period"]
     by_period = observed.groupBy(*period, "var").agg(_mean_of_answers(F.col("logit")).alias("value"))
-    effects = remove_item_effects(by_period, period).select(
+    effects = remove_item_effects(by_period, period, ITEM_PENALTY).select(
         *period, "var", (F.col("value") - F.col("adjusted")).alias("effect")
     )
     yearly = (

@@ -1,16 +1,17 @@
 """Predicting an outcome from respondents' other answers, with ridge models from Spark ML.
 
 A table to predict has an ``outcome`` (null where unknown) and a boolean ``is_test``. Only rows that
-have an outcome and are not test rows are learned from.
+have an outcome and are not test rows are learned from. Predictors are categories, null included.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wavepool.runtime import checkpoint
@@ -19,67 +20,67 @@ from wavepool.runtime import checkpoint
 N_FEATURES = 1 << 14
 # The penalty weighs as much as this many rows, so it fades as the data grows.
 PRIOR_ROWS = 20.0
-MAX_ITERATIONS = 30
+MAX_PASSES = 30
 TOLERANCE = 1e-4
 # Predicted probabilities are ranked at this many decimals when measuring their quality.
 RANK_DECIMALS = 5
 
 
-def predict_probability(
-    table: DataFrame, categories: Sequence[str], numbers: Sequence[str]
-) -> DataFrame:
+def predict_probability(table: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Add ``prediction``: the probability that the 0-or-1 outcome is 1."""
-    table, training, n, constant = _prepare(table, categories, numbers, fallback=0.5)
-    if constant is not None:
-        return table.withColumn("prediction", F.lit(constant)).drop("features")
-    learner = LogisticRegression(predictionCol="", rawPredictionCol="", **_settings(n))
-    scored = learner.fit(training).transform(table)
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn("prediction", chance).drop("features", "probability")
+
+    def probability(score: Column) -> Column:
+        return 1 / (1 + F.exp(-score))
+
+    return _fit_and_predict(table, predictors, LogisticRegression(), probability, 0.5)
 
 
 def predict_number(
-    table: DataFrame,
-    categories: Sequence[str],
-    numbers: Sequence[str],
-    bounds: tuple[float, float],
+    table: DataFrame, predictors: Sequence[str], bounds: tuple[float, float]
 ) -> DataFrame:
     """Add ``prediction``: the expected outcome, kept within the bounds of its scale."""
-    table, training, n, constant = _prepare(table, categories, numbers, fallback=sum(bounds) / 2)
-    if constant is not None:
-        return table.withColumn("prediction", F.lit(constant)).drop("features")
-    scored = LinearRegression(solver="l-bfgs", **_settings(n)).fit(training).transform(table)
-    clipped = F.least(F.greatest("prediction", F.lit(bounds[0])), F.lit(bounds[1]))
-    return scored.withColumn("prediction", clipped).drop("features")
-
-
-def _prepare(
-    table: DataFrame, categories: Sequence[str], numbers: Sequence[str], fallback: float
-) -> tuple[DataFrame, DataFrame, int, float | None]:
-    """All rows and training rows with features, the latter's number, and their outcome if constant."""
+
+    def clipped(score: Column) -> Column:
+        return F.least(F.greatest(score, F.lit(bounds[0])), F.lit(bounds[1]))
+
+    learner = LinearRegression(solver="l-bfgs")
+    return _fit_and_predict(table, predictors, learner, clipped, sum(bounds) / 2)
+
+
+def _fit_and_predict(
+    table: DataFrame,
+    predictors: Sequence[str],
+    learner: LinearRegression | LogisticRegression,
+    from_score: Callable[[Column], Column],
+    without_training: float,
+) -> DataFrame:
+    codes = F.array(*(F.xxhash64(F.lit(name), name) for name in predictors))
+    hasher = HashingTF(numFeatures=N_FEATURES, inputCol="codes", outputCol="features")
+    featured = hasher.transform(table.withColumn("codes", codes)).drop("codes")
     is_training = ~F.col("is_test") & F.col("outcome").isNotNull()
-    learned = F.when(is_training, F.col("outcome"))
-    seen = Observation()
-    table = checkpoint(
-        table.observe(
-            seen, F.count(learned).alias("n"), F.min(learned).alias("low"), F.max(learned).alias("high")
-        )
-    )
-    codes = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
-    hasher = FeatureHasher(numFeatures=N_FEATURES, inputCols=[*codes, *numbers], outputCol="features")
-    table = hasher.transform(table.withColumns(codes)).drop(*codes)
-    n, low, high = (seen.get[name] for name in ("n", "low", "high"))
-    constant = fallback if n == 0 else low if low == high else None
-    return table, table.where(is_training), n, constant
-
-
-def _settings(n_training: int) -> dict:
-    return {
-        "labelCol": "outcome",
-        "regParam": PRIOR_ROWS / n_training,
-        "maxIter": MAX_ITERATIONS,
-        "tol": TOLERANCE,
-    }
+    learned, seen = F.when(is_training, F.col("outcome")), Observation()
+    figures = (F.count(learned).alias("n"), F.min(learned).alias("min"), F.max(learned).alias("max"))
+    featured = checkpoint(featured.observe(seen, *figures))
+    n, lowest, highest = (seen.get[name] for name in ("n", "min", "max"))
+    if lowest == highest:
+        prediction = F.lit(lowest if n else without_training)
+    else:
+        learner.setParams(labelCol="outcome", maxIter=MAX_PASSES, tol=TOLERANCE)
+        model = learner.setRegParam(PRIOR_ROWS / n).fit(featured.where(is_training))
+        prediction = from_score(_linear_score(model.coefficients.toArray(), model.intercept))
+    return featured.select(*table.columns, prediction.alias("prediction"))
+
+
+def _linear_score(coefficients: np.ndarray, intercept: float) -> Column:
+    """The dot product with the sparse ``features``.
+
+    ``model.transform`` would send the model's training summary to the tasks, and with it the
+    session, which Spark 4.1 cannot serialize once an ``Observation`` has been used in it.
+    """
+    weights = F.from_json(F.lit(json.dumps(coefficients.tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: weights[at] * value)
+    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
 
 
 def probability_quality(scored: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wavepool.functions.codes import (
     format_value_entry,
     parse_value_entry,
 )
+from wavepool.functions.evaluation import computed_once
 from wavepool.functions.search import contains_any
 from wavepool.keys import CODE, VARIABLE
 from wavepool.operators.joins import Lookup, join_null_safe
@@ -80,7 +81,9 @@ def blank_crosswalk(
     """Every source code with its label, count and position, for an analyst to map."""
     levels = cardinality_guard(value_position(value_frequencies(responses, value_labels)), max_levels)
     code, label, n = F.col("value_code"), F.col("value_label"), F.col("n")
-    return attach_variable_labels(levels, dictionary).select(
+    # No variable has many rows any more, and the rows are partitioned by variable already.
+    labels = dictionary.select(*VARIABLE, "var_label").distinct().hint("shuffle_hash")
+    return levels.join(labels, list(VARIABLE), "left").select(
         *VARIABLE,
         "var_label",
         "npos",
@@ -108,7 +111,7 @@ def estimate_levels(responses: DataFrame, precision_bits: int = 14) -> DataFrame
 
 def parse_entries(lines: DataFrame) -> DataFrame:
     """Split each distinct line of a text codebook into variable, code and label."""
-    parsed = lines.distinct().withColumn("parts", parse_value_entry(F.col("entry")))
+    parsed = lines.distinct().withColumn("parts", computed_once(parse_value_entry(F.col("entry"))))
     return parsed.select("line_id", "archive_id", "parts.*", "n")
 
 

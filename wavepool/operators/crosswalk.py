@@ -14,12 +14,7 @@ from wavepool.functions.recodes import (
     target_value,
 )
 from wavepool.keys import CODE, VARIABLE
-from wavepool.operators.codebook import (
-    attach_value_labels,
-    attach_variable_labels,
-    count_codes,
-    value_frequencies,
-)
+from wavepool.operators.codebook import attach_value_labels, count_codes, value_frequencies
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import checkpoint
 
@@ -107,29 +102,25 @@ def crosswalk_gaps(responses: DataFrame, crosswalk: Lookup, value_labels: DataFr
     lacks_mapping = F.col("status").isNull() & F.col("value_code").isNotNull()
     problem = F.when(F.col("n") == 0, "unused").when(lacks_mapping, UNMAPPED)
     gaps = levels.select(*CODE, problem.alias("problem"), "n").dropna(subset="problem")
-    return attach_value_labels(gaps, value_labels)
+    return attach_value_labels(gaps, restrict_to_variables(value_labels, crosswalk))
 
 
-def suggest_mappings(
-    crosswalk: DataFrame, value_labels: DataFrame, dictionary: DataFrame
-) -> DataFrame:
+def suggest_mappings(crosswalk: Lookup, value_labels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each labelled code without a mapping, the usual mapping of its wording.
 
     A wording is the question label with the answer label, apart from case and outer spaces.
     Every mapped code votes under its wording; ties go to the smallest target, null last.
     """
     wording = ("question", "answer")
-    labelled = attach_variable_labels(value_labels, dictionary).dropna(subset="var_label")
-    mappings = Lookup.of(crosswalk.select(*CODE, "target_var", "target_value"))
-    codes = checkpoint(
-        mappings.join_onto(labelled, CODE, "left", skewed=False).select(
-            *CODE,
-            F.trim(F.lower("var_label")).alias("question"),
-            F.trim(F.lower("value_label")).alias("answer"),
-            "target_var",
-            "target_value",
-        )
+    question = F.trim(F.lower("var_label")).alias("question")
+    variables = dictionary.dropna(subset="var_label").select(*VARIABLE, question)
+    # Only questions that are mapped somewhere can have votes, and they are few of all.
+    voted = Lookup.of(restrict_to_variables(variables, crosswalk).select("question").distinct())
+    asking = Lookup.of(voted.join_onto(variables, ["question"], "left_semi").distinct())
+    labelled = asking.join_onto(value_labels, VARIABLE).select(
+        *CODE, "question", F.trim(F.lower("value_label")).alias("answer")
     )
+    codes = checkpoint(apply_crosswalk(labelled, crosswalk))
     votes = codes.dropna(subset="target_var").groupBy(*wording, "target_var", "target_value").count()
     choice = F.struct("target_var", "target_value", F.col("count").alias("votes"))
     rank = F.struct(-F.col("count"), "target_var", F.isnull("target_value"), "target_value")

@@ -19,9 +19,12 @@ def repeated_records(responses: DataFrame) -> DataFrame:
     answers = drop_system_missing(responses)
     fingerprint = F.bit_xor(F.xxhash64("var_name", "value_code")).alias("record")
     suspects = _with_copies(answers.groupBy(*RESPONDENT).agg(fingerprint)).select(*RESPONDENT)
-    their_answers = Lookup.of(suspects).join_onto(answers, RESPONDENT, "left_semi", skewed=False)
-    record = F.sort_array(F.collect_set(F.struct("var_name", "value_code"))).alias("record")
-    return _with_copies(their_answers.groupBy(*RESPONDENT).agg(record)).select(
+    their_answers = Lookup.of(suspects).join_onto(answers, RESPONDENT, "left_semi")
+    # The length keeps apart pairs that would read alike, such as (v1, 12) and (v11, 2).
+    pair = F.concat_ws(":", F.length("var_name"), "var_name", "value_code")
+    record = F.sort_array(F.collect_list("pair")).alias("record")
+    records = their_answers.withColumn("pair", pair).groupBy(*RESPONDENT).agg(record)
+    return _with_copies(records).select(
         *RESPONDENT, "first_caseid", "n_copies", F.size("record").cast("bigint").alias("n_answers")
     )
 

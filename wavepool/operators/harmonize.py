@@ -1,7 +1,6 @@
 """Pooling the selected variables of all waves into one table, wide or long.
 
-The input is *recoded answers*: responses with ``target_var``, ``target_value`` and ``status``,
-from ``recode_selected`` (by rules) or from ``apply_crosswalk`` (by a filled or edited crosswalk).
+Both shapes start from answers, recoded by rules or by a filled, possibly edited, crosswalk.
 """
 
 from collections.abc import Sequence
@@ -9,13 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.functions.codes import to_id, to_number
+from wavepool.functions.codes import to_number
 from wavepool.functions.recodes import Recode
 from wavepool.functions.weights import impute_weight
 from wavepool.keys import CELL, CODE, RESPONDENT
-from wavepool.operators.crosswalk import attach_targets, recode, restrict_to_variables
+from wavepool.operators.crosswalk import (
+    apply_crosswalk,
+    attach_targets,
+    recode,
+    restrict_to_variables,
+)
 from wavepool.operators.joins import Lookup
-from wavepool.operators.reshape import drop_system_missing, gather_records, to_item_long, to_wide
+from wavepool.operators.reshape import drop_system_missing, to_item_long, to_records, to_wide
 from wavepool.operators.waves import attach_wave_metadata
 from wavepool.operators.weighting import rescale_weights
 
@@ -24,40 +28,47 @@ LONG_ROLES = ("country",)
 WAVE_DETAILS = ("year", "wave", "mid_survey", "timeframe")
 
 
-def recode_selected(
+def answers_by_rules(
     responses: DataFrame,
     selection: Lookup,
     rules: Sequence[Recode],
     value_labels: DataFrame | None = None,
 ) -> DataFrame:
-    """The given answers to the selected variables, recoded by rules in the same scan.
+    """The given answers to the selected variables, recoded to numbers in the same scan.
 
     ``value_labels`` need only hold the labels to which the rules react.
     """
     answers = attach_targets(drop_system_missing(responses), selection)
     if value_labels is None:
-        return recode(answers.withColumn("value_label", F.lit(None).cast("string")), rules)
-    labels = Lookup.of(restrict_to_variables(value_labels, selection))
-    return recode(labels.join_onto(answers, CODE, "left"), rules)
+        labelled = answers.withColumn("value_label", F.lit(None).cast("string"))
+    else:
+        labels = Lookup.of(restrict_to_variables(value_labels, selection))
+        labelled = labels.join_onto(answers, CODE, "left")
+    return _as_numbers(recode(labelled, rules))
 
 
-def numeric_records(
-    recoded: DataFrame, roles: Sequence[str], details: Sequence[str] = ()
-) -> DataFrame:
-    """Gather recoded answers into one record per respondent, with target values as numbers."""
-    return gather_records(recoded, to_number(F.col("target_value")), roles, details)
+def answers_by_crosswalk(responses: DataFrame, selection: Lookup, crosswalk: Lookup) -> DataFrame:
+    """The given answers to the selected variables, recoded to numbers by a crosswalk."""
+    answers = attach_targets(drop_system_missing(responses), selection)
+    return _as_numbers(apply_crosswalk(answers, crosswalk))
+
 
+def _as_numbers(recoded: DataFrame) -> DataFrame:
+    return recoded.withColumn("value", to_number(F.col("target_value")))
 
-def weighted_respondents(records: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Records with the ``WIDE_ROLES`` as respondents: typed id, imputed weight, target columns.
 
-    A row that has nothing but an id or a weight is not a respondent.
+def weighted_respondents(
+    answers: DataFrame, targets: Sequence[str], as_records: bool = False
+) -> DataFrame:
+    """One row per respondent with country, typed id, imputed weight and a column per target.
+
+    A row with neither a country nor a code for one of the targets is not a respondent. With
+    ``as_records``, the answers to further targets are kept in an array.
     """
-    asked = F.arrays_overlap(F.col("answers.target_var"), F.lit(list(targets)))
-    present = records.where(F.col("country").isNotNull() | asked)
-    return to_wide(present, targets).withColumns(
-        {"id": to_id(F.col("id")), "weight": impute_weight(to_number(F.col("weight")))}
-    )
+    gather = to_records if as_records else to_wide
+    rows = gather(answers, targets, WIDE_ROLES, {"_n_codes": F.col("target_var").isin(*targets)})
+    respondents = rows.where(F.col("country").isNotNull() | (F.col("_n_codes") > 0))
+    return respondents.withColumn("weight", impute_weight(F.col("weight"))).drop("_n_codes")
 
 
 def harmonize_wide(respondents: DataFrame, targets: Sequence[str], waves: Lookup) -> DataFrame:
@@ -69,7 +80,7 @@ def harmonize_wide(respondents: DataFrame, targets: Sequence[str], waves: Lookup
     return dated.select(*RESPONDENT, "id", "weight", "country", *targets, *WAVE_DETAILS, "weight_cal")
 
 
-def harmonize_long(records: DataFrame, items: Lookup, waves: Lookup) -> DataFrame:
-    """One row per record and item of its wave, with country, year and wave number."""
-    long = to_item_long(attach_wave_metadata(records, waves), items)
-    return long.select(*RESPONDENT, "country", "var", "value", "year", "wave")
+def harmonize_long(answers: DataFrame, items: Lookup, waves: Lookup) -> DataFrame:
+    """One row per respondent and item of their wave, with country, year and wave number."""
+    records = attach_wave_metadata(to_records(answers, roles=LONG_ROLES), waves)
+    return to_item_long(records, items).select(*RESPONDENT, "country", "var", "value", "year", "wave")

@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 from wavepool.runtime import checkpoint
 
 BROADCAST_SETTING = "spark.wavepool.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS_SETTING = "spark.wavepool.salts"
-DEFAULT_SALTS = 16
+DEFAULT_SALTS = 32
+
+_ADAPTIVE_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -29,8 +31,8 @@ class Lookup:
     Selections, crosswalks and cell totals grow with the archive, so none of them is known to fit
     in an executor, and Spark's own estimates come from compressed files. A lookup is broadcast
     only if its measured size is within ``spark.wavepool.broadcastBytes``. Otherwise it is joined
-    by a shuffle in which each key is split over ``spark.wavepool.salts`` partitions, which
-    adaptive execution can split further.
+    by a shuffle, in which adaptive execution splits the frequent keys. In streams, and where that
+    is switched off, every key is salted over ``spark.wavepool.salts`` partitions instead.
     """
 
     table: DataFrame
@@ -40,8 +42,8 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint a table, measuring it in the same pass."""
         size = Observation()
-        row_bytes = sum((_field_bytes(field) for field in table.schema.fields), F.lit(16))
-        stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("n_bytes")))
+        row_bytes = " + ".join(["16", *map(_field_bytes, table.schema)])
+        stored = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS n_bytes")))
         return cls(stored, size.get["n_bytes"] or 0)
 
     @property
@@ -57,43 +59,39 @@ class Lookup:
         """Some columns of this lookup."""
         return self.narrowed(lambda table: table.select(*columns))
 
-    def join_onto(
-        self,
-        facts: DataFrame,
-        on: Sequence[str],
-        how: str = "inner",
-        null_safe: bool = False,
-        skewed: bool = True,
-    ) -> DataFrame:
-        """``facts.join(lookup, on, how)``, for an inner, left, left_semi or left_anti join.
-
-        Pass ``skewed=False`` where no key can be frequent in ``facts``, to save the salting.
+    def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, left_semi or left_anti join of ``facts`` with this; null keys match.
+
+        Rows meet on a 64-bit hash of their keys and are then compared in full. One number is
+        about twice as fast to look up or sort as several texts. And since no later step can reuse
+        a partitioning by that hash, Spark is always free to split a skewed partition.
         """
+        twins = {key: f"_lookup_{key}" for key in on}
+        side = self.table.withColumnsRenamed(twins)
+        typed = (F.col(twin).try_cast(facts.schema[key].dataType) for key, twin in twins.items())
+        matches = [F.xxhash64(*on) == F.xxhash64(*typed), *map(_same, twins, twins.values())]
         conf = self.table.sparkSession.conf
-        keys = list(on)
         if self.n_bytes <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-            side = F.broadcast(self.table)
-        elif skewed:
+            return facts.join(F.broadcast(side), matches, how).drop(*twins.values())
+        if facts.isStreaming or any(conf.get(key) != "true" for key in _ADAPTIVE_SKEW_SETTINGS):
             salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-            every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-            side = self.table.withColumn("_salt", every_salt).hint("merge")
-            facts = facts.withColumn("_salt", F.pmod(_row_hash(facts), F.lit(salts)))
-            keys.append("_salt")
-        else:
-            side = self.table.hint("merge")
-        joined = join_null_safe(facts, side, keys, how) if null_safe else facts.join(side, keys, how)
-        return joined.drop("_salt")
+            side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            matches.append(F.pmod(_row_hash(facts), F.lit(salts)) == F.col("_salt"))
+        return facts.join(side.hint("merge"), matches, how).drop("_salt", *twins.values())
+
+
+def _same(a: str, b: str) -> Column:
+    """Null-safe equality, in a form that Spark does not turn into another join key."""
+    return F.expr(f"(`{a}` >= `{b}` AND `{a}` <= `{b}`) OR (`{a}` IS NULL AND `{b}` IS NULL)")
 
 
-def _field_bytes(field: T.StructField) -> Column:
+def _field_bytes(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, T.AtomicType):
-        return F.lit(8)
-    else:
-        # Offsets and padding make a nested value a few times as long as its text.
-        content = 4 * F.octet_length(F.col(field.name).cast("string"))
-    return F.coalesce(content, F.lit(0)).cast("bigint") + 16
+        return f"16 + coalesce(octet_length(`{field.name}`), 0L)"
+    if isinstance(field.dataType, T.AtomicType):
+        return "8"
+    # Offsets and padding make a nested value a few times as long as its text.
+    return f"16 + 4 * coalesce(octet_length(string(`{field.name}`)), 0L)"
 
 
 def _row_hash(facts: DataFrame) -> Column:

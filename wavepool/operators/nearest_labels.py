@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavepool.functions.evaluation import computed_once
 from wavepool.operators.joins import Lookup
 from wavepool.operators.selection import restrict_to_selected_waves
 from wavepool.runtime import checkpoint
@@ -38,11 +39,11 @@ def nearest_variables(labels: DataFrame, dictionary: DataFrame, max_distance: in
             F.ceil(F.count("*") / LABELS_PER_TASK).alias("n_parts"),
         )
     )
-    distance = F.levenshtein("text", "known", max_distance).alias("distance")
+    distance = computed_once(F.levenshtein("text", "known", max_distance)).alias("distance")
     compared = (
         _probes(labels, shelves, max_distance)
         .join(_index(variables, shelves, max_distance).hint("merge"), ["piece", "piece_no", "part", *SHELF])
-        .select("archive_id", "label", "variable", F.inline(F.array(F.struct(distance))))
+        .select("archive_id", "label", "variable", distance)
     )
     closest = (
         compared.where(F.col("distance") >= 0)

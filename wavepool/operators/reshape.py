@@ -1,16 +1,19 @@
-"""From one row per answer to one row per respondent, and on to wide or long tables.
+"""From one row per answer to one row per respondent, and on to one row per item.
 
-A *record* is a respondent's row with one column for each role and an array ``answers`` of structs
-with ``target_var``, ``value`` and any details that were asked for. Gathering records is the only
-shuffle of answers; every shape after it is made within the row.
+*Answers* are responses with a ``target_var`` and a recoded ``value``. A *record* is a respondent's
+row with an array ``answers``, which has one struct of ``var`` and ``value`` for each item that the
+respondent has a code for. Several variables can feed one target, as in a split ballot: they merge
+if their non-null values agree, and give null if they conflict.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.functions.codes import agreed, contradictory
+from wavepool.functions.codes import agreed, contradictory, to_id, to_number
+from wavepool.functions.recodes import MISSING
 from wavepool.functions.search import none_of
 from wavepool.keys import RESPONDENT, WAVE
 from wavepool.operators.joins import Lookup
@@ -18,8 +21,8 @@ from wavepool.operators.joins import Lookup
 # Respondents travel in blocks of 2 ** BLOCK_BITS consecutive case numbers.
 BLOCK_BITS = 11
 
-# The details that say where an answer came from.
-SOURCE_DETAILS = ("var_name", "value_code")
+# How the code of a role becomes its value. The code of any other role stays text.
+ROLE_TYPES = {"weight": to_number, "id": to_id}
 
 
 def drop_system_missing(responses: DataFrame) -> DataFrame:
@@ -27,98 +30,133 @@ def drop_system_missing(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("value_code").isNotNull())
 
 
-def gather_records(
-    answers: DataFrame, value: Column, roles: Sequence[str] = (), details: Sequence[str] = ()
+def to_wide(
+    answers: DataFrame,
+    targets: Sequence[str] = (),
+    roles: Sequence[str] = (),
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One record per respondent, from answers with a ``target_var``. Roles keep their raw code.
+    """One row per respondent with a column for each role and target.
 
-    The shuffle is by wave and block of case numbers. A huge wave is thereby spread over as many
-    tasks as it needs, while neighbours stay together, so that later summaries by wave combine
-    before their own shuffle and stored files are clustered by wave. A record is never longer than
-    its wave's questionnaire.
+    ``counts`` names conditions; each adds a column with the number of answers that meet it.
     """
-    target = F.col("target_var")
-    is_role = ~none_of(target, roles)
-    slim = answers.select(
-        *RESPONDENT,
-        F.shiftright("caseid", BLOCK_BITS).alias("_block"),
-        F.when(is_role, F.col("value_code")).alias("_code"),
-        target,
-        F.when(~is_role, value).alias("value"),
-        *details,
+    return _gather(answers, _wide_columns(targets, roles, counts))
+
+
+def to_records(
+    answers: DataFrame,
+    targets: Sequence[str] = (),
+    roles: Sequence[str] = (),
+    counts: Mapping[str, Column] | None = None,
+    reasons: bool = False,
+) -> DataFrame:
+    """Like ``to_wide``, with all other targets in ``answers``: at most a questionnaire's worth.
+
+    With ``reasons``, each answer also has the ``reason`` for its value or for the lack of one:
+    valid, conflict, declared (non-response) or unmapped.
+    """
+    fields = [F.col("target_var").alias("var"), F.col("value")]
+    if reasons:
+        fields.append(_reason(F.col("value"), F.lit(False), F.col("status") == MISSING))
+    answer = F.when(none_of(F.col("target_var"), [*roles, *targets]), F.struct(*fields))
+    listed = _Gathered("answers", answer, lambda each: _merge_items(F.collect_list(each), reasons))
+    return _gather(answers, [*_wide_columns(targets, roles, counts), listed])
+
+
+class _Gathered(NamedTuple):
+    """A column of a respondent's row: what each answer brings to it, and how that combines."""
+
+    name: str
+    part: Column
+    combine: Callable[[str], Column]
+
+
+def _gather(answers: DataFrame, columns: Sequence[_Gathered]) -> DataFrame:
+    """The one shuffle of answers, which goes by wave and block of case numbers.
+
+    A huge wave is thereby spread over as many tasks as it needs, while neighbours stay together,
+    so that later sums by wave combine before their own shuffle and stored files cluster by wave.
+    """
+    block = F.shiftright("caseid", BLOCK_BITS).alias("_block")
+    return (
+        answers.select(*RESPONDENT, block, *(part.alias(name) for name, part, _ in columns))
+        .repartition("archive_id", "_block")
+        .groupBy("archive_id", "_block", "caseid")
+        .agg(*(combine(name).alias(name) for name, _, combine in columns))
+        .drop("_block")
     )
-    grouped = slim.repartition("archive_id", "_block").groupBy("archive_id", "_block", "caseid")
-    return grouped.agg(
-        *(F.max(F.when(target == role, F.col("_code"))).alias(role) for role in roles),
-        F.collect_list(F.when(~is_role, F.struct(target, "value", *details))).alias("answers"),
-    ).drop("_block")
 
 
-def sources_of(target: Column | str) -> Column:
-    """The answers in a record that feed one target; several where a ballot was split."""
-    return F.filter("answers", lambda answer: answer["target_var"] == target)
+def _wide_columns(
+    targets: Sequence[str], roles: Sequence[str], counts: Mapping[str, Column] | None
+) -> list[_Gathered]:
+    target, code = F.col("target_var"), F.col("value_code")
 
+    def role_value(role: str) -> Column:
+        return ROLE_TYPES[role](code) if role in ROLE_TYPES else code
 
-def merged_value(target: Column | str) -> Column:
-    """The value of one target in a record; null if its sources contradict each other."""
-    return agreed(sources_of(target)["value"])
+    def if_agreed(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name))
 
+    return [
+        *(_Gathered(name, F.when(target == name, role_value(name)), F.max) for name in roles),
+        *(_Gathered(name, F.when(target == name, F.col("value")), if_agreed) for name in targets),
+        *(_Gathered(name, condition, F.count_if) for name, condition in (counts or {}).items()),
+    ]
 
-def own_items() -> Column:
-    """The targets for which a record has any answer."""
-    return F.array_distinct(F.col("answers.target_var"))
 
+def _merge_items(answers: Column, reasons: bool) -> Column:
+    """One element for each item. Most arrays have that already, and are not taken apart."""
 
-def to_wide(records: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Add one column for each target."""
-    return records.withColumns({target: merged_value(target) for target in targets})
+    def merge(item: Column) -> Column:
+        sources = F.filter(answers, lambda answer: answer["var"] == item)
+        values = sources["value"]
+        fields = [item.alias("var"), agreed(values).alias("value")]
+        if reasons:
+            declared = F.array_contains(sources["reason"], "declared")
+            fields.append(_reason(agreed(values), contradictory(values), declared))
+        return F.struct(*fields)
 
+    items = F.array_distinct(answers["var"])
+    return F.when(F.size(items) < F.size(answers), F.transform(items, merge)).otherwise(answers)
 
-def wave_items(table: DataFrame) -> Lookup:
-    """The ``items`` of each wave, from any table of ``archive_id`` and ``target_var``."""
-    asked = table.select(*WAVE, "target_var").distinct()
-    return Lookup.of(asked.groupBy(*WAVE).agg(F.collect_list("target_var").alias("items")))
 
+def _reason(value: Column, conflict: Column, declared: Column) -> Column:
+    known = F.when(value.isNotNull(), "valid").when(conflict, "conflict").when(declared, "declared")
+    return known.otherwise("unmapped").alias("reason")
 
-def items_in_records(records: DataFrame) -> Lookup:
-    """The ``items`` that anyone in each wave has a code for."""
-    return wave_items(records.select(*WAVE, F.explode("answers.target_var").alias("target_var")))
+
+def wave_items(table: DataFrame, item: str | Column) -> Lookup:
+    """The distinct ``items`` of each wave, from a table with an item in each row."""
+    asked = table.select(*WAVE, item).toDF(*WAVE, "var").dropna().distinct()
+    return Lookup.of(asked.groupBy(*WAVE).agg(F.collect_list("var").alias("items")))
 
 
 def to_item_long(records: DataFrame, items: Lookup | None = None) -> DataFrame:
-    """One row per respondent and item ``var``, with its ``sources`` and merged ``value``.
+    """One row per respondent and item ``var``, with its ``value``.
 
     Given ``wave_items``, respondents also get a row for each item of their wave that they skipped.
     """
+    others = [name for name in records.columns if name != "answers"]
     if items is None:
-        listed = records.withColumn("items", own_items())
-    else:
-        listed = items.join_onto(records, WAVE)
-    return (
-        listed.withColumn("var", F.explode("items"))
-        .withColumn("sources", sources_of(F.col("var")))
-        .withColumn("value", agreed(F.col("sources.value")))
-        .drop("items", "answers")
-    )
-
+        return records.select(*others, F.inline("answers"))
+    flat = records.select(*others, F.col("answers.var").alias("_own"), "answers.value")
+    rows = items.join_onto(flat, WAVE).withColumn("var", F.explode("items"))
+    place = F.array_position("_own", F.col("var")).cast("int") - 1
+    return rows.select(*others, "var", F.get("value", place).alias("value"))
 
-def repeated_answers(records: DataFrame) -> DataFrame:
-    """Targets that a respondent answered through several variables, and whether they conflict.
 
-    The records need the ``SOURCE_DETAILS``.
-    """
-    repeats = to_item_long(records.where(F.size("answers") > F.size(own_items())))
-    by_name = F.sort_array(F.arrays_zip("sources.var_name", "sources.value_code"))
-    shown = F.transform(by_name, lambda one: F.concat_ws("=", one["var_name"], one["value_code"]))
-    return repeats.where(F.size("sources") > 1).select(
-        *RESPONDENT,
-        "var",
-        F.size("sources").cast("bigint").alias("n_sources"),
-        F.array_join(shown, ", ").alias("sources"),
-        contradictory(F.col("sources.value")).alias("conflict"),
-    )
+def repeated_answers(answers: DataFrame) -> DataFrame:
+    """Targets that a respondent answered through several variables, and whether they conflict."""
+    source = F.struct("var_name", F.concat_ws("=", "var_name", "value_code").alias("text"))
+    targets = answers.dropna(subset="target_var").groupBy(*RESPONDENT, F.col("target_var").alias("var"))
+    return targets.agg(
+        F.count("*").alias("n_sources"),
+        F.array_join(F.sort_array(F.collect_list(source))["text"], ", ").alias("sources"),
+        (~F.min("value").eqNullSafe(F.max("value"))).alias("conflict"),
+    ).where(F.col("n_sources") > 1)
 
 
-def conflicting_answers(records: DataFrame) -> DataFrame:
+def conflicting_answers(answers: DataFrame) -> DataFrame:
     """The repeated answers that contradict each other, and so give no value."""
-    return repeated_answers(records).where("conflict").drop("conflict")
+    return repeated_answers(answers).where("conflict").drop("conflict")

@@ -89,9 +89,10 @@ def wave_variables(selection: DataFrame) -> DataFrame:
 
 
 def split_ballot_variables(selection: DataFrame) -> DataFrame:
-    """The selected variables that share their target with another variable of their wave."""
+    """The rows of a selection or crosswalk whose target has several variables in their wave."""
     item = ["archive_id", "target_var"]
-    return selection.join(selection.groupBy(*item).count().where("count > 1"), item, "left_semi")
+    items = selection.groupBy(*item).agg((F.min("var_name") != F.max("var_name")).alias("split"))
+    return selection.join(items.where("split"), item, "left_semi")
 
 
 def candidates_per_wave(

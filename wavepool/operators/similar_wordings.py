@@ -67,7 +67,9 @@ def _signatures(sets: DataFrame, unshared: Fraction, side: str) -> DataFrame:
     """A hash of each two words that can be the first shared ones, given the share that is not."""
     size = F.size("words")
     n_unshared = F.floor(size * unshared.numerator / unshared.denominator).cast("int")
-    prefixes = sets.select("id", size.alias("size"), F.slice("words", 1, n_unshared + 2).alias("prefix"))
+    # A lone word stands for both words of its signature.
+    words = F.when(size == 1, F.concat("words", "words")).otherwise(F.col("words"))
+    prefixes = sets.select("id", size.alias("size"), F.slice(words, 1, n_unshared + 2).alias("prefix"))
     firsts = prefixes.select("*", F.posexplode("prefix").alias("place", "first"))
     later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
     return firsts.withColumn("second", F.explode(later)).select(

@@ -27,7 +27,7 @@ def rescale_weights(respondents: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     mean = total_weight(F.col("weight")) / F.count("*")
     means = Lookup.of(respondents.groupBy(*by).agg(mean.alias("_mean")))
-    joined = means.join_onto(respondents, by, "left", null_safe=True)
+    joined = means.join_onto(respondents, by, "left")
     return joined.withColumn("weight_cal", F.col("weight") / F.col("_mean")).drop("_mean")
 
 
@@ -130,5 +130,5 @@ def apply_raking(respondents: DataFrame, factors: Lookup, by: Sequence[str]) ->
     flag_factor = F.when(F.col("flag"), F.col("flag_factor")).otherwise(1.0)
     raked = F.col("weight") * flag_factor * F.col("band_factors")[F.col("band")]
     usable = factors.select(*by, "flag_factor", "band_factors")
-    joined = usable.join_onto(respondents, by, null_safe=True)
+    joined = usable.join_onto(respondents, by)
     return joined.select(*respondents.columns, raked.alias("raked_weight"))

@@ -1,24 +1,22 @@
 """Jobs that find the trust items of all waves and pool them as one row per respondent and item."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.functions.recodes import UNMAPPED
 from wavepool.keys import WAVE
 from wavepool.operators.catalog import label_counts
-from wavepool.operators.crosswalk import apply_crosswalk, attach_targets, fill_crosswalk
-from wavepool.operators.harmonize import LONG_ROLES, harmonize_long, numeric_records
+from wavepool.operators.crosswalk import fill_crosswalk
+from wavepool.operators.harmonize import LONG_ROLES, answers_by_crosswalk, harmonize_long
 from wavepool.operators.items import answer_scales
 from wavepool.operators.joins import Lookup
-from wavepool.operators.reshape import (
-    SOURCE_DETAILS,
-    conflicting_answers,
-    drop_system_missing,
-    wave_items,
+from wavepool.operators.reshape import conflicting_answers, to_records, wave_items
+from wavepool.operators.selection import (
+    candidates_per_wave,
+    count_targets,
+    drop_technical_vars,
+    split_ballot_variables,
 )
-from wavepool.operators.selection import candidates_per_wave, count_targets, drop_technical_vars
 from wavepool.plans.battery.question import TrustBattery
 from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint, concurrently
@@ -116,35 +114,37 @@ def store_harmonized_battery(
         **archive.reports,
     )["battery_crosswalk"]
     observed = crosswalk.where(F.col("n") > 0)
-    answers = attach_targets(drop_system_missing(responses), selection)
-    recoded = apply_crosswalk(answers, Lookup.of(observed))
-    records, items = concurrently(
+    mappings, items = concurrently(
         spark,
-        lambda: checkpoint(numeric_records(recoded, LONG_ROLES, SOURCE_DETAILS)),
-        lambda: wave_items(drop_technical_vars(observed, LONG_ROLES)),
+        lambda: Lookup.of(observed),
+        lambda: wave_items(drop_technical_vars(observed, LONG_ROLES), "target_var"),
     )
+    answers = answers_by_crosswalk(responses, selection, mappings)
+    split = answers_by_crosswalk(responses, selection.narrowed(split_ballot_variables), mappings)
     return store.write_all(
-        harmonized_battery=harmonize_long(records, items, waves),
-        battery_conflicts=conflicting_answers(records),
+        harmonized_battery=harmonize_long(answers, items, waves),
+        battery_conflicts=conflicting_answers(split),
         battery_unmapped_codes=observed.where(F.col("status") == UNMAPPED),
     )["harmonized_battery"]
 
 
-def battery_records(
-    spark: SparkSession,
-    input_dir: str,
-    study: Study,
-    waves: Lookup | None = None,
-    details: Sequence[str] = (),
+def battery_answers(
+    spark: SparkSession, input_dir: str, study: Study, waves: Lookup | None = None
 ) -> DataFrame:
-    """The recoded record of each respondent, for reports; with ``waves``, of those waves only."""
+    """The recoded trust and country answers, for reports; with ``waves``, of those waves only."""
     battery = TrustBattery.load(spark, input_dir, study)
-    dictionary = read_table(spark, input_dir, "var_dictionary")
+    selection = battery.select(read_table(spark, input_dir, "var_dictionary"))
     if waves is not None:
-        dictionary = waves.select(*WAVE).join_onto(dictionary, WAVE, "left_semi")
-    return battery.records(
+        selection = waves.select(*WAVE).join_onto(selection, WAVE, "left_semi")
+    return battery.answers(
         read_table(spark, input_dir, "responses"),
-        Lookup.of(battery.select(dictionary)),
+        Lookup.of(selection),
         read_table(spark, input_dir, "value_labels"),
-        details,
     )
+
+
+def battery_records(
+    spark: SparkSession, input_dir: str, study: Study, waves: Lookup | None = None
+) -> DataFrame:
+    """The ``battery_answers`` as one record per respondent."""
+    return to_records(battery_answers(spark, input_dir, study, waves), roles=LONG_ROLES)

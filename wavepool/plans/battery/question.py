@@ -1,7 +1,5 @@
 """How the questions on trust in institutions are found, named and recoded."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from wavepool.functions.recodes import (
     shift_scale,
 )
 from wavepool.functions.search import contains_any, exclude_labels, in_waves, match_labels_regex
-from wavepool.operators.harmonize import LONG_ROLES, numeric_records, recode_selected
+from wavepool.operators.harmonize import answers_by_rules
 from wavepool.operators.joins import Lookup
 from wavepool.operators.selection import find_items, select_item_battery
 from wavepool.sources.label_rules import LabelRules, read_label_rules
@@ -59,13 +57,10 @@ class TrustBattery:
         """The items alone."""
         return find_items(dictionary, self.wanted, self.name, list(self.roles)).distinct()
 
-    def records(
-        self, responses: DataFrame, selection: Lookup, labels: DataFrame, details: Sequence[str] = ()
-    ) -> DataFrame:
-        """One record per respondent, with the country and the recoded answers."""
+    def answers(self, responses: DataFrame, selection: Lookup, labels: DataFrame) -> DataFrame:
+        """The recoded answers to the selected variables."""
         declared = labels.where(self.declares_missing)
-        recoded = recode_selected(responses, selection, self.recodes, declared)
-        return numeric_records(recoded, LONG_ROLES, details)
+        return answers_by_rules(responses, selection, self.recodes, declared)
 
 
 def scale_top(study: Study) -> Column:

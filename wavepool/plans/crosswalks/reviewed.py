@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.functions.search import in_range
-from wavepool.keys import CODE, RESPONDENT
+from wavepool.keys import CODE
 from wavepool.operators.crosswalk import (
     crosswalk_gaps,
     latest_edits,
     recode_covered,
+    restrict_to_variables,
     standing_mappings,
     suggest_mappings,
     unmapped_codes,
 )
 from wavepool.operators.joins import Lookup
-from wavepool.operators.reshape import SOURCE_DETAILS, conflicting_answers, gather_records, to_wide
+from wavepool.operators.reshape import conflicting_answers, to_wide
+from wavepool.operators.selection import split_ballot_variables
 from wavepool.operators.validation import require_one_row_per
 from wavepool.runtime import checkpoint
 from wavepool.sources.store import Store
@@ -67,15 +69,12 @@ def apply_reviewed_crosswalk(
     mappings = read_reviewed_crosswalk(spark, input_dir)
     crosswalk = Lookup.of(require_one_row_per(mappings, CODE, "the crosswalk"))
     recoded = recode_covered(read_table(spark, input_dir, "responses"), crosswalk)
-    details = (*SOURCE_DETAILS, "status")
-    records = checkpoint(gather_records(recoded, F.col("target_value"), details=details))
-    n_unmapped = F.size("answers") - F.size(F.array_compact("answers.target_var"))
+    answers = checkpoint(recoded.withColumnRenamed("target_value", "value"))
+    split = restrict_to_variables(answers, crosswalk.narrowed(split_ballot_variables))
     return Store(spark, output_dir).write_all(
-        recoded_background=to_wide(records, targets).select(
-            *RESPONDENT, *targets, n_unmapped.cast("bigint").alias("n_unmapped")
-        ),
-        background_unmapped_codes=unmapped_codes(records.select("archive_id", F.inline("answers"))),
-        background_conflicts=conflicting_answers(records),
+        recoded_background=to_wide(answers, targets, counts={"n_unmapped": F.isnull("target_var")}),
+        background_unmapped_codes=unmapped_codes(answers),
+        background_conflicts=conflicting_answers(split),
     )["recoded_background"]
 
 
@@ -91,7 +90,7 @@ def unmapped_code_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def suggest_crosswalk_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Propose mappings for open codes, from what analysts chose for the same wording elsewhere."""
     return suggest_mappings(
-        read_reviewed_crosswalk(spark, input_dir),
+        Lookup.of(read_reviewed_crosswalk(spark, input_dir)),
         read_table(spark, input_dir, "value_labels"),
         read_table(spark, input_dir, "var_dictionary"),
     )

@@ -21,10 +21,9 @@ from wavepool.plans.monthly.questionnaire import (
 from wavepool.sources.store import Store
 
 CODED_PREDICTORS = (*MONTHLY_CELL, "survey_mode", "sex", "education", *TRUST_COLUMNS)
-# Age enters as a slope and by decade, which lets it bend and gives an unknown age its own effect.
-CATEGORIES = (*CODED_PREDICTORS, "age_decade")
-NUMBERS = ("age_offset",)
-TYPICAL_AGE = 50
+# Age enters in bands of several widths: the wide ones carry its trend, the narrow ones bend it.
+AGE_BANDS = {"age_by_5": 5, "age_by_10": 10, "age_by_25": 25}
+PREDICTORS = (*CODED_PREDICTORS, *AGE_BANDS)
 
 # One interview in this many is held out from training, to measure the model on. All are scored.
 HOLD_OUT_EVERY = 5
@@ -40,7 +39,7 @@ def nonresponse_propensity(
     asked = _with_predictors(spark, input_dir).dropna(subset="lr")
     table = asked.withColumn("outcome", placement().isNull().cast("double"))
     store = Store(spark, output_dir)
-    scored = _stored(store, "propensity_scores", predict_probability(table, CATEGORIES, NUMBERS))
+    scored = _stored(store, "propensity_scores", predict_probability(table, PREDICTORS))
     store.write("propensity_quality", probability_quality(scored))
     return scored.select(
         "interview_id",
@@ -59,7 +58,7 @@ def impute_scale_answers(
     """
     table = _with_predictors(spark, input_dir).withColumn("outcome", placement())
     store = Store(spark, output_dir)
-    predicted = predict_number(table, CATEGORIES, NUMBERS, PLACEMENT_RANGE)
+    predicted = predict_number(table, PREDICTORS, PLACEMENT_RANGE)
     scored = _stored(store, "placement_predictions", predicted)
     store.write("imputation_error", prediction_error(scored))
     return scored.select(
@@ -73,13 +72,9 @@ def impute_scale_answers(
 
 def _with_predictors(spark: SparkSession, input_dir: str) -> DataFrame:
     age = within(F.col("age"), *AGE_RANGE)
-    return read_interviews(spark, input_dir, *CODED_PREDICTORS, "age", "lr").withColumns(
-        {
-            "age_decade": F.floor(age / 10),
-            "age_offset": F.coalesce(age - TYPICAL_AGE, F.lit(0)),
-            "is_test": F.col("interview_id") % HOLD_OUT_EVERY == 0,
-        }
-    )
+    bands = {name: F.floor(age / width) for name, width in AGE_BANDS.items()}
+    interviews = read_interviews(spark, input_dir, *CODED_PREDICTORS, "age", "lr")
+    return interviews.withColumns(bands | {"is_test": F.col("interview_id") % HOLD_OUT_EVERY == 0})
 
 
 def _stored(store: Store, name: str, predicted: DataFrame) -> DataFrame:

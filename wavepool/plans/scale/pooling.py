@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wavepool.operators.harmonize import WAVE_DETAILS, harmonize_wide
 from wavepool.operators.joins import Lookup
-from wavepool.operators.reshape import SOURCE_DETAILS, conflicting_answers
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import TARGET, ScaleQuestion
 from wavepool.runtime import checkpoint, concurrently
@@ -80,17 +79,15 @@ def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study
     responses = checkpoint(archive.responses_to(selection))
 
     def write_respondents() -> DataFrame:
-        respondents = checkpoint(question.respondents(responses, selection, SOURCE_DETAILS))
-        return store.write_all(
-            harmonized_scale=harmonize_wide(respondents, [TARGET], waves),
-            scale_conflicts=conflicting_answers(respondents),
-        )["harmonized_scale"]
+        respondents = checkpoint(question.respondents(responses, selection))
+        return store.write("harmonized_scale", harmonize_wide(respondents, [TARGET], waves))
 
     def write_reports() -> None:
         candidates = question.candidates(archive.dictionary)
         store.write_all(
             scale_crosswalk=question.crosswalk(responses, selection, archive.value_labels),
             scale_role_problems=candidates.where(F.col("status") != "single"),
+            scale_conflicts=question.conflicts(responses, selection),
             **archive.reports,
         )
 

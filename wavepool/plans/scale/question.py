@@ -1,7 +1,5 @@
 """How the left-right question is found and recoded."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool.functions.recodes import recode_identity, recode_valid_range
@@ -12,14 +10,15 @@ from wavepool.functions.search import (
     match_variable_names,
 )
 from wavepool.operators.crosswalk import fill_crosswalk
-from wavepool.operators.harmonize import (
-    WIDE_ROLES,
-    numeric_records,
-    recode_selected,
-    weighted_respondents,
-)
+from wavepool.operators.harmonize import answers_by_rules, weighted_respondents
 from wavepool.operators.joins import Lookup
-from wavepool.operators.selection import candidates_per_wave, drop_technical_vars, select_variables
+from wavepool.operators.reshape import conflicting_answers
+from wavepool.operators.selection import (
+    candidates_per_wave,
+    drop_technical_vars,
+    select_variables,
+    split_ballot_variables,
+)
 from wavepool.sources.label_rules import LabelRules, read_label_rules
 from wavepool.study import Study
 
@@ -62,10 +61,11 @@ class ScaleQuestion:
         coded = selection.narrowed(lambda table: drop_technical_vars(table, ["weight", "id"]))
         return fill_crosswalk(responses, coded, labels, self.recodes)
 
-    def respondents(
-        self, responses: DataFrame, selection: Lookup, details: Sequence[str] = ()
-    ) -> DataFrame:
-        """One row per respondent, not yet calibrated. With details, the ``answers`` stay."""
-        recoded = recode_selected(responses, selection, self.recodes)
-        pooled = weighted_respondents(numeric_records(recoded, WIDE_ROLES, details), [TARGET])
-        return pooled if details else pooled.drop("answers")
+    def respondents(self, responses: DataFrame, selection: Lookup) -> DataFrame:
+        """One row per respondent, not yet calibrated."""
+        return weighted_respondents(answers_by_rules(responses, selection, self.recodes), [TARGET])
+
+    def conflicts(self, responses: DataFrame, selection: Lookup) -> DataFrame:
+        """The respondents who placed themselves differently in two variables."""
+        split = selection.narrowed(split_ballot_variables)
+        return conflicting_answers(answers_by_rules(responses, split, self.recodes))

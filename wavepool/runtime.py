@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         current = context.getCheckpointDir()
         if configured:
-            if not (current or "").startswith(filesystem.qualified(spark, configured) + "/"):
+            if current is None or not current.startswith(filesystem.qualified(spark, configured) + "/"):
                 context.setCheckpointDir(configured)
         elif current is None:
             if not context.master.startswith("local"):

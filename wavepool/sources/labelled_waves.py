@@ -67,7 +67,7 @@ def labelled_responses(files: DataFrame, selection: Lookup | None = None) -> Dat
     else:
         names = F.collect_set("var_name").alias("wanted")
         wanted = selection.narrowed(lambda table: table.groupBy(*WAVE).agg(names))
-        files = wanted.join_onto(files, WAVE, skewed=False)
+        files = wanted.join_onto(files, WAVE)
     return map_batches(files.select("archive_id", "wanted", "content"), _decode, SCHEMAS["responses"])
 
 

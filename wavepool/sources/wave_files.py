@@ -5,6 +5,7 @@ that table, so it is decoded by one task and must be smaller than 2 GB.
 """
 
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ DATA_FILE = r"\A([^/]+)/\1_v([0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9})\.(dta|csv)\z"
 
 def read_wave_folder(spark: SparkSession, root: str) -> DataFrame:
     """All files below a folder as a table, with paths relative to it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    prefix = rf"\A{re.escape(filesystem.qualified(spark, root))}/"
-    return files.select(
-        F.regexp_replace("path", prefix, "").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    prefix = rf"\A.*?{re.escape(urlsplit(filesystem.qualified(spark, root)).path)}/"
+    relative = F.regexp_replace("path", prefix, "").alias("file_path")
+    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    files = scan.select(relative, modified, "content")
+    # Spark lists empty files but gives them no row, and an empty download has to be noticed.
+    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
+    empty = listed.select(relative).join(files, "file_path", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_wave_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,5 +68,5 @@ def current_files(files: DataFrame, file_format: str) -> DataFrame:
     waves = data_files(files.select("file_path")).groupBy("archive_id")
     newest = waves.agg(F.max(recency())["file_path"].alias("file_path"))
     wanted = Lookup.of(newest.where(F.col("file_path").endswith(f".{file_format}")))
-    chosen = wanted.join_onto(spread(files), ["file_path"], skewed=False)
+    chosen = wanted.join_onto(spread(files), ["file_path"])
     return chosen.select("archive_id", "file_path", "content")

@@ -51,7 +51,8 @@ def column_value_labels(spark: SparkSession, waves: Mapping[str, DataFrame]) ->
 
 def strip_labels(wave: DataFrame) -> DataFrame:
     """The same codes without labels, which would be wrong for rows from another wave."""
-    return wave.select(*(_column(name).alias(name, metadata={LABEL: None}) for name in wave.columns))
+    # A bare alias would inherit the metadata; one over an expression does not.
+    return wave.select(*(F.coalesce(_column(name)).alias(name) for name in wave.columns))
 
 
 def project_wave(wave: DataFrame, variables: Sequence[str]) -> DataFrame:
