@@ -156,7 +156,7 @@ def rough_tables(seed: int) -> dict[str, list]:
             ("PL", "Pallony", "east", 900, 0.52, 0.3, 0.35),
             ("DK", "Dalkia", "east", 100, 0.5, 0.7, 0.3),
             ("NA", "Nüaony", "south", 0, 0.5, 0.3, 0.3),
-            ("DE", "Düeia", "west", 50, 0.5, 0.3, 0.3),
+            ("DE", "Düeia", "west", 50, 1.0, 0.3, 0.3),
         ],
     }
 

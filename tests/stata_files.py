@@ -6,12 +6,12 @@ from itertools import accumulate
 from typing import NamedTuple
 
 # Storage type codes by struct format, and the stored forms of the missing values "." and ".a".
-TYPE_CODES = {"d": 65526, "f": 65527, "i": 65528, "h": 65529, "b": 65530}
+TYPE_CODES = {"Q": 32768, "d": 65526, "f": 65527, "i": 65528, "h": 65529, "b": 65530}
 MISSING_BYTE, EXTENDED_MISSING_BYTE, MISSING_DOUBLE = 101, 102, 2.0**1023
 
 
 class Variable(NamedTuple):
-    """A column; ``kind`` is a struct format such as ``b``, ``d`` or ``6s``."""
+    """A column; ``kind`` is a struct format such as ``b``, ``d`` or ``6s``; ``Q`` is long text."""
 
     name: str
     kind: str
@@ -39,7 +39,21 @@ def stata_file(
         table = pack(f"{2 + 2 * len(labels)}i", len(labels), length, *offsets, *labels)
         return _tag("lbl", pack("i132s", len(table) + length, name) + table + b"".join(entries))
 
-    rows = list(zip(*(variable.values for variable in variables)))
+    references, long_texts = {"": 0}, []
+
+    def stored(value, column: int, row: int):
+        if variables[column - 1].kind != "Q":
+            return value
+        if value not in references:
+            references[value] = row << 16 | column if order == "<" else column << 48 | row
+            text = value.encode() + b"\0"
+            long_texts.append(b"GSO" + pack("IQBI", column, row, 130, len(text)) + text)
+        return references[value]
+
+    rows = [
+        [stored(value, column, row) for column, value in enumerate(values, 1)]
+        for row, values in enumerate(zip(*(variable.values for variable in variables)), 1)
+    ]
     header = b"<stata_dta>" + _tag(
         "header",
         _tag("release", b"118")
@@ -59,7 +73,7 @@ def stata_file(
         _tag("variable_labels", texts(321, (v.label for v in variables))),
         _tag("characteristics", b""),
         _tag("data", b"".join(pack("".join(v.kind for v in variables), *row) for row in rows)),
-        _tag("strls", b""),
+        _tag("strls", b"".join(long_texts)),
         _tag("value_labels", b"".join(label_set(*entry) for entry in (label_sets or {}).items())),
         b"</stata_dta>",
     ]

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +62,15 @@ def test_a_number_survives_being_a_code(spark, numbers):
     assert evaluate(spark, there_and_back, numbers, "double") == numbers
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.from_regex(r"-?[019]{1,45}(\.[019]{1,45})?", fullmatch=True), min_size=30))
+@example(["-0", "0", "-0.0", "00", "1", "01", "1.0", "-0.5", "-0.55", "-10", "9" * 40, "1" + "0" * 40])
+def test_codes_sort_by_their_exact_size(spark, numbers):
+    table = spark.createDataFrame([(code,) for code in [None, "x", "-", *numbers]], "code string")
+    ordered = [row.code for row in table.orderBy(*codes.code_order(table.code)).collect()]
+    assert ordered == [*sorted(numbers, key=lambda code: (Decimal(code), code)), "-", "x", None]
+
+
 def test_codebook_entries_keep_their_names_and_codes(spark):
     cases = {
         "v40.[0] NA": ("labelled", "v40", "0", "NA"),

@@ -1,6 +1,8 @@
 """The command line, study settings and the shared folder."""
 
 import json
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -64,6 +66,16 @@ def test_a_job_without_an_output_folder_gets_a_new_shared_one(spark):
 
 
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
-    assert collect_at_most(spark.range(3), 3, "rules").num_rows == 3
+    assert len(collect_at_most(spark.range(3), 3, "rules")) == 3
     with pytest.raises(DataError, match="at most 3 rules"):
         collect_at_most(spark.range(4), 3, "rules")
+
+
+def test_the_examples_in_the_readme_run(spark, sample_dir, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    names = {}
+    exec(code.replace('"data"', repr(sample_dir)).replace('"results"', repr(str(tmp_path))), names)
+    assert not names["trend"].isEmpty()
+    assert {row.female for row in names["pooled"].collect()} == {0.0, 1.0, None}
+    assert all(f"`{name}`" in readme for name in cli.JOBS)

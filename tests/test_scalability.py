@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import NOTHING_IS_SMALL, assert_rows, settings
 from wavepool.keys import CELL
 from wavepool.operators.codebook import blank_crosswalk
-from wavepool.operators.joins import BROADCAST_SETTING, Lookup, join_null_safe
+from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.operators.weighting import rescale_weights
 from wavepool.plans import battery, crosswalks, monthly, scale
@@ -50,7 +50,9 @@ def test_every_way_of_joining_a_lookup_gives_the_same_rows(spark, conditions):
     known = [("a", None, 1, "p"), (None, None, 1, "q"), ("a", "b", 1, "r"), ("a", "b", 1, "s")]
     lookup = Lookup.of(spark.createDataFrame(known, "x string, y string, n int, found string"))
     for how in ("inner", "left", "left_semi", "left_anti"):
-        expected = join_null_safe(facts, lookup.table, facts.columns, how).collect()
+        keys = [lookup.table[name] for name in facts.columns]
+        same = [facts[name].eqNullSafe(key) for name, key in zip(facts.columns, keys)]
+        expected = facts.join(lookup.table, same, how).drop(*keys).collect()
         with settings(spark, conditions):
             assert_rows(lookup.join_onto(facts, facts.columns, how), expected)
 

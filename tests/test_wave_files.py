@@ -9,13 +9,18 @@ from random import Random
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.stata_files import EXTENDED_MISSING_BYTE, MISSING_BYTE, MISSING_DOUBLE, Variable, stata_file
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, input_rows, write_inputs
 from wavepool.definitions import sql_definitions
 from wavepool.plans import battery, files, scale
-from wavepool.sources import stata
-from wavepool.sources.stata import StataFile, UnreadableFile
+from wavepool.sources import decoding, labelled_waves
+from wavepool.sources.decoding import UnreadableFile
+from wavepool.sources.stata import StataFile
+from wavepool.sources.wave_files import current_files, read_wave_files
 
 VARIABLES = [
     Variable("Id", "d", [7310000000001, 1e22, -0.0], " Größe "),
@@ -38,6 +43,13 @@ CODES = {
 LABEL_SETS = {"agree": {1: "Yes ", -8: "Weiß nicht"}, "unused": {1: "Never named"}}
 
 
+@pytest.fixture(params=["whole", "cut"])
+def whole_or_cut(request, monkeypatch):
+    """Runs a test twice, the second time with every file counting as large."""
+    if request.param == "cut":
+        monkeypatch.setattr(decoding, "PIECE_BYTES", 3)
+
+
 def downloads(tmp_path, contents):
     rows = [(path, datetime(2024, 1, 1), content) for path, content in contents.items()]
     return write_inputs(tmp_path / "input", wave_files=rows)
@@ -85,31 +97,53 @@ def test_a_file_cut_off_anywhere_is_unreadable():
                 StataFile(whole[:length] + ending)
 
 
-@pytest.mark.filterwarnings("ignore::UnicodeWarning")
 def test_a_damaged_file_is_either_refused_or_read_to_its_end():
-    whole, random = stata_file(VARIABLES, LABEL_SETS), Random(0)
+    whole, random = stata_file([*VARIABLES, Variable("t", "Q", ["a", "", "b"])], LABEL_SETS), Random(0)
     used = [place + step for place, byte in enumerate(whole[:-3]) if byte for step in (0, 3)]
-    for _ in range(1500):
+    for _ in range(5000):
         damaged = bytearray(whole)
         damaged[random.choice(used)] = random.choice([0, 255, random.randrange(256)])
         try:
             file = StataFile(bytes(damaged))
         except UnreadableFile:
             continue
-        for chunk in file.chunks(list(file.variable_labels)):
-            assert all(len(stata.as_codes(values.to_numpy())) == 3 for _, values in chunk.items())
+        assert all(len(file.codes(name, slice(None))) == 3 for name in file.names)
+
+
+@given(st.lists(st.tuples(st.floats(-1e300, 1e300), st.text(st.characters(codec="utf-8", min_codepoint=1)))))
+@settings(deadline=None)
+def test_a_file_written_by_pandas_reads_back_exactly(rows):
+    written, table = io.BytesIO(), pd.DataFrame([(0.5, "é" * 3000), *rows], columns=["number", "text"])
+    table.to_stata(written, version=118, write_index=False, data_label="<map>")
+    file = StataFile(written.getvalue())
+    assert file.codes("number", slice(None)).to_pylist() == [as_text(x + 0) for x in table.number]
+    assert file.codes("text", slice(None)).to_pylist() == list(table.text)
+
 
+def test_a_file_may_have_no_respondents_or_no_variables():
+    assert StataFile(stata_file([Variable("v", "b", [])])).names == ["v"]
+    assert StataFile(stata_file([])).n_respondents == 0
 
-def test_long_texts_and_case_numbers_survive_chunking(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stata, "VALUES_PER_CHUNK", 4)
-    codes = {"n": ["1", "2", "3", "4", "5"], "text": ["é" * 3000, "", "a", "b", "a"]}
-    written = io.BytesIO()
-    table = pd.DataFrame(codes).astype({"n": "int32"})
-    table.to_stata(written, version=118, write_index=False, convert_strl=["text"], data_label="<map>")
-    input_dir = downloads(tmp_path, {"A/A_v1-0-0.dta": written.getvalue()})
+
+@pytest.mark.parametrize("order", "<>")
+def test_long_texts_and_case_numbers_survive_cutting(spark, tmp_path, monkeypatch, whole_or_cut, order):
+    monkeypatch.setattr(labelled_waves, "VALUES_PER_CHUNK", 90)
+    codes = {"n": [str(n) for n in range(2500)], "text": ["é" * 3000, "", "a", "b", "a"] * 500}
+    variables = [Variable("n", "i", range(2500)), Variable("text", "Q", codes["text"])]
+    input_dir = downloads(tmp_path, {"A/A_v1-0-0.dta": stata_file(variables, order=order)})
     assert_rows(files.ingest_labelled_files(spark, input_dir), long_rows("A", codes))
 
 
+def test_a_large_file_is_decoded_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decoding, "PIECE_BYTES", 2000)
+    input_dir = downloads(tmp_path, {"A/A_v1-0-0.dta": stata_file([Variable("n", "i", range(1, 50_001))])})
+    responses = labelled_waves.labelled_responses(current_files(read_wave_files(spark, input_dir), "dta"))
+    by_task = responses.where("string(caseid) = value_code").groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 50_000
+    assert max(sizes) < 50_000 / spark.sparkContext.defaultParallelism + 1000
+
+
 def test_a_plain_folder_serves_as_well_as_the_table(spark, tmp_path):
     folder = tmp_path / "my input" / "wave_files" / "A 1"
     folder.mkdir(parents=True)
@@ -166,7 +200,7 @@ def as_text(value):
     return None if pd.isna(value) else format(Decimal(repr(float(value))).normalize(), "f")
 
 
-def test_csv_records_keep_their_numbers_and_bad_ones_are_quarantined(spark, tmp_path, store):
+def test_csv_records_keep_their_numbers_and_bad_ones_are_quarantined(spark, tmp_path, store, whole_or_cut):
     contents = {
         "A/A_v1-0-0.csv": '\ufeffid,Q\r\n1.0,"a,""b""\r\nc"\r\n2\r\n\r\n4, NA\r\n5,""\r\n6,"cut'.encode(),
         "B/B_v1-0-0.csv": b"only\n-3.00\n\n" + b"x" * 200_000,

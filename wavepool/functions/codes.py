@@ -69,10 +69,19 @@ def _without_exponent(number: Column) -> Column:
 
 
 def code_order(code: Column) -> list[Column]:
-    """Sort keys that put numbers first by size, then other text, then null."""
-    number = to_number(code)
-    beyond_double = F.when(number.isNotNull(), code.try_cast("decimal(38,18)"))
-    return [number.asc_nulls_last(), beyond_double.asc_nulls_last(), code.asc_nulls_last()]
+    """Sort keys that put numbers first by size, then other text, then null.
+
+    Numbers are compared by their digits, since long ids do not fit a double.
+    """
+    digits = F.ltrim(_trim_fraction(code), F.lit("-0"))
+    n_whole_digits = F.length(F.substring_index(digits, ".", 1))
+    size = F.concat(F.lpad(n_whole_digits.cast("string"), 10, "0"), digits)
+    is_negative = code.startswith("-") & (digits != "")
+    return [
+        F.when(is_negative & code.rlike(NUMBER), size).desc_nulls_last(),
+        F.when(code.rlike(NUMBER), size).asc_nulls_last(),
+        code.asc_nulls_last(),
+    ]
 
 
 def display_value(code: Column, label: Column) -> Column:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavepool.operators.correlations import pairwise_sums
 from wavepool.runtime import collect_at_most
 
-# The effects are solved as one dense system, of at most this many unknowns.
+# The effects are solved as one dense system. Its size, and that of their broadcast, is checked
+# against this number of items.
 MAX_ITEMS = 4096
 
 
@@ -44,16 +45,16 @@ def remove_item_effects(observations: DataFrame, by: Sequence[str], penalty: flo
         F.col("observed.var").alias("items"),
         F.array_repeat(1 / F.sqrt("k"), F.size("observed")).alias("values"),
     )
-    couplings = pairwise_sums(loadings, ()).select("var_a", "var_b", "ab")
-    effects = _solve(items, collect_at_most(couplings, items.num_rows**2, "pairs of items"))
-    known = F.broadcast(observations.sparkSession.createDataFrame(effects))
+    couplings = pairwise_sums(loadings, ()).select("var_a", "var_b", "ab").toArrow()
+    effects = observations.sparkSession.createDataFrame(_solve(items, couplings))
     adjusted = (F.col("value") - F.col("effect")).alias("adjusted")
-    return observations.join(known, "var").select(*observations.columns, adjusted)
+    return observations.join(F.broadcast(effects), "var").select(*observations.columns, adjusted)
 
 
-def _solve(items: pa.Table, couplings: pa.Table) -> pa.Table:
-    names = items["var"].combine_chunks()
+def _solve(items: list[Row], couplings: pa.Table) -> pa.Table:
+    names = pa.array([item.var for item in items], pa.string())
     a, b = (pc.index_in(couplings[side], names).to_numpy() for side in ("var_a", "var_b"))
-    system = np.diag(items["diagonal"].to_numpy())
+    system = np.diag([item.diagonal for item in items])
     system[a, b] = system[b, a] = -couplings["ab"].to_numpy()
-    return pa.table({"var": names, "effect": np.linalg.solve(system, items["excess"].to_numpy())})
+    effects = np.linalg.solve(system, np.array([item.excess for item in items]))
+    return pa.table({"var": names, "effect": effects})

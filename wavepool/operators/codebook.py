@@ -14,7 +14,7 @@ from wavepool.functions.codes import (
 from wavepool.functions.evaluation import computed_once
 from wavepool.functions.search import contains_any
 from wavepool.keys import CODE, VARIABLE
-from wavepool.operators.joins import Lookup, join_null_safe
+from wavepool.operators.joins import Lookup, join_by_hash
 
 # A variable with this many levels is an id, a weight or an open answer, not a coded question.
 MAX_LEVELS = 1000
@@ -32,10 +32,10 @@ def value_frequencies(responses: DataFrame, listed: DataFrame) -> DataFrame:
     kept. A listed code that nobody chose has ``n`` 0.
     """
     counts = count_codes(responses)
-    # Reading ``n`` and joining null-safely keep both uses of ``counts`` identical up to the
-    # shuffle, so that Spark reuses it and scans the responses once.
+    # Reading ``n`` keeps both uses of ``counts`` identical up to the shuffle, so that Spark
+    # reuses it and scans the responses once.
     held = counts.where(F.col("n") > 0).select(*VARIABLE).distinct()
-    listed = join_null_safe(listed, held, VARIABLE, "left_semi")
+    listed = join_by_hash(listed, held, VARIABLE, "left_semi")
     levels = counts.join(listed.hint("shuffle_hash"), list(CODE), "full")
     return levels.withColumn("n", F.coalesce("n", F.lit(0)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavepool.functions.search import none_of
-from wavepool.operators.joins import join_null_safe
+from wavepool.operators.joins import join_by_hash
 
 
 def filter_countries(
@@ -25,7 +25,7 @@ def attach_country_names(table: DataFrame, countries: DataFrame) -> DataFrame:
 def keep_cohort(table: DataFrame, before_year: int, exclude: Sequence[str] = ()) -> DataFrame:
     """All rows, later ones too, of the countries that were surveyed before a year."""
     early = filter_countries(table.where(F.col("year") < before_year), exclude=exclude)
-    return join_null_safe(table, early.select("country").distinct(), ["country"], "left_semi")
+    return join_by_hash(table, early.select("country").distinct(), ["country"], "left_semi")
 
 
 def country_spans(respondents: DataFrame, before_year: int, exclude: Sequence[str]) -> DataFrame:

@@ -14,14 +14,27 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS_SETTING = "spark.wavepool.salts"
 DEFAULT_SALTS = 32
 
-_ADAPTIVE_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+_ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which null keys match, as the null country has to."""
-    twins = {key: f"_right_{key}" for key in on}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+def join_by_hash(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, left_semi or left_anti join in which null keys match.
+
+    Rows meet on a 64-bit hash of their keys and are then compared in full. One number is much
+    faster to look up or sort than several texts. And since no other step can share a partitioning
+    by that hash, adaptive execution is always free to split the partition of a frequent key.
+    """
+    types = dict(left.dtypes)
+    own = [f"`{key}`" for key in on]
+    twins = [f"`_right_{key}`" for key in on]
+    typed = [f"try_cast({twin} AS {types[key]})" for key, twin in zip(on, twins)]
+    # Written as a plain equality, each comparison would become one more join key.
+    same = [f"({a} >= {b} AND {a} <= {b} OR {a} IS NULL AND {b} IS NULL)" for a, b in zip(own, twins)]
+    matches = " AND ".join([f"xxhash64({', '.join(own)}) = xxhash64({', '.join(typed)})", *same])
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in on})
+    return left.join(renamed, F.expr(matches), how).drop(*(f"_right_{key}" for key in on))
 
 
 @dataclass(frozen=True)
@@ -60,29 +73,16 @@ class Lookup:
         return self.narrowed(lambda table: table.select(*columns))
 
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, left_semi or left_anti join of ``facts`` with this; null keys match.
-
-        Rows meet on a 64-bit hash of their keys and are then compared in full. One number is
-        about twice as fast to look up or sort as several texts. And since no later step can reuse
-        a partitioning by that hash, Spark is always free to split a skewed partition.
-        """
-        twins = {key: f"_lookup_{key}" for key in on}
-        side = self.table.withColumnsRenamed(twins)
-        typed = (F.col(twin).try_cast(facts.schema[key].dataType) for key, twin in twins.items())
-        matches = [F.xxhash64(*on) == F.xxhash64(*typed), *map(_same, twins, twins.values())]
+        """``join_by_hash`` of ``facts`` with this lookup, in the way that its size allows."""
         conf = self.table.sparkSession.conf
         if self.n_bytes <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-            return facts.join(F.broadcast(side), matches, how).drop(*twins.values())
-        if facts.isStreaming or any(conf.get(key) != "true" for key in _ADAPTIVE_SKEW_SETTINGS):
-            salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-            side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            matches.append(F.pmod(_row_hash(facts), F.lit(salts)) == F.col("_salt"))
-        return facts.join(side.hint("merge"), matches, how).drop("_salt", *twins.values())
-
-
-def _same(a: str, b: str) -> Column:
-    """Null-safe equality, in a form that Spark does not turn into another join key."""
-    return F.expr(f"(`{a}` >= `{b}` AND `{a}` <= `{b}`) OR (`{a}` IS NULL AND `{b}` IS NULL)")
+            return join_by_hash(facts, self.table.hint("broadcast"), on, how)
+        if not facts.isStreaming and all(conf.get(key) == "true" for key in _ADAPTIVE_SETTINGS):
+            return join_by_hash(facts, self.table.hint("merge"), on, how)
+        salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        salted = facts.withColumn("_salt", F.pmod(_row_hash(facts), F.lit(salts)))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return join_by_hash(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _field_bytes(field: T.StructField) -> str:

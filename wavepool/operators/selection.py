@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.functions.search import none_of
-from wavepool.keys import VARIABLE
+from wavepool.keys import VARIABLE, WAVE
+from wavepool.operators.joins import join_by_hash
 
 DICTIONARY_COLUMNS = (*VARIABLE, "var_label", "var_pos")
 
@@ -42,7 +43,7 @@ def selected_waves(selection: DataFrame) -> DataFrame:
 
 def restrict_to_selected_waves(table: DataFrame, selection: DataFrame) -> DataFrame:
     """The rows of those waves that occur in the selection."""
-    return table.join(selected_waves(selection), "archive_id", "left_semi")
+    return join_by_hash(table, selected_waves(selection), WAVE, "left_semi")
 
 
 def union_selections(*selections: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def split_ballot_variables(selection: DataFrame) -> DataFrame:
     """The rows of a selection or crosswalk whose target has several variables in their wave."""
     item = ["archive_id", "target_var"]
     items = selection.groupBy(*item).agg((F.min("var_name") != F.max("var_name")).alias("split"))
-    return selection.join(items.where("split"), item, "left_semi")
+    return join_by_hash(selection, items.where("split"), item, "left_semi")
 
 
 def candidates_per_wave(

@@ -3,6 +3,7 @@
 from wavepool.plans.battery.levels import country_year_trust_levels, latent_trust_trend
 from wavepool.plans.battery.pooling import (
     battery_crosswalk,
+    excluded_trust_labels,
     harmonize_battery_from_files,
     harmonize_battery_long,
     response_scale_inventory,
@@ -26,6 +27,7 @@ __all__ = [
     "battery_country_coverage",
     "battery_crosswalk",
     "country_year_trust_levels",
+    "excluded_trust_labels",
     "harmonize_battery_from_files",
     "harmonize_battery_long",
     "item_availability",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wavepool.functions.recodes import UNMAPPED
 from wavepool.keys import WAVE
-from wavepool.operators.catalog import label_counts
+from wavepool.operators.catalog import label_counts, rule_hits
 from wavepool.operators.crosswalk import fill_crosswalk
 from wavepool.operators.harmonize import LONG_ROLES, answers_by_crosswalk, harmonize_long
 from wavepool.operators.items import answer_scales
@@ -21,6 +21,7 @@ from wavepool.plans.battery.question import TrustBattery
 from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint, concurrently
 from wavepool.sources.archives import Archive
+from wavepool.sources.label_rules import read_label_rules
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
@@ -36,6 +37,20 @@ def target_names_from_labels(
     return labels.select("var_label", *names, "n_variables")
 
 
+def excluded_trust_labels(
+    spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """List the labels that each ``exclude`` rule removes from the trust search.
+
+    Rules also match inside words, so this is where a wanted item that was lost shows up.
+    """
+    rules = read_label_rules(spark, input_dir)
+    battery = TrustBattery(rules, study)
+    labels = label_counts(read_table(spark, input_dir, "var_dictionary").where(battery.in_scope))
+    hits = rule_hits(labels, [(rule.rule_no, rule.pattern) for rule in rules.of_kind("exclude")])
+    return hits.select("rule_no", "pattern", "var_label", battery.name.alias("target_var"), "n_variables")
+
+
 def select_battery_variables(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -27,11 +27,8 @@ class TrustBattery:
 
     def __init__(self, rules: LabelRules, study: Study):
         self.found = match_labels_regex([study.battery_pattern])
-        self.wanted = (
-            self.found
-            & in_waves(since=study.battery_first_wave)
-            & exclude_labels(rules.patterns("exclude"))
-        )
+        self.in_scope = self.found & in_waves(since=study.battery_first_wave)
+        self.wanted = self.in_scope & exclude_labels(rules.patterns("exclude"))
         self.base_name = normalize_label(F.col("var_label"), rules.patterns("stem"))
         self.name = canonicalize_target(self.base_name, rules.rewrites())
         self.roles = {"country": match_labels_regex([study.country_pattern])}

@@ -11,6 +11,7 @@ from wavepool.plans.dictionary.questions import (
     question_families,
     repeated_questions,
     similar_label_pairs,
+    wave_read_plan,
 )
 from wavepool.plans.dictionary.upkeep import (
     archive_reconciliation,
@@ -38,4 +39,5 @@ __all__ = [
     "update_dictionary",
     "variable_group_catalog",
     "variables_per_wave",
+    "wave_read_plan",
 ]

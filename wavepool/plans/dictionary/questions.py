@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from wavepool.functions.labels import wording
 from wavepool.operators.catalog import frequent_words, recurring_questions, tag_concepts
 from wavepool.operators.families import label_families
+from wavepool.operators.selection import union_selections, wave_variables
 from wavepool.operators.similar_wordings import similar_wordings
 from wavepool.operators.waves import attach_wave_metadata
+from wavepool.plans.battery.question import TrustBattery
 from wavepool.plans.inputs import read_wave_details
+from wavepool.plans.scale.question import ScaleQuestion
 from wavepool.runtime import spread
 from wavepool.sources.label_rules import read_label_rules
 from wavepool.sources.tables import read_table
+from wavepool.study import DEFAULT_STUDY, Study
 
 
 def label_word_counts(spark: SparkSession, input_dir: str, n_words: int = 200) -> DataFrame:
@@ -32,6 +36,17 @@ def concept_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return attach_wave_metadata(hits, waves)
 
 
+def wave_read_plan(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """List the columns that each series needs from each wave, to know what to order or download."""
+    rules, dictionary = read_label_rules(spark, input_dir), read_table(spark, input_dir, "var_dictionary")
+    series = {"left_right": ScaleQuestion(rules, study), "trust": TrustBattery(rules, study)}
+    plans = (
+        wave_variables(question.select(dictionary)).select(F.lit(name).alias("series"), "*")
+        for name, question in series.items()
+    )
+    return union_selections(*plans).withColumn("var_names", F.array_join("var_names", ", "))
+
+
 def repeated_questions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the questions that a programme asked in several waves, which can become time series."""
     waves = read_wave_details(spark, input_dir, "programme", "year")

@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from wavepool.errors import DataError
@@ -65,10 +65,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def collect_at_most(table: DataFrame, max_rows: int, what: str) -> pa.Table:
+def collect_at_most(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that has to be small, such as a rule list, and fail if it is not."""
-    rows = table.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    rows = table.take(max_rows + 1)
+    if len(rows) > max_rows:
         raise DataError(f"expected at most {max_rows} {what}")
     return rows
 

@@ -1,9 +1,10 @@
 """Answers from a table of wide CSV exports, each with its own header.
 
-Spark's CSV source needs one schema for all files and does not number records, so each task splits
-its files with the standard library's reader.
+Spark's CSV source needs one schema for all files and does not number records, so tasks split the
+files with the standard library's reader.
 """
 
+import codecs
 import csv
 import io
 from collections.abc import Iterator
@@ -17,8 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavepool.functions.codes import drop_zero_fraction
 from wavepool.runtime import map_batches
-from wavepool.sources.labelled_waves import each_file, response_batch
-from wavepool.sources.stata import VALUES_PER_CHUNK, UnreadableFile
+from wavepool.sources.decoding import (
+    VALUES_PER_CHUNK,
+    UnreadableFile,
+    each_file,
+    in_pieces,
+    response_batch,
+)
 from wavepool.sources.tables import SCHEMAS
 
 _PROBLEM = pa.schema(
@@ -30,13 +36,14 @@ _PROBLEM = pa.schema(
         "fields": pa.list_(pa.string()),
     }
 )
+_PROBLEMS_PER_BATCH = 1000
 
 Record = tuple[int, list[str]]
 
 
 def csv_responses(files: DataFrame) -> DataFrame:
     """One row per well-formed record and variable. Empty fields are null, and ``3.0`` is ``3``."""
-    raw = map_batches(files.select("archive_id", "content"), _decode, SCHEMAS["responses"])
+    raw = map_batches(in_pieces(files, _cut), _decode, SCHEMAS["responses"])
     return raw.withColumn("value_code", drop_zero_fraction(F.nullif("value_code", F.lit(""))))
 
 
@@ -46,12 +53,17 @@ def csv_problems(files: DataFrame) -> DataFrame:
     return map_batches(files, _report, from_arrow_schema(_PROBLEM))
 
 
-def _open(content: bytes) -> tuple[list[str], Iterator[Record]]:
+def _open(file: io.BytesIO) -> tuple[list[str], Iterator[Record]]:
     """The header of a file, and its records numbered from 1."""
+    content = file.getvalue()
     try:
-        records = _numbered(content.decode("utf-8-sig"))
+        content.decode()
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
+    if content.startswith(codecs.BOM_UTF8):
+        file.seek(len(codecs.BOM_UTF8))
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))
+    records = _numbered(csv.reader(map(bytes.decode, file), strict=True))
     _, header = next(records, (0, []))
     if not header:
         raise UnreadableFile("no header")
@@ -60,10 +72,8 @@ def _open(content: bytes) -> tuple[list[str], Iterator[Record]]:
     return header, records
 
 
-def _numbered(text: str) -> Iterator[Record]:
+def _numbered(reader: Iterator[list[str]]) -> Iterator[Record]:
     """All records from 0. A blank line has one empty field, and broken quoting gives none."""
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    reader = csv.reader(io.StringIO(text, newline="\n"), strict=True)
     for number in count():
         try:
             yield number, next(reader) or [""]
@@ -73,32 +83,44 @@ def _numbered(text: str) -> Iterator[Record]:
             return
 
 
+def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a file between records, repeating its header in each piece."""
+    file = io.BytesIO(content)
+    _, records = _open(file)
+    header, start, n_before = content[: file.tell()], file.tell(), 0
+    for number, _ in records:
+        if file.tell() - start >= piece_bytes:
+            yield n_before, header + content[start : file.tell()]
+            start, n_before = file.tell(), number
+    yield n_before, header + content[start:]
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in each_file(batches):
+    for piece in each_file(batches):
         try:
-            header, records = _open(file["content"])
+            header, records = _open(io.BytesIO(piece["content"]))
         except UnreadableFile:
             continue
         fitting = (record for record in records if len(record[1]) == len(header))
         while chunk := list(islice(fitting, max(VALUES_PER_CHUNK // len(header), 1))):
-            caseids, rows = zip(*chunk)
-            codes = {name: pa.array(column, pa.string()) for name, column in zip(header, zip(*rows))}
-            yield response_batch(file["archive_id"], np.array(caseids), codes)
+            numbers, rows = zip(*chunk)
+            columns = (pa.array(column, pa.string()) for column in zip(*rows))
+            yield response_batch(piece, np.array(numbers), dict(zip(header, columns)))
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    problems = (problem | file for file in each_file(batches) for problem in _problems(file.pop("content")))
-    while chunk := list(islice(problems, 10_000)):
+    problems = (problem for file in each_file(batches) for problem in _problems(**file))
+    while chunk := list(islice(problems, _PROBLEMS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _PROBLEM)
 
 
-def _problems(content: bytes) -> Iterator[dict]:
+def _problems(content: bytes, **origin: str) -> Iterator[dict]:
     try:
-        header, records = _open(content)
+        header, records = _open(io.BytesIO(content))
     except UnreadableFile as problem:
-        yield {"problem": str(problem)}
+        yield origin | {"problem": str(problem)}
         return
     for caseid, fields in records:
         if len(fields) != len(header):
             problem = f"{len(fields)} fields instead of {len(header)}" if fields else "broken quoting"
-            yield {"caseid": caseid, "problem": problem, "fields": fields}
+            yield origin | {"caseid": caseid, "problem": problem, "fields": fields}

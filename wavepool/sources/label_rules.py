@@ -42,4 +42,4 @@ class LabelRules:
 def read_label_rules(spark: SparkSession, input_dir: str) -> LabelRules:
     """Load the ``label_rules`` table, which is written by hand and so is small."""
     rows = collect_at_most(read_table(spark, input_dir, "label_rules"), MAX_RULES, "label rules")
-    return LabelRules(tuple(LabelRule(**row) for row in rows.sort_by("rule_no").to_pylist()))
+    return LabelRules(tuple(LabelRule(*row) for row in sorted(rows, key=lambda row: row.rule_no)))

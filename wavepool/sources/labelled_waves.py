@@ -11,7 +11,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import map_batches
-from wavepool.sources.stata import StataFile, UnreadableFile, as_codes
+from wavepool.sources.decoding import (
+    VALUES_PER_CHUNK,
+    UnreadableFile,
+    each_file,
+    in_pieces,
+    response_batch,
+    whole_files,
+)
+from wavepool.sources.stata import StataFile
 from wavepool.sources.tables import SCHEMAS
 
 _TEXT = pa.string()
@@ -63,32 +71,13 @@ def labelled_responses(files: DataFrame, selection: Lookup | None = None) -> Dat
     With a selection, only its waves are opened and only its variables are turned into rows.
     """
     if selection is None:
-        files = files.withColumn("wanted", F.lit(None).cast("array<string>"))
+        pieces = in_pieces(files, lambda content, size: StataFile(content).pieces(size))
     else:
+        # A few variables of a file are decoded sooner than the file could be shuffled.
         names = F.collect_set("var_name").alias("wanted")
         wanted = selection.narrowed(lambda table: table.groupBy(*WAVE).agg(names))
-        files = wanted.join_onto(files, WAVE)
-    return map_batches(files.select("archive_id", "wanted", "content"), _decode, SCHEMAS["responses"])
-
-
-def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a task, copying the content of only one file at a time."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield from batch.slice(row, 1).to_pylist()
-
-
-def response_batch(archive_id: str, caseids: np.ndarray, codes: dict[str, pa.Array]) -> pa.RecordBatch:
-    """Columns of codes, by variable name, as rows of responses."""
-    names = pa.array(list(codes), _TEXT).take(np.repeat(np.arange(len(codes)), len(caseids)))
-    return pa.record_batch(
-        {
-            "archive_id": pa.repeat(archive_id, len(names)),
-            "caseid": np.tile(caseids, len(codes)),
-            "var_name": names,
-            "value_code": pa.concat_arrays(list(codes.values())),
-        }
-    )
+        pieces = wanted.join_onto(whole_files(files), WAVE)
+    return map_batches(pieces, _decode, SCHEMAS["responses"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,18 +93,20 @@ def _description(content: bytes) -> dict:
         return {"problem": str(problem)}
     return {
         "n_respondents": file.n_respondents,
-        "variables": [(*named, file.label_set_of[named[0]]) for named in file.variable_labels.items()],
+        "variables": list(zip(file.names, file.labels, file.label_set_names)),
         "label_sets": file.label_sets,
     }
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in each_file(batches):
+    for piece in each_file(batches):
         try:
-            file = StataFile(row["content"])
+            file = StataFile(piece["content"])
         except UnreadableFile:
             continue
-        wanted = set(row["wanted"] or file.variable_labels)
-        for chunk in file.chunks([name for name in file.variable_labels if name in wanted]):
-            codes = {name: as_codes(values.to_numpy()) for name, values in chunk.items()}
-            yield response_batch(row["archive_id"], chunk.index.to_numpy() + 1, codes)
+        names = sorted(set(file.names).intersection(piece.get("wanted", file.names)))
+        step = max(VALUES_PER_CHUNK // max(len(names), 1), 1)
+        for first in range(0, file.n_respondents if names else 0, step):
+            last = min(first + step, file.n_respondents)
+            codes = {name: file.codes(name, slice(first, last)) for name in names}
+            yield response_batch(piece, np.arange(first, last) + 1, codes)

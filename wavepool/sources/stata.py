@@ -1,21 +1,21 @@
-"""One labelled Stata file, as a task sees it.
+"""One labelled Stata file (release 118), as a task sees it.
 
-pandas decodes the values. Added here is what it does not offer: a check that the file is whole,
-and the name of the value-label set that each variable uses.
+The data is a table of fixed-width rows, which numpy can view in place. pandas' reader is not used,
+because it accepts files that are cut off after the data, does not tell which value-label set a
+variable uses, and fails on long texts in big-endian files.
 """
 
-import io
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.io.stata import StataReader
 
-# The layout of a release 118 file: its first bytes, the sections that its map points to, the
-# width of a name, and the widths of the storage types other than fixed-width text.
+from wavepool.sources.decoding import UnreadableFile
+
+# The layout of the format: its first bytes, the sections that its map points to, and the widths
+# of a name and of a variable label.
 SIGNATURE = b"<stata_dta><header><release>118</release><byteorder>"
 SECTIONS = (
     "map",
@@ -30,19 +30,21 @@ SECTIONS = (
     "strls",
     "value_labels",
 )
-NAME_BYTES = 129
-LONG_TEXT = 32768
-TYPE_BYTES = {LONG_TEXT: 8, 65526: 8, 65527: 4, 65528: 4, 65529: 2, 65530: 1}
-
-VALUES_PER_CHUNK = 1_000_000
+NAME_BYTES, LABEL_BYTES = 129, 321
 
+# Storage types as numpy types; any other code is the width of a text. A long text is stored as a
+# reference. From the value in FIRST_MISSING upwards, a number is one of the missing values.
+LONG_TEXT = 32768
+STORAGE = {LONG_TEXT: "u8", 65526: "f8", 65527: "f4", 65528: "i4", 65529: "i2", 65530: "i1"}
+FIRST_MISSING = {65526: 2.0**1023, 65527: 2.0**127, 65528: 2147483621, 65529: 32741, 65530: 101}
 
-class UnreadableFile(ValueError):
-    """A download that is empty, cut off or not in the expected format."""
+_N_VARIABLES_AT = len(SIGNATURE + b"LSF</byteorder><K>")
+_N_RESPONDENTS_AT = _N_VARIABLES_AT + 2 + len(b"</K><N>")
+_BEFORE_MAP = b"</timestamp></header><map>"
 
 
 class StataFile:
-    """A complete release 118 file. Anything else raises ``UnreadableFile`` on construction."""
+    """A complete file. Anything else raises ``UnreadableFile`` here, and never later on."""
 
     def __init__(self, content: bytes):
         if not content:
@@ -51,62 +53,109 @@ class StataFile:
             raise UnreadableFile("not a Stata release 118 file")
         if not content.endswith(b"</stata_dta>"):
             raise UnreadableFile("cut off")
-        self.content = content
+        self._content = content
+        self._order = ">" if content.startswith(b"MSF", len(SIGNATURE)) else "<"
         try:
-            self._read_description()
-        except (ValueError, LookupError, OverflowError, struct.error) as error:
+            self._find_sections()
+            self.names = self._texts("varnames", NAME_BYTES)
+            self.labels = self._texts("variable_labels", LABEL_BYTES)
+            self.label_set_names = self._texts("value_label_names", NAME_BYTES)
+            self.label_sets = dict(self._read_label_sets())
+            self._view_rows()
+        except (ValueError, struct.error) as error:
             raise UnreadableFile(f"damaged: {error}") from error
 
-    def chunks(self, names: Sequence[str]) -> Iterator[pd.DataFrame]:
-        """The stored values of some variables, a bounded number of respondents at a time."""
-        step = max(VALUES_PER_CHUNK // max(len(self.variable_labels), 1), 1)
-        columns = list(names) if len(names) < len(self.variable_labels) else None
-        with self._reader() as reader:
-            for _ in range(0, self.n_respondents if names else 0, step):
-                yield reader.read(step, columns=columns)
-
-    def _reader(self) -> StataReader:
-        return StataReader(io.BytesIO(self.content), convert_dates=False, convert_categoricals=False)
-
-    def _read_description(self) -> None:
-        order = ">" if self.content.startswith(b"MSF", len(SIGNATURE)) else "<"
-        counts_at = len(SIGNATURE + b"LSF</byteorder><K>")
-        n_variables, self.n_respondents = struct.unpack_from(f"{order}H7xQ", self.content, counts_at)
-        sections = _sections(self.content, order)
-        types = struct.unpack(f"{order}{n_variables}H", sections["variable_types"])
-        if len(sections["data"]) != self.n_respondents * sum(TYPE_BYTES.get(t, t) for t in types):
+    def codes(self, name: str, rows: slice) -> pa.Array:
+        """A variable's stored values as text; numbers in their shortest form, or null if missing."""
+        storage, values = self._storage[name], self._rows[name][rows]
+        if storage == LONG_TEXT:
+            return pa.array(map(self._long_texts.get, values.tolist()), pa.string())
+        if storage not in STORAGE:
+            return pa.array(map(_text, values.tolist()), pa.string())
+        given = np.isfinite(values) & (values < FIRST_MISSING[storage])
+        # Adding zero gives native byte order, and turns -0.0 into 0.0.
+        numbers = np.where(given, values, 0) + 0
+        texts = pa.array(numbers, mask=~given).cast(pa.string())
+        return _without_exponents(texts, numbers) if numbers.dtype.kind == "f" else texts
+
+    def pieces(self, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
+        """Valid files that each hold a run of the respondents, with the number before that run."""
+        after_data = SECTIONS.index("data") + 1
+        end = self._starts[after_data] - len(b"</data>")
+        head, tail = bytearray(self._content[: end - self._rows.nbytes]), self._content[end:]
+        # Every piece repeats the head and the tail, so it should have at least as much data.
+        step = max(piece_bytes, len(head) + len(tail)) // max(self._rows.itemsize, 1) + 1
+        for first in range(0, self.n_respondents, step):
+            rows = self._rows[first : first + step]
+            moved = (start - self._rows.nbytes + rows.nbytes for start in self._starts[after_data:])
+            starts = (*self._starts[:after_data], *moved)
+            struct.pack_into(f"{self._order}Q", head, _N_RESPONDENTS_AT, len(rows))
+            struct.pack_into(f"{self._order}8x13Q", head, self._map_at, *starts)
+            yield first, b"".join((head, rows.tobytes(), tail))
+
+    def _unpack(self, layout: str, source: bytes | memoryview, offset: int = 0) -> tuple:
+        return struct.unpack_from(self._order + layout, source, offset)
+
+    def _find_sections(self) -> None:
+        content = self._content
+        self._n_variables, self.n_respondents = self._unpack("H7xQ", content, _N_VARIABLES_AT)
+        self._map_at = content.index(_BEFORE_MAP) + len(_BEFORE_MAP)
+        self._starts = self._unpack("8x13Q", content, self._map_at)
+        self._sections = {}
+        for name, start, end in zip(SECTIONS, self._starts, self._starts[1:]):
+            opening, closing = f"<{name}>".encode(), f"</{name}>".encode()
+            if not (content.startswith(opening, start) and content.endswith(closing, start, end)):
+                raise ValueError(f"no {name} section where the map says")
+            self._sections[name] = memoryview(content)[start + len(opening) : end - len(closing)]
+
+    def _texts(self, section: str, width: int) -> list[str]:
+        return list(map(_text, self._unpack(f"{width}s" * self._n_variables, self._sections[section])))
+
+    def _read_label_sets(self) -> Iterator[tuple[str, dict[int, str]]]:
+        rest = self._sections["value_labels"]
+        while rest:
+            (length,) = self._unpack("5xI", rest)
+            layout = f"9x{NAME_BYTES}s3x{length}s6x"
+            name, table = self._unpack(layout, rest)
+            (n,) = self._unpack("I", table)
+            places, texts = self._unpack(f"8x{n}I{n}i", table), table[8 + 8 * n :] + b"\0"
+            labels = (_text(texts[start : texts.index(0, start)]) for start in places[:n])
+            yield _text(name), dict(zip(places[n:], labels))
+            rest = rest[struct.calcsize(layout) :]
+
+    def _read_long_texts(self) -> Iterator[tuple[int, str]]:
+        yield 0, ""
+        rest = self._sections["strls"]
+        while rest:
+            variable, row, length = self._unpack("3xIQxI", rest)
+            reference = variable << 48 | row if self._order == ">" else row << 16 | variable
+            yield reference, _text(self._unpack(f"20x{length}s", rest)[0])
+            rest = rest[20 + length :]
+
+    def _view_rows(self) -> None:
+        storage = self._unpack(f"{self._n_variables}H", self._sections["variable_types"])
+        formats = [self._order + STORAGE.get(code, f"S{code}") for code in storage]
+        row, data = np.dtype({"names": self.names, "formats": formats}), self._sections["data"]
+        if len(data) != self.n_respondents * row.itemsize:
             raise ValueError("the data is not as long as the header says")
-        with self._reader() as reader:
-            self.variable_labels = reader.variable_labels()
-            self.label_sets = reader.value_labels()
-        padded = struct.iter_unpack(f"{NAME_BYTES}s", sections["value_label_names"])
-        set_names = [name.partition(b"\0")[0].decode() for (name,) in padded]
-        self.label_set_of = dict(zip(self.variable_labels, set_names, strict=True))
-        # Only references to long texts can still fail, and they must before any row is emitted.
-        long_texts = [name for name, t in zip(self.variable_labels, types) if t == LONG_TEXT]
-        for _ in self.chunks(long_texts):
-            pass
-
-
-def _sections(content: bytes, order: str) -> dict[str, memoryview]:
-    map_tag = b"</timestamp></header><map>"
-    starts = struct.unpack_from(f"{order}8x12Q", content, content.index(map_tag) + len(map_tag))
-    sections = {}
-    for name, start, end in zip(SECTIONS, starts, starts[1:]):
-        opening, closing = f"<{name}>".encode(), f"</{name}>".encode()
-        if not (content.startswith(opening, start) and content.endswith(closing, start, end)):
-            raise ValueError(f"no {name} section where the map says")
-        sections[name] = memoryview(content)[start + len(opening) : end - len(closing)]
-    return sections
-
-
-def as_codes(values: np.ndarray) -> pa.Array:
-    """Stored values as codes: text as it is, numbers in their shortest form without exponent."""
-    if values.dtype.kind in "iu":
-        return pa.array(values).cast(pa.string())
-    if values.dtype.kind != "f":
-        return pa.array(values, pa.string())
-    distinct = pc.dictionary_encode(pa.array(values, from_pandas=True))
-    # Adding zero turns -0.0 into 0.0.
-    texts = [np.format_float_positional(x, trim="-") for x in distinct.dictionary.to_numpy() + 0]
-    return pa.array(texts, pa.string()).take(distinct.indices)
+        self._rows = np.ndarray(self.n_respondents, row, data)
+        self._storage = dict(zip(self.names, storage))
+        self._long_texts = dict(self._read_long_texts())
+        for name, code in self._storage.items():
+            if code == LONG_TEXT and not self._long_texts.keys() >= set(self._rows[name].tolist()):
+                raise ValueError(f"{name} refers to a text that is not stored")
+
+
+def _text(padded: bytes) -> str:
+    """Text ends at its first NUL. Files converted from older releases may still hold Latin-1."""
+    raw = padded.partition(b"\0")[0]
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
+
+
+def _without_exponents(texts: pa.Array, numbers: np.ndarray) -> pa.Array:
+    scientific = pc.match_substring(texts, "e").fill_null(False)
+    plain = [np.format_float_positional(x, trim="-") for x in numbers[np.asarray(scientific)]]
+    return pc.replace_with_mask(texts, scientific, pa.array(plain, pa.string()))

@@ -1,7 +1,12 @@
-"""The input tables. An input folder holds each as ``NAME.parquet``, a file or a folder."""
+"""The input tables.
+
+An input folder holds each as ``NAME.parquet``, a file or a folder. For batch jobs, a table that is
+kept in a spreadsheet may instead be its export, ``NAME.csv``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavepool.sources import filesystem
 from wavepool.sources.csv_tables import read_csv_table
 
 SCHEMAS = {
@@ -44,14 +49,10 @@ def table_path(input_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, repeated rows included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
-
-
-def read_metadata(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A hand-kept table from anywhere: a spreadsheet's ``.csv`` export, or else Parquet."""
-    if path.rstrip("/").endswith(".csv"):
-        return read_csv_table(spark, path, SCHEMAS[name], line_end=None)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    parquet, export = table_path(input_dir, name), f"{input_dir}/{name}.csv"
+    if not filesystem.exists(spark, parquet) and filesystem.exists(spark, export):
+        return read_csv_table(spark, export, SCHEMAS[name], line_end=None)
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
 
 
 def read_stream(

@@ -1,7 +1,7 @@
 """The download folder: a folder per wave, with data files named ``ID/ID_v1-10-0.dta``.
 
 The folder is a table of ``file_path``, ``modified_at`` and ``content``. A file is one value of
-that table, so it is decoded by one task and must be smaller than 2 GB.
+that table, so it must be smaller than 2 GB.
 """
 
 import re

@@ -99,7 +99,7 @@ def wide_responses(waves: Mapping[str, DataFrame], selection: DataFrame) -> Data
     names = selection.where(F.col("archive_id").isin(list(waves))).groupBy("archive_id")
     wanted = collect_at_most(names.agg(F.collect_set("var_name").alias("names")), len(waves), "waves")
     long = {}
-    for archive_id, variables in zip(*wanted.to_pydict().values()):
+    for archive_id, variables in wanted:
         if held := [name for name in waves[archive_id].columns if name in variables]:
             projected = project_wave(assign_case_ids(waves[archive_id]), held)
             long[archive_id] = to_long(projected, [CASE_NUMBER])
