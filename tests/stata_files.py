@@ -39,16 +39,16 @@ def stata_file(
         table = pack(f"{2 + 2 * len(labels)}i", len(labels), length, *offsets, *labels)
         return _tag("lbl", pack("i132s", len(table) + length, name) + table + b"".join(entries))
 
-    references, long_texts = {"": 0}, []
+    pointers, long_texts = {"": 0}, []
 
     def stored(value, column: int, row: int):
         if variables[column - 1].kind != "Q":
             return value
-        if value not in references:
-            references[value] = row << 16 | column if order == "<" else column << 48 | row
+        if value not in pointers:
+            pointers[value] = row << 16 | column if order == "<" else column << 48 | row
             text = value.encode() + b"\0"
             long_texts.append(b"GSO" + pack("IQBI", column, row, 130, len(text)) + text)
-        return references[value]
+        return pointers[value]
 
     rows = [
         [stored(value, column, row) for column, value in enumerate(values, 1)]

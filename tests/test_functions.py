@@ -118,7 +118,8 @@ def test_exclusion_matches_inside_words_unless_told_otherwise(spark):
     dictionary = frame(spark, "var_dictionary", [("W", "v", text, 1) for text in texts])
 
     def kept(*patterns, **options):
-        return {row.var_label for row in dictionary.where(search.exclude_labels(patterns, **options)).collect()}
+        rows = dictionary.where(search.exclude_labels(patterns, **options)).collect()
+        return {row.var_label for row in rows}
 
     assert kept("(REC)") == {None}
     assert kept("(REC)", whole_words=True) == {"TRUST IN DIRECTORS", None}

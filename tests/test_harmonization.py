@@ -119,7 +119,7 @@ def test_an_edited_crosswalk_can_be_applied(spark, input_dir):
     edited = filled.where("value_code <> '1'").withColumn("target_value", corrected)
     selection = Lookup.of(filter_waves(battery.select_battery_variables(spark, input_dir), only=[OLD]))
     answers = answers_by_crosswalk(read_table(spark, input_dir, "responses"), selection, Lookup.of(edited))
-    items = wave_items(selecting.drop_technical_vars(selection.table, ["country"]), "target_var")
+    items = Lookup.of(wave_items(selecting.drop_technical_vars(selection.table, ["country"])))
     long = harmonize_long(answers, items, read_wave_details(spark, input_dir, "year", "wave"))
     assert_rows(long.select("caseid", "value"), [(1, None), (2, 0.0), (3, None), (4, 0.5)])
 

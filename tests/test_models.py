@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.support import assert_rows, duckdb_over, input_rows, write_inputs
@@ -22,8 +21,8 @@ def test_topics_of_held_out_waves_are_mostly_right(spark, sample_dir, store):
     truth = defaultdict(set)
     for row in input_rows(sample_dir, "var_groups"):
         truth[row["archive_id"], row["var_label"]] |= {row["var_group"]} - {None}
-    variables = input_rows(sample_dir, "var_dictionary")
-    labels = {(v["archive_id"], v["var_name"]): v["var_label"] for v in variables if v["var_label"] is not None}
+    variables = (row.values() for row in input_rows(sample_dir, "var_dictionary"))
+    labels = {(wave, name): label for wave, name, label, _ in variables if label is not None}
     predicted = dictionary.predict_variable_group(spark, sample_dir, store.root).collect()
     assert sorted(row[:2] for row in predicted) == sorted(labels)
     right = [
@@ -38,7 +37,7 @@ def test_topics_of_held_out_waves_are_mostly_right(spark, sample_dir, store):
 def test_topics_ignore_case_and_never_come_from_test_waves(spark, tmp_path):
     groups = [(f"W{n}", "Health", "CLINIC VISITS") for n in (1, 2, 3)]
     groups += [("W1", "Media", "ŻEŁO NEWS"), ("W5", "Secret", "żeło news"), ("W1", None, "RAIN")]
-    variables = [("W5", "a", "Żeło News", 1), ("W5", "b", "RAIN", 2), ("W9", "c", "", 3), ("W9", "d", None, 4)]
+    variables = [("W5", "a", "Żeło News"), ("W5", "b", "RAIN"), ("W9", "c", ""), ("W9", "d", None)]
 
     def predicted(known):
         input_dir = write_inputs(tmp_path / str(len(known)), var_groups=known, var_dictionary=variables)
@@ -49,7 +48,7 @@ def test_topics_ignore_case_and_never_come_from_test_waves(spark, tmp_path):
 
 
 def test_propensity_ranks_held_out_respondents_and_is_calibrated(spark, sample_dir, store):
-    scored = pd.DataFrame(row.asDict() for row in monthly.nonresponse_propensity(spark, sample_dir, store.root).collect())
+    scored = monthly.nonresponse_propensity(spark, sample_dir, store.root).toPandas()
     test = scored[scored.is_test]
     n_declined = test.declined.sum()
     auc = (test.propensity.rank()[test.declined].mean() - (n_declined + 1) / 2) / (len(test) - n_declined)
@@ -60,7 +59,7 @@ def test_propensity_ranks_held_out_respondents_and_is_calibrated(spark, sample_d
 
 
 def test_imputation_beats_the_mean_and_keeps_given_answers(spark, sample_dir, store):
-    filled = pd.DataFrame(row.asDict() for row in monthly.impute_scale_answers(spark, sample_dir, store.root).collect())
+    filled = monthly.impute_scale_answers(spark, sample_dir, store.root).toPandas()
     assert filled.completed.equals(filled.observed.fillna(filled.predicted))
     test = filled[filled.is_test].dropna()
     rmse = np.sqrt(np.mean((test.observed - test.predicted) ** 2))
@@ -72,7 +71,7 @@ def test_imputation_beats_the_mean_and_keeps_given_answers(spark, sample_dir, st
 @pytest.mark.parametrize(
     ("job", "bounds"), [(monthly.nonresponse_propensity, (0, 1)), (monthly.impute_scale_answers, (1, 10))]
 )
-def test_odd_predictors_drop_no_row_and_held_out_answers_teach_nothing(spark, rough_dir, tmp_path, job, bounds):
+def test_all_rows_are_scored_and_held_out_answers_teach_nothing(spark, rough_dir, tmp_path, job, bounds):
     rows = [row for row in input_rows(rough_dir, "interviews") if row["lr"] is not None]
     altered = [row | {"lr": 12} if row["interview_id"] % 5 == 0 else row for row in rows]
     first, second = (
@@ -120,7 +119,7 @@ def test_latent_series_follows_the_truth_while_items_change(spark):
                 rows += [(country, year, item, 400, mean) for item, mean in zip(asked, means.tolist())]
                 naive_errors.append(abs(means.mean() - truth[country, year]))
     shares = spark.createDataFrame(rows, "country string, year int, var string, n_valid long, mean double")
-    series = pd.DataFrame(row.asDict() for row in latent_trend.latent_series(shares).collect())
+    series = latent_trend.latent_series(shares).toPandas()
     actual = [truth[key] for key in zip(series.country, series.year)]
     assert len(series) == len(truth)
     assert abs(series.estimate - actual).mean() < 0.03 < np.mean(naive_errors) / 3

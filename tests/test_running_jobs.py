@@ -2,15 +2,21 @@
 
 import json
 import re
+import subprocess
+import sys
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
+from tests.stata_files import Variable, stata_file
 from tests.support import assert_rows, write_inputs
 from wavepool import cli
 from wavepool.errors import DataError
-from wavepool.runtime import CHECKPOINT_SETTING, collect_at_most, shared_folder
+from wavepool.runtime import CHECKPOINT_SETTING, collect_at_most, shared_folder, ship_with_tasks
+from wavepool.sources.stata import StataFile
 from wavepool.sources.store import Store
 from wavepool.study import Study
 
@@ -65,6 +71,14 @@ def test_a_job_without_an_output_folder_gets_a_new_shared_one(spark):
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    ship_with_tasks()
+    task = cloudpickle.dumps(partial(StataFile, stata_file([Variable("v", "b", [1, 2])])))
+    program = "import pickle, sys; sys.modules['wavepool'] = None"
+    program += "; print(pickle.load(sys.stdin.buffer)().names)"
+    assert subprocess.check_output([sys.executable, "-c", program], input=task, cwd=tmp_path) == b"['v']\n"
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "rules")) == 3
     with pytest.raises(DataError, match="at most 3 rules"):

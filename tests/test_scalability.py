@@ -1,6 +1,7 @@
 """The properties of plans that decide whether a job still works on a very large archive."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.operators.weighting import rescale_weights
 from wavepool.plans import battery, crosswalks, monthly, scale
-from wavepool.sources.tables import read_table
+from wavepool.sources.tables import read_table, table_path
 
 WITHOUT_ADAPTIVE = NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}
 # Thresholds at which a few megabytes are treated as gigabytes would be.
@@ -104,6 +105,17 @@ def test_the_template_bounds_each_variable_before_its_shuffle(spark, sample_dir)
     assert "caseid" not in scan
 
 
+def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):
+    for name in ("var_dictionary", "value_labels", "label_rules"):
+        shutil.copy(table_path(rough_dir, name), tmp_path)
+    folder = tmp_path / "responses.parquet"
+    read_table(spark, rough_dir, "responses").write.partitionBy("archive_id").parquet(str(folder))
+    # A made-up broken file, which would fail the job if it were read.
+    (folder / "archive_id=SV5460" / "broken.parquet").write_text("not Parquet")
+    partitioned = scale.scale_distribution(spark, str(tmp_path))
+    assert_rows(partitioned, scale.scale_distribution(spark, rough_dir).collect())
+
+
 def test_interview_jobs_read_only_their_columns(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(monthly.approx_weight_quantiles(spark, sample_dir))

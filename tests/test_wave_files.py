@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from random import Random
@@ -20,6 +21,7 @@ from wavepool.plans import battery, files, scale
 from wavepool.sources import decoding, labelled_waves
 from wavepool.sources.decoding import UnreadableFile
 from wavepool.sources.stata import StataFile
+from wavepool.sources.tables import table_path
 from wavepool.sources.wave_files import current_files, read_wave_files
 
 VARIABLES = [
@@ -194,6 +196,14 @@ def test_jobs_on_files_agree_with_reading_each_file_by_itself(request, spark, tm
         assert assert_matches_sql(job(spark, input_dir), sql_definitions()[definition], ingested)
 
 
+def test_ingested_tables_are_the_input_of_later_jobs(spark, rough_dir, tmp_path):
+    for name in ("wave_files", "label_rules", "survey_waves"):
+        shutil.copy(table_path(rough_dir, name), tmp_path)
+    files.ingest_labelled_files(spark, str(tmp_path), str(tmp_path))
+    direct = scale.harmonize_scale_from_files(spark, rough_dir).collect()
+    assert_rows(scale.harmonize_scale_wide(spark, str(tmp_path)), direct)
+
+
 def as_text(value):
     if isinstance(value, str):
         return value

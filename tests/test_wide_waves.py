@@ -26,16 +26,15 @@ def test_waves_with_different_columns_are_harmonized(spark, tmp_path, store):
     input_dir = write_inputs(tmp_path, label_rules=[(1, "weight", "WEIGHT")])
     waves = {
         "A": labelled(spark, [("PL", 1.0), ("PL", 12.0)], "v7 string, `d.1` double", COUNTRY, PLACEMENT),
-        "B": labelled(spark, [(1.0, 9, 5), (3.0, 8, 6)], "v7 double, caseid int, q int", WEIGHT, {}, PLACEMENT),
+        "B": labelled(spark, [(1, 9, 5), (3, 8, 6)], "v7 int, caseid int, q int", WEIGHT, {}, PLACEMENT),
         "C": labelled(spark, [("PL",)], "v7 string", COUNTRY),
     }
     for name, wave in waves.items():
         wave.write.parquet(f"{input_dir}/wide_waves/{name}")
     pooled = scale.harmonize_scale_from_wide_waves(spark, input_dir, store.root)
-    assert_rows(
-        pooled.select("archive_id", "caseid", "country", "lrscale", "weight_cal"),
-        [("A", 1, "PL", 1.0, 1.0), ("A", 2, "PL", None, 1.0), ("B", 1, None, 5.0, 0.5), ("B", 2, None, 6.0, 1.5)],
-    )
+    expected = [("A", 1, "PL", 1.0, 1.0), ("A", 2, "PL", None, 1.0)]
+    expected += [("B", 1, None, 5.0, 0.5), ("B", 2, None, 6.0, 1.5)]
+    assert_rows(pooled.select("archive_id", "caseid", "country", "lrscale", "weight_cal"), expected)
     lefts = store.read("scale_crosswalk").where("value = '[1] Left'").select("var_name", "n")
     assert_rows(lefts, [("d.1", 1), ("q", 0)])
 

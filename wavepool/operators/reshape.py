@@ -126,10 +126,10 @@ def _reason(value: Column, conflict: Column, declared: Column) -> Column:
     return known.otherwise("unmapped").alias("reason")
 
 
-def wave_items(table: DataFrame, item: str | Column) -> Lookup:
-    """The distinct ``items`` of each wave, from a table with an item in each row."""
-    asked = table.select(*WAVE, item).toDF(*WAVE, "var").dropna().distinct()
-    return Lookup.of(asked.groupBy(*WAVE).agg(F.collect_list("var").alias("items")))
+def wave_items(table: DataFrame) -> DataFrame:
+    """The distinct ``target_var`` values of each wave, as an array ``items``."""
+    asked = table.select(*WAVE, "target_var").distinct()
+    return asked.groupBy(*WAVE).agg(F.collect_list("target_var").alias("items"))
 
 
 def to_item_long(records: DataFrame, items: Lookup | None = None) -> DataFrame:

@@ -112,6 +112,11 @@ def candidates_per_wave(
     )
 
 
+def role_problems(candidates: DataFrame) -> DataFrame:
+    """The rows of ``candidates_per_wave`` in which a role is absent or ambiguous."""
+    return candidates.where(F.col("n_candidates") != 1)
+
+
 def count_targets(selection: DataFrame) -> DataFrame:
     """How many variables, waves and label spellings feed each target."""
     return selection.groupBy("target_var").agg(

@@ -16,7 +16,7 @@ from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
 from wavepool.operators.validation import require_one_row_per
 
-MAX_LITERAL_WAVES = 500
+MAX_LITERAL_WAVES = 2000
 
 
 def filter_waves(

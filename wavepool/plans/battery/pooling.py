@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wavepool.functions.recodes import UNMAPPED
 from wavepool.keys import WAVE
 from wavepool.operators.catalog import label_counts, rule_hits
-from wavepool.operators.crosswalk import fill_crosswalk
+from wavepool.operators.crosswalk import fill_crosswalk, restrict_to_variables
 from wavepool.operators.harmonize import LONG_ROLES, answers_by_crosswalk, harmonize_long
 from wavepool.operators.items import answer_scales
 from wavepool.operators.joins import Lookup
@@ -15,6 +15,7 @@ from wavepool.operators.selection import (
     candidates_per_wave,
     count_targets,
     drop_technical_vars,
+    role_problems,
     split_ballot_variables,
 )
 from wavepool.plans.battery.question import TrustBattery
@@ -81,12 +82,10 @@ def battery_crosswalk(
 ) -> DataFrame:
     """Show what becomes of every trust and country code, with its label and count."""
     battery = TrustBattery.load(spark, input_dir, study)
-    return fill_crosswalk(
-        read_table(spark, input_dir, "responses"),
-        Lookup.of(battery.select(read_table(spark, input_dir, "var_dictionary"))),
-        read_table(spark, input_dir, "value_labels"),
-        battery.recodes,
-    )
+    archive = Archive.from_tables(spark, input_dir)
+    selection = Lookup.of(battery.select(archive.dictionary))
+    responses = archive.responses_to(selection)
+    return fill_crosswalk(responses, selection, archive.value_labels, battery.recodes)
 
 
 def harmonize_battery_long(
@@ -110,7 +109,7 @@ def store_harmonized_battery(
 ) -> DataFrame:
     """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
 
-    The answers are recoded by the stored ``battery_crosswalk``, so what an analyst sees there is
+    The answers are recoded by the ``battery_crosswalk`` that is stored, so an analyst sees there
     what was applied. Beside it and ``harmonized_battery`` go ``battery_unmapped_codes``,
     ``battery_role_problems`` and ``battery_conflicts``. The archive's answers are read once.
     """
@@ -121,25 +120,28 @@ def store_harmonized_battery(
         lambda: read_wave_details(spark, input_dir, "year", "wave"),
         lambda: Lookup.of(battery.select(archive.dictionary)),
     )
-    responses = checkpoint(archive.responses_to(selection))
-    candidates = candidates_per_wave(archive.dictionary, selection.table, battery.roles)
-    crosswalk = store.write_all(
-        battery_crosswalk=fill_crosswalk(responses, selection, archive.value_labels, battery.recodes),
-        battery_role_problems=candidates.where(F.col("status") != "single"),
-        **archive.reports,
-    )["battery_crosswalk"]
-    observed = crosswalk.where(F.col("n") > 0)
-    mappings, items = concurrently(
-        spark,
-        lambda: Lookup.of(observed),
-        lambda: wave_items(drop_technical_vars(observed, LONG_ROLES), "target_var"),
-    )
-    answers = answers_by_crosswalk(responses, selection, mappings)
-    split = answers_by_crosswalk(responses, selection.narrowed(split_ballot_variables), mappings)
+    responses = checkpoint(restrict_to_variables(archive.responses_to(selection), selection))
+    crosswalk = Lookup.of(fill_crosswalk(responses, selection, archive.value_labels, battery.recodes))
+    observed = crosswalk.narrowed(lambda table: table.where(F.col("n") > 0))
+
+    def harmonized() -> DataFrame:
+        items = observed.narrowed(lambda table: wave_items(drop_technical_vars(table, LONG_ROLES)))
+        return harmonize_long(answers_by_crosswalk(responses, selection, observed), items, waves)
+
+    def conflicts() -> DataFrame:
+        split = selection.narrowed(split_ballot_variables)
+        return conflicting_answers(answers_by_crosswalk(responses, split, observed))
+
+    def country_problems() -> DataFrame:
+        return role_problems(candidates_per_wave(archive.dictionary, selection.table, battery.roles))
+
     return store.write_all(
-        harmonized_battery=harmonize_long(answers, items, waves),
-        battery_conflicts=conflicting_answers(split),
-        battery_unmapped_codes=observed.where(F.col("status") == UNMAPPED),
+        harmonized_battery=harmonized,
+        battery_crosswalk=crosswalk.table,
+        battery_unmapped_codes=observed.table.where(F.col("status") == UNMAPPED),
+        battery_role_problems=country_problems,
+        battery_conflicts=conflicts,
+        **archive.reports,
     )["harmonized_battery"]
 
 
@@ -148,14 +150,12 @@ def battery_answers(
 ) -> DataFrame:
     """The recoded trust and country answers, for reports; with ``waves``, of those waves only."""
     battery = TrustBattery.load(spark, input_dir, study)
-    selection = battery.select(read_table(spark, input_dir, "var_dictionary"))
+    archive = Archive.from_tables(spark, input_dir)
+    variables = battery.select(archive.dictionary)
     if waves is not None:
-        selection = waves.select(*WAVE).join_onto(selection, WAVE, "left_semi")
-    return battery.answers(
-        read_table(spark, input_dir, "responses"),
-        Lookup.of(selection),
-        read_table(spark, input_dir, "value_labels"),
-    )
+        variables = waves.join_onto(variables, WAVE, "left_semi")
+    selection = Lookup.of(variables)
+    return battery.answers(archive.responses_to(selection), selection, archive.value_labels)
 
 
 def battery_records(

@@ -32,20 +32,14 @@ def ingest_labelled_files(
     Returns the stored ``responses``. A file that cannot be read goes to ``unreadable_files`` with
     the reason, and no older version stands in for it.
     """
-    store = Store(spark, output_dir)
     files = current_files(read_wave_files(spark, input_dir), "dta")
-
-    def write_metadata() -> None:
-        described = checkpoint(describe_files(files))
-        store.write_all(
-            var_dictionary=embedded_dictionary(described),
-            value_labels=embedded_value_labels(described),
-            unreadable_files=unreadable_files(described),
-        )
-
-    return concurrently(
-        spark, lambda: store.write("responses", labelled_responses(files)), write_metadata
-    )[0]
+    described = checkpoint(describe_files(files))
+    return Store(spark, output_dir).write_all(
+        responses=labelled_responses(files),
+        var_dictionary=embedded_dictionary(described),
+        value_labels=embedded_value_labels(described),
+        unreadable_files=unreadable_files(described),
+    )["responses"]
 
 
 def build_dictionary(

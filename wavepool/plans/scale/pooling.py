@@ -1,10 +1,11 @@
 """Jobs that pool the left-right question of all waves into one row per respondent."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wavepool.operators.crosswalk import restrict_to_variables
 from wavepool.operators.harmonize import WAVE_DETAILS, harmonize_wide
 from wavepool.operators.joins import Lookup
+from wavepool.operators.selection import role_problems
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import TARGET, ScaleQuestion
 from wavepool.runtime import checkpoint, concurrently
@@ -34,9 +35,9 @@ def role_ambiguity_report(
 def scale_crosswalk(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Show what becomes of every country and left-right code, with its label and count."""
     question = ScaleQuestion.load(spark, input_dir, study)
-    selection = Lookup.of(question.select(read_table(spark, input_dir, "var_dictionary")))
-    responses = read_table(spark, input_dir, "responses")
-    return question.crosswalk(responses, selection, read_table(spark, input_dir, "value_labels"))
+    archive = Archive.from_tables(spark, input_dir)
+    selection = Lookup.of(question.select(archive.dictionary))
+    return question.crosswalk(archive.responses_to(selection), selection, archive.value_labels)
 
 
 def harmonize_scale_wide(
@@ -76,29 +77,26 @@ def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study
         lambda: read_wave_details(spark, input_dir, *WAVE_DETAILS),
         lambda: Lookup.of(question.select(archive.dictionary)),
     )
-    responses = checkpoint(archive.responses_to(selection))
-
-    def write_respondents() -> DataFrame:
-        respondents = checkpoint(question.respondents(responses, selection))
-        return store.write("harmonized_scale", harmonize_wide(respondents, [TARGET], waves))
+    responses = checkpoint(restrict_to_variables(archive.responses_to(selection), selection))
 
-    def write_reports() -> None:
-        candidates = question.candidates(archive.dictionary)
-        store.write_all(
-            scale_crosswalk=question.crosswalk(responses, selection, archive.value_labels),
-            scale_role_problems=candidates.where(F.col("status") != "single"),
-            scale_conflicts=question.conflicts(responses, selection),
-            **archive.reports,
-        )
+    def harmonized() -> DataFrame:
+        return harmonize_wide(checkpoint(question.respondents(responses, selection)), [TARGET], waves)
 
-    return concurrently(spark, write_respondents, write_reports)[0]
+    return store.write_all(
+        harmonized_scale=harmonized,
+        scale_crosswalk=lambda: question.crosswalk(responses, selection, archive.value_labels),
+        scale_role_problems=lambda: role_problems(question.candidates(archive.dictionary)),
+        scale_conflicts=lambda: question.conflicts(responses, selection),
+        **archive.reports,
+    )["harmonized_scale"]
 
 
 def scale_respondents(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
     """The pooled respondents without dates or calibration, for reports that need neither."""
     question = ScaleQuestion.load(spark, input_dir, study)
-    selection = Lookup.of(question.select(read_table(spark, input_dir, "var_dictionary")))
-    return question.respondents(read_table(spark, input_dir, "responses"), selection)
+    archive = Archive.from_tables(spark, input_dir)
+    selection = Lookup.of(question.select(archive.dictionary))
+    return question.respondents(archive.responses_to(selection), selection)
 
 
 def harmonized_scale(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:

@@ -10,7 +10,7 @@ from wavepool.operators.weighting import require_calibrated, summarize_weights
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.pooling import harmonized_scale, scale_respondents
 from wavepool.plans.scale.question import TARGET
-from wavepool.runtime import checkpoint
+from wavepool.runtime import checkpoint, concurrently
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
@@ -23,12 +23,15 @@ def scale_trend(
 ) -> DataFrame:
     """Mean left-right placement with its 95% interval, by wave and long-surveyed country.
 
-    The harmonized table is stored and its weights are checked before anything is estimated from it.
+    It is estimated from the stored harmonized table, and written only if the weights there average 1.
     """
     store = Store(spark, output_dir)
     stored = store.write("harmonized_scale", harmonized_scale(spark, input_dir, study))
-    require_calibrated(stored, CELL)
-    cells = _cohort(trends.cell_means(stored, TARGET, DATED_CELL), study)
+    cells, _ = concurrently(
+        spark,
+        lambda: _cohort(trends.cell_means(stored, TARGET, DATED_CELL), study),
+        lambda: require_calibrated(stored, CELL),
+    )
     return store.write("scale_trend", _named(cells, input_dir, DATED_CELL))
 
 

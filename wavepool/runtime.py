@@ -21,6 +21,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folder_lock = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -35,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
             if current is None or not current.startswith(filesystem.qualified(spark, configured) + "/"):
                 context.setCheckpointDir(configured)
         elif current is None:
-            if not context.master.startswith("local"):
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="wavepool-"))
         return context.getCheckpointDir()

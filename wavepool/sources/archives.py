@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavepool.operators.crosswalk import restrict_to_variables
 from wavepool.operators.joins import Lookup
+from wavepool.operators.selection import selected_waves
+from wavepool.operators.waves import scan_waves
 from wavepool.runtime import checkpoint
 from wavepool.sources import labelled_waves, wide_waves
-from wavepool.sources.tables import read_table
+from wavepool.sources.tables import is_partitioned_by_wave, read_table
 from wavepool.sources.wave_files import current_files, read_wave_files
 
 
@@ -19,6 +20,7 @@ class Archive:
 
     dictionary: DataFrame
     value_labels: DataFrame
+    # The responses to a selection, and any others that the source cannot cheaply skip.
     responses_to: Callable[[Lookup], DataFrame]
     # Tables about the input, such as its unreadable files, to be stored beside any result.
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -26,12 +28,15 @@ class Archive:
     @classmethod
     def from_tables(cls, spark: SparkSession, input_dir: str) -> "Archive":
         """The ingested archive: ``responses``, ``var_dictionary`` and ``value_labels``."""
-        responses = read_table(spark, input_dir, "responses")
-        return cls(
-            read_table(spark, input_dir, "var_dictionary"),
-            read_table(spark, input_dir, "value_labels"),
-            lambda selection: restrict_to_variables(responses, selection),
-        )
+
+        def responses_to(selection: Lookup) -> DataFrame:
+            responses = read_table(spark, input_dir, "responses")
+            if is_partitioned_by_wave(spark, input_dir, "responses"):
+                return scan_waves(responses, selection.narrowed(selected_waves))
+            return responses
+
+        dictionary = read_table(spark, input_dir, "var_dictionary")
+        return cls(dictionary, read_table(spark, input_dir, "value_labels"), responses_to)
 
     @classmethod
     def from_labelled_files(cls, spark: SparkSession, input_dir: str) -> "Archive":

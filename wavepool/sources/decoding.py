@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wavepool.runtime import map_batches
 
-# A byte of a wave file can become a whole row, so a few megabytes are a task's worth of work.
-PIECE_BYTES = 4 << 20
+# A byte of a wave file can become a whole row, so one megabyte is already worth a task.
+PIECE_BYTES = 1 << 20
 # How many decoded values a task holds at a time.
 VALUES_PER_CHUNK = 1_000_000
 

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system the cluster uses."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,12 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that Spark does not treat as hidden; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location) if system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -33,7 +33,7 @@ SECTIONS = (
 NAME_BYTES, LABEL_BYTES = 129, 321
 
 # Storage types as numpy types; any other code is the width of a text. A long text is stored as a
-# reference. From the value in FIRST_MISSING upwards, a number is one of the missing values.
+# pointer. From the value in FIRST_MISSING upwards, a number is one of the missing values.
 LONG_TEXT = 32768
 STORAGE = {LONG_TEXT: "u8", 65526: "f8", 65527: "f4", 65528: "i4", 65529: "i2", 65530: "i1"}
 FIRST_MISSING = {65526: 2.0**1023, 65527: 2.0**127, 65528: 2147483621, 65529: 32741, 65530: 101}
@@ -128,8 +128,8 @@ class StataFile:
         rest = self._sections["strls"]
         while rest:
             variable, row, length = self._unpack("3xIQxI", rest)
-            reference = variable << 48 | row if self._order == ">" else row << 16 | variable
-            yield reference, _text(self._unpack(f"20x{length}s", rest)[0])
+            pointer = variable << 48 | row if self._order == ">" else row << 16 | variable
+            yield pointer, _text(self._unpack(f"20x{length}s", rest)[0])
             rest = rest[20 + length :]
 
     def _view_rows(self) -> None:

@@ -1,7 +1,7 @@
 """The output folder of a job."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +65,25 @@ class Store:
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return the stored copy."""
         version = self.next_version(name)
-        table.write.parquet(version, partitionBy=list(partition_by) or None)
+        stored = self._fill(version, table, partition_by)
         self.commit(version)
-        return self.spark.read.schema(table.schema).parquet(version).select(*table.columns)
+        return stored
+
+    def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Write tables side by side, replace them once all are written, and return the copies.
+
+        Give a table as a function if preparing it runs Spark jobs, so that those overlap too.
+        """
+        versions = {name: self.next_version(name) for name in tables}
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Replace several tables side by side and return the stored copies by name."""
-        writes = (partial(self.write, name, table) for name, table in tables.items())
-        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
+        def fill(name: str) -> DataFrame:
+            table = tables[name]
+            return self._fill(versions[name], table() if callable(table) else table)
+
+        stored = concurrently(self.spark, *(partial(fill, name) for name in tables))
+        for version in versions.values():
+            self.commit(version)
+        return dict(zip(tables, stored))
 
     def write_once(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table unless an earlier run has, and return the stored copy."""
@@ -87,8 +98,12 @@ class Store:
         self.commit(version)
         return read_csv_table(self.spark, version, table.schema)
 
+    def _fill(self, version: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        table.write.parquet(version, partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(table.schema).parquet(version).select(*table.columns)
+
     def _versions(self, name: str) -> list[str]:
-        return list(filter(_VERSION.fullmatch, filesystem.list_names(self.spark, self.folder(name))))
+        return sorted(filter(_VERSION.fullmatch, filesystem.visible_names(self.spark, self.folder(name))))
 
     def _folders(self, name: str) -> list[str]:
         return [f"{self.folder(name)}/{version}" for version in self._versions(name)]

@@ -1,13 +1,14 @@
 """The input tables.
 
-An input folder holds each as ``NAME.parquet``, a file or a folder. For batch jobs, a table that is
-kept in a spreadsheet may instead be its export, ``NAME.csv``.
+An input folder holds each as ``NAME.parquet``, a file or a folder. For batch jobs it may instead
+be a spreadsheet's export, ``NAME.csv``, or a table of that name which an earlier job stored there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool.sources import filesystem
 from wavepool.sources.csv_tables import read_csv_table
+from wavepool.sources.store import Store
 
 SCHEMAS = {
     "responses": "archive_id string, caseid bigint, var_name string, value_code string",
@@ -49,10 +50,19 @@ def table_path(input_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, repeated rows included."""
-    parquet, export = table_path(input_dir, name), f"{input_dir}/{name}.csv"
-    if not filesystem.exists(spark, parquet) and filesystem.exists(spark, export):
-        return read_csv_table(spark, export, SCHEMAS[name], line_end=None)
-    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+    schema, parquet = SCHEMAS[name], table_path(input_dir, name)
+    if not filesystem.exists(spark, parquet):
+        if filesystem.exists(spark, export := f"{input_dir}/{name}.csv"):
+            return read_csv_table(spark, export, schema, line_end=None)
+        parquet = Store(spark, input_dir).current(name) or parquet
+    in_order = [field.split()[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).parquet(parquet).selectExpr(*in_order)
+
+
+def is_partitioned_by_wave(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether a table has a folder for each wave, so that a scan can skip whole waves."""
+    entries = filesystem.visible_names(spark, table_path(input_dir, name))
+    return next(entries, "").startswith("archive_id=")
 
 
 def read_stream(

@@ -24,7 +24,7 @@ CASE_NUMBER = "_caseid"
 
 def read_waves(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The table in each folder ``ROOT/ID``, by archive id. Only schemas are read."""
-    names = (name for name in filesystem.list_names(spark, root) if not name.startswith(("_", ".")))
+    names = sorted(filesystem.visible_names(spark, root))
     return {name: spark.read.parquet(f"{root}/{name}") for name in names}
 
 
@@ -84,7 +84,7 @@ def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 def stack_waves(waves: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several tables under their ``archive_id``; absent columns are null."""
-    tables = [wave.select(F.lit(name).alias("archive_id"), "*") for name, wave in waves.items()]
+    tables = [strip_labels(waves[name]).select(F.lit(name).alias("archive_id"), "*") for name in waves]
     # Pairing off keeps the plan shallow, which matters with hundreds of waves.
     while len(tables) > 1:
         pairs = zip(tables[::2], tables[1::2])

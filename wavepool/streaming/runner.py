@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wavepool.runtime import is_local
 from wavepool.sources.store import Store
 
 # State grows with the number of interviews, so it is kept on disk rather than on the heap.
@@ -22,7 +23,7 @@ STATE_SETTINGS = {
 def run_to_date(writer: DataStreamWriter, store: Store, name: str) -> None:
     """Process all input not processed yet. Offsets and state are kept beside the table."""
     writer = writer.option("checkpointLocation", store.folder(f"{name}_checkpoint"))
-    with _defaults(store.spark, STATE_SETTINGS):
+    with _defaults(store.spark, _state_settings(store.spark)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -61,6 +62,13 @@ def keep_merged(
     return store.read_or_empty(name, schema)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition is a state store, and one machine has no use for Spark's 200."""
+    if not is_local(spark):
+        return STATE_SETTINGS
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, for as long as a stream takes to copy them."""
