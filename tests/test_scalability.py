@@ -43,7 +43,7 @@ def lopsided(spark):
     return spark.range(0, 300_000, numPartitions=16).selectExpr(*columns)
 
 
-@pytest.mark.parametrize("conditions", [{}, NOTHING_IS_SMALL, WITHOUT_ADAPTIVE])
+@pytest.mark.parametrize("conditions", [{}, {BROADCAST_SETTING: "64"}, NOTHING_IS_SMALL, WITHOUT_ADAPTIVE])
 def test_every_way_of_joining_a_lookup_gives_the_same_rows(spark, conditions):
     # Hashing skips nulls, so the keys (a, null) and (null, a) collide and must be told apart.
     rows = [("a", None, 1), (None, "a", 1), (None, None, 1), ("a", "b", 1), ("a", "b", 1), ("a", "b", 2)]
@@ -66,6 +66,17 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
             assert strategy in executed_plan(lookup.join_onto(spark.range(5), ["id"]))
 
 
+def test_a_lookup_beyond_the_limit_still_keeps_most_other_rows_out_of_the_shuffle(spark):
+    facts = spark.range(200_000).selectExpr("string(id) key")
+    lookup = Lookup.of(spark.range(0, 200_000, 100).selectExpr("string(id) key"))
+    with settings(spark, {BROADCAST_SETTING: "32000"}):
+        joined = lookup.join_onto(facts, ["key"])
+        assert len(joined.collect()) == 2000
+    stages = joined._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    shuffled = [int(str(stages.apply(side).getRuntimeStatistics().rowCount().get())) for side in (0, 1)]
+    assert 4000 <= sum(shuffled) < 12_000
+
+
 def test_a_huge_wave_is_gathered_by_many_tasks(spark, lopsided):
     answers = lopsided.withColumns({"target_var": F.lit("x"), "value": F.col("weight")})
     with settings(spark, NOTHING_IS_SMALL | SCALED_DOWN):

@@ -10,7 +10,7 @@ from tests.support import assert_rows, write_inputs
 from wavepool.operators.reshape import to_wide
 from wavepool.plans import scale
 from wavepool.sources import wide_waves
-from wavepool.sources.wide_waves import CASE_NUMBER, LABEL, VALUE_LABELS
+from wavepool.sources.wide_waves import LABEL, VALUE_LABELS
 
 PLACEMENT = {LABEL: "LEFT-RIGHT PLACEMENT", VALUE_LABELS: {"1": "Left"}}
 COUNTRY, WEIGHT = {LABEL: "ISO CODE"}, {LABEL: "WEIGHT"}
@@ -49,8 +49,9 @@ def test_an_unlabelled_column_shifts_no_label(spark):
 def test_case_numbers_run_through_files_and_row_groups(spark, tmp_path):
     for name, numbers in (("part-2", range(8, 31)), ("part-1", range(1, 8))):
         pq.write_table(pa.table({"n": numbers}), tmp_path / f"{name}.parquet", row_group_size=5)
-    numbered = wide_waves.assign_case_ids(spark.read.parquet(str(tmp_path)))
-    assert_rows(numbered.select(CASE_NUMBER, "n"), [(n, n) for n in range(1, 31)])
+    waves = dict.fromkeys("AB", spark.read.parquet(str(tmp_path)))
+    responses = wide_waves.wide_responses(waves, wide_waves.variable_codebook(spark, waves))
+    assert_rows(responses, [(wave, n, "n", str(n)) for wave in waves for n in range(1, 31)])
 
 
 def test_stacking_fills_absent_columns(spark):

@@ -7,11 +7,10 @@ have an outcome and are not test rows are learned from. Predictors are categorie
 import json
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavepool.runtime import checkpoint
@@ -54,33 +53,26 @@ def _fit_and_predict(
     from_score: Callable[[Column], Column],
     without_training: float,
 ) -> DataFrame:
-    codes = F.array(*(F.xxhash64(F.lit(name), name) for name in predictors))
-    hasher = HashingTF(numFeatures=N_FEATURES, inputCol="codes", outputCol="features")
-    featured = hasher.transform(table.withColumn("codes", codes)).drop("codes")
-    is_training = ~F.col("is_test") & F.col("outcome").isNotNull()
-    learned, seen = F.when(is_training, F.col("outcome")), Observation()
-    figures = (F.count(learned).alias("n"), F.min(learned).alias("min"), F.max(learned).alias("max"))
-    featured = checkpoint(featured.observe(seen, *figures))
-    n, lowest, highest = (seen.get[name] for name in ("n", "min", "max"))
-    if lowest == highest:
-        prediction = F.lit(lowest if n else without_training)
-    else:
-        learner.setParams(labelCol="outcome", maxIter=MAX_PASSES, tol=TOLERANCE)
-        model = learner.setRegParam(PRIOR_ROWS / n).fit(featured.where(is_training))
-        prediction = from_score(_linear_score(model.coefficients.toArray(), model.intercept))
-    return featured.select(*table.columns, prediction.alias("prediction"))
-
+    """Fit on the distinct training rows, weighted by their number, and score every row.
 
-def _linear_score(coefficients: np.ndarray, intercept: float) -> Column:
-    """The dot product with the sparse ``features``.
-
-    ``model.transform`` would send the model's training summary to the tasks, and with it the
-    session, which Spark 4.1 cannot serialize once an ``Observation`` has been used in it.
+    Predictors are codes, so the rows that the learner passes over again and again level off as the
+    table grows. Scoring is a sum of coefficients, which needs no feature vectors.
     """
-    weights = F.from_json(F.lit(json.dumps(coefficients.tolist())), "array<double>")
-    vector = F.unwrap_udt("features")
-    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: weights[at] * value)
-    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    table = checkpoint(table)
+    codes = [F.xxhash64(F.lit(name), name) for name in predictors]
+    training = table.where(~F.col("is_test") & F.col("outcome").isNotNull())
+    patterns = checkpoint(training.groupBy("outcome", *predictors).count())
+    n, lowest, highest = patterns.agg(F.sum("count"), F.min("outcome"), F.max("outcome")).first()
+    if lowest == highest:
+        return table.withColumn("prediction", F.lit(lowest if n else without_training))
+    hasher = HashingTF(numFeatures=N_FEATURES, inputCol="codes", outputCol="features")
+    learner.setParams(labelCol="outcome", weightCol="count", maxIter=MAX_PASSES, tol=TOLERANCE)
+    learner.setRegParam(PRIOR_ROWS / n)
+    model = learner.fit(hasher.transform(patterns.withColumn("codes", F.array(*codes))))
+    coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    # SQL's ``hash`` is the Murmur3 hash by which HashingTF places a term.
+    effects = (coefficients[F.pmod(F.hash(code), F.lit(N_FEATURES))] for code in codes)
+    return table.withColumn("prediction", from_score(sum(effects, F.lit(model.intercept))))
 
 
 def probability_quality(scored: DataFrame) -> DataFrame:

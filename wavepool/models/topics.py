@@ -19,7 +19,8 @@ FULL_VOTE = 10**12
 
 
 def _words(label: Column) -> Column:
-    return F.explode(F.array_union(letter_words(label), F.array(F.lit(ANY_LABEL))))
+    # Going through upper case also unites spellings such as "ß" and "SS".
+    return F.explode(F.array_union(letter_words(F.upper(label)), F.array(F.lit(ANY_LABEL))))
 
 
 def train_topic_model(examples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wavepool.runtime import map_batches
 SUMS = ("n", "a", "b", "aa", "bb", "ab")
 
 # A variance or correlation below these is rounding noise.
-_NO_VARIANCE = 1e-13
+_NO_VARIANCE = 1e-12
 _NO_CORRELATION = 1e-9
 
 

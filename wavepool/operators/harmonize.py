@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from wavepool.functions.codes import to_number
 from wavepool.functions.recodes import Recode
 from wavepool.functions.weights import impute_weight
-from wavepool.keys import CELL, CODE, RESPONDENT
+from wavepool.keys import CELL, RESPONDENT, VARIABLE
 from wavepool.operators.crosswalk import (
     apply_crosswalk,
     attach_targets,
     recode,
     restrict_to_variables,
 )
-from wavepool.operators.joins import Lookup
+from wavepool.operators.joins import Lookup, join_by_hash
 from wavepool.operators.reshape import drop_system_missing, to_item_long, to_records, to_wide
 from wavepool.operators.waves import attach_wave_metadata
 from wavepool.operators.weighting import rescale_weights
@@ -36,15 +36,19 @@ def answers_by_rules(
 ) -> DataFrame:
     """The given answers to the selected variables, recoded to numbers in the same scan.
 
-    ``value_labels`` need only hold the labels to which the rules react.
+    ``value_labels`` should hold just the labels to which the rules react, a few per variable. They
+    travel with the selection, so that the responses are joined only once.
     """
-    answers = attach_targets(drop_system_missing(responses), selection)
+    answers = drop_system_missing(responses)
     if value_labels is None:
-        labelled = answers.withColumn("value_label", F.lit(None).cast("string"))
-    else:
-        labels = Lookup.of(restrict_to_variables(value_labels, selection))
-        labelled = labels.join_onto(answers, CODE, "left")
-    return _as_numbers(recode(labelled, rules))
+        unlabelled = attach_targets(answers, selection).withColumn("value_label", F.lit(None).cast("string"))
+        return _as_numbers(recode(unlabelled, rules))
+    by_code = F.map_from_entries(F.collect_list(F.struct("value_code", "value_label"))).alias("_labels")
+    labels = restrict_to_variables(value_labels, selection).groupBy(*VARIABLE).agg(by_code)
+    variables = join_by_hash(selection.table.select(*VARIABLE, "target_var"), labels, VARIABLE, "left")
+    selected = Lookup.of(variables).join_onto(answers, VARIABLE)
+    labelled = selected.withColumn("value_label", F.try_element_at("_labels", "value_code"))
+    return _as_numbers(recode(labelled.drop("_labels"), rules))
 
 
 def answers_by_crosswalk(responses: DataFrame, selection: Lookup, crosswalk: Lookup) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joining metadata onto answers when one key may hold a large share of the rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS_SETTING = "spark.wavepool.salts"
 DEFAULT_SALTS = 32
 
+_BITMAP_ROW_BYTES = 32
 _ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -43,12 +44,15 @@ class Lookup:
 
     Selections, crosswalks and cell totals grow with the archive, so none of them is known to fit
     in an executor, and Spark's own estimates come from compressed files. A lookup is broadcast
-    only if its measured size is within ``spark.wavepool.broadcastBytes``. Otherwise it is joined
-    by a shuffle, in which adaptive execution splits the frequent keys. In streams, and where that
-    is switched off, every key is salted over ``spark.wavepool.salts`` partitions instead.
+    only if its measured size is within ``spark.wavepool.broadcastBytes``.
+
+    A larger one is joined by a shuffle. Where the join drops unmatched rows, a bitmap of its keys
+    that does fit the limit drops most of them beforehand. Adaptive execution splits the frequent
+    keys; in streams, and where it is off, keys are salted over ``spark.wavepool.salts`` partitions.
     """
 
     table: DataFrame
+    n_rows: int
     n_bytes: int
 
     @classmethod
@@ -56,17 +60,13 @@ class Lookup:
         """Checkpoint a table, measuring it in the same pass."""
         size = Observation()
         row_bytes = " + ".join(["16", *map(_field_bytes, table.schema)])
-        stored = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS n_bytes")))
-        return cls(stored, size.get["n_bytes"] or 0)
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether the measured table had no rows."""
-        return self.n_bytes == 0
+        stored = checkpoint(table.observe(size, F.expr("count(*) n"), F.expr(f"sum({row_bytes}) bytes")))
+        measured = size.get
+        return cls(stored, measured["n"], measured["bytes"] or 0)
 
     def narrowed(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filter, projection or summary of this lookup, which the same size bounds."""
-        return Lookup(shrink(self.table), self.n_bytes)
+        return replace(self, table=shrink(self.table))
 
     def select(self, *columns: str) -> "Lookup":
         """Some columns of this lookup."""
@@ -75,8 +75,12 @@ class Lookup:
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``join_by_hash`` of ``facts`` with this lookup, in the way that its size allows."""
         conf = self.table.sparkSession.conf
-        if self.n_bytes <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        if self.n_bytes <= limit:
             return join_by_hash(facts, self.table.hint("broadcast"), on, how)
+        n_words = min(limit // _BITMAP_ROW_BYTES, self.n_rows)
+        if how in ("inner", "left_semi") and self.n_rows < 64 * n_words:
+            facts = _possible_matches(facts, self.table, on, n_words)
         if not facts.isStreaming and all(conf.get(key) == "true" for key in _ADAPTIVE_SETTINGS):
             return join_by_hash(facts, self.table.hint("merge"), on, how)
         salts = int(conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
@@ -85,6 +89,21 @@ class Lookup:
         return join_by_hash(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _possible_matches(facts: DataFrame, keys: DataFrame, on: Sequence[str], n_words: int) -> DataFrame:
+    """All facts whose key is among the keys, and a few others, by a bitmap of 64-bit words."""
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), hashed.bitwiseAND(63).cast("int")
+
+    types = dict(facts.dtypes)
+    word, bit = place(F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on)))
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits"))
+    word, bit = place(F.xxhash64(*on))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return facts.join(bitmap.hint("broadcast"), is_set, "left_semi")
+
+
 def _field_bytes(field: T.StructField) -> str:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length(`{field.name}`), 0L)"

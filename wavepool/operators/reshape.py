@@ -76,6 +76,7 @@ def _gather(answers: DataFrame, columns: Sequence[_Gathered]) -> DataFrame:
 
     A huge wave is thereby spread over as many tasks as it needs, while neighbours stay together,
     so that later sums by wave combine before their own shuffle and stored files cluster by wave.
+    Every answer ends up in the result, so combining before this shuffle would only add a sort.
     """
     block = F.shiftright("caseid", BLOCK_BITS).alias("_block")
     return (

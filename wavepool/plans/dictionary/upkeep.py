@@ -51,7 +51,7 @@ def update_dictionary(
     stored = store.write_once("extended_dictionary", initial.withColumn("is_new", F.lit(False)))
     updates = read_table(spark, input_dir, "dictionary_updates")
     unknown = new_waves(stored, updates)
-    if unknown.is_empty:
+    if unknown.n_rows == 0:
         return stored
     added = release_rows(updates, unknown).drop("release_no").withColumn("is_new", F.lit(True))
     return store.write("extended_dictionary", stored.unionByName(added))

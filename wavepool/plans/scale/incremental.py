@@ -59,7 +59,7 @@ class GrowingScaleTable:
         """The first half of ``extend``: write the new rows, if there are any."""
         held = self.selection.select(*WAVE).join_onto(selected_waves(responses), WAVE, "left_semi")
         pending = Lookup.of(held.join(self.stored.finished_waves(), "archive_id", "left_anti"))
-        if pending.is_empty:
+        if pending.n_rows == 0:
             return None
         new = checkpoint(self.question.respondents(scan_waves(responses, pending), self.selection))
         if new.isEmpty():

@@ -18,8 +18,8 @@ from wavepool.sources.tables import SCHEMAS
 LABEL = "label"
 VALUE_LABELS = "value_labels"
 
-# The row number has a reserved name until the wave is long, as a wave may have its own ``caseid``.
-CASE_NUMBER = "_caseid"
+# Where a row is stored: its file, and its place in that file.
+ROW_ADDRESS = ("_file", "_place")
 
 
 def read_waves(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -56,24 +56,24 @@ def strip_labels(wave: DataFrame) -> DataFrame:
 
 
 def project_wave(wave: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The given variables of a wave as codes, so that only their columns are scanned."""
-    codes = (canonical_code(_column(name), wave.schema[name].dataType).alias(name) for name in variables)
-    return wave.select(*({CASE_NUMBER} & set(wave.columns)), *codes)
+    """The ``ROW_ADDRESS`` and some variables of a Parquet scan, as codes. Only those are read."""
+    address = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    types = {field.name: field.dataType for field in wave.schema}
+    codes = (canonical_code(_column(name), types[name]).alias(name) for name in variables)
+    return wave.select(*address, *codes)
 
 
-def assign_case_ids(wave: DataFrame) -> DataFrame:
-    """Number the rows of a Parquet scan from 1 as ``CASE_NUMBER``, by file name and place in file.
+def assign_case_ids(rows: DataFrame, waves: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn the ``ROW_ADDRESS`` into ``caseid``: from 1 in each wave, by file name and place.
 
     Each row adds its place to the number of rows in earlier files, so rows are never sorted.
     """
-    placed = wave.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")}
-    )
-    earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = Lookup.of(placed.groupBy("_file").count().select("_file", earlier.alias("_earlier")))
-    numbered = offsets.join_onto(placed, ["_file"])
-    number = (F.col("_earlier") + F.col("_place") + 1).alias(CASE_NUMBER)
-    return numbered.select(number, *map(_column, wave.columns))
+    addresses = stack_waves({name: project_wave(wave, ()) for name, wave in waves.items()})
+    earlier = F.sum("count").over(Window.partitionBy("archive_id").orderBy("_file")) - F.col("count")
+    file = ("archive_id", "_file")
+    offsets = Lookup.of(addresses.groupBy(*file).count().select(*file, earlier.alias("_earlier")))
+    numbered = offsets.join_onto(rows, file).withColumn("caseid", F.col("_earlier") + F.col("_place") + 1)
+    return numbered.drop("_earlier", *ROW_ADDRESS)
 
 
 def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -101,11 +101,11 @@ def wide_responses(waves: Mapping[str, DataFrame], selection: DataFrame) -> Data
     long = {}
     for archive_id, variables in wanted:
         if held := [name for name in waves[archive_id].columns if name in variables]:
-            projected = project_wave(assign_case_ids(waves[archive_id]), held)
-            long[archive_id] = to_long(projected, [CASE_NUMBER])
+            long[archive_id] = to_long(project_wave(waves[archive_id], held), ROW_ADDRESS)
     if not long:
         return spark.createDataFrame([], SCHEMAS["responses"])
-    return stack_waves(long).withColumnRenamed(CASE_NUMBER, "caseid")
+    numbered = assign_case_ids(stack_waves(long), {name: waves[name] for name in long})
+    return numbered.select("archive_id", "caseid", "var_name", "value_code")
 
 
 def _column(name: str) -> Column:
