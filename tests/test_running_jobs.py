@@ -10,11 +10,14 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from tests.stata_files import Variable, stata_file
 from tests.support import assert_rows, write_inputs
 from wavepool import cli
 from wavepool.errors import DataError
+from wavepool.operators.joins import Lookup
 from wavepool.runtime import CHECKPOINT_SETTING, collect_at_most, shared_folder, ship_with_tasks
 from wavepool.sources.stata import StataFile
 from wavepool.sources.store import Store
@@ -40,12 +43,19 @@ def test_the_help_describes_every_job():
     assert all(name in text and job.__doc__ for name, job in cli.JOBS.items())
 
 
-def test_an_unknown_study_setting_is_refused(tmp_path):
-    (tmp_path / "study.json").write_text('{"scale_lable": []}')
-    with pytest.raises(TypeError, match="scale_lable"):
+@pytest.mark.parametrize("given", [{"scale_lable": []}, {"scale_labels": "not a list"}])
+def test_a_mistaken_study_setting_is_refused(tmp_path, given):
+    (tmp_path / "study.json").write_text(json.dumps(given))
+    with pytest.raises(TypeError, match=next(iter(given))):
         Study.from_json(tmp_path / "study.json")
 
 
+def test_spark_ml_still_works_in_a_session_that_has_measured_a_lookup(spark):
+    rows = Lookup.of(spark.range(20).selectExpr("id % 2 label", "array(double(id)) x")).table
+    examples = rows.withColumn("features", array_to_vector(rows.x))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 20
+
+
 def session_without_checkpoints(master, configured):
     session = Mock(**{"conf.get.return_value": configured, "sparkContext.master": master})
     session.sparkContext.getCheckpointDir.return_value = None

@@ -1,13 +1,16 @@
 """Joining metadata onto answers when one key may hold a large share of the rows."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavepool.runtime import checkpoint
+from wavepool.runtime import checkpoint_with_totals
+
+log = logging.getLogger(__name__)
 
 BROADCAST_SETTING = "spark.wavepool.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -58,11 +61,9 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint a table, measuring it in the same pass."""
-        size = Observation()
-        row_bytes = " + ".join(["16", *map(_field_bytes, table.schema)])
-        stored = checkpoint(table.observe(size, F.expr("count(*) n"), F.expr(f"sum({row_bytes}) bytes")))
-        measured = size.get
-        return cls(stored, measured["n"], measured["bytes"] or 0)
+        row_bytes = F.expr(" + ".join(["16", *map(_field_bytes, table.schema)]))
+        stored, (n_rows, n_bytes) = checkpoint_with_totals(table, F.count("*"), F.sum(row_bytes))
+        return cls(stored, n_rows, n_bytes or 0)
 
     def narrowed(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filter, projection or summary of this lookup, which the same size bounds."""
@@ -78,6 +79,7 @@ class Lookup:
         limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         if self.n_bytes <= limit:
             return join_by_hash(facts, self.table.hint("broadcast"), on, how)
+        log.info("Joining on %s by a shuffle: %d bytes are too many to broadcast", on, self.n_bytes)
         n_words = min(limit // _BITMAP_ROW_BYTES, self.n_rows)
         if how in ("inner", "left_semi") and self.n_rows < 64 * n_words:
             facts = _possible_matches(facts, self.table, on, n_words)

@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from wavepool.errors import DataError
@@ -57,6 +57,16 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def checkpoint_with_totals(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Checkpoint a table, and compute some aggregates over all its rows in the same pass."""
+    # An ``Observation`` object would do this too, but in Spark 4.1 it leaves the session unfit for
+    # serializing, which breaks Spark ML models that are fitted later.
+    observed = table.observe("totals", *totals)
+    stored = checkpoint(observed)
+    row = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [row.get(place) for place in range(len(totals))]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,31 +1,39 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings, so any other session will do as well.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Survey codes compress to about two bytes a row, so even a small input is worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# These give way to whatever the cluster or ``spark-submit`` has set. Survey codes compress to a few
+# bytes a row, so the sizes are smaller than Spark's own.
+TUNING_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session; ``settings`` override all others."""
+    builder = SparkSession.builder.appName("wavepool").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, TUNING_DEFAULTS)
+    return spark
+
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the recommended ones."""
-    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
-    if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("wavepool").config(conf=conf).getOrCreate()
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that nobody has made yet, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -1,5 +1,6 @@
 """The output folder of a job."""
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -11,6 +12,8 @@ from wavepool.runtime import concurrently, scratch_folder
 from wavepool.sources import filesystem
 from wavepool.sources.csv_tables import read_csv_table, write_csv_table
 
+log = logging.getLogger(__name__)
+
 _VERSION = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMPLETE"
 
@@ -41,6 +44,7 @@ class Store:
     def commit(self, version: str) -> None:
         """Put a fully written version in force."""
         filesystem.create_marker(self.spark, f"{version}/{_MARKER}")
+        log.info("Stored %s", version)
 
     def history(self, name: str) -> list[str]:
         """The folders of all complete versions, oldest first."""

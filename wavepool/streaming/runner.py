@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wavepool.runtime import is_local
+from wavepool.session import set_if_unset
 from wavepool.sources.store import Store
 
 # State grows with the number of interviews, so it is kept on disk rather than on the heap.
@@ -72,9 +73,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, for as long as a stream takes to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = set_if_unset(spark, settings)
     try:
         yield
     finally:

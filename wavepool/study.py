@@ -6,7 +6,7 @@ naming rules are data, in the ``label_rules`` table.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from pathlib import Path
 
 
@@ -49,11 +49,17 @@ class Study:
     four_point_waves: tuple[str, ...] = ("SV3580",)
     trend_since_year: int = 2004
 
+    def __post_init__(self) -> None:
+        # A text where a list belongs would otherwise be read letter by letter, and match nothing.
+        for field in fields(self):
+            if not isinstance(getattr(self, field.name), type(field.default)):
+                raise TypeError(f"{field.name} must be given like {field.default!r}")
+
     @classmethod
     def from_json(cls, path: str) -> "Study":
         """The default study with the fields of a JSON object replaced."""
-        fields = json.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{name: _frozen(value) for name, value in fields.items()})
+        given = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: _frozen(value) for name, value in given.items()})
 
 
 def _frozen(value):
