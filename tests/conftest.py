@@ -7,6 +7,8 @@ from tests.support import data_dir, write_inputs
 from wavepool.session import build_session
 from wavepool.sources.store import Store
 
+# As on a cluster, a failed task gets a second attempt.
+MASTER = "local[*,2]"
 TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
@@ -18,7 +20,7 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    session = build_session(MASTER, TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,16 +4,21 @@ import re
 import shutil
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import NOTHING_IS_SMALL, assert_rows, settings
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, settings
+from wavepool.definitions import sql_definitions
 from wavepool.keys import CELL
 from wavepool.operators.codebook import blank_crosswalk
 from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.operators.weighting import rescale_weights
 from wavepool.plans import battery, crosswalks, monthly, scale
+from wavepool.plans.scale.pooling import store_harmonized_scale
+from wavepool.sources.archives import Archive
 from wavepool.sources.tables import read_table, table_path
+from wavepool.study import DEFAULT_STUDY
 
 WITHOUT_ADAPTIVE = NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}
 # Thresholds at which a few megabytes are treated as gigabytes would be.
@@ -127,6 +132,21 @@ def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):
     assert_rows(partitioned, scale.scale_distribution(spark, rough_dir).collect())
 
 
+def test_a_job_survives_tasks_that_fail_halfway(spark, rough_dir, store):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    def flaky(name):
+        table = read_table(spark, rough_dir, name)
+        return table.mapInArrow(fail_at_first, table.schema)
+
+    archive = Archive(flaky("var_dictionary"), flaky("value_labels"), lambda _: flaky("responses"))
+    stored = store_harmonized_scale(archive, rough_dir, store, DEFAULT_STUDY)
+    assert assert_matches_sql(stored, sql_definitions()["harmonize_scale_wide"], rough_dir)
+
+
 def test_interview_jobs_read_only_their_columns(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(monthly.approx_weight_quantiles(spark, sample_dir))

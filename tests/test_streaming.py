@@ -109,6 +109,7 @@ def test_the_register_tracks_the_newest_version_readable_or_not(spark, land, sto
     job, whole = streaming.stream_wave_file_arrivals, stata_file([Variable("v", "b", [1, 2, 3])])
     input_dir = land("wave_files", [("A/A_v1-10-0.dta", NOON, b""), ("B/B_v1-0-0.dta", NOON, whole)])
     stopped_run(job, spark, input_dir, store.root)
+    # The empty and the cut-off download are made up for the test.
     later = {"A/A_v1-9-0.dta": whole, "A/A_v2-0-0.csv": b"v", "B/B_v1-0-1.dta": whole[:99], "B/notes": b""}
     job(spark, land("wave_files", [(path, NOON, content) for path, content in later.items()]), store.root)
     land("wave_files", [("A/A_v1-10-0.dta", NOON, whole)])

@@ -83,7 +83,10 @@ def answer_distribution(respondents: DataFrame, target: str, by: Sequence[str])
 
 
 def changes_between_waves(trend: DataFrame) -> DataFrame:
-    """Compare each dated estimate with its country's previous one and flag significant jumps."""
+    """Compare each dated estimate with its country's previous one and flag significant jumps.
+
+    The window holds one row per wave of a country, however many respondents those have.
+    """
     series = trend.dropna(subset=["country", "mid_survey", "mean", "se"])
     in_time = Window.partitionBy("country").orderBy("mid_survey", "archive_id")
     previous = F.lag(F.struct("archive_id", "mid_survey", "mean", "se")).over(in_time)

@@ -70,7 +70,10 @@ def attach_wave_metadata(table: DataFrame, waves: Lookup) -> DataFrame:
 
 
 def sorted_waves(table: DataFrame) -> DataFrame:
-    """The distinct wave numbers of a table with their ``position`` when sorted as text."""
+    """The distinct wave numbers of a table with their ``position`` when sorted as text.
+
+    They are numbered in one task, as they all end up in one note.
+    """
     waves = table.select("wave").dropna().distinct()
     return waves.withColumn("position", F.row_number().over(Window.orderBy("wave")))
 

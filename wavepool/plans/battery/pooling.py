@@ -91,7 +91,11 @@ def battery_crosswalk(
 def harmonize_battery_long(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Pool the trust items of all ingested waves, each wave recoded by its own scale."""
+    """Pool the trust items of all ingested waves, each wave recoded by its own scale.
+
+    Stores ``harmonized_battery`` and the tables that an analyst checks it by: ``battery_crosswalk``,
+    ``battery_unmapped_codes``, ``battery_role_problems`` and ``battery_conflicts``.
+    """
     archive = Archive.from_tables(spark, input_dir)
     return store_harmonized_battery(archive, input_dir, Store(spark, output_dir), study)
 
@@ -99,7 +103,10 @@ def harmonize_battery_long(
 def harmonize_battery_from_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Pool the trust items straight from downloaded Stata files."""
+    """Pool the trust items straight from downloaded Stata files.
+
+    Stores the tables of ``harmonize_battery_long``, and ``unreadable_files``.
+    """
     archive = Archive.from_labelled_files(spark, input_dir)
     return store_harmonized_battery(archive, input_dir, Store(spark, output_dir), study)
 
@@ -109,9 +116,8 @@ def store_harmonized_battery(
 ) -> DataFrame:
     """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
 
-    The answers are recoded by the ``battery_crosswalk`` that is stored, so an analyst sees there
-    what was applied. Beside it and ``harmonized_battery`` go ``battery_unmapped_codes``,
-    ``battery_role_problems`` and ``battery_conflicts``. The archive's answers are read once.
+    The archive's responses are scanned once. They are recoded by the very crosswalk that is stored,
+    so an analyst sees there what was applied.
     """
     spark = store.spark
     battery = TrustBattery.load(spark, input_dir, study)

@@ -43,7 +43,11 @@ def scale_crosswalk(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
 def harmonize_scale_wide(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Pool the left-right question of all ingested waves, with dates and calibrated weights."""
+    """Pool the left-right question of all ingested waves, with dates and calibrated weights.
+
+    Stores ``harmonized_scale`` and the tables that an analyst checks it by: ``scale_crosswalk``,
+    ``scale_role_problems`` and ``scale_conflicts``.
+    """
     archive = Archive.from_tables(spark, input_dir)
     return store_harmonized_scale(archive, input_dir, Store(spark, output_dir), study)
 
@@ -51,7 +55,10 @@ def harmonize_scale_wide(
 def harmonize_scale_from_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Pool the left-right question straight from downloaded Stata files."""
+    """Pool the left-right question straight from downloaded Stata files.
+
+    Stores the tables of ``harmonize_scale_wide``, and ``unreadable_files``.
+    """
     archive = Archive.from_labelled_files(spark, input_dir)
     return store_harmonized_scale(archive, input_dir, Store(spark, output_dir), study)
 
@@ -67,8 +74,7 @@ def harmonize_scale_from_wide_waves(
 def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study: Study) -> DataFrame:
     """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
 
-    Beside ``harmonized_scale`` go the tables that an analyst checks it by: ``scale_crosswalk``,
-    ``scale_role_problems`` and ``scale_conflicts``. The archive's answers are read once.
+    The archive's responses are scanned once, and all tables are made from the selected ones.
     """
     spark = store.spark
     question = ScaleQuestion.load(spark, input_dir, study)
