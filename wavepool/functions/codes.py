@@ -50,14 +50,20 @@ def canonical_code(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DecimalType):
         return _trim_fraction(value.cast("string"))
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        sign = F.when(value < 0, "-").otherwise("")
-        digits = _trim_fraction(_without_exponent(F.abs(value).cast("string")))
-        return F.when(F.abs(value) < float("inf"), F.concat(sign, digits))
+        sign, size = F.when(value < 0, "-").otherwise(""), F.abs(value)
+        written_out = F.concat(sign, _trim_fraction(_without_exponent(size.cast("string"))))
+        # Nearly all codes are small whole numbers, or fractions that Spark writes plainly anyway.
+        return (
+            F.when((size < 1e7) & (value == F.rint(value)), value.cast("int").cast("string"))
+            .when((size < 1e7) & (size > 1e-3), value.cast("string"))
+            .when(size < float("inf"), written_out)
+        )
     return value.cast("string")
 
 
 def _trim_fraction(number: Column) -> Column:
-    return F.regexp_replace(number, r"\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")
+    trimmed = F.rtrim(F.rtrim(number, F.lit("0")), F.lit("."))
+    return F.when(number.contains("."), trimmed).otherwise(number)
 
 
 def _without_exponent(number: Column) -> Column:

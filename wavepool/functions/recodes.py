@@ -73,7 +73,10 @@ def recode_binary(mapping: Mapping[str, str | None] = BINARY_CODES) -> Recode:
 
 def target_value(rules: Iterable[Recode]) -> Column:
     """The value given by the first rule that applies; null if none does."""
-    return _first_match(rules, None)
+    case = F.when(F.lit(False), "")
+    for applies, value in rules:
+        case = case.when(applies, value)
+    return case
 
 
 def rule_applies(rules: Iterable[Recode]) -> Column:
@@ -88,11 +91,5 @@ def mapping_status(value: Column, decided: Column) -> Column:
 
 def _translated(mapping: Mapping[str, str | None], unlisted: Column | None) -> Column:
     code = F.col("value_code")
-    return _first_match(((code == old, F.lit(new)) for old, new in mapping.items()), unlisted)
-
-
-def _first_match(branches: Iterable[tuple[Column, Column]], default: Column | None) -> Column:
-    case = F.when(F.lit(False), "")
-    for condition, value in branches:
-        case = case.when(condition, value)
-    return case.otherwise(default)
+    entries = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
+    return F.when(code.isin(list(mapping)), entries[code]).otherwise(unlisted)

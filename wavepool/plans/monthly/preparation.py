@@ -92,7 +92,7 @@ def pool_survey_sources(
     """Put the archive's and the monthly survey's left-right answers in one table, by source."""
     archive, feed = concurrently(
         spark,
-        lambda: harmonized_scale(spark, input_dir, study),
+        lambda: harmonized_scale(spark, input_dir, study, without=["id"]),
         lambda: _calibrated_interviews(spark, input_dir, "survey_mode", "lr"),
     )
     archived = archive.select(

@@ -57,8 +57,9 @@ class GrowingScaleTable:
 
     def write_unfinished(self, responses: DataFrame) -> str | None:
         """The first half of ``extend``: write the new rows, if there are any."""
-        held = self.selection.select(*WAVE).join_onto(selected_waves(responses), WAVE, "left_semi")
-        pending = Lookup.of(held.join(self.stored.finished_waves(), "archive_id", "left_anti"))
+        held = Lookup.of(selected_waves(responses))
+        asked = held.join_onto(selected_waves(self.selection.table), WAVE, "left_semi")
+        pending = Lookup.of(asked.join(self.stored.finished_waves(), "archive_id", "left_anti"))
         if pending.n_rows == 0:
             return None
         new = checkpoint(self.question.respondents(scan_waves(responses, pending), self.selection))

@@ -1,5 +1,7 @@
 """Jobs that pool the left-right question of all waves into one row per respondent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool.operators.crosswalk import restrict_to_variables
@@ -97,19 +99,26 @@ def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study
     )["harmonized_scale"]
 
 
-def scale_respondents(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
-    """The pooled respondents without dates or calibration, for reports that need neither."""
+def scale_respondents(
+    spark: SparkSession, input_dir: str, study: Study, without: Sequence[str] = ()
+) -> DataFrame:
+    """The pooled respondents before dates and calibration, for reports.
+
+    The roles in ``without`` are not read, as if no wave had them.
+    """
     question = ScaleQuestion.load(spark, input_dir, study)
     archive = Archive.from_tables(spark, input_dir)
-    selection = Lookup.of(question.select(archive.dictionary))
+    selection = Lookup.of(question.select(archive.dictionary, without))
     return question.respondents(archive.responses_to(selection), selection)
 
 
-def harmonized_scale(spark: SparkSession, input_dir: str, study: Study) -> DataFrame:
+def harmonized_scale(
+    spark: SparkSession, input_dir: str, study: Study, without: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``harmonize_scale_wide``, without storing them or their side tables."""
     respondents, waves = concurrently(
         spark,
-        lambda: checkpoint(scale_respondents(spark, input_dir, study)),
+        lambda: checkpoint(scale_respondents(spark, input_dir, study, without)),
         lambda: read_wave_details(spark, input_dir, *WAVE_DETAILS),
     )
     return harmonize_wide(respondents, [TARGET], waves)

@@ -1,5 +1,7 @@
 """How the left-right question is found and recoded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool.functions.recodes import recode_identity, recode_valid_range
@@ -47,9 +49,10 @@ class ScaleQuestion:
         """The question under the ``label_rules`` of an input folder."""
         return cls(read_label_rules(spark, input_dir), study)
 
-    def select(self, dictionary: DataFrame) -> DataFrame:
-        """The source variables of every wave that asked the question."""
-        return select_variables(dictionary, self.questions, self.roles)
+    def select(self, dictionary: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+        """The source variables of every wave that asked the question, except for some roles."""
+        roles = {role: search for role, search in self.roles.items() if role not in without}
+        return select_variables(dictionary, self.questions, roles)
 
     def candidates(self, dictionary: DataFrame) -> DataFrame:
         """The variables that competed for the question and for each role in those waves."""

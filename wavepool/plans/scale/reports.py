@@ -50,7 +50,8 @@ def wave_to_wave_change(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Flag jumps in a country's left-right trend, which are real shifts or recoding errors."""
-    cells = trends.cell_means(harmonized_scale(spark, input_dir, study), TARGET, DATED_CELL)
+    respondents = harmonized_scale(spark, input_dir, study, without=["id"])
+    cells = trends.cell_means(respondents, TARGET, DATED_CELL)
     return trends.changes_between_waves(_cohort(cells, study))
 
 
@@ -58,25 +59,26 @@ def scale_ratio_estimates(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Left-right means over the answers alone, to see how far non-response bends the trend."""
-    return trends.ratio_means(harmonized_scale(spark, input_dir, study), TARGET, CELL)
+    return trends.ratio_means(harmonized_scale(spark, input_dir, study, without=["id"]), TARGET, CELL)
 
 
 def scale_distribution(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The weighted share of each left-right position in each cell, which shows polarization."""
-    return trends.answer_distribution(scale_respondents(spark, input_dir, study), TARGET, CELL)
+    respondents = scale_respondents(spark, input_dir, study, without=["id"])
+    return trends.answer_distribution(respondents, TARGET, CELL)
 
 
 def weights_check(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Show that calibrated weights average 1 in each cell, and how uneven they are."""
-    return summarize_weights(harmonized_scale(spark, input_dir, study), CELL)
+    return summarize_weights(harmonized_scale(spark, input_dir, study, without=["id"]), CELL)
 
 
 def country_cohort(spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """When each country joined the left-right series, and whether the long-run trend has it."""
-    years = read_wave_details(spark, input_dir, "year")
-    dated = attach_wave_metadata(scale_respondents(spark, input_dir, study), years)
+    respondents = scale_respondents(spark, input_dir, study, without=["id", "weight"])
+    dated = attach_wave_metadata(respondents, read_wave_details(spark, input_dir, "year"))
     spans = country_spans(dated, study.cohort_before_year, study.cohort_excluded_countries)
     return _named(spans, input_dir, ("country",))
 
@@ -85,7 +87,7 @@ def wave_listing(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY, n_lines: int = 7
 ) -> DataFrame:
     """The source note of the left-right trend: its wave numbers, sorted and wrapped into lines."""
-    cells = scale_respondents(spark, input_dir, study).select(*CELL).distinct()
+    cells = scale_respondents(spark, input_dir, study, without=["id", "weight"]).select(*CELL).distinct()
     dated = attach_wave_metadata(cells, read_wave_details(spark, input_dir, "year", "wave"))
     return list_waves(bucket_waves(sorted_waves(_cohort(dated, study)), n_lines))
 
