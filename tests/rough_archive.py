@@ -23,6 +23,7 @@ TIMEFRAMES = [
     "June–July 2011",
     "May-Jun-July 20123",
     "February",
+    "May 1228",
     None,
 ]
 ROLE_LABELS = [

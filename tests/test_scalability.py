@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, settings
 from wavepool.definitions import sql_definitions
 from wavepool.keys import CELL
-from wavepool.operators.codebook import blank_crosswalk
+from wavepool.operators.codebook import blank_crosswalk, value_frequencies
 from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.operators.weighting import rescale_weights
@@ -112,15 +112,20 @@ def test_responses_are_scanned_once_and_stay_in_the_jvm(spark, sample_dir, job):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_the_template_bounds_each_variable_before_its_shuffle(spark, sample_dir):
-    tables = (read_table(spark, sample_dir, name) for name in ("responses", "var_dictionary", "value_labels"))
+def test_profiling_scans_the_responses_once_and_without_case_numbers(spark, sample_dir):
+    tables = (read_table(spark, sample_dir, name) for name in ("responses", "value_labels"))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(blank_crosswalk(*tables))
-    assert re.search(r"WindowGroupLimit.*1000, Partial", plan)
+        plan = executed_plan(value_frequencies(*tables))
     (scan,) = re.findall(r"FileScan parquet.*responses\.parquet", plan)
     assert "caseid" not in scan
 
 
+def test_the_template_drops_uncoded_variables_before_it_sorts_any(spark, sample_dir):
+    names = ("responses", "var_dictionary", "value_labels")
+    plan = executed_plan(blank_crosswalk(*(read_table(spark, sample_dir, name) for name in names)))
+    assert re.search(r"Window .*Exchange hashpartitioning.*LeftAnti", plan, re.DOTALL)
+
+
 def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):
     for name in ("var_dictionary", "value_labels", "label_rules"):
         shutil.copy(table_path(rough_dir, name), tmp_path)

@@ -42,7 +42,7 @@ CODES = {
     "agree": ["1", "2", "3"],
     "q2": ["1", "1", "999"],
 }
-LABEL_SETS = {"agree": {1: "Yes ", -8: "Weiß nicht"}, "unused": {1: "Never named"}}
+LABEL_SETS = {"agree": {1: "Yes ", -8: "Weiß nicht"}, "unused": {1: "Never named"}, "": {1: "Nameless"}}
 
 
 @pytest.fixture(params=["whole", "cut"])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavepool.functions.codes import (
@@ -15,6 +15,7 @@ from wavepool.functions.evaluation import computed_once
 from wavepool.functions.search import contains_any
 from wavepool.keys import CODE, VARIABLE
 from wavepool.operators.joins import Lookup, join_by_hash
+from wavepool.runtime import checkpoint
 
 # A variable with this many levels is an id, a weight or an open answer, not a coded question.
 MAX_LEVELS = 1000
@@ -51,25 +52,22 @@ def attach_variable_labels(table: DataFrame, dictionary: DataFrame) -> DataFrame
     return labels.join_onto(table, VARIABLE, "left")
 
 
-def value_position(levels: DataFrame) -> DataFrame:
-    """Number the levels of each variable as ``npos``: numbers, then other text, then null."""
-    in_code_order = Window.partitionBy(*VARIABLE).orderBy(*code_order(F.col("value_code")))
-    return levels.withColumn("npos", F.row_number().over(in_code_order))
+def cardinality_guard(levels: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Reduce a variable with ``max_levels`` or more levels to a single row of nulls."""
+    levels = checkpoint(levels)
+    sizes = levels.groupBy(*VARIABLE).count()
+    uncoded = Lookup.of(sizes.where(F.col("count") >= max_levels).select(*VARIABLE))
+    coded = uncoded.join_onto(levels, VARIABLE, "left_anti")
+    return coded.unionByName(uncoded.table, allowMissingColumns=True)
 
 
-def cardinality_guard(levels: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Reduce a variable with ``max_levels`` or more numbered levels to one row of nulls.
+def value_position(levels: DataFrame) -> DataFrame:
+    """Number the levels of each variable as ``npos``: numbers, then other text, then null.
 
-    Position ``max_levels`` exists exactly if the variable has too many levels, so later positions
-    cannot matter. Spark applies that bound before the shuffle of ``value_position``, and the ids
-    of a huge wave never meet in one task.
+    A variable is sorted in one task, so apply ``cardinality_guard`` first.
     """
-    too_many = F.max("npos").over(Window.partitionBy(*VARIABLE)) == max_levels
-    flagged = levels.where(F.col("npos") <= max_levels).withColumn("_coded", ~too_many)
-    details = [name for name in levels.columns if name not in VARIABLE]
-    return flagged.where(F.col("_coded") | (F.col("npos") == 1)).select(
-        *VARIABLE, *(F.when(F.col("_coded"), F.col(name)).alias(name) for name in details)
-    )
+    in_code_order = Window.partitionBy(*VARIABLE).orderBy(*code_order(F.col("value_code")))
+    return levels.withColumn("npos", F.when(F.isnotnull("n"), F.row_number().over(in_code_order)))
 
 
 def blank_crosswalk(
@@ -79,7 +77,7 @@ def blank_crosswalk(
     max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Every source code with its label, count and position, for an analyst to map."""
-    levels = cardinality_guard(value_position(value_frequencies(responses, value_labels)), max_levels)
+    levels = value_position(cardinality_guard(value_frequencies(responses, value_labels), max_levels))
     code, label, n = F.col("value_code"), F.col("value_label"), F.col("n")
     # No variable has many rows any more, and the rows are partitioned by variable already.
     labels = dictionary.select(*VARIABLE, "var_label").distinct().hint("shuffle_hash")
@@ -118,7 +116,7 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 def printed_nonresponse(entries: DataFrame, markers: Sequence[str]) -> DataFrame:
     """Non-response per variable, from the counts printed beside parsed codebook entries."""
 
-    def total(where):
+    def total(where: Column) -> Column:
         return F.sum(F.when(where, F.col("n")).otherwise(0))
 
     counted = entries.where((F.col("form") != "unparsed") & F.col("n").isNotNull())

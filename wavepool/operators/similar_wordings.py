@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.operators.joins import Lookup
@@ -23,43 +23,39 @@ def similar_wordings(wordings: DataFrame, threshold: Fraction = Fraction(4, 5))
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("two-word signatures need a threshold above 1/2, and at most 1")
     sets = checkpoint(_rare_words_first(wordings))
-    # The shorter wording of a pair can have fewer unshared words than the longer one.
-    shorter = _signatures(sets, (1 - threshold) / (1 + threshold), "a")
-    longer = _signatures(sets, 1 - threshold, "b")
-    sizes_fit = (F.col("size_a") <= F.col("size_b")) & _at_least("size_a", "size_b", threshold)
-    once = (F.col("size_a") < F.col("size_b")) | (F.col("id_a") < F.col("id_b"))
-    pairs = _join_signatures(shorter, longer).where(sizes_fit & once).select("id_a", "id_b").distinct()
+    # The share of both wordings' words that may be unshared. It also bounds that of the shorter.
+    slack = (1 - threshold) / (1 + threshold)
+    meeting = _join_signatures(_signatures(sets, slack, "a"), _signatures(sets, 1 - threshold, "b"))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    once = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    # Every bit in which two masks differ stands for a word that only one of the wordings has.
+    n_unshared = F.greatest(F.bit_count(F.col("mask_a").bitwiseXOR(F.col("mask_b"))), size_b - size_a)
+    possible = n_unshared * slack.denominator <= (size_a + size_b) * slack.numerator
+    pairs = meeting.where(possible & once).select("id_a", "id_b").distinct()
     for side in "ab":
         named = sets.toDF(*(f"{name}_{side}" for name in sets.columns))
         pairs = pairs.join(named.hint("merge"), f"id_{side}")
-    scored = pairs.withColumn("shared", F.size(F.array_intersect("words_a", "words_b"))).withColumn(
-        "either", F.size("words_a") + F.size("words_b") - F.col("shared")
-    )
-    return scored.where(_at_least("shared", "either", threshold)).select(
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    either = F.size("words_a") + F.size("words_b") - shared
+    return pairs.where(shared * threshold.denominator >= either * threshold.numerator).select(
         F.least("wording_a", "wording_b").alias("wording_a"),
         F.greatest("wording_a", "wording_b").alias("wording_b"),
-        (F.col("shared") / F.col("either")).alias("similarity"),
+        (shared / either).alias("similarity"),
     )
 
 
-def _at_least(part: str, whole: str, share: Fraction) -> Column:
-    return F.col(part) * share.denominator >= F.col(whole) * share.numerator
-
-
 def _rare_words_first(wordings: DataFrame) -> DataFrame:
-    """Each distinct wording with a short ``id`` and its distinct ``words``, the rarest first."""
-    distinct = checkpoint(wordings.select("wording").distinct()).where(F.col("wording") != "")
-    words = distinct.select(
-        F.unhex(F.sha2("wording", 224)).alias("id"),
-        "wording",
-        F.posexplode(F.array_distinct(F.split("wording", " "))).alias("place", "word"),
-    )
+    """Each distinct wording with a short ``id``, its ``words`` from the rarest, and their ``mask``."""
+    distinct = wordings.select("wording").distinct().withColumn("id", F.unhex(F.sha2("wording", 224)))
+    each_word = F.posexplode(F.array_distinct(F.split("wording", " "))).alias("place", "word")
+    words = checkpoint(distinct).where(F.col("wording") != "").select("*", each_word)
     # The text travels with its first word only.
     words = words.withColumn("wording", F.when(F.col("place") == 0, F.col("wording")))
     counted = Lookup.of(words.groupBy("word").count()).join_onto(words, ["word"])
     return counted.groupBy("id").agg(
         F.max("wording").alias("wording"),
         F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"),
+        F.bit_or(F.expr("shiftleft(1L, hash(word) & 63)")).alias("mask"),
     )
 
 
@@ -69,13 +65,12 @@ def _signatures(sets: DataFrame, unshared: Fraction, side: str) -> DataFrame:
     n_unshared = F.floor(size * unshared.numerator / unshared.denominator).cast("int")
     # A lone word stands for both words of its signature.
     words = F.when(size == 1, F.concat("words", "words")).otherwise(F.col("words"))
-    prefixes = sets.select("id", size.alias("size"), F.slice(words, 1, n_unshared + 2).alias("prefix"))
+    prefixes = sets.withColumns({"size": size, "prefix": F.slice(words, 1, n_unshared + 2)})
     firsts = prefixes.select("*", F.posexplode("prefix").alias("place", "first"))
     later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
     return firsts.withColumn("second", F.explode(later)).select(
         F.xxhash64("first", "second").alias("signature"),
-        F.col("id").alias(f"id_{side}"),
-        F.col("size").alias(f"size_{side}"),
+        *(F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "mask")),
     )
 
 

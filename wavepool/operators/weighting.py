@@ -4,7 +4,7 @@ Each adjustment sums a cell first and joins the result back. A window over the c
 same in fewer lines, but would send the largest country through a single task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -115,7 +115,7 @@ def raking_factors(
     )
 
 
-def _bisect(rising, goal: Column, low: Column, high: Column) -> Column:
+def _bisect(rising: Callable[[Column], Column], goal: Column, low: Column, high: Column) -> Column:
     """Where between ``low`` and ``high`` a rising function of one column reaches ``goal``."""
 
     def step(below: Column, halvings: Column) -> Column:

@@ -61,7 +61,7 @@ def embedded_value_labels(described: DataFrame) -> DataFrame:
     """The value labels of described files, repeated for each variable that shares a set."""
     variables = described.select("archive_id", "label_sets", F.inline("variables"))
     entries = F.explode(F.try_element_at("label_sets", "label_set")).alias("value_code", "value_label")
-    labels = variables.select("archive_id", "var_name", entries)
+    labels = variables.where(F.col("label_set") != "").select("archive_id", "var_name", entries)
     return labels.withColumn("value_code", F.col("value_code").cast("string"))
 
 
