@@ -9,9 +9,8 @@ from wavepool.models.latent_trend import latent_series
 from wavepool.operators.items import item_means, yearly_item_means
 from wavepool.operators.reshape import to_item_long
 from wavepool.operators.waves import attach_wave_metadata, filter_waves
-from wavepool.plans.battery.pooling import battery_records
+from wavepool.plans.battery.pooling import records_and_years
 from wavepool.plans.battery.question import scale_top
-from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
@@ -21,9 +20,9 @@ def country_year_trust_levels(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Trust by country and year from the yes-or-no waves, net of which institutions were asked."""
-    means = item_means(to_item_long(battery_records(spark, input_dir, study)))
-    binary = filter_waves(means, exclude=study.ten_point_waves + study.four_point_waves)
-    yearly = yearly_item_means(attach_wave_metadata(binary, read_wave_details(spark, input_dir, "year")))
+    records, years = records_and_years(spark, input_dir, study)
+    binary = filter_waves(records, exclude=study.ten_point_waves + study.four_point_waves)
+    yearly = yearly_item_means(attach_wave_metadata(item_means(to_item_long(binary)), years))
     known = yearly.join(read_table(spark, input_dir, "countries"), "country", "left_semi")
     country_year = ("country", "year")
     observations = checkpoint(known.select(*country_year, "var", F.col("mean").alias("value")))
@@ -41,8 +40,9 @@ def latent_trust_trend(
     trust. Years without a survey have ``n_answers`` 0 and are interpolated.
     """
     top = scale_top(study)
-    records = battery_records(spark, input_dir, study).where(F.col("country") != "")
-    long = to_item_long(records).withColumn("value", within(F.col("value") / top, 0, 1))
-    means = item_means(long).withColumn("var", F.concat_ws("/", "var", top.cast("string")))
-    yearly = yearly_item_means(attach_wave_metadata(means, read_wave_details(spark, input_dir, "year")))
+    records, years = records_and_years(spark, input_dir, study)
+    long = to_item_long(records.where(F.col("country") != ""))
+    shares = long.withColumn("value", within(F.col("value") / top, 0, 1))
+    means = item_means(shares).withColumn("var", F.concat_ws("/", "var", top.cast("string")))
+    yearly = yearly_item_means(attach_wave_metadata(means, years))
     return latent_series(yearly).withColumnRenamed("estimate", "trust")

@@ -169,3 +169,12 @@ def battery_records(
 ) -> DataFrame:
     """The ``battery_answers`` as one record per respondent."""
     return to_records(battery_answers(spark, input_dir, study, waves), roles=LONG_ROLES)
+
+
+def records_and_years(spark: SparkSession, input_dir: str, study: Study) -> tuple[DataFrame, Lookup]:
+    """The ``battery_records``, and the ``year`` of each wave to attach to what is made of them."""
+    return concurrently(
+        spark,
+        lambda: battery_records(spark, input_dir, study),
+        lambda: read_wave_details(spark, input_dir, "year"),
+    )

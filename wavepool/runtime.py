@@ -67,11 +67,11 @@ def checkpoint_with_totals(table: DataFrame, *totals: Column) -> tuple[DataFrame
     return stored, [row.get(place) for place in range(len(totals))]
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)
 
 
 def spread(scan: DataFrame) -> DataFrame:
