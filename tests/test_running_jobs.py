@@ -19,6 +19,7 @@ from wavepool import cli
 from wavepool.errors import DataError
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import CHECKPOINT_SETTING, collect_at_most, shared_folder, ship_with_tasks
+from wavepool.sources.increments import WaveIncrements
 from wavepool.sources.stata import StataFile
 from wavepool.sources.store import Store
 from wavepool.study import Study
@@ -35,7 +36,7 @@ def test_the_command_line_runs_a_job_under_another_study(spark, tmp_path, store,
     assert "LIFE SATISFACTION" in capsys.readouterr().out
 
     cli.main(["update_dictionary", *folders])
-    assert store.read("extended_dictionary").count() == 2
+    assert WaveIncrements(store, "dictionary_increments").rows().count() == 2
 
 
 def test_the_help_describes_every_job():

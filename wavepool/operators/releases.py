@@ -11,10 +11,10 @@ RELEASE = ("archive_id", "release_no")
 RELEASE_COLUMNS = (*DICTIONARY_COLUMNS, "release_no")
 
 
-def new_waves(dictionary: DataFrame, updates: DataFrame) -> Lookup:
-    """The waves that the dictionary does not have yet, with their highest release."""
+def new_waves(known: DataFrame, updates: DataFrame) -> Lookup:
+    """The updated waves that are not among the known ones, with their highest release."""
     newest = updates.groupBy(*WAVE).agg(F.max("release_no").alias("release_no"))
-    return Lookup.of(newest.join(selected_waves(dictionary), "archive_id", "left_anti"))
+    return Lookup.of(newest.join(selected_waves(known), "archive_id", "left_anti"))
 
 
 def release_rows(updates: DataFrame, releases: Lookup) -> DataFrame:

@@ -11,8 +11,9 @@ from wavepool.operators.catalog import count_variables, reconcile_archive
 from wavepool.operators.releases import compare_releases, merge_releases, new_waves, release_rows
 from wavepool.operators.waves import attach_wave_metadata, wave_metadata
 from wavepool.plans.inputs import read_wave_details
+from wavepool.sources.increments import WaveIncrements
 from wavepool.sources.store import Store
-from wavepool.sources.tables import read_table
+from wavepool.sources.tables import SCHEMAS, read_table
 
 PUBLISHED_WAVE_DETAILS = ("wave", "description", "timeframe")
 
@@ -44,17 +45,19 @@ def update_dictionary(
 ) -> DataFrame:
     """Add newly published waves to the stored variable list, leaving known waves alone.
 
-    The first run starts the list from ``var_dictionary``. A run without new waves writes nothing.
+    The first run starts the list from ``var_dictionary``. After that a run writes only the rows of
+    new waves, and nothing if there are none.
     """
-    store = Store(spark, output_dir)
-    initial = read_table(spark, input_dir, "var_dictionary").distinct()
-    stored = store.write_once("extended_dictionary", initial.withColumn("is_new", F.lit(False)))
+    schema = f"{SCHEMAS['var_dictionary']}, is_new boolean"
+    stored = WaveIncrements(Store(spark, output_dir), "dictionary_increments", schema)
+    if not stored.is_started():
+        initial = read_table(spark, input_dir, "var_dictionary").distinct()
+        stored.append(initial.withColumn("is_new", F.lit(False)))
     updates = read_table(spark, input_dir, "dictionary_updates")
-    unknown = new_waves(stored, updates)
-    if unknown.n_rows == 0:
-        return stored
-    added = release_rows(updates, unknown).drop("release_no").withColumn("is_new", F.lit(True))
-    return store.write("extended_dictionary", stored.unionByName(added))
+    unknown = new_waves(stored.finished_waves(), updates)
+    if unknown.n_rows > 0:
+        stored.append(release_rows(updates, unknown).drop("release_no").withColumn("is_new", F.lit(True)))
+    return stored.rows()
 
 
 def replace_revised_waves(

@@ -9,26 +9,34 @@ class WaveIncrements:
     """Each run adds a folder with ``rows`` and the record of their finished ``waves``.
 
     Both come into force together, when the folder is marked complete. The rows of a run that
-    stopped before that are never read, and its waves are still to be done.
+    stopped before that are never read, and its waves are still to be done. The schema may be left
+    out to read a table that has rows already.
     """
 
-    def __init__(self, store: Store, name: str, schema: str):
+    def __init__(self, store: Store, name: str, schema: str | None = None):
         self.store = store
         self.name = name
         self.schema = schema
 
+    def append(self, rows: DataFrame) -> None:
+        """Add all rows of some new waves."""
+        self.finish(self.write_rows(rows))
+
     def write_rows(self, rows: DataFrame) -> str:
-        """Write all rows of some new waves, and return the increment to pass to ``finish``."""
+        """The first half of ``append``. Returns the increment to pass to ``finish``."""
         increment = self.store.next_version(self.name)
         rows.write.parquet(f"{increment}/rows")
         return increment
 
     def finish(self, increment: str) -> None:
         """Record the waves of a written increment as finished."""
-        waves = self._read("rows", self.schema, [increment]).select("archive_id").distinct()
-        waves.write.parquet(f"{increment}/waves")
+        self._read("rows", "archive_id string", [increment]).distinct().write.parquet(f"{increment}/waves")
         self.store.commit(increment)
 
+    def is_started(self) -> bool:
+        """Whether any increment is finished."""
+        return self.store.current(self.name) is not None
+
     def finished_waves(self) -> DataFrame:
         """The ``archive_id`` of every finished wave."""
         return self._read("waves", "archive_id string", self.store.history(self.name))
@@ -37,6 +45,6 @@ class WaveIncrements:
         """The rows of all finished waves."""
         return self._read("rows", self.schema, self.store.history(self.name))
 
-    def _read(self, part: str, schema: str, increments: list[str]) -> DataFrame:
-        paths = (f"{increment}/{part}" for increment in increments)
-        return self.store.spark.read.schema(schema).parquet(*paths)
+    def _read(self, part: str, schema: str | None, increments: list[str]) -> DataFrame:
+        paths = [f"{increment}/{part}" for increment in increments]
+        return self.store.spark.read.load(paths, "parquet", schema)
