@@ -44,6 +44,7 @@ def test_raking_equals_iterative_proportional_fitting(spark, input_dir, store):
             unraked.append(key)
         expected += [(number, *key, weight) for number, weight in zip(cell.interview_id, raked)]
     assert_rows(monthly.rake_weights(spark, input_dir, store.root), expected)
+    assert_rows(store.read("raked_weights"), expected)
     assert_rows(store.read("unraked_cells").select("survey_round", "country"), unraked)
 
 

@@ -35,10 +35,19 @@ def test_the_command_line_runs_a_job_under_another_study(spark, tmp_path, store,
     assert_rows(store.read("select_scale_variables"), [(*variables[0], "lrscale")])
     assert "LIFE SATISFACTION" in capsys.readouterr().out
 
+    cli.main(["label_word_counts", *folders, "--n-words", "1"])
+    assert_rows(store.read("label_word_counts"), [("left", 1, 1)])
+
     cli.main(["update_dictionary", *folders])
     assert WaveIncrements(store, "dictionary_increments").rows().count() == 2
 
 
+@pytest.mark.parametrize("job", ["harmonize_scale_from_wide_waves", "stream_round_estimates"])
+def test_a_missing_input_is_not_taken_for_an_empty_one(spark, tmp_path, store, job):
+    with pytest.raises(FileNotFoundError):
+        cli.run_job(spark, job, str(tmp_path), store.root)
+
+
 def test_the_help_describes_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text and job.__doc__ for name, job in cli.JOBS.items())

@@ -11,7 +11,7 @@ from wavepool import streaming
 from wavepool.plans import battery, codebooks, crosswalks, dictionary, files, monthly, scale
 from wavepool.session import build_session
 from wavepool.sources.store import Store
-from wavepool.study import DEFAULT_STUDY, Study
+from wavepool.study import Study
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(area, name)
@@ -20,24 +20,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_job(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def run_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, **options) -> DataFrame:
     """Run a job into an output folder. One that stores nothing itself is stored under its name."""
-    job = JOBS[name]
-    accepted = inspect.signature(job).parameters
-    options = {"study": study} if "study" in accepted else {}
-    if "output_dir" in accepted:
-        return job(spark, input_dir, output_dir, **options)
-    return Store(spark, output_dir).write(name, job(spark, input_dir, **options))
+    if "output_dir" in inspect.signature(JOBS[job]).parameters:
+        return JOBS[job](spark, input_dir, output_dir, **options)
+    return Store(spark, output_dir).write(job, JOBS[job](spark, input_dir, **options))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, described by the job's docstring."""
+    """A parser with one command per job, described by the job's docstring and signature."""
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="the folder with the input tables")
-    common.add_argument("--output", required=True, help="the folder in which tables are stored")
-    common.add_argument("--study", help="a JSON file with the study settings that differ")
+    common.add_argument("--input", dest="input_dir", required=True, help="the folder of input tables")
+    common.add_argument("--output", dest="output_dir", required=True, help="the folder to store tables in")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
     parser = argparse.ArgumentParser(prog="wavepool", description="Harmonize survey waves on Spark.")
@@ -45,16 +39,31 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        commands.add_parser(name, parents=[common], help=summary, description=about)
+        command = commands.add_parser(name, parents=[common], help=summary, description=about)
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+    if isinstance(default, Study):
+        about = "a JSON file with the study settings that differ from the defaults"
+        command.add_argument(flag, default=argparse.SUPPRESS, help=about)
+    elif isinstance(default, int):
+        command.add_argument(flag, type=int, default=default, help=f"default: {default}")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="*", default=default, help=f"default: {' '.join(default)}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line."""
-    options = build_parser().parse_args(arguments)
+    options = vars(build_parser().parse_args(arguments))
+    master, n_shown = options.pop("master"), options.pop("show")
+    if "study" in options:
+        options["study"] = Study.from_json(options["study"])
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    study = Study.from_json(options.study) if options.study else DEFAULT_STUDY
-    result = run_job(build_session(options.master), options.job, options.input, options.output, study)
-    if options.show:
-        result.show(options.show)
+    result = run_job(build_session(master), **options)
+    if n_shown:
+        result.show(n_shown)

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavepool.runtime import checkpoint
+from wavepool.runtime import checkpoint, checkpoint_with_totals
 
 # Codes are hashed into this many features, so stray and unseen codes need no handling.
 N_FEATURES = 1 << 14
@@ -59,20 +59,25 @@ def _fit_and_predict(
     table grows. Scoring is a sum of coefficients, which needs no feature vectors.
     """
     table = checkpoint(table)
-    codes = [F.xxhash64(F.lit(name), name) for name in predictors]
+    codes = F.array(*(F.xxhash64(F.lit(name), name) for name in predictors))
     training = table.where(~F.col("is_test") & F.col("outcome").isNotNull())
-    patterns = checkpoint(training.groupBy("outcome", *predictors).count())
-    n, lowest, highest = patterns.agg(F.sum("count"), F.min("outcome"), F.max("outcome")).first()
+    patterns, (n, lowest, highest) = checkpoint_with_totals(
+        training.groupBy("outcome", *predictors).count(), F.sum("count"), F.min("outcome"), F.max("outcome")
+    )
     if lowest == highest:
         return table.withColumn("prediction", F.lit(lowest if n else without_training))
     hasher = HashingTF(numFeatures=N_FEATURES, inputCol="codes", outputCol="features")
     learner.setParams(labelCol="outcome", weightCol="count", maxIter=MAX_PASSES, tol=TOLERANCE)
     learner.setRegParam(PRIOR_ROWS / n)
-    model = learner.fit(hasher.transform(patterns.withColumn("codes", F.array(*codes))))
+    model = learner.fit(hasher.transform(patterns.withColumn("codes", codes)))
     coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    # SQL's ``hash`` is the Murmur3 hash by which HashingTF places a term.
-    effects = (coefficients[F.pmod(F.hash(code), F.lit(N_FEATURES))] for code in codes)
-    return table.withColumn("prediction", from_score(sum(effects, F.lit(model.intercept))))
+
+    def add_effect(score: Column, code: Column) -> Column:
+        # SQL's ``hash`` is the Murmur3 hash by which HashingTF places a term.
+        return score + coefficients[F.pmod(F.hash(code), F.lit(N_FEATURES))]
+
+    score = F.aggregate(codes, F.lit(model.intercept), add_effect)
+    return table.withColumn("prediction", from_score(score))
 
 
 def probability_quality(scored: DataFrame) -> DataFrame:

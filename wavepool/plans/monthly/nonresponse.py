@@ -38,15 +38,14 @@ def nonresponse_propensity(
     """
     asked = _with_predictors(spark, input_dir).dropna(subset="lr")
     table = asked.withColumn("outcome", placement().isNull().cast("double"))
-    store = Store(spark, output_dir)
-    scored = _stored(store, "propensity_scores", predict_probability(table, PREDICTORS))
-    store.write("propensity_quality", probability_quality(scored))
-    return scored.select(
-        "interview_id",
-        "is_test",
-        (F.col("outcome") == 1).alias("declined"),
-        F.col("prediction").alias("propensity"),
-    )
+    scored = predict_probability(table, PREDICTORS)
+    declined, propensity = F.col("outcome") == 1, F.col("prediction")
+    return Store(spark, output_dir).write_all(
+        nonresponse_propensity=scored.select(
+            "interview_id", "is_test", declined.alias("declined"), propensity.alias("propensity")
+        ),
+        propensity_quality=probability_quality(scored),
+    )["nonresponse_propensity"]
 
 
 def impute_scale_answers(
@@ -57,17 +56,13 @@ def impute_scale_answers(
     ``imputation_error`` stores how well the model does on the held-out interviews.
     """
     table = _with_predictors(spark, input_dir).withColumn("outcome", placement())
-    store = Store(spark, output_dir)
-    predicted = predict_number(table, PREDICTORS, PLACEMENT_RANGE)
-    scored = _stored(store, "placement_predictions", predicted)
-    store.write("imputation_error", prediction_error(scored))
-    return scored.select(
-        "interview_id",
-        "is_test",
-        F.col("outcome").alias("observed"),
-        F.col("prediction").alias("predicted"),
-        F.coalesce("outcome", "prediction").alias("completed"),
-    )
+    scored = predict_number(table, PREDICTORS, PLACEMENT_RANGE)
+    observed, predicted = F.col("outcome").alias("observed"), F.col("prediction").alias("predicted")
+    completed = F.coalesce("outcome", "prediction").alias("completed")
+    return Store(spark, output_dir).write_all(
+        imputed_placements=scored.select("interview_id", "is_test", observed, predicted, completed),
+        imputation_error=prediction_error(scored),
+    )["imputed_placements"]
 
 
 def _with_predictors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,7 +70,3 @@ def _with_predictors(spark: SparkSession, input_dir: str) -> DataFrame:
     bands = {name: F.floor(age / width) for name, width in AGE_BANDS.items()}
     interviews = read_interviews(spark, input_dir, *CODED_PREDICTORS, "age", "lr")
     return interviews.withColumns(bands | {"is_test": F.col("interview_id") % HOLD_OUT_EVERY == 0})
-
-
-def _stored(store: Store, name: str, predicted: DataFrame) -> DataFrame:
-    return store.write(name, predicted.select("interview_id", "is_test", "outcome", "prediction"))

@@ -42,7 +42,7 @@ def approx_weight_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def rake_weights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adjust weights until each month and country matches its population by sex and by age.
 
-    Where that is impossible the weights are null, and ``unraked_cells`` gives the reason.
+    Where that is impossible the ``raked_weights`` are null, and ``unraked_cells`` gives the reason.
     """
     interviews = read_interviews(spark, input_dir, *MONTHLY_CELL, "weight", "sex", "age")
     age, young, old = F.col("age"), F.col("young_share"), F.col("old_share")
@@ -62,10 +62,11 @@ def rake_weights(spark: SparkSession, input_dir: str, output_dir: str | None = N
         F.array(young, 1 - young - old, old).alias("band_shares"),
     )
     factors = Lookup.of(raking_factors(respondents, population, MONTHLY_CELL, n_bands=3))
-    unraked = factors.table.select(*MONTHLY_CELL, "n", "problem").dropna(subset="problem")
-    Store(spark, output_dir).write("unraked_cells", unraked)
     raked = apply_raking(respondents, factors, MONTHLY_CELL)
-    return raked.select("interview_id", *MONTHLY_CELL, "raked_weight")
+    return Store(spark, output_dir).write_all(
+        raked_weights=raked.select("interview_id", *MONTHLY_CELL, "raked_weight"),
+        unraked_cells=factors.table.select(*MONTHLY_CELL, "n", "problem").dropna(subset="problem"),
+    )["raked_weights"]
 
 
 def interviews_to_long(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail if a path does not exist, where reading it would otherwise just find nothing."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+
+
 def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder that Spark does not treat as hidden; none if it does not exist."""
     system, location = _locate(spark, folder)

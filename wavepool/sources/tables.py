@@ -69,6 +69,7 @@ def read_stream(
     spark: SparkSession, input_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """An input table as a stream of the files that land in it."""
+    filesystem.require(spark, table_path(input_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may be a single file as well as a folder.
     return reader.parquet(table_path(input_dir, f"{{{name}}}"))

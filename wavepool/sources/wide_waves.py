@@ -24,6 +24,7 @@ ROW_ADDRESS = ("_file", "_place")
 
 def read_waves(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The table in each folder ``ROOT/ID``, by archive id. Only schemas are read."""
+    filesystem.require(spark, root)
     names = sorted(filesystem.visible_names(spark, root))
     return {name: spark.read.parquet(f"{root}/{name}") for name in names}
 
