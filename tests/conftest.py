@@ -42,4 +42,6 @@ def rough_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "wide_waves").mkdir()
+    return write_inputs(folder)

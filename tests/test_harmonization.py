@@ -15,7 +15,7 @@ from wavepool.operators.countries import filter_countries
 from wavepool.operators.harmonize import answers_by_crosswalk, harmonize_long
 from wavepool.operators.joins import Lookup
 from wavepool.operators.reshape import wave_items
-from wavepool.operators.trends import cell_means
+from wavepool.operators.trends import cell_means, changes_between_waves
 from wavepool.operators.waves import bucket_waves, filter_waves, list_waves, sorted_waves
 from wavepool.operators.weighting import require_calibrated
 from wavepool.plans import battery, scale
@@ -152,6 +152,15 @@ def test_exclusions_keep_null(spark):
     assert_rows(selecting.drop_technical_vars(table.toDF("target_var"), ["IE"]), [("DE-E",), (None,)])
 
 
+def test_waves_of_one_date_follow_each_other_by_archive_id(spark):
+    later = date(1995, 4, 9)
+    cells = [("B", MID, 5.0), ("C", MID, 5.1), ("A", later, 6.0), ("D", later, 6.0), ("E", None, 1.0)]
+    trend = spark.createDataFrame(cells, "archive_id string, mid_survey date, mean double")
+    changes = changes_between_waves(trend.withColumns({"country": F.lit("PL"), "se": F.lit(0.1)}))
+    expected = [("B", None, None, None), ("C", "B", 0, False), ("A", "C", 10, True), ("D", "A", 0, False)]
+    assert_rows(changes.select("archive_id", "previous_archive_id", "days_between", "is_jump"), expected)
+
+
 def test_ten_waves_fill_seven_lines(spark):
     waves = frame(spark, "survey_waves", [{"wave": wave} for wave in [None, "9", *map(str, range(1, 11))]])
     assert_rows(list_waves(bucket_waves(sorted_waves(waves))), [(10, "1\n10\n2, 3\n4\n5, 6\n7\n8, 9")])

@@ -85,11 +85,15 @@ def answer_distribution(respondents: DataFrame, target: str, by: Sequence[str])
 def changes_between_waves(trend: DataFrame) -> DataFrame:
     """Compare each dated estimate with its country's previous one and flag significant jumps.
 
-    The window holds one row per wave of a country, however many respondents those have.
+    The predecessor is sought among waves of the same date first, and else is the last wave of the
+    date before. So a country's whole series is ordered as one row per date, not one per wave.
     """
     series = trend.dropna(subset=["country", "mid_survey", "mean", "se"])
-    in_time = Window.partitionBy("country").orderBy("mid_survey", "archive_id")
-    previous = F.lag(F.struct("archive_id", "mid_survey", "mean", "se")).over(in_time)
+    estimate, date = F.struct("archive_id", "mid_survey", "mean", "se"), ["country", "mid_survey"]
+    date_before = F.lag(F.max(estimate)).over(Window.partitionBy("country").orderBy("mid_survey"))
+    series = series.join(series.groupBy(*date).agg(date_before.alias("date_before")), date)
+    same_date = F.lag(estimate).over(Window.partitionBy(*date).orderBy("archive_id"))
+    previous = F.coalesce(same_date, "date_before")
     se_change = F.hypot("se", "previous.se")
     change = F.abs(F.col("mean") - F.col("previous.mean"))
     return series.withColumn("previous", previous).select(
