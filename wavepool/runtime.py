@@ -57,13 +57,21 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def checkpoint_with_totals(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """Checkpoint a table, and compute some aggregates over all its rows in the same pass."""
+def checkpoint_with_totals(
+    table: DataFrame, *totals: Column, release_shuffles: bool = False
+) -> tuple[DataFrame, list]:
+    """Checkpoint a table, and compute some aggregates over all its rows in the same pass.
+
+    Spark keeps the shuffle files behind a table until it happens to collect its garbage.
+    ``release_shuffles`` has it drop them now, as the checkpoint does not need them.
+    """
     # An ``Observation`` object would do this too, but in Spark 4.1 it leaves the session unfit for
     # serializing, which breaks Spark ML models that are fitted later.
     observed = table.observe("totals", *totals)
     stored = checkpoint(observed)
     row = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    if release_shuffles:
+        observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return stored, [row.get(place) for place in range(len(totals))]
 
 
