@@ -28,7 +28,7 @@ def label_families(labelled: DataFrame) -> DataFrame:
         .where(F.col("root") != F.col("last"))
         .drop("last")
     )
-    links = Lookup.of(relabelled).join_onto(uses, VARIABLE).select("node", "root")
+    links = Lookup.of(relabelled).join_onto(uses, VARIABLE).select("node", "root").distinct()
     roots = Lookup.of(connected_components(links))
     labels = checkpoint(
         roots.join_onto(uses.select("var_label", "node").distinct(), ["node"], "left").select(
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     These are the large-star and small-star steps of Kiveris et al. (2014), so the number of passes
     is polylogarithmic in the length of a chain, and a component never has to fit in one task.
     """
-    links = links.select("node", "root").where(F.col("node") != F.col("root")).distinct()
+    links = links.select("node", "root").where(F.col("node") != F.col("root"))
     links = checkpoint(map_batches(links, _contract, links.schema))
     while not _are_stars(links):
         parents = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("parent"))

@@ -78,7 +78,7 @@ class Lookup:
         conf = self.table.sparkSession.conf
         limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         if self.n_bytes <= limit:
-            return join_by_hash(facts, self.table.hint("broadcast"), on, how)
+            return join_by_hash(facts, self.table.coalesce(1).hint("broadcast"), on, how)
         log.info("Joining on %s by a shuffle: %d bytes are too many to broadcast", on, self.n_bytes)
         n_words = min(limit // _BITMAP_ROW_BYTES, self.n_rows)
         if how in ("inner", "left_semi") and self.n_rows < 64 * n_words:
