@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from wavepool.runtime import checkpoint_with_totals, map_batches, scratch_folder, ship_with_tasks
 
 BLOCK_BYTES = 1 << 20
+_ROWS_PER_PARTITION = 200_000
 
 BlockFunction = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
 
@@ -108,13 +109,18 @@ def stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
 
 
 def settled_with_totals(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """``checkpoint_with_totals`` for a step with large shuffles, whose files are given back at once."""
-    return checkpoint_with_totals(table, *totals, release_shuffles=True)
+    """``checkpoint_with_totals`` for a step that shuffles much more than it returns.
+
+    The shuffle files are given back at once, and the result keeps only the partitions that it fills.
+    """
+    table, (n_rows, *values) = checkpoint_with_totals(table, F.count("*"), *totals, release_shuffles=True)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.coalesce(max(cores, n_rows // _ROWS_PER_PARTITION)), values
 
 
 def settled(table: DataFrame) -> DataFrame:
-    """A checkpoint after which the disk that its shuffles took is free again."""
-    return settled_with_totals(table, F.count("*"))[0]
+    """``settled_with_totals`` without any."""
+    return settled_with_totals(table)[0]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], sized_by: str | int, size: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.blocks import identified, settled, settled_with_totals, stored
-from wavepool.llm.shingles import PAIR_ORDERS, PARITY_WORDS, Similarity, loners, rarest_prefixes, shingle_sets
+from wavepool.llm.shingles import PAIR_ORDERS, PARITY_WORDS, Similarity, rarest_prefixes, screen, shingle_sets
 from wavepool.operators.families import connected_components
 from wavepool.operators.joins import Lookup, join_by_hash
 
@@ -28,6 +28,7 @@ _TILE = 256
 _PIVOTS = 4
 # Rounds of pivots go on while an index entry has more untried partners than this on average.
 _FEW_PARTNERS = 64
+_LINKS_PER_TASK = 1_000_000
 
 
 class SimilarPairs(NamedTuple):
@@ -85,14 +86,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     """Set aside the documents without a partner and all exact copies, and index the rest."""
     texts = identified(docs)
-    alone = loners(texts, similarity)
-    others = Lookup.of(texts.select("doc_id").join(alone, "doc_id", "left_anti"))
+    screened = screen(texts, similarity)
+    others = Lookup.of(screened.where(~F.col("is_alone")).select("doc_id"))
     sets = stored(shingle_sets(others.join_onto(texts, ["doc_id"], "left_semi"), similarity))
     filled = sets.where(F.col("size") > 0)
     firsts = Lookup.of(filled.groupBy("digest").agg(F.min("doc_id").alias("first_copy")))
     members = (
         firsts.join_onto(sets.select("doc_id", "size", "digest").distinct(), ["digest"], "left")
-        .unionByName(alone, allowMissingColumns=True)
+        .unionByName(screened.where("is_alone"), allowMissingColumns=True)
         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("first_copy", "doc_id").alias("first_copy"))
     )
     first_ids = firsts.narrowed(lambda table: table.select(F.col("first_copy").alias("doc_id")))
@@ -132,8 +133,10 @@ def _open_entries(entries: DataFrame, similarity: Similarity) -> tuple[DataFrame
 
 
 def _pivot_candidates(entries: DataFrame) -> DataFrame:
-    lanes = entries.where("is_outsider").groupBy("doc_id", F.pmod("shingle", F.lit(_PIVOTS)))
-    return _distinct_pairs(lanes.agg(F.max_by("pivot", "n_sets").alias("pivot")), "doc_id", "pivot")
+    lane = F.pmod("shingle", F.lit(_PIVOTS))
+    pivots = F.array(*(F.max_by("pivot", F.when(lane == number, F.col("n_sets"))) for number in range(_PIVOTS)))
+    chosen = entries.where("is_outsider").groupBy("doc_id").agg(F.array_compact(pivots).alias("pivots"))
+    return _as_pairs(chosen.withColumn("pivot", F.explode(F.array_distinct("pivots"))), "doc_id", "pivot")
 
 
 def _remaining_candidates(entries: DataFrame, index: _Index) -> DataFrame:
@@ -160,36 +163,38 @@ def _remaining_candidates(entries: DataFrame, index: _Index) -> DataFrame:
         & index.similarity.allows(F.least(a["size"] - a["place"], b["size"] - b["place"]), both_sizes)
         & index.similarity.allows((both_sizes - reduce(add, flipped)) / 2, both_sizes)
     )
-    return _distinct_pairs(met, "a.doc_id", "b.doc_id")
+    return _as_pairs(met, "a.doc_id", "b.doc_id").distinct()
 
 
-def _distinct_pairs(table: DataFrame, *ids: str) -> DataFrame:
-    return table.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id")).distinct()
+def _as_pairs(table: DataFrame, *ids: str) -> DataFrame:
+    return table.select(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
 
 
 def _verify(candidates: DataFrame, index: _Index) -> DataFrame:
     """The similar pairs. Whole sets are fetched only for those whose other prefixes overlap too."""
-    candidates = settled(candidates)
-    named = Lookup.of(candidates.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct())
-    sets = named.join_onto(index.sets, ["doc_id"], "left_semi")
-
-    def attach(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in ("left", "right"):
-            details = sets.select(F.col("doc_id").alias(f"{side}_id"), F.struct(*columns).alias(side))
-            pairs = join_by_hash(pairs, details, [f"{side}_id"])
-        return pairs
-
     overlaps = (F.size(F.array_intersect(f"left.{order}", f"right.{order}")) > 0 for order in PAIR_ORDERS)
-    passed = attach(candidates, *PAIR_ORDERS).where(reduce(and_, overlaps)).drop("left", "right")
+    passed = _with_both_sides(candidates, index.sets, *PAIR_ORDERS).where(reduce(and_, overlaps))
     shared = F.size(F.array_intersect("left.shingles", "right.shingles")).cast("bigint")
     both_sizes = F.col("left.size") + F.col("right.size")
-    similar = attach(passed, "size", "shingles").where(index.similarity.allows(shared, both_sizes))
-    jaccard = (shared / (both_sizes - shared)).alias("jaccard")
-    return similar.select("left_id", "right_id", jaccard).dropDuplicates(["left_id", "right_id"])
+    compared = _with_both_sides(passed, index.sets, "size", "shingles")
+    similar = compared.where(index.similarity.allows(shared, both_sizes))
+    return similar.select("left_id", "right_id", (shared / (both_sizes - shared)).alias("jaccard"))
+
+
+def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct pair with some columns of its ``left`` and ``right`` set, in one scan of the sets."""
+    requests = Lookup.of(pairs.select("left_id", "right_id", F.explode(F.array("left_id", "right_id")).alias("doc_id")))
+    sides = (
+        F.collect_list(F.when(F.col("doc_id") == F.col(f"{side}_id"), F.struct(*columns)))[0].alias(side)
+        for side in ("left", "right")
+    )
+    answered = requests.join_onto(sets.select("doc_id", *columns), ["doc_id"])
+    return answered.repartition("left_id", "right_id").groupBy("left_id", "right_id").agg(*sides)
 
 
 def _connect(links: DataFrame, pairs: DataFrame) -> DataFrame:
-    return connected_components(settled(links.union(pairs.select("right_id", "left_id"))))
+    links, (n_links,) = settled_with_totals(links.union(pairs.select("right_id", "left_id")), F.count("node"))
+    return connected_components(links.coalesce(1 + n_links // _LINKS_PER_TASK))
 
 
 def _with_components(table: DataFrame, links: DataFrame, id_column: str) -> DataFrame:

@@ -54,8 +54,8 @@ class Similarity:
         return size - _percent_of(size, self.min_percent) + 1
 
 
-def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` and ``size`` of the documents that the first order proves similar to no other.
+def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id``, whether the first order proves that it ``is_alone``, and if so its ``size``.
 
     This order is by hash and needs no counting. With prefixes that are ``e`` longer, similar sets
     share ``e + 1`` of their elements, so a document with too many that nobody else has is done with.
@@ -73,16 +73,17 @@ def loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.col("size")
     least_overlap = _percent_of(size, similarity.min_percent)
     must_share = F.least(_percent_of(least_overlap, _EXTENSION_PERCENT) + 1, least_overlap)
+    n_shared = F.least(length(size), size) - F.col("n_unshared")
     return settled(
         map_blocks(texts, prefixes, "doc_id bigint, size bigint, prefix array<bigint>")
         .select("doc_id", "size", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
         .where(F.col("n") == 1)
-        .groupBy("doc_id", "size")
-        .count()
-        .where(F.least(length(size), size) - F.col("count") < must_share)
-        .drop("count")
+        .unionByName(texts.select("doc_id"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.max("size").alias("size"), F.count("n").alias("n_unshared"))
+        .select("doc_id", "size", (n_shared < must_share).eqNullSafe(True).alias("is_alone"))
     )
 
 
