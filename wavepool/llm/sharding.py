@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from wavepool.llm.blocks import settled_with_totals
 from wavepool.operators.joins import Lookup, join_by_hash
-from wavepool.runtime import checkpoint, checkpoint_with_totals
+from wavepool.runtime import checkpoint
 
 # What a document takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 8
@@ -165,7 +165,7 @@ def _weighted_medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
         starts_in_time = (F.col("below") < F.col("goal")) | F.lag("low").over(in_order).isNull()
         gets_there = (F.col("below") + F.col("bytes") >= F.col("goal")) | F.lead("low").over(in_order).isNull()
         chosen = bins.withColumn("chosen", starts_in_time & gets_there).where("chosen").drop("chosen", "digits")
-        nodes, (n_unsettled,) = checkpoint_with_totals(chosen, F.count_if(F.col("low") < F.col("high")))
+        nodes, (n_unsettled,) = settled_with_totals(chosen, F.count_if(F.col("low") < F.col("high")))
         if not n_unsettled:
             break
     return nodes
@@ -173,7 +173,7 @@ def _weighted_medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _per_node(points: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     """Join a few numbers for each node. There are at most half as many nodes as shards."""
-    return points.join(F.broadcast(nodes), "shard", how)
+    return points.join(F.broadcast(nodes.coalesce(1)), "shard", how)
 
 
 def _with_slots(points: DataFrame) -> DataFrame:
