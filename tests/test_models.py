@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_rows, duckdb_over, input_rows, write_inputs
 from wavepool.definitions import sql_definitions
 from wavepool.models import latent_trend
+from wavepool.models.item_effects import remove_item_effects
 from wavepool.plans import battery, dictionary, monthly
 
 TRUST_OBSERVATIONS = """
@@ -55,7 +56,9 @@ def test_propensity_ranks_held_out_respondents_and_is_calibrated(spark, sample_d
     assert auc >= 0.7
     assert test.propensity.mean() == pytest.approx(test.declined.mean(), abs=0.03)
     reported = (len(test), auc, test.propensity.mean(), test.declined.mean())
-    assert tuple(store.read("propensity_quality").first()) == pytest.approx(reported, abs=1e-4)
+    *quality, n_passes, converged = store.read("propensity_quality").first()
+    assert quality == pytest.approx(reported, abs=1e-4)
+    assert converged and n_passes > 1
 
 
 def test_imputation_beats_the_mean_and_keeps_given_answers(spark, sample_dir, store):
@@ -65,7 +68,7 @@ def test_imputation_beats_the_mean_and_keeps_given_answers(spark, sample_dir, st
     rmse = np.sqrt(np.mean((test.observed - test.predicted) ** 2))
     baseline = np.sqrt(np.mean((test.observed - filled.observed[~filled.is_test].mean()) ** 2))
     assert rmse <= 0.9 * baseline
-    assert_rows(store.read("imputation_error"), [(len(test), rmse, baseline)])
+    assert_rows(store.read("imputation_error").drop("n_passes"), [(len(test), rmse, baseline, True)])
 
 
 @pytest.mark.parametrize(
@@ -105,6 +108,49 @@ def test_trust_levels_solve_the_full_least_squares_problem(request, spark, folde
     assert [row.level for row in found] == pytest.approx(levels, abs=1e-9 * max(np.abs(goal)))
 
 
+def test_the_effects_of_five_thousand_items_match_a_dense_solution(spark):
+    random, n_groups, n_items = np.random.default_rng(1), 300, 5000
+    asked = random.random((n_groups, n_items)) < 0.01
+    asked[np.arange(n_items) % n_groups, np.arange(n_items)] = True
+    values = random.random(asked.shape) * asked
+    rows = [(int(group), f"item {item}", float(values[group, item])) for group, item in np.argwhere(asked)]
+    adjusted, report = remove_item_effects(spark.createDataFrame(rows, "g int, var string, value double"), ["g"])
+    # Here the effects are eliminated instead of the levels.
+    loadings = asked / (asked.sum(axis=0) + 1)
+    system = np.diag(asked.sum(axis=1)) - loadings @ asked.T
+    levels = np.linalg.solve(system, values.sum(axis=1) - loadings @ values.sum(axis=0))
+    assert_rows(adjusted.groupBy("g").avg("adjusted"), enumerate(levels.tolist()))
+    assert report.first().converged
+
+
+def test_a_change_of_scale_is_no_change_of_trust_in_whichever_year_it_comes(spark):
+    # The same answers in five countries, each a year later than the one before.
+    countries = [None, "", "C", "D", "E"]
+    rows = [
+        (country, year + shift, *(("courts/9", 1000, 0.7) if 2005 <= year <= 2007 else ("courts/1", 1000, 0.5)))
+        for shift, country in enumerate(countries)
+        for year in range(1995, 2016)
+    ]
+    shares = spark.createDataFrame(rows, "country string, year int, var string, n_valid long, mean double")
+    series = latent_trend.latent_series(shares).collect()
+    first = {row.year: row for row in series if row.country is None}
+    assert len(series) == len(rows) and all(row.converged for row in series)
+    for row in series:
+        assert row[2:] == pytest.approx(first[row.year - countries.index(row.country)][2:])
+    assert np.ptp([row.estimate for row in first.values()]) < 0.005
+    assert max(row.ci_low for row in first.values()) < min(row.ci_high for row in first.values())
+
+
+def test_a_year_is_as_uncertain_as_the_link_of_its_items_to_the_others():
+    def variance_of_change(link):
+        variances = np.array([[0.01, np.inf], [link, link], [np.inf, 0.01]])
+        change = np.array([-1, 0, 1])
+        return change @ latent_trend.yearly_levels(np.zeros((3, 2)), variances)[1] @ change
+
+    unlinked = 2 * latent_trend.ITEM_SPREAD**2
+    assert variance_of_change(0.01) < 0.1 < variance_of_change(1.0) < unlinked < variance_of_change(1e6)
+
+
 def test_latent_series_follows_the_truth_while_items_change(spark):
     random, years = np.random.default_rng(3), np.arange(1990, 2020)
     effects = {"parties": -1.5, "press": -0.5, "courts": 0.5, "police": 1.5}
@@ -144,5 +190,5 @@ def test_latent_trust_has_unbroken_years_and_ordered_intervals(request, spark, f
     for row in battery.latent_trust_trend(spark, request.getfixturevalue(folder)).collect():
         assert 0 < row.ci_low < row.trust < row.ci_high < 1
         years[row.country].append(row.year)
-    assert years
+    assert {None, ""} < years.keys()
     assert all(sorted(own) == list(range(min(own), max(own) + 1)) for own in years.values())

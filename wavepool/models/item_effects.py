@@ -1,60 +1,80 @@
 """Separating how much a place trusts from how trusted each institution is."""
 
+import logging
+import math
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import count
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavepool.operators.correlations import pairwise_sums
-from wavepool.runtime import collect_at_most
+from wavepool.operators.joins import Lookup
+from wavepool.runtime import checkpoint_with_totals
 
-# The effects are solved as one dense system. Its size, and that of their broadcast, is checked
-# against this number of items.
-MAX_ITEMS = 4096
+log = logging.getLogger(__name__)
 
 
-def remove_item_effects(observations: DataFrame, by: Sequence[str], penalty: float = 1.0) -> DataFrame:
+class ItemFit(NamedTuple):
+    """The observations with ``adjusted`` values, and one row of ``n_passes``, ``residual``, ``converged``."""
+
+    adjusted: DataFrame
+    report: DataFrame
+
+
+def remove_item_effects(
+    observations: DataFrame, by: Sequence[str], penalty: float = 1.0, tolerance: float = 1e-11
+) -> ItemFit:
     """Add ``adjusted``: each ``value`` minus the effect of its item ``var``.
 
     There is one observation per group and item. With a level for each group, the effects minimize
     ``sum((value - level - effect) ** 2) + penalty * sum(effect ** 2)``, and a group's level is then
-    the mean of its adjusted values. Spark eliminates the levels while it sums the normal equations,
-    which leaves one equation per item, whatever the number of groups.
+    the mean of its adjusted values.
 
-    The observations are read three times, so pass them checkpointed.
+    Eliminating the levels leaves one equation per item. Conjugate gradients solve these until the
+    residual has shrunk to ``tolerance`` times its first size. Their vectors are columns of a table of
+    items, so only a few sums leave the cluster. Every pass reads the observations: checkpoint them.
     """
-    groups = observations.groupBy(*by).agg(
-        F.collect_list(F.struct("var", "value")).alias("observed"),
-        F.avg("value").alias("level"),
-        F.count("*").alias("k"),
+    group = Window.partitionBy(*by)
+    centred = observations.select(
+        "var", (F.col("value") - F.avg("value").over(group)).alias("excess"), F.count("*").over(group).alias("k")
     )
-    per_item = (
-        groups.select("level", "k", F.inline("observed"))
-        .groupBy("var")
-        .agg(
-            (penalty + F.sum(1 - 1 / F.col("k"))).alias("diagonal"),
-            F.sum(F.col("value") - F.col("level")).alias("excess"),
-        )
+    residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
+    items = Lookup.of(
+        centred.groupBy("var")
+        .agg((penalty + F.sum(1 - 1 / F.col("k"))).alias("diagonal"), F.sum("excess").alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
     )
-    items = collect_at_most(per_item, MAX_ITEMS, "items")
-    # Two items are coupled by the sum of 1 / k over the groups that have both.
-    loadings = groups.select(
-        F.col("observed.var").alias("items"),
-        F.array_repeat(1 / F.sqrt("k"), F.size("observed")).alias("values"),
-    )
-    couplings = pairwise_sums(loadings, ()).select("var_a", "var_b", "ab").toArrow()
-    effects = observations.sparkSession.createDataFrame(_solve(items, couplings))
+    products = (residual * residual / diagonal, residual * image / diagonal, image * image / diagonal)
+    for n_passes in count(1):
+        state, totals = checkpoint_with_totals(
+            _with_image(items, observations, by, penalty), *map(F.sum, products), F.sum(direction * image)
+        )
+        size, mixed, image_size, curvature = (total or 0.0 for total in totals)
+        first_size = size if n_passes == 1 else first_size
+        remaining = math.sqrt(size / first_size) if first_size else 0.0
+        if remaining <= tolerance or math.isnan(remaining):
+            break
+        step = size / curvature
+        # The size of the next residual follows from these sums, which saves a pass.
+        momentum = max(size - 2 * step * mixed + step**2 * image_size, 0.0) / size
+        stepped = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+        turned = stepped.withColumn("direction", residual / diagonal + momentum * direction)
+        items = replace(items, table=turned.drop("image"))
+    log.info("Fitted %d item effects in %d passes, to a residual of %.1e", items.n_rows, n_passes, remaining)
     adjusted = (F.col("value") - F.col("effect")).alias("adjusted")
-    return observations.join(F.broadcast(effects), "var").select(*observations.columns, adjusted)
+    report = {"n_passes": n_passes, "residual": remaining, "converged": remaining <= tolerance}
+    return ItemFit(
+        items.select("var", "effect").join_onto(observations, ["var"]).select(*observations.columns, adjusted),
+        observations.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in report.items())),
+    )
 
 
-def _solve(items: list[Row], couplings: pa.Table) -> pa.Table:
-    names = pa.array([item.var for item in items], pa.string())
-    a, b = (pc.index_in(couplings[side], names).to_numpy() for side in ("var_a", "var_b"))
-    system = np.diag([item.diagonal for item in items])
-    system[a, b] = system[b, a] = -couplings["ab"].to_numpy()
-    effects = np.linalg.solve(system, np.array([item.excess for item in items]))
-    return pa.table({"var": names, "effect": effects})
+def _with_image(items: Lookup, observations: DataFrame, by: Sequence[str], penalty: float) -> DataFrame:
+    """The items with ``image``: the matrix of the equations times ``direction``, without forming it."""
+    direction = F.col("direction")
+    observed = items.join_onto(observations.select(*by, "var"), ["var"])
+    centred = observed.withColumn("excess", direction - F.avg(direction).over(Window.partitionBy(*by)))
+    state = (F.first(name).alias(name) for name in items.table.columns if name != "var")
+    return centred.groupBy("var").agg(*state, (F.sum("excess") + penalty * F.first(direction)).alias("image"))

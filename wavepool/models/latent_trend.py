@@ -1,5 +1,7 @@
 """A smooth yearly series of a latent attitude, from items that come and go."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,13 +11,10 @@ from wavepool.functions.estimators import Z_95
 from wavepool.models.item_effects import remove_item_effects
 from wavepool.runtime import checkpoint, ship_with_tasks
 
-# Items are compared within periods of this many years, so that a scale used in a single year is
-# still linked to the items of the years around it.
-LINKING_YEARS = 5
-
-# Items differ by about one logit and an observation errs by about 0.2. The ridge penalty that
-# expresses this is the ratio of the two variances.
-ITEM_PENALTY = 0.2**2
+# In logits, items differ by about this much, and one strays this much from the others in a given year.
+ITEM_SPREAD, ITEM_NOISE = 1.0, 0.1
+# Each country refits the common item effects, so they need not be exact.
+COMMON_EFFECTS_PENALTY, COMMON_EFFECTS_TOLERANCE = 0.2**2, 1e-3
 
 # The standard deviations, in logits, that are considered for yearly change and for survey noise.
 DRIFT_GRID = np.geomspace(0.01, 1.0, 12)
@@ -27,41 +26,21 @@ def latent_series(shares: DataFrame) -> DataFrame:
 
     ``shares`` has one row per ``country``, ``year`` and ``var`` with the ``mean`` (0 to 1) of
     ``n_valid`` answers. On the logit scale, a mean is taken to be the country's level in that
-    year, plus an effect of the item, plus error. The level follows a random walk, so years with
-    little or no data borrow from their neighbours and get wider intervals.
+    year, plus an effect of the item, plus error, and the level follows a random walk.
+
+    Effects that all countries share are removed first, which makes their levels comparable. Each
+    country then estimates its remaining item effects together with its walk. So items that never
+    meet in one year are linked by the walk, and years with weakly linked items, little data or none
+    get wider intervals. ``converged`` tells whether the first step reached its tolerance.
     """
     n = F.col("n_valid")
     # Half an answer at each end keeps the logit of a unanimous cell finite.
     share = (F.col("mean") * n + 0.5) / (n + 1)
-    observed = checkpoint(
-        shares.select(
-            "country",
-            "year",
-            F.floor(F.col("year") / LINKING_YEARS).alias("period"),
-            "var",
-            n,
-            F.log(share / (1 - share)).alias("logit"),
-            ((n + 1) * share * (1 - share)).alias("precision"),
-        )
-    )
-    period = ["country", "period"]
-    by_period = observed.groupBy(*period, "var").agg(_mean_of_answers(F.col("logit")).alias("value"))
-    effects = remove_item_effects(by_period, period, ITEM_PENALTY).select(
-        *period, "var", (F.col("value") - F.col("adjusted")).alias("effect")
-    )
-    yearly = (
-        observed.join(effects, [*period, "var"])
-        .groupBy("country", "year")
-        .agg(
-            _mean_of_answers(F.col("logit") - F.col("effect")).alias("level"),
-            # The same people answer all items, so a year is only as precise as its best item.
-            (1 / F.max("precision")).alias("variance"),
-            F.count("*").alias("n_items"),
-            F.sum(n).alias("n_answers"),
-        )
-    )
+    logit, variance = F.log(share / (1 - share)), 1 / ((n + 1) * share * (1 - share))
+    observed = checkpoint(shares.select("country", "year", "var", n, logit.alias("value"), variance.alias("variance")))
+    common = remove_item_effects(observed, ["country", "year"], COMMON_EFFECTS_PENALTY, COMMON_EFFECTS_TOLERANCE)
     ship_with_tasks()
-    smoothed = yearly.groupBy("country").applyInArrow(
+    smoothed = common.adjusted.groupBy("country").applyInArrow(
         _smooth_country,
         "country string, year int, n_items bigint, n_answers bigint, level double, sd double",
     )
@@ -75,63 +54,85 @@ def latent_series(shares: DataFrame) -> DataFrame:
         (sd * _logistic(level) * _logistic(-level)).alias("se"),
         _logistic(level - Z_95 * sd).alias("ci_low"),
         _logistic(level + Z_95 * sd).alias("ci_high"),
+        F.lit(common.report.first().converged).alias("converged"),
     )
 
 
-def _mean_of_answers(value: Column) -> Column:
-    return F.sum(value * F.col("n_valid")) / F.sum("n_valid")
-
-
 def _logistic(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def _smooth_country(yearly: pa.Table) -> pa.Table:
-    """Smooth one country, which has at most one row per calendar year."""
-    surveyed = yearly["year"].to_numpy()
-    years = np.arange(surveyed.min(), surveyed.max() + 1, dtype=np.int32)
+def _smooth_country(observed: pa.Table) -> pa.Table:
+    """Smooth one country, which has one row per year and item."""
+    surveyed, row = np.unique(observed["year"].to_numpy(), return_inverse=True)
+    column = observed["var"].combine_chunks().dictionary_encode().indices.to_numpy()
 
-    def on_calendar(name: str, absent: float) -> np.ndarray:
-        values = np.full(len(years), absent)
-        values[surveyed - years[0]] = yearly[name].to_numpy()
+    def by_year_and_item(name: str, absent: float) -> np.ndarray:
+        values = np.full((len(surveyed), column.max() + 1), absent)
+        values[row, column] = observed[name].to_numpy()
         return values
 
-    level, sd = smooth_random_walk(on_calendar("level", np.nan), on_calendar("variance", np.nan))
+    def on_calendar(values: np.ndarray, absent: float) -> np.ndarray:
+        filled = np.full(surveyed[-1] - surveyed[0] + 1, absent)
+        filled[surveyed - surveyed[0]] = values
+        return filled
+
+    levels, covariance = yearly_levels(by_year_and_item("adjusted", 0.0), by_year_and_item("variance", np.inf))
+    level, sd = smooth_random_walk(on_calendar(levels, np.nan), covariance)
+    answers = by_year_and_item("n_valid", 0)
     return pa.table(
         {
-            "country": pa.repeat(yearly["country"][0], len(years)),
-            "year": years,
-            "n_items": on_calendar("n_items", 0),
-            "n_answers": on_calendar("n_answers", 0),
+            "country": pa.repeat(observed["country"][0], len(level)),
+            "year": np.arange(surveyed[0], surveyed[-1] + 1, dtype=np.int32),
+            "n_items": on_calendar(np.count_nonzero(answers, axis=1), 0),
+            "n_answers": on_calendar(answers.sum(axis=1), 0),
             "level": level,
             "sd": sd,
         }
     )
 
 
-def smooth_random_walk(levels: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def yearly_levels(values: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The level of each year in a matrix of years by items, and their covariance with the effects unknown.
+
+    An infinite variance marks an item that was not asked. The effects average 0, weighted by how well
+    each item is observed, which fixes what a level is a level of.
+    """
+    weights = 1 / (variances + ITEM_NOISE**2)
+    per_item, weighted = weights.sum(axis=0) + ITEM_SPREAD**-2, weights * values
+    item_means, loadings = weighted.sum(axis=0) / per_item, weights / per_item
+    covariance = np.linalg.inv(np.diag(weights.sum(axis=1)) - loadings @ weights.T)
+    levels = covariance @ (weighted.sum(axis=1) - weights @ item_means)
+    mix = weights.sum(axis=0) / weights.sum()
+    years = loadings @ mix
+    pull = covariance @ years / (mix @ (mix / per_item) + years @ covariance @ years)
+    # The same people answer all items, so a year is at most as precise as its best item.
+    same_sample = np.diag(variances.min(axis=1))
+    anchored = covariance - np.outer(pull, covariance @ years)
+    return levels + pull * (mix @ item_means - years @ levels), anchored + same_sample
+
+
+def smooth_random_walk(levels: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The posterior mean and deviation of a random walk seen with noise; NaN marks a gap.
 
-    A Kalman smoother runs for every combination of drift and noise at once, and the results are
-    averaged by likelihood, so a short series is not treated as if both were known.
+    ``errors`` is the variance of each level, or the covariance matrix of those that are no gaps. The
+    results for every combination of drift and noise are averaged by likelihood, so that a short series
+    is not treated as if both were known.
     """
-    drift, noise = (grid.ravel() ** 2 for grid in np.meshgrid(DRIFT_GRID, NOISE_GRID))
-    mean, variance = np.empty((2, len(levels), len(drift)))
-    mean[0], variance[0] = levels[0], variances[0] + noise
-    log_likelihood = np.zeros(len(drift))
-    for t in range(1, len(levels)):
-        mean[t], variance[t] = mean[t - 1], variance[t - 1] + drift
-        if not np.isnan(levels[t]):
-            surprise, expected = levels[t] - mean[t], variance[t] + variances[t] + noise
-            log_likelihood -= (np.log(expected) + surprise**2 / expected) / 2
-            gain = variance[t] / expected
-            mean[t] += gain * surprise
-            variance[t] *= 1 - gain
-    for t in reversed(range(len(levels) - 1)):
-        pull = variance[t] / (variance[t] + drift)
-        mean[t] += pull * (mean[t + 1] - mean[t])
-        variance[t] += pull**2 * (variance[t + 1] - variance[t] - drift)
-    weights = np.exp(log_likelihood - log_likelihood.max())
+    times, seen = np.arange(len(levels)), np.flatnonzero(~np.isnan(levels))
+    errors = np.diag(errors[seen]) if errors.ndim == 1 else errors
+    steps_shared = np.minimum.outer(seen, times)
+    means, variances, log_likelihoods = [], [], []
+    for drift, noise in product(DRIFT_GRID**2, NOISE_GRID**2):
+        walk = drift * steps_shared
+        precision = np.linalg.inv(walk[:, seen] + errors + noise * np.eye(len(seen)))
+        start = (precision @ levels[seen]).sum() / precision.sum()
+        surprise, gain = levels[seen] - start, precision @ walk
+        means.append(start + surprise @ gain)
+        variances.append(drift * times - (walk * gain).sum(axis=0) + (1 - gain.sum(axis=0)) ** 2 / precision.sum())
+        misfit = surprise @ precision @ surprise + np.log(precision.sum())
+        log_likelihoods.append((np.linalg.slogdet(precision)[1] - misfit) / 2)
+    weights = np.exp(np.array(log_likelihoods) - max(log_likelihoods))
     weights /= weights.sum()
-    level = mean @ weights
-    return level, np.sqrt((variance + (mean - level[:, None]) ** 2) @ weights)
+    level = weights @ means
+    return level, np.sqrt(weights @ (variances + (means - level) ** 2))

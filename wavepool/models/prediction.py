@@ -19,8 +19,9 @@ from wavepool.runtime import checkpoint, checkpoint_with_totals
 N_FEATURES = 1 << 14
 # The penalty weighs as much as this many rows, so it fades as the data grows.
 PRIOR_ROWS = 20.0
-MAX_PASSES = 30
+# A fit goes on until its loss or its gradient has settled to this tolerance, however long that takes.
 TOLERANCE = 1e-4
+_NO_PASS_LIMIT = 2**31 - 1
 # Predicted probabilities are ranked at this many decimals when measuring their quality.
 RANK_DECIMALS = 5
 
@@ -65,9 +66,9 @@ def _fit_and_predict(
         training.groupBy("outcome", *predictors).count(), F.sum("count"), F.min("outcome"), F.max("outcome")
     )
     if lowest == highest:
-        return table.withColumn("prediction", F.lit(lowest if n else without_training))
+        return table.withColumns({"prediction": F.lit(lowest if n else without_training)} | _fit_report([0.0]))
     hasher = HashingTF(numFeatures=N_FEATURES, inputCol="codes", outputCol="features")
-    learner.setParams(labelCol="outcome", weightCol="count", maxIter=MAX_PASSES, tol=TOLERANCE)
+    learner.setParams(labelCol="outcome", weightCol="count", maxIter=_NO_PASS_LIMIT, tol=TOLERANCE)
     learner.setRegParam(PRIOR_ROWS / n)
     model = learner.fit(hasher.transform(patterns.withColumn("codes", codes)))
     coefficients = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
@@ -77,7 +78,17 @@ def _fit_and_predict(
         return score + coefficients[F.pmod(F.hash(code), F.lit(N_FEATURES))]
 
     score = F.aggregate(codes, F.lit(model.intercept), add_effect)
-    return table.withColumn("prediction", from_score(score))
+    return table.withColumns({"prediction": from_score(score)} | _fit_report(model.summary.objectiveHistory))
+
+
+def _fit_report(losses: list[float]) -> dict[str, Column]:
+    """``n_passes``, and whether the fit ``converged``: the last pass gained less than the tolerance."""
+    last_gain = max(losses[-2:]) - min(losses[-2:])
+    return {"n_passes": F.lit(len(losses) - 1), "converged": F.lit(last_gain <= TOLERANCE * losses[0])}
+
+
+def _fit_summary() -> list[Column]:
+    return [F.first(name).alias(name) for name in ("n_passes", "converged")]
 
 
 def probability_quality(scored: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def probability_quality(scored: DataFrame) -> DataFrame:
     """
     steps = (
         scored.where("is_test")
-        .groupBy(F.round("prediction", RANK_DECIMALS).alias("step"))
+        .groupBy(F.round("prediction", RANK_DECIMALS).alias("step"), "n_passes", "converged")
         .agg(F.count("*").alias("n"), F.sum("outcome").alias("yes"), F.sum("prediction").alias("total"))
     )
     no = F.col("n") - F.col("yes")
@@ -97,6 +108,7 @@ def probability_quality(scored: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.col("yes") * F.col("beaten")), F.sum("yes") * F.sum(no)).alias("auc"),
         (F.sum("total") / F.sum("n")).alias("predicted_share"),
         (F.sum("yes") / F.sum("n")).alias("observed_share"),
+        *_fit_summary(),
     )
 
 
@@ -108,4 +120,5 @@ def prediction_error(scored: DataFrame) -> DataFrame:
         F.count(tested).alias("n_test"),
         F.sqrt(F.avg(F.pow(tested - F.col("prediction"), 2))).alias("rmse"),
         F.hypot(F.stddev_pop(tested), bias).alias("baseline_rmse"),
+        *_fit_summary(),
     )

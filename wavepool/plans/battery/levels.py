@@ -8,26 +8,32 @@ from wavepool.models.item_effects import remove_item_effects
 from wavepool.models.latent_trend import latent_series
 from wavepool.operators.items import item_means, yearly_item_means
 from wavepool.operators.reshape import to_item_long
-from wavepool.operators.waves import attach_wave_metadata, filter_waves
+from wavepool.operators.waves import attach_wave_metadata
 from wavepool.plans.battery.pooling import records_and_years
 from wavepool.plans.battery.question import scale_top
 from wavepool.runtime import checkpoint
+from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
 
 
 def country_year_trust_levels(
-    spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Trust by country and year from the yes-or-no waves, net of which institutions were asked."""
+    """Trust by country and year from the yes-or-no waves, net of which institutions were asked.
+
+    ``trust_levels_fit`` stores how many passes the fit took, and whether it converged.
+    """
     records, years = records_and_years(spark, input_dir, study)
-    binary = filter_waves(records, exclude=study.ten_point_waves + study.four_point_waves)
+    binary = records.where(scale_top(study) == 1)
     yearly = yearly_item_means(attach_wave_metadata(item_means(to_item_long(binary)), years))
     known = yearly.join(read_table(spark, input_dir, "countries"), "country", "left_semi")
     country_year = ("country", "year")
     observations = checkpoint(known.select(*country_year, "var", F.col("mean").alias("value")))
-    adjusted = remove_item_effects(observations, country_year).groupBy(*country_year)
-    return adjusted.agg(F.count("*").alias("n_items"), F.avg("adjusted").alias("level"))
+    adjusted, report = remove_item_effects(observations, country_year)
+    levels = adjusted.groupBy(*country_year).agg(F.count("*").alias("n_items"), F.avg("adjusted").alias("level"))
+    stored = Store(spark, output_dir).write_all(country_year_trust_levels=levels, trust_levels_fit=report)
+    return stored["country_year_trust_levels"]
 
 
 def latent_trust_trend(
@@ -41,8 +47,7 @@ def latent_trust_trend(
     """
     top = scale_top(study)
     records, years = records_and_years(spark, input_dir, study)
-    long = to_item_long(records.where(F.col("country") != ""))
-    shares = long.withColumn("value", within(F.col("value") / top, 0, 1))
+    shares = to_item_long(records).withColumn("value", within(F.col("value") / top, 0, 1))
     means = item_means(shares).withColumn("var", F.concat_ws("/", "var", top.cast("string")))
     yearly = yearly_item_means(attach_wave_metadata(means, years))
     return latent_series(yearly).withColumnRenamed("estimate", "trust")
