@@ -7,15 +7,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, settings
+from tests.stata_files import Variable, stata_file
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, settings, write_inputs
 from wavepool.definitions import sql_definitions
 from wavepool.keys import CELL
+from wavepool.operators import waves as waves_module
 from wavepool.operators.codebook import blank_crosswalk, value_frequencies
 from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.operators.weighting import rescale_weights
-from wavepool.plans import battery, crosswalks, monthly, scale
+from wavepool.plans import battery, crosswalks, files, monthly, scale
 from wavepool.plans.scale.pooling import store_harmonized_scale
+from wavepool.sources import store as store_module
 from wavepool.sources.archives import Archive
 from wavepool.sources.tables import read_table, table_path
 from wavepool.study import DEFAULT_STUDY
@@ -120,10 +123,10 @@ def test_profiling_scans_the_responses_once_and_without_case_numbers(spark, samp
     assert "caseid" not in scan
 
 
-def test_the_template_drops_uncoded_variables_before_it_sorts_any(spark, sample_dir):
+def test_the_template_limits_uncoded_variables_before_it_gathers_or_labels_any(spark, sample_dir):
     names = ("responses", "var_dictionary", "value_labels")
     plan = executed_plan(blank_crosswalk(*(read_table(spark, sample_dir, name) for name in names)))
-    assert re.search(r"Window .*Exchange hashpartitioning.*LeftAnti", plan, re.DOTALL)
+    assert re.search(r"Window .*Union.*Exchange hashpartitioning.*WindowGroupLimit [^\n]*1000, Partial", plan, re.DOTALL)
 
 
 def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):
@@ -137,6 +140,41 @@ def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):
     assert_rows(partitioned, scale.scale_distribution(spark, rough_dir).collect())
 
 
+def test_pooling_skips_most_of_the_answers_that_ingest_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_GROUP", 1000)
+    others = [Variable(f"x{number}", "b", [1] * 1000) for number in range(9)]
+    waves = {"Asked": "LEFT-RIGHT PLACEMENT", "Other": "WEATHER"}
+    downloads = [
+        (f"{wave}/{wave}_v1-0-0.dta", None, stata_file([*others, Variable("v1", "b", [5] * 1000, label)]))
+        for wave, label in waves.items()
+    ]
+    archive_dir = str(tmp_path / "archive")
+    files.ingest_labelled_files(spark, write_inputs(tmp_path / "downloads", wave_files=downloads), archive_dir)
+    shutil.copy(table_path(str(tmp_path / "downloads"), "label_rules"), archive_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}):
+        shares = scale.scale_distribution(spark, archive_dir)
+        assert re.search(r"PushedFilters: .*\(archive_id,Asked\).*\(var_name,v1\)", executed_plan(shares))
+    scan = shares._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+    monkeypatch.setattr(waves_module, "MAX_LITERAL_WAVES", 0)
+    for pooled in (shares, scale.scale_distribution(spark, archive_dir)):
+        assert_rows(pooled, [("Asked", None, 5.0, 1000, 1.0, 1.0)])
+
+
+def test_literal_filters_keep_names_of_any_spelling(spark):
+    names = [("it's",), ("back\\slash",), ("${env:HOME}",), ("żółć",), ("",), ("unwanted",)]
+    table = spark.createDataFrame(names, "var_name string")
+    wanted = Lookup.of(table.where("var_name <> 'unwanted'"))
+    assert_rows(waves_module.skip_unwanted(table, wanted, ["var_name"]), names[:-1])
+
+
+def test_a_small_part_of_a_large_lookup_is_broadcast(spark):
+    part = Lookup.of(spark.range(10_000)).narrowed(lambda table: table.where("id < 5"))
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        assert "SortMergeJoin" not in executed_plan(part.join_onto(spark.range(9), ["id"]))
+
+
 def test_a_job_survives_tasks_that_fail_halfway(spark, rough_dir, store):
     def fail_at_first(batches):
         yield from batches

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import re
 import shutil
 from datetime import datetime
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from tests.stata_files import EXTENDED_MISSING_BYTE, MISSING_BYTE, MISSING_DOUBLE, Variable, stata_file
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, input_rows, write_inputs
 from wavepool.definitions import sql_definitions
+from wavepool.operators.joins import Lookup
 from wavepool.plans import battery, files, scale
-from wavepool.sources import decoding, labelled_waves
+from wavepool.sources import csv_waves, decoding, labelled_waves
 from wavepool.sources.decoding import UnreadableFile
 from wavepool.sources.stata import StataFile
 from wavepool.sources.tables import table_path
 from wavepool.sources.wave_files import current_files, read_wave_files
+from wavepool.streaming import stream_wave_file_arrivals
 
 VARIABLES = [
     Variable("Id", "d", [7310000000001, 1e22, -0.0], " Größe "),
@@ -136,15 +139,29 @@ def test_long_texts_and_case_numbers_survive_cutting(spark, tmp_path, monkeypatc
     assert_rows(files.ingest_labelled_files(spark, input_dir), long_rows("A", codes))
 
 
-def test_a_large_file_is_decoded_by_many_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("with_selection", [False, True])
+def test_a_large_file_is_decoded_by_many_tasks(spark, tmp_path, monkeypatch, with_selection):
     monkeypatch.setattr(decoding, "PIECE_BYTES", 2000)
     input_dir = downloads(tmp_path, {"A/A_v1-0-0.dta": stata_file([Variable("n", "i", range(1, 50_001))])})
-    responses = labelled_waves.labelled_responses(current_files(read_wave_files(spark, input_dir), "dta"))
+    parts = labelled_waves.split_files(current_files(read_wave_files(spark, input_dir), "dta"))
+    selection = Lookup.of(labelled_waves.embedded_dictionary(parts)) if with_selection else None
+    responses = labelled_waves.labelled_responses(parts, selection)
+    assert not any("wave_files" in path for path in responses.inputFiles())
     by_task = responses.where("string(caseid) = value_code").groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in by_task.collect()]
     assert sum(sizes) == 50_000
     assert max(sizes) < 50_000 / spark.sparkContext.defaultParallelism + 1000
 
+    monkeypatch.setattr(decoding, "TASK_BYTES", 10_000)
+    assert labelled_waves.labelled_responses(parts, selection).rdd.getNumPartitions() > 4 * 50_000 / 10_000
+
+
+@pytest.mark.parametrize("text", ["Größe", "Weiß", "Ż "])
+def test_a_file_with_text_that_is_not_utf8_is_unreadable(text):
+    damaged = stata_file(VARIABLES, LABEL_SETS).replace(text.encode(), b"\xff" * len(text.encode()))
+    with pytest.raises(UnreadableFile, match="not UTF-8"):
+        StataFile(damaged)
+
 
 def test_a_plain_folder_serves_as_well_as_the_table(spark, tmp_path):
     folder = tmp_path / "my input" / "wave_files" / "A 1"
@@ -225,16 +242,50 @@ def test_csv_records_keep_their_numbers_and_bad_ones_are_quarantined(spark, tmp_
     assert_rows(
         store.read("csv_quarantine").drop("archive_id"),
         [
-            ("A/A_v1-0-0.csv", 2, "1 fields instead of 2", ["2"]),
-            ("A/A_v1-0-0.csv", 3, "1 fields instead of 2", [""]),
-            ("A/A_v1-0-0.csv", 6, "broken quoting", []),
-            ("C/C_v1-0-0.csv", None, "a name occurs twice in the header", None),
-            ("D/D_v1-0-0.csv", None, "not UTF-8", None),
-            ("E/E_v1-0-0.csv", None, "no header", None),
+            ("A/A_v1-0-0.csv", 2, "1 fields instead of 2", ["2"], 27, 3, 1),
+            ("A/A_v1-0-0.csv", 3, "1 fields instead of 2", [""], 30, 2, 1),
+            ("A/A_v1-0-0.csv", 6, "broken quoting", [], 45, 6, 1),
+            ("C/C_v1-0-0.csv", None, "a name occurs twice in the header", *[None] * 4),
+            ("D/D_v1-0-0.csv", None, "not UTF-8", *[None] * 4),
+            ("E/E_v1-0-0.csv", None, "no header", *[None] * 4),
         ],
     )
 
 
+def test_the_quarantine_shows_how_much_an_unclosed_quote_swallows(spark, tmp_path, store, whole_or_cut):
+    contents = {"A/A_v1-0-0.csv": b'a\n1\n"never closed\n' + b"2\n" * 1000}
+    assert_rows(files.stack_csv_waves(spark, downloads(tmp_path, contents), store.root), [("A", 1, "a", "1")])
+    assert_rows(store.read("csv_quarantine").select("caseid", "first_byte", "n_bytes", "n_lines"), [(2, 4, 2014, 1001)])
+
+
+@given(st.text('a,"\r\n', max_size=200), st.integers(1, 100))
+@settings(deadline=None, max_examples=1000)
+def test_cutting_a_csv_file_changes_no_record(body, piece_bytes):
+    def records(content, n_before=0, **_):
+        return [(n_before + number, fields) for number, fields in csv_waves._open(io.BytesIO(content))[1]]
+
+    content = b"h\n" + body.encode()
+    assert [record for piece in csv_waves._cut(content, piece_bytes) for record in records(**piece)] == records(content)
+
+
+def test_a_plain_folder_is_followed_across_a_restart(spark, tmp_path, store):
+    folder = tmp_path / "wave_files" / "A+1"
+    folder.mkdir(parents=True)
+
+    def register():
+        return stream_wave_file_arrivals(spark, str(tmp_path), store.root).select("version", "readable", "is_newest")
+
+    (folder / "A+1_v1-0-0.dta").write_bytes(stata_file(VARIABLES))
+    assert_rows(register(), [("1-0-0", True, True)])
+    (folder / "A+1_v2-0-0.dta").write_bytes(stata_file(VARIABLES))
+    os.utime(folder / "A+1_v2-0-0.dta", (1e9, 1e9))
+    (folder / "A+1_v3-0-0.dta").write_bytes(b"")
+    assert_rows(register(), [("1-0-0", True, False), ("2-0-0", True, False), ("3-0-0", False, True)])
+    versions = store.history("file_register")
+    register()
+    assert store.history("file_register") == versions
+
+
 def test_stacked_sample_agrees_with_reading_each_file_by_itself(spark, sample_dir):
     expected = []
     for wave, content in current_contents(sample_dir, "csv").items():

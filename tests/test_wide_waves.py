@@ -1,5 +1,7 @@
 """Waves kept as wide Parquet tables with labelled columns."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -7,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, write_inputs
+from wavepool.operators.joins import Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.plans import scale
 from wavepool.sources import wide_waves
-from wavepool.sources.wide_waves import LABEL, VALUE_LABELS
+from wavepool.sources.wide_waves import LABEL, SPARK_SCHEMA_KEY, VALUE_LABELS
 
 PLACEMENT = {LABEL: "LEFT-RIGHT PLACEMENT", VALUE_LABELS: {"1": "Left"}}
 COUNTRY, WEIGHT = {LABEL: "ISO CODE"}, {LABEL: "WEIGHT"}
@@ -39,19 +42,45 @@ def test_waves_with_different_columns_are_harmonized(spark, tmp_path, store):
     assert_rows(lefts, [("d.1", 1), ("q", 0)])
 
 
-def test_an_unlabelled_column_shifts_no_label(spark):
+def all_responses(files):
+    return wide_waves.wide_responses(files, Lookup.of(wide_waves.variable_codebook(files)))
+
+
+def test_an_unlabelled_column_shifts_no_label(spark, tmp_path):
     wave = labelled(spark, [], "a int, b int, c int", COUNTRY, {}, PLACEMENT)
+    wave.write.parquet(str(tmp_path / "W"))
     expected = [("W", "a", "ISO CODE", 1), ("W", "b", None, 2), ("W", "c", PLACEMENT[LABEL], 3)]
-    assert_rows(wide_waves.variable_codebook(spark, {"W": wave}), expected)
+    assert_rows(wide_waves.variable_codebook(wide_waves.read_waves(spark, str(tmp_path))), expected)
     assert [field.metadata for field in wide_waves.strip_labels(wave).schema] == [{}, {}, {}]
 
 
 def test_case_numbers_run_through_files_and_row_groups(spark, tmp_path):
-    for name, numbers in (("part-2", range(8, 31)), ("part-1", range(1, 8))):
-        pq.write_table(pa.table({"n": numbers}), tmp_path / f"{name}.parquet", row_group_size=5)
-    waves = dict.fromkeys("AB", spark.read.parquet(str(tmp_path)))
-    responses = wide_waves.wide_responses(waves, wide_waves.variable_codebook(spark, waves))
-    assert_rows(responses, [(wave, n, "n", str(n)) for wave in waves for n in range(1, 31)])
+    for wave in ("A", "B 1"):
+        (tmp_path / wave).mkdir()
+        for name, numbers in (("part-2", range(8, 31)), ("part-1", range(1, 8))):
+            pq.write_table(pa.table({"n": numbers}), tmp_path / wave / f"{name}.parquet", row_group_size=5)
+    responses = all_responses(wide_waves.read_waves(spark, str(tmp_path)))
+    assert_rows(responses, [(wave, n, "n", str(n)) for wave in ("A", "B 1") for n in range(1, 31)])
+
+
+def test_tasks_give_values_of_every_type_the_codes_that_spark_does(spark, tmp_path):
+    values = ["0.1F", "1e22D", "double('NaN')", "true", "1.50BD", "0.0000000000BD", "date'2024-01-02'", "7Y", "''"]
+    wave = spark.range(1).selectExpr(*(f"{value} v{number}" for number, value in enumerate(values)))
+    wave.write.parquet(str(tmp_path / "W"))
+    codes = wide_waves.project_wave(wave, wave.columns).first().asDict()
+    assert list(codes.values()) == ["0.1", "1" + "0" * 22, None, "1", "1.5", "0", "2024-01-02", "7", ""]
+    assert_rows(all_responses(wide_waves.read_waves(spark, str(tmp_path))), [("W", 1, *code) for code in codes.items()])
+
+
+def test_a_thousand_waves_with_a_schema_each_make_a_small_plan(spark, tmp_path):
+    for number in range(1000):
+        schema = json.dumps({"fields": [{"name": f"v{number}", "metadata": PLACEMENT}]})
+        table = pa.table({f"v{number}": [number % 10 + 1]}, metadata={SPARK_SCHEMA_KEY: schema})
+        pq.write_to_dataset(table, tmp_path / "wide_waves" / f"W{number}")
+    pooled = scale.harmonize_scale_from_wide_waves(spark, write_inputs(tmp_path))
+    assert_rows(pooled.select("archive_id", "lrscale"), [(f"W{n}", n % 10 + 1.0) for n in range(1000)])
+    responses = all_responses(wide_waves.read_waves(spark, str(tmp_path / "wide_waves")))
+    assert responses._jdf.queryExecution().optimizedPlan().toString().count("\n") < 10
 
 
 def test_stacking_fills_absent_columns(spark):

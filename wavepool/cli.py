@@ -3,40 +3,44 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool import streaming
-from wavepool.plans import battery, codebooks, crosswalks, dictionary, files, monthly, scale
+from wavepool.plans import analysis, battery, codebooks, crosswalks, dictionary, files, monthly, scale
 from wavepool.session import build_session
 from wavepool.sources.store import Store
 from wavepool.study import Study
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+PURPOSE = "Harmonize survey waves on Spark."
+
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(area, name)
-    for area in (scale, battery, crosswalks, codebooks, dictionary, files, monthly, streaming)
+    for area in (scale, battery, analysis, crosswalks, codebooks, dictionary, files, monthly, streaming)
     for name in area.__all__
 }
 
 
-def run_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, **options) -> DataFrame:
+def run_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, jobs: Jobs = JOBS, **options) -> DataFrame:
     """Run a job into an output folder. One that stores nothing itself is stored under its name."""
-    if "output_dir" in inspect.signature(JOBS[job]).parameters:
-        return JOBS[job](spark, input_dir, output_dir, **options)
-    return Store(spark, output_dir).write(job, JOBS[job](spark, input_dir, **options))
+    if "output_dir" in inspect.signature(jobs[job]).parameters:
+        return jobs[job](spark, input_dir, output_dir, **options)
+    return Store(spark, output_dir).write(job, jobs[job](spark, input_dir, **options))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """A parser with one command per job, described by the job's docstring and signature."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", dest="input_dir", required=True, help="the folder of input tables")
     common.add_argument("--output", dest="output_dir", required=True, help="the folder to store tables in")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
-    parser = argparse.ArgumentParser(prog="wavepool", description="Harmonize survey waves on Spark.")
+    parser = argparse.ArgumentParser(prog="wavepool", description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
@@ -50,20 +54,23 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(default, Study):
         about = "a JSON file with the study settings that differ from the defaults"
         command.add_argument(flag, default=argparse.SUPPRESS, help=about)
+    elif isinstance(default, str):
+        command.add_argument(flag, default=default, metavar="PATH")
     elif isinstance(default, int):
         command.add_argument(flag, type=int, default=default, help=f"default: {default}")
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="*", default=default, help=f"default: {' '.join(default)}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = PURPOSE) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
     master, n_shown = options.pop("master"), options.pop("show")
     if "study" in options:
-        options["study"] = Study.from_json(options["study"])
+        usual = inspect.signature(jobs[options["job"]]).parameters["study"].default
+        options["study"] = Study.from_json(options["study"], usual)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = run_job(build_session(master), **options)
+    result = run_job(build_session(master), jobs=jobs, **options)
     if n_shown:
         result.show(n_shown)

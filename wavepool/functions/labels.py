@@ -1,5 +1,6 @@
 """Question labels as words, comparable wordings and variable names."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -39,11 +40,15 @@ def normalize_label(label: Column, stems: Iterable[str]) -> Column:
     """
     subject = F.regexp_replace(F.translate(F.lower(label), NAME_PUNCTUATION, ""), any_text(stems), "")
     identifier = F.regexp_replace(F.btrim(subject, F.lit(" \t\n\v\f\r")), " {1,2}", "_")
-    return canonicalize_target(identifier, [(QUESTION_NUMBER, ""), (any_text(NAME_FILLERS), "")])
+    return F.regexp_replace(F.regexp_replace(identifier, QUESTION_NUMBER, ""), any_text(NAME_FILLERS), "")
 
 
 def canonicalize_target(name: Column, rewrites: Iterable[tuple[str, str | None]]) -> Column:
-    """Apply (regular expression, plain replacement) rules in order, each to the last result."""
-    for pattern, replacement in rewrites:
-        name = F.regexp_replace(name, strict_end(pattern), plain_replacement(replacement))
-    return name
+    """Apply (regular expression, plain replacement) rules in order, each to the last result.
+
+    The rules are one array, so the plan is the same for any number of them. Each is compiled as it is
+    applied, which makes this worth doing once per distinct label.
+    """
+    listed = [(strict_end(pattern), plain_replacement(replacement)) for pattern, replacement in rewrites]
+    rules = F.from_json(F.lit(json.dumps(listed)), "array<array<string>>")
+    return F.aggregate(rules, name, lambda so_far, rule: F.regexp_replace(so_far, rule[0], rule[1]))

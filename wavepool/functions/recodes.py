@@ -91,5 +91,5 @@ def mapping_status(value: Column, decided: Column) -> Column:
 
 def _translated(mapping: Mapping[str, str | None], unlisted: Column | None) -> Column:
     code = F.col("value_code")
-    entries = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
+    entries = F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry)).cast("map<string, string>")
     return F.when(code.isin(list(mapping)), entries[code]).otherwise(unlisted)

@@ -3,6 +3,7 @@
 WAVE = ("archive_id",)
 VARIABLE = ("archive_id", "var_name")
 CODE = ("archive_id", "var_name", "value_code")
+MAPPING = (*CODE, "target_var")
 RESPONDENT = ("archive_id", "caseid")
 
 # A cell is one sample: a wave of the archive, or a month of the running survey, in one country.

@@ -15,35 +15,34 @@ from wavepool.functions.evaluation import computed_once
 from wavepool.functions.search import contains_any
 from wavepool.keys import CODE, VARIABLE
 from wavepool.operators.joins import Lookup, join_by_hash
-from wavepool.runtime import checkpoint
 
 # A variable with this many levels is an id, a weight or an open answer, not a coded question.
 MAX_LEVELS = 1000
 
 
-def count_codes(responses: DataFrame) -> DataFrame:
+def count_codes(responses: DataFrame, by: Sequence[str] = CODE) -> DataFrame:
     """The number ``n`` of respondents with each code that occurs, null included."""
-    return responses.groupBy(*CODE).agg(F.count("*").alias("n"))
+    return responses.groupBy(*by).agg(F.count("*").alias("n"))
 
 
-def value_frequencies(responses: DataFrame, listed: DataFrame) -> DataFrame:
+def value_frequencies(responses: DataFrame, listed: DataFrame, by: Sequence[str] = CODE) -> DataFrame:
     """The levels of every variable in ``responses``: codes that occur, and listed ones.
 
     ``listed`` has one row per code, as value labels and crosswalks do, and its other columns are
     kept. A listed code that nobody chose has ``n`` 0.
     """
-    counts = count_codes(responses)
+    counts = count_codes(responses, by)
     # Reading ``n`` keeps both uses of ``counts`` identical up to the shuffle, so that Spark
     # reuses it and scans the responses once.
     held = counts.where(F.col("n") > 0).select(*VARIABLE).distinct()
     listed = join_by_hash(listed, held, VARIABLE, "left_semi")
-    levels = counts.join(listed.hint("shuffle_hash"), list(CODE), "full")
+    levels = counts.join(listed, list(by), "full")
     return levels.withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def attach_value_labels(codes: DataFrame, value_labels: DataFrame) -> DataFrame:
     """Add ``value_label`` to a table that has one row per code."""
-    return codes.join(value_labels.hint("shuffle_hash"), list(CODE), "left")
+    return codes.join(value_labels, list(CODE), "left")
 
 
 def attach_variable_labels(table: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -52,13 +51,22 @@ def attach_variable_labels(table: DataFrame, dictionary: DataFrame) -> DataFrame
     return labels.join_onto(table, VARIABLE, "left")
 
 
+def first_levels(levels: DataFrame, n: int) -> DataFrame:
+    """Some ``n`` levels of each variable, or all if it has fewer, which tells exactly whether it has.
+
+    Spark applies the limit in every task before it shuffles, so an id's levels never meet in one.
+    """
+    rank = F.row_number().over(Window.partitionBy(*VARIABLE).orderBy("value_code"))
+    return levels.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
 def cardinality_guard(levels: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Reduce a variable with ``max_levels`` or more levels to a single row of nulls."""
-    levels = checkpoint(levels)
-    sizes = levels.groupBy(*VARIABLE).count()
-    uncoded = Lookup.of(sizes.where(F.col("count") >= max_levels).select(*VARIABLE))
-    coded = uncoded.join_onto(levels, VARIABLE, "left_anti")
-    return coded.unionByName(uncoded.table, allowMissingColumns=True)
+    variable = Window.partitionBy(*VARIABLE)
+    marks = {"_coded": F.count("*").over(variable) < max_levels, "_last": F.max("value_code").over(variable)}
+    marked = first_levels(levels, max_levels).withColumns(marks)
+    details = (F.when(F.col("_coded"), F.col(name)).alias(name) for name in levels.columns if name not in VARIABLE)
+    return marked.where(F.col("_coded") | F.col("value_code").eqNullSafe(F.col("_last"))).select(*VARIABLE, *details)
 
 
 def value_position(levels: DataFrame) -> DataFrame:
@@ -77,10 +85,14 @@ def blank_crosswalk(
     max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Every source code with its label, count and position, for an analyst to map."""
-    levels = value_position(cardinality_guard(value_frequencies(responses, value_labels), max_levels))
+    observed = first_levels(count_codes(responses), max_levels)
+    # No variable has many observed levels any more, so all later steps share one partitioning by variable.
+    entries = observed.unionByName(value_labels, allowMissingColumns=True).repartition(*VARIABLE)
+    merged = entries.groupBy(*CODE).agg(F.sum("n").alias("n"), F.max("value_label").alias("value_label"))
+    held = merged.withColumn("_held", F.count("n").over(Window.partitionBy(*VARIABLE)) > 0).where("_held")
+    levels = value_position(cardinality_guard(held.drop("_held").fillna({"n": 0}), max_levels))
     code, label, n = F.col("value_code"), F.col("value_label"), F.col("n")
-    # No variable has many rows any more, and the rows are partitioned by variable already.
-    labels = dictionary.select(*VARIABLE, "var_label").distinct().hint("shuffle_hash")
+    labels = dictionary.select(*VARIABLE, "var_label").repartition(*VARIABLE).distinct()
     return levels.join(labels, list(VARIABLE), "left").select(
         *VARIABLE,
         "var_label",

@@ -13,9 +13,10 @@ from wavepool.functions.recodes import (
     rule_applies,
     target_value,
 )
-from wavepool.keys import CODE, VARIABLE
+from wavepool.keys import CODE, MAPPING, VARIABLE
 from wavepool.operators.codebook import attach_value_labels, count_codes, value_frequencies
 from wavepool.operators.joins import Lookup
+from wavepool.operators.validation import require_one_row_per
 from wavepool.runtime import checkpoint
 
 
@@ -39,10 +40,14 @@ def fill_crosswalk(
     responses: DataFrame, selection: Lookup, value_labels: DataFrame, rules: Sequence[Recode]
 ) -> DataFrame:
     """Every observed or labelled code of the selected variables, with its count and recode."""
-    levels = value_frequencies(
-        restrict_to_variables(responses, selection), restrict_to_variables(value_labels, selection)
-    )
-    filled = recode(attach_targets(levels, selection), rules)
+    return crosswalk_of_selected(attach_targets(responses, selection), selection, value_labels, rules)
+
+
+def crosswalk_of_selected(
+    selected: DataFrame, selection: Lookup, value_labels: DataFrame, rules: Sequence[Recode]
+) -> DataFrame:
+    """``fill_crosswalk`` for responses that have been through ``attach_targets`` already."""
+    filled = recode(value_frequencies(selected, attach_targets(value_labels, selection), MAPPING), rules)
     # Testing the code together with its count keeps this filter above the shared aggregation.
     has_code = F.when(F.col("value_code").isNotNull(), F.col("n")) >= 0
     return filled.where(has_code).select(
@@ -56,13 +61,22 @@ def fill_crosswalk(
     )
 
 
+def checked_crosswalk(edited: DataFrame) -> DataFrame:
+    """The mappings of an edited crosswalk, in which a row without a value declares its code missing.
+
+    Reading them fails if a code has two values for one target.
+    """
+    mappings = require_one_row_per(edited.select(*MAPPING, "target_value"), MAPPING, "the corrected crosswalk")
+    return mappings.withColumn("status", mapping_status(F.col("target_value"), F.lit(True)))
+
+
 def apply_crosswalk(answers: DataFrame, crosswalk: Lookup) -> DataFrame:
     """Recode answers by a crosswalk. A code that it lacks stays, with the status ``unmapped``.
 
     Answers that already have a ``target_var`` keep it; the others get the crosswalk's.
     """
     mappings = crosswalk.select(*CODE, "target_var", "target_value", "status")
-    keys = (*CODE, "target_var") if "target_var" in answers.columns else CODE
+    keys = MAPPING if "target_var" in answers.columns else CODE
     recoded = mappings.join_onto(answers, keys, "left")
     return recoded.withColumn("status", F.coalesce("status", F.lit(UNMAPPED)))
 

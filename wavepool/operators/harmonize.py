@@ -39,22 +39,30 @@ def answers_by_rules(
     ``value_labels`` should hold just the labels to which the rules react, a few per variable. They
     travel with the selection, so that the responses are joined only once.
     """
-    answers = drop_system_missing(responses)
     if value_labels is None:
-        unlabelled = attach_targets(answers, selection).withColumn("value_label", F.lit(None).cast("string"))
-        return _as_numbers(recode(unlabelled, rules))
+        return recoded_by_rules(attach_targets(responses, selection), rules)
     by_code = F.map_from_entries(F.collect_list(F.struct("value_code", "value_label"))).alias("_labels")
     labels = restrict_to_variables(value_labels, selection).groupBy(*VARIABLE).agg(by_code)
     variables = join_by_hash(selection.table.select(*VARIABLE, "target_var"), labels, VARIABLE, "left")
-    selected = Lookup.of(variables).join_onto(answers, VARIABLE)
+    selected = Lookup.of(variables).join_onto(drop_system_missing(responses), VARIABLE)
     labelled = selected.withColumn("value_label", F.try_element_at("_labels", "value_code"))
     return _as_numbers(recode(labelled.drop("_labels"), rules))
 
 
 def answers_by_crosswalk(responses: DataFrame, selection: Lookup, crosswalk: Lookup) -> DataFrame:
     """The given answers to the selected variables, recoded to numbers by a crosswalk."""
-    answers = attach_targets(drop_system_missing(responses), selection)
-    return _as_numbers(apply_crosswalk(answers, crosswalk))
+    return recoded_by_crosswalk(attach_targets(responses, selection), crosswalk)
+
+
+def recoded_by_rules(selected: DataFrame, rules: Sequence[Recode]) -> DataFrame:
+    """``answers_by_rules`` without labels, for responses that have their ``target_var`` already."""
+    unlabelled = drop_system_missing(selected).withColumn("value_label", F.lit(None).cast("string"))
+    return _as_numbers(recode(unlabelled, rules))
+
+
+def recoded_by_crosswalk(selected: DataFrame, crosswalk: Lookup) -> DataFrame:
+    """``answers_by_crosswalk`` for responses that have their ``target_var`` already."""
+    return _as_numbers(apply_crosswalk(drop_system_missing(selected), crosswalk))
 
 
 def _as_numbers(recoded: DataFrame) -> DataFrame:

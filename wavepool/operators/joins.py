@@ -17,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS_SETTING = "spark.wavepool.salts"
 DEFAULT_SALTS = 32
 
+_PARTITION_BYTES = 8 << 20
 _BITMAP_ROW_BYTES = 32
 _ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
@@ -57,17 +58,20 @@ class Lookup:
     table: DataFrame
     n_rows: int
     n_bytes: int
+    # False where the numbers are only bounds, inherited from a larger table.
+    is_measured: bool = True
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint a table, measuring it in the same pass."""
         row_bytes = F.expr(" + ".join(["16", *map(_field_bytes, table.schema)]))
         stored, (n_rows, n_bytes) = checkpoint_with_totals(table, F.count("*"), F.sum(row_bytes))
-        return cls(stored, n_rows, n_bytes or 0)
+        # In a single partition, a small table is summarized and joined to itself without a shuffle.
+        return cls(stored.coalesce(1 + (n_bytes or 0) // _PARTITION_BYTES), n_rows, n_bytes or 0)
 
     def narrowed(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filter, projection or summary of this lookup, which the same size bounds."""
-        return replace(self, table=shrink(self.table))
+        return replace(self, table=shrink(self.table), is_measured=False)
 
     def select(self, *columns: str) -> "Lookup":
         """Some columns of this lookup."""
@@ -78,7 +82,9 @@ class Lookup:
         conf = self.table.sparkSession.conf
         limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         if self.n_bytes <= limit:
-            return join_by_hash(facts, self.table.coalesce(1).hint("broadcast"), on, how)
+            return join_by_hash(facts, self.table.hint("broadcast"), on, how)
+        if limit > 0 and not self.is_measured:
+            return Lookup.of(self.table).join_onto(facts, on, how)
         log.info("Joining on %s by a shuffle: %d bytes are too many to broadcast", on, self.n_bytes)
         n_words = min(limit // _BITMAP_ROW_BYTES, self.n_rows)
         if how in ("inner", "left_semi") and self.n_rows < 64 * n_words:

@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavepool.functions.evaluation import computed_once
 from wavepool.functions.search import none_of
 from wavepool.keys import VARIABLE, WAVE
-from wavepool.operators.joins import join_by_hash
+from wavepool.operators.joins import Lookup, join_by_hash
 
 DICTIONARY_COLUMNS = (*VARIABLE, "var_label", "var_pos")
 
@@ -60,24 +61,27 @@ def select_variables(
     dictionary: DataFrame, questions: Mapping[str, Column], roles: Mapping[str, Column]
 ) -> DataFrame:
     """Every variable for the named questions, and one per role in the waves that have any."""
-    return _with_roles(find_candidates(dictionary, questions), dictionary, roles)
+    return with_roles(find_candidates(dictionary, questions), dictionary, roles)
 
 
 def find_items(
     dictionary: DataFrame, wanted: Column, name: Column, reserved: Sequence[str]
 ) -> DataFrame:
-    """The wanted variables under a computed name, unless that comes out empty or reserved."""
-    return drop_technical_vars(assign_target(dictionary.where(wanted), name), reserved)
+    """The wanted variables under a name made from each distinct label, unless it is empty or reserved."""
+    variables = dictionary.where(wanted).select(*DICTIONARY_COLUMNS)
+    names = variables.select("var_label").distinct().withColumn("target_var", computed_once(name))
+    return Lookup.of(drop_technical_vars(names, ["", *reserved]).dropna()).join_onto(variables, ["var_label"])
 
 
 def select_item_battery(
     dictionary: DataFrame, wanted: Column, name: Column, roles: Mapping[str, Column]
 ) -> DataFrame:
     """Like ``select_variables``, for related questions that take their names from their labels."""
-    return _with_roles(find_items(dictionary, wanted, name, list(roles)), dictionary, roles)
+    return with_roles(find_items(dictionary, wanted, name, list(roles)), dictionary, roles)
 
 
-def _with_roles(found: DataFrame, dictionary: DataFrame, roles: Mapping[str, Column]) -> DataFrame:
+def with_roles(found: DataFrame, dictionary: DataFrame, roles: Mapping[str, Column]) -> DataFrame:
+    """Variables that have their targets, and in their waves one variable for each role."""
     chosen = first_match_per_wave(find_candidates(dictionary, roles))
     return union_selections(found.distinct(), restrict_to_selected_waves(chosen, found))
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavepool.functions.estimators import (
@@ -24,10 +24,11 @@ def cell_means(
     by: Sequence[str],
     denominator: Literal["count", "weight"] = "count",
     n: Literal["all", "valid"] = "all",
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """The mean under ``weight_cal`` in each cell, with its standard error and 95% interval.
 
-    See ``weighted_mean`` and ``standard_error`` for the two options.
+    See ``weighted_mean`` and ``standard_error`` for the two options. ``also`` are further aggregates.
     """
     answer = F.col(target)
     cells = respondents.groupBy(*by).agg(
@@ -35,6 +36,7 @@ def cell_means(
         F.count(answer).alias("n_valid"),
         weighted_mean(answer, F.col("weight_cal"), denominator).alias("mean"),
         standard_error(answer, n).alias("se"),
+        *also,
     )
     return cells.withColumns(confidence_interval(F.col("mean"), F.col("se")))
 

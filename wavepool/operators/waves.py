@@ -1,6 +1,8 @@
 """The wave list: one checked row per wave, its dates, and joining it to other tables."""
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
 from wavepool.operators.validation import require_one_row_per
 
-MAX_LITERAL_WAVES = 2000
+MAX_LITERAL_WAVES = 20_000
 
 
 def filter_waves(
@@ -29,16 +31,30 @@ def filter_waves(
     return table.where(in_waves(only, exclude, since))
 
 
-def scan_waves(table: DataFrame, waves: Lookup) -> DataFrame:
-    """The rows of the waves in a lookup, reading as little of a stored table as possible.
+def skip_unwanted(table: DataFrame, wanted: Lookup, keys: Sequence[str]) -> DataFrame:
+    """A scan with a literal filter for each text key, which all rows that match the lookup pass.
 
-    A few waves become a literal filter, by which Spark skips partitions and Parquet row groups.
-    Any larger number is joined.
+    Spark skips partitions and Parquet row groups by such filters. A key with too many values gets
+    none, so the exact join has to follow in any case.
     """
-    some = [row.archive_id for row in waves.table.take(MAX_LITERAL_WAVES + 1)]
-    if len(some) <= MAX_LITERAL_WAVES:
-        return filter_waves(table, only=some)
-    return waves.select(*WAVE).join_onto(table, WAVE, "left_semi")
+    lists = (
+        wanted.table.select(key).distinct().limit(MAX_LITERAL_WAVES + 1).agg(F.lit(key), F.collect_list(key))
+        for key in keys
+    )
+    for key, values in reduce(DataFrame.union, lists).collect():
+        if len(values) <= MAX_LITERAL_WAVES:
+            # One parsed expression is built far sooner than thousands of literals one by one.
+            table = table.where(f"{key} IN ({', '.join(map(_literal, sorted(values))) or 'NULL'})")
+    return table
+
+
+def scan_waves(table: DataFrame, waves: Lookup) -> DataFrame:
+    """The rows of the waves in a lookup, reading as little of a stored table as possible."""
+    return waves.select(*WAVE).join_onto(skip_unwanted(table, waves, WAVE), WAVE, "left_semi")
+
+
+def _literal(text: str) -> str:
+    return f"'{text}'" if re.fullmatch(r"[\w.-]*", text) else f"string(X'{text.encode().hex()}')"
 
 
 def with_fieldwork_dates(waves: DataFrame) -> DataFrame:

@@ -44,10 +44,15 @@ def summarize_weights(respondents: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def is_miscalibrated() -> Column:
+    """Aggregate: whether ``weight_cal`` misses an average of 1 by more than rounding."""
+    return F.abs(F.avg("weight_cal") - 1) > _ROUNDING * F.abs(F.max("weight_cal"))
+
+
 def require_calibrated(respondents: DataFrame, by: Sequence[str]) -> None:
     """Fail unless ``weight_cal`` averages 1 in every cell that has one."""
-    is_off = F.abs(F.col("mean_cal") - 1) > _ROUNDING * F.abs("max_cal")
-    off = summarize_weights(respondents, by).where(is_off).select(*by, "mean_cal").first()
+    cells = respondents.groupBy(*by).agg(F.avg("weight_cal").alias("mean_cal"), is_miscalibrated().alias("is_off"))
+    off = cells.where("is_off").drop("is_off").first()
     if off is not None:
         raise DataError(f"calibrated weights do not average 1 in {off.asDict()}")
 

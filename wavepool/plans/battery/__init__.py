@@ -22,10 +22,12 @@ from wavepool.plans.battery.reports import (
     split_ballot_conflicts,
     trust_by_ideology,
 )
+from wavepool.plans.battery.studies import configured_trust_study, pool_from_corrected_crosswalk
 
 __all__ = [
     "battery_country_coverage",
     "battery_crosswalk",
+    "configured_trust_study",
     "country_year_trust_levels",
     "excluded_trust_labels",
     "harmonize_battery_from_files",
@@ -36,6 +38,7 @@ __all__ = [
     "item_trend_by_region",
     "latent_trust_trend",
     "missingness_breakdown",
+    "pool_from_corrected_crosswalk",
     "respondent_trust_index",
     "response_scale_inventory",
     "select_battery_variables",

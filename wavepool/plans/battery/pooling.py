@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.functions.recodes import UNMAPPED
-from wavepool.keys import WAVE
+from wavepool.keys import MAPPING, WAVE
 from wavepool.operators.catalog import label_counts, rule_hits
-from wavepool.operators.crosswalk import fill_crosswalk, restrict_to_variables
-from wavepool.operators.harmonize import LONG_ROLES, answers_by_crosswalk, harmonize_long
+from wavepool.operators.crosswalk import (
+    attach_targets,
+    checked_crosswalk,
+    crosswalk_of_selected,
+    fill_crosswalk,
+    restrict_to_variables,
+)
+from wavepool.operators.harmonize import LONG_ROLES, harmonize_long, recoded_by_crosswalk
 from wavepool.operators.items import answer_scales
 from wavepool.operators.joins import Lookup
 from wavepool.operators.reshape import conflicting_answers, to_records, wave_items
@@ -112,12 +118,12 @@ def harmonize_battery_from_files(
 
 
 def store_harmonized_battery(
-    archive: Archive, input_dir: str, store: Store, study: Study
+    archive: Archive, input_dir: str, store: Store, study: Study, corrected: DataFrame | None = None
 ) -> DataFrame:
     """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
 
     The archive's responses are scanned once. They are recoded by the very crosswalk that is stored,
-    so an analyst sees there what was applied.
+    or by its ``corrected`` copy, so an analyst sees there what was applied.
     """
     spark = store.spark
     battery = TrustBattery.load(spark, input_dir, study)
@@ -126,17 +132,22 @@ def store_harmonized_battery(
         lambda: read_wave_details(spark, input_dir, "year", "wave"),
         lambda: Lookup.of(battery.select(archive.dictionary)),
     )
-    responses = checkpoint(restrict_to_variables(archive.responses_to(selection), selection))
-    crosswalk = Lookup.of(fill_crosswalk(responses, selection, archive.value_labels, battery.recodes))
-    observed = crosswalk.narrowed(lambda table: table.where(F.col("n") > 0))
+    selected = checkpoint(attach_targets(archive.responses_to(selection), selection))
+    crosswalk = Lookup.of(crosswalk_of_selected(selected, selection, archive.value_labels, battery.recodes))
+    applied = observed = crosswalk.narrowed(lambda table: table.where(F.col("n") > 0))
+    reports = dict(archive.reports)
+    if corrected is not None:
+        applied = Lookup.of(checked_crosswalk(corrected))
+        uncovered = applied.join_onto(observed.table.select(*MAPPING, "value", "n"), MAPPING, "left_anti")
+        reports |= {"corrected_crosswalk": applied.table, "battery_uncovered_codes": uncovered}
 
     def harmonized() -> DataFrame:
         items = observed.narrowed(lambda table: wave_items(drop_technical_vars(table, LONG_ROLES)))
-        return harmonize_long(answers_by_crosswalk(responses, selection, observed), items, waves)
+        return harmonize_long(recoded_by_crosswalk(selected, applied), items, waves)
 
     def conflicts() -> DataFrame:
-        split = selection.narrowed(split_ballot_variables)
-        return conflicting_answers(answers_by_crosswalk(responses, split, observed))
+        split = restrict_to_variables(selected, selection.narrowed(split_ballot_variables))
+        return conflicting_answers(recoded_by_crosswalk(split, applied))
 
     def country_problems() -> DataFrame:
         return role_problems(candidates_per_wave(archive.dictionary, selection.table, battery.roles))
@@ -147,7 +158,7 @@ def store_harmonized_battery(
         battery_unmapped_codes=observed.table.where(F.col("status") == UNMAPPED),
         battery_role_problems=country_problems,
         battery_conflicts=conflicts,
-        **archive.reports,
+        **reports,
     )["harmonized_battery"]
 
 

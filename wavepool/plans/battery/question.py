@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavepool.functions.codes import to_number
 from wavepool.functions.labels import canonicalize_target, normalize_label
 from wavepool.functions.recodes import (
     flag_missing_labels,
     recode_binary,
     recode_identity,
+    recode_scale,
     reverse_scale,
     shift_scale,
 )
@@ -18,6 +20,9 @@ from wavepool.operators.selection import find_items, select_item_battery
 from wavepool.sources.label_rules import LabelRules, read_label_rules
 from wavepool.study import Study
 
+# Marks the items in a selection that also has other targets, since an item may be called "weight".
+ITEM_MARK = "item:"
+
 
 class TrustBattery:
     """A family of items, one per institution, that are named after their labels.
@@ -36,6 +41,7 @@ class TrustBattery:
         self.recodes = [
             recode_identity(["country"]),
             flag_missing_labels(study.nonresponse_markers),
+            *(recode_scale([wave], mapping) for wave, mapping in study.mappings().items()),
             shift_scale(study.ten_point_waves, 1, 10),
             reverse_scale(study.four_point_waves, 1, 4),
             recode_binary(),
@@ -54,6 +60,10 @@ class TrustBattery:
         """The items alone."""
         return find_items(dictionary, self.wanted, self.name, list(self.roles)).distinct()
 
+    def marked(self, dictionary: DataFrame) -> DataFrame:
+        """The items alone, with the ``ITEM_MARK`` before their names."""
+        return self.select_items(dictionary).withColumn("target_var", F.concat(F.lit(ITEM_MARK), "target_var"))
+
     def answers(self, responses: DataFrame, selection: Lookup, labels: DataFrame) -> DataFrame:
         """The recoded answers to the selected variables."""
         declared = labels.where(self.declares_missing)
@@ -63,4 +73,8 @@ class TrustBattery:
 def scale_top(study: Study) -> Column:
     """The highest recoded value on the scale of a row's wave."""
     ten_points, four_points = in_waves(study.ten_point_waves), in_waves(study.four_point_waves)
-    return F.when(ten_points, 9).when(four_points, 3).otherwise(1)
+    mapped = (
+        F.when(in_waves([wave]), F.array_max(F.transform(F.lit(["", *filter(None, mapping.values())]), to_number)))
+        for wave, mapping in study.mappings().items()
+    )
+    return F.coalesce(*mapped, F.when(ten_points, 9).when(four_points, 3).otherwise(1))

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavepool.keys import VARIABLE
 from wavepool.operators.waves import attach_wave_metadata
 from wavepool.plans.dictionary.upkeep import PUBLISHED_WAVE_DETAILS
 from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint, concurrently
-from wavepool.sources.archives import Archive
-from wavepool.sources.csv_waves import csv_problems, csv_responses
+from wavepool.sources.csv_waves import csv_problems, csv_responses, split_csv_files
 from wavepool.sources.labelled_waves import (
     describe_files,
     embedded_dictionary,
     embedded_value_labels,
     labelled_responses,
+    split_files,
     unreadable_files,
 )
 from wavepool.sources.store import Store
@@ -30,15 +31,15 @@ def ingest_labelled_files(
     """Store the answers, dictionary rows and value labels of all current Stata files.
 
     Returns the stored ``responses``. A file that cannot be read goes to ``unreadable_files`` with
-    the reason, and no older version stands in for it.
+    the reason, and no older version stands in for it. The answers are stored in order of wave and
+    variable, so that later jobs can skip those that they do not need.
     """
-    files = current_files(read_wave_files(spark, input_dir), "dta")
-    described = checkpoint(describe_files(files))
+    parts = split_files(current_files(read_wave_files(spark, input_dir), "dta"))
     return Store(spark, output_dir).write_all(
-        responses=labelled_responses(files),
-        var_dictionary=embedded_dictionary(described),
-        value_labels=embedded_value_labels(described),
-        unreadable_files=unreadable_files(described),
+        responses=labelled_responses(parts).sortWithinPartitions(*VARIABLE, "caseid"),
+        var_dictionary=embedded_dictionary(parts),
+        value_labels=embedded_value_labels(parts),
+        unreadable_files=unreadable_files(parts),
     )["responses"]
 
 
@@ -46,13 +47,13 @@ def build_dictionary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the variables embedded in the current Stata files, with the details of their waves."""
-    archive, waves = concurrently(
+    described, waves = concurrently(
         spark,
-        lambda: Archive.from_labelled_files(spark, input_dir),
+        lambda: checkpoint(describe_files(current_files(read_wave_files(spark, input_dir), "dta"))),
         lambda: read_wave_details(spark, input_dir, *PUBLISHED_WAVE_DETAILS),
     )
-    dictionary = attach_wave_metadata(archive.dictionary, waves)
-    stored = Store(spark, output_dir).write_all(file_dictionary=dictionary, **archive.reports)
+    dictionary = attach_wave_metadata(embedded_dictionary(described), waves)
+    stored = Store(spark, output_dir).write_all(file_dictionary=dictionary, unreadable_files=unreadable_files(described))
     return stored["file_dictionary"]
 
 
@@ -67,7 +68,7 @@ def stack_csv_waves(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Malformed records and files go to ``csv_quarantine`` with their path.
     """
-    files = current_files(read_wave_files(spark, input_dir), "csv")
+    parts = split_csv_files(current_files(read_wave_files(spark, input_dir), "csv"))
     return Store(spark, output_dir).write_all(
-        csv_responses=csv_responses(files), csv_quarantine=csv_problems(files)
+        csv_responses=csv_responses(parts), csv_quarantine=csv_problems(parts)
     )["csv_responses"]

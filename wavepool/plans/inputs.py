@@ -1,10 +1,13 @@
 """Inputs in the form that most jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wavepool.operators.countries import filter_countries
 from wavepool.operators.joins import Lookup
 from wavepool.operators.waves import wave_lookup
 from wavepool.sources.tables import read_table
+from wavepool.study import Study
 
 
 def read_wave_details(spark: SparkSession, input_dir: str, *columns: str) -> Lookup:
@@ -12,6 +15,26 @@ def read_wave_details(spark: SparkSession, input_dir: str, *columns: str) -> Loo
     return wave_lookup(read_table(spark, input_dir, "survey_waves"), *columns)
 
 
+def recent_waves(spark: SparkSession, input_dir: str, study: Study) -> Lookup:
+    """The year and number of the waves that a study's trust trends cover."""
+    waves = read_wave_details(spark, input_dir, "year", "wave")
+    return waves.narrowed(lambda table: table.where(F.col("year") >= study.trend_since_year))
+
+
+def chosen_countries(table: DataFrame, input_dir: str, study: Study) -> DataFrame:
+    """The rows of a study's countries and regions; all rows if it names none."""
+    named = list(study.countries)
+    if study.regions:
+        countries = read_table(table.sparkSession, input_dir, "countries")
+        named += [row.country for row in countries.where(F.col("macro_region").isin(*study.regions)).collect()]
+    return filter_countries(table, only=named) if study.countries or study.regions else table
+
+
+def chosen_items(table: DataFrame, study: Study) -> DataFrame:
+    """The rows of a study's trust items; all rows if it names none."""
+    return table.where(F.col("var").isin(*study.items)) if study.items else table
+
+
 def read_interviews(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """The id and some columns of each interview, once. Resent interviews are exact copies."""
     return read_table(spark, input_dir, "interviews").select("interview_id", *columns).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.keys import WAVE
+from wavepool.operators.crosswalk import attach_targets
 from wavepool.operators.harmonize import WAVE_DETAILS, harmonize_wide
 from wavepool.operators.joins import Lookup
 from wavepool.operators.selection import selected_waves
@@ -62,10 +63,8 @@ class GrowingScaleTable:
         pending = Lookup.of(asked.join(self.stored.finished_waves(), "archive_id", "left_anti"))
         if pending.n_rows == 0:
             return None
-        new = checkpoint(self.question.respondents(scan_waves(responses, pending), self.selection))
-        if new.isEmpty():
-            return None
-        return self.stored.write_rows(harmonize_wide(new, [TARGET], self.waves))
+        new = checkpoint(self.question.respondents(attach_targets(scan_waves(responses, pending), self.selection)))
+        return self.stored.write_rows(harmonize_wide(new, [TARGET], self.waves), pending.table)
 
     def totals(self) -> DataFrame:
         """Control totals of each stored wave; ``n_cases`` below ``n`` would show doubled rows."""

@@ -1,20 +1,23 @@
 """Jobs that pool the left-right question of all waves into one row per respondent."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavepool.operators.crosswalk import restrict_to_variables
+from wavepool.keys import VARIABLE, WAVE
+from wavepool.operators.crosswalk import attach_targets
 from wavepool.operators.harmonize import WAVE_DETAILS, harmonize_wide
 from wavepool.operators.joins import Lookup
-from wavepool.operators.selection import role_problems
+from wavepool.operators.reshape import drop_system_missing
+from wavepool.operators.selection import drop_technical_vars, role_problems
+from wavepool.operators.waves import filter_waves
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import TARGET, ScaleQuestion
 from wavepool.runtime import checkpoint, concurrently
 from wavepool.sources.archives import Archive
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
-from wavepool.sources.wide_waves import read_waves
 from wavepool.study import DEFAULT_STUDY, Study
 
 
@@ -39,7 +42,7 @@ def scale_crosswalk(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
     question = ScaleQuestion.load(spark, input_dir, study)
     archive = Archive.from_tables(spark, input_dir)
     selection = Lookup.of(question.select(archive.dictionary))
-    return question.crosswalk(archive.responses_to(selection), selection, archive.value_labels)
+    return question.crosswalk(attach_targets(archive.responses_to(selection), selection), selection, archive.value_labels)
 
 
 def harmonize_scale_wide(
@@ -69,7 +72,7 @@ def harmonize_scale_from_wide_waves(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Pool the left-right question from labelled Parquet tables in ``wide_waves/ID``."""
-    archive = Archive.from_wide_waves(spark, read_waves(spark, f"{input_dir}/wide_waves"))
+    archive = Archive.from_wide_waves(spark, f"{input_dir}/wide_waves")
     return store_harmonized_scale(archive, input_dir, Store(spark, output_dir), study)
 
 
@@ -85,16 +88,16 @@ def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study
         lambda: read_wave_details(spark, input_dir, *WAVE_DETAILS),
         lambda: Lookup.of(question.select(archive.dictionary)),
     )
-    responses = checkpoint(restrict_to_variables(archive.responses_to(selection), selection))
+    selected = checkpoint(attach_targets(archive.responses_to(selection), selection))
 
     def harmonized() -> DataFrame:
-        return harmonize_wide(checkpoint(question.respondents(responses, selection)), [TARGET], waves)
+        return harmonize_wide(checkpoint(question.respondents(selected)), [TARGET], waves)
 
     return store.write_all(
         harmonized_scale=harmonized,
-        scale_crosswalk=lambda: question.crosswalk(responses, selection, archive.value_labels),
+        scale_crosswalk=lambda: question.crosswalk(selected, selection, archive.value_labels),
         scale_role_problems=lambda: role_problems(question.candidates(archive.dictionary)),
-        scale_conflicts=lambda: question.conflicts(responses, selection),
+        scale_conflicts=lambda: question.conflicts(selected, selection),
         **archive.reports,
     )["harmonized_scale"]
 
@@ -109,7 +112,7 @@ def scale_respondents(
     question = ScaleQuestion.load(spark, input_dir, study)
     archive = Archive.from_tables(spark, input_dir)
     selection = Lookup.of(question.select(archive.dictionary, without))
-    return question.respondents(archive.responses_to(selection), selection)
+    return question.respondents(attach_targets(archive.responses_to(selection), selection))
 
 
 def harmonized_scale(
@@ -122,3 +125,18 @@ def harmonized_scale(
         lambda: read_wave_details(spark, input_dir, *WAVE_DETAILS),
     )
     return harmonize_wide(respondents, [TARGET], waves)
+
+
+def first_harmonized_waves(spark: SparkSession, input_dir: str, study: Study, n_rows: int) -> DataFrame:
+    """The ``harmonized_scale`` of just enough of the first waves, each in full, to have that many rows."""
+    question, archive = ScaleQuestion.load(spark, input_dir, study), Archive.from_tables(spark, input_dir)
+    selection = Lookup.of(question.select(archive.dictionary))
+    telling = selection.narrowed(lambda table: drop_technical_vars(table, ["weight", "id"]))
+    codes = attach_targets(drop_system_missing(archive.responses_to(telling)), telling)
+    # A wave has at least as many respondents as any of these variables has codes.
+    sizes = codes.groupBy(*VARIABLE, "target_var").count().groupBy(*WAVE).max("count").orderBy(*WAVE).take(n_rows)
+    before = accumulate((size for _, size in sizes), initial=0)
+    needed = [wave for (wave, _), n_before in zip(sizes, before) if n_before < n_rows]
+    first = selection.narrowed(lambda table: filter_waves(table, only=needed))
+    respondents = checkpoint(question.respondents(attach_targets(archive.responses_to(first), first)))
+    return harmonize_wide(respondents, [TARGET], read_wave_details(spark, input_dir, *WAVE_DETAILS))

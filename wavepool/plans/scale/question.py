@@ -1,6 +1,7 @@
 """How the left-right question is found and recoded."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,8 @@ from wavepool.functions.search import (
     match_labels_regex,
     match_variable_names,
 )
-from wavepool.operators.crosswalk import fill_crosswalk
-from wavepool.operators.harmonize import answers_by_rules, weighted_respondents
+from wavepool.operators.crosswalk import crosswalk_of_selected, restrict_to_variables
+from wavepool.operators.harmonize import recoded_by_rules, weighted_respondents
 from wavepool.operators.joins import Lookup
 from wavepool.operators.reshape import conflicting_answers
 from wavepool.operators.selection import (
@@ -59,16 +60,19 @@ class ScaleQuestion:
         asked = dictionary.where(self.questions[TARGET])
         return candidates_per_wave(dictionary, asked, self.questions | self.roles)
 
-    def crosswalk(self, responses: DataFrame, selection: Lookup, labels: DataFrame) -> DataFrame:
-        """The filled crosswalk of the question and the country; ids and weights have none."""
-        coded = selection.narrowed(lambda table: drop_technical_vars(table, ["weight", "id"]))
-        return fill_crosswalk(responses, coded, labels, self.recodes)
+    def crosswalk(self, selected: DataFrame, selection: Lookup, labels: DataFrame) -> DataFrame:
+        """The filled crosswalk of the question and the country; ids and weights have none.
 
-    def respondents(self, responses: DataFrame, selection: Lookup) -> DataFrame:
+        Here and below, ``selected`` are the responses to a selection, from ``attach_targets``.
+        """
+        coded = partial(drop_technical_vars, roles=["weight", "id"])
+        return crosswalk_of_selected(coded(selected), selection.narrowed(coded), labels, self.recodes)
+
+    def respondents(self, selected: DataFrame) -> DataFrame:
         """One row per respondent, not yet calibrated."""
-        return weighted_respondents(answers_by_rules(responses, selection, self.recodes), [TARGET])
+        return weighted_respondents(recoded_by_rules(selected, self.recodes), [TARGET])
 
-    def conflicts(self, responses: DataFrame, selection: Lookup) -> DataFrame:
+    def conflicts(self, selected: DataFrame, selection: Lookup) -> DataFrame:
         """The respondents who placed themselves differently in two variables."""
-        split = selection.narrowed(split_ballot_variables)
-        return conflicting_answers(answers_by_rules(responses, split, self.recodes))
+        split = restrict_to_variables(selected, selection.narrowed(split_ballot_variables))
+        return conflicting_answers(recoded_by_rules(split, self.recodes))

@@ -1,16 +1,17 @@
 """Trends and checks on the pooled left-right question."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavepool.keys import CELL, RESPONDENT
 from wavepool.operators import trends
 from wavepool.operators.countries import attach_country_names, country_spans, keep_cohort
 from wavepool.operators.waves import attach_wave_metadata, bucket_waves, list_waves, sorted_waves
-from wavepool.operators.weighting import require_calibrated, summarize_weights
-from wavepool.plans.inputs import read_wave_details
-from wavepool.plans.scale.pooling import harmonized_scale, scale_respondents
+from wavepool.operators.weighting import is_miscalibrated, require_calibrated, summarize_weights
+from wavepool.plans.inputs import chosen_countries, read_wave_details
+from wavepool.plans.scale.pooling import first_harmonized_waves, harmonized_scale, scale_respondents
 from wavepool.plans.scale.question import TARGET
-from wavepool.runtime import checkpoint, concurrently
+from wavepool.runtime import checkpoint, checkpoint_with_totals
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
@@ -27,12 +28,12 @@ def scale_trend(
     """
     store = Store(spark, output_dir)
     stored = store.write("harmonized_scale", harmonized_scale(spark, input_dir, study))
-    cells, _ = concurrently(
-        spark,
-        lambda: _cohort(trends.cell_means(stored, TARGET, DATED_CELL), study),
-        lambda: require_calibrated(stored, CELL),
-    )
-    return store.write("scale_trend", _named(cells, input_dir, DATED_CELL))
+    means = trends.cell_means(stored, TARGET, DATED_CELL, also=[is_miscalibrated().alias("is_off")])
+    cells, (n_off,) = checkpoint_with_totals(means, F.count_if("is_off"))
+    if n_off:
+        require_calibrated(stored, CELL)
+    cohort = keep_cohort(cells.drop("is_off"), study.cohort_before_year, study.cohort_excluded_countries)
+    return store.write("scale_trend", _named(chosen_countries(cohort, input_dir, study), input_dir, DATED_CELL))
 
 
 def nonresponse_trend(
@@ -42,7 +43,7 @@ def nonresponse_trend(
     store = Store(spark, output_dir)
     stored = store.write("harmonized_scale", harmonized_scale(spark, input_dir, study))
     cells = _cohort(trends.missing_shares(stored, TARGET, DATED_CELL), study)
-    asked = trends.drop_unasked_cells(cells)
+    asked = trends.drop_unasked_cells(chosen_countries(cells, input_dir, study))
     return store.write("nonresponse_trend", _named(asked, input_dir, DATED_CELL))
 
 
@@ -96,7 +97,7 @@ def harmonized_preview(
     spark: SparkSession, input_dir: str, study: Study = DEFAULT_STUDY, n_rows: int = 50
 ) -> DataFrame:
     """The first harmonized respondents by wave and case number, for a quick look."""
-    return trends.preview(harmonized_scale(spark, input_dir, study), n_rows, RESPONDENT)
+    return trends.preview(first_harmonized_waves(spark, input_dir, study, n_rows), n_rows, RESPONDENT)
 
 
 def _cohort(cells: DataFrame, study: Study) -> DataFrame:

@@ -68,11 +68,22 @@ def checkpoint_with_totals(
     # An ``Observation`` object would do this too, but in Spark 4.1 it leaves the session unfit for
     # serializing, which breaks Spark ML models that are fitted later.
     observed = table.observe("totals", *totals)
-    stored = checkpoint(observed)
+    kept = checkpoint(observed)
     row = observed._jdf.queryExecution().observedMetrics().apply("totals")
     if release_shuffles:
         observed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored, [row.get(place) for place in range(len(totals))]
+    return kept, [row.get(place) for place in range(len(totals))]
+
+
+def stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Like a checkpoint it outlives any executor. It is also compressed, and read column by column.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark)
+    table.write.parquet(folder, compression=compression)
+    return spark.read.schema(table.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:

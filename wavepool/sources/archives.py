@@ -5,12 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wavepool.keys import VARIABLE
 from wavepool.operators.joins import Lookup
-from wavepool.operators.selection import selected_waves
-from wavepool.operators.waves import scan_waves
-from wavepool.runtime import checkpoint
+from wavepool.operators.waves import skip_unwanted
 from wavepool.sources import labelled_waves, wide_waves
-from wavepool.sources.tables import is_partitioned_by_wave, read_table
+from wavepool.sources.tables import read_table
 from wavepool.sources.wave_files import current_files, read_wave_files
 
 
@@ -30,10 +29,7 @@ class Archive:
         """The ingested archive: ``responses``, ``var_dictionary`` and ``value_labels``."""
 
         def responses_to(selection: Lookup) -> DataFrame:
-            responses = read_table(spark, input_dir, "responses")
-            if is_partitioned_by_wave(spark, input_dir, "responses"):
-                return scan_waves(responses, selection.narrowed(selected_waves))
-            return responses
+            return skip_unwanted(read_table(spark, input_dir, "responses"), selection, VARIABLE)
 
         dictionary = read_table(spark, input_dir, "var_dictionary")
         return cls(dictionary, read_table(spark, input_dir, "value_labels"), responses_to)
@@ -41,20 +37,20 @@ class Archive:
     @classmethod
     def from_labelled_files(cls, spark: SparkSession, input_dir: str) -> "Archive":
         """The current Stata file of each wave in ``wave_files``."""
-        files = current_files(read_wave_files(spark, input_dir), "dta")
-        described = checkpoint(labelled_waves.describe_files(files))
+        parts = labelled_waves.split_files(current_files(read_wave_files(spark, input_dir), "dta"))
         return cls(
-            labelled_waves.embedded_dictionary(described),
-            labelled_waves.embedded_value_labels(described),
-            lambda selection: labelled_waves.labelled_responses(files, selection),
-            {"unreadable_files": labelled_waves.unreadable_files(described)},
+            labelled_waves.embedded_dictionary(parts),
+            labelled_waves.embedded_value_labels(parts),
+            lambda selection: labelled_waves.labelled_responses(parts, selection),
+            {"unreadable_files": labelled_waves.unreadable_files(parts)},
         )
 
     @classmethod
-    def from_wide_waves(cls, spark: SparkSession, waves: Mapping[str, DataFrame]) -> "Archive":
-        """Wide Parquet tables with labelled columns, as ``read_waves`` returns them."""
+    def from_wide_waves(cls, spark: SparkSession, root: str) -> "Archive":
+        """Wide Parquet tables with labelled columns, in the folders ``ROOT/ID``."""
+        files = wide_waves.read_waves(spark, root)
         return cls(
-            wide_waves.variable_codebook(spark, waves),
-            wide_waves.column_value_labels(spark, waves),
-            lambda selection: wide_waves.wide_responses(waves, selection.table),
+            wide_waves.variable_codebook(files),
+            wide_waves.column_value_labels(files),
+            lambda selection: wide_waves.wide_responses(files, selection),
         )

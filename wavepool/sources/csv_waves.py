@@ -7,6 +7,7 @@ files with the standard library's reader.
 import codecs
 import csv
 import io
+import re
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -17,40 +18,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavepool.functions.codes import drop_zero_fraction
-from wavepool.runtime import map_batches
+from wavepool.runtime import map_batches, stored
+from wavepool.sources import decoding
 from wavepool.sources.decoding import (
     VALUES_PER_CHUNK,
     UnreadableFile,
     each_file,
-    in_pieces,
+    in_batches,
+    pieces_of,
     response_batch,
 )
 from wavepool.sources.tables import SCHEMAS
 
+_ORIGIN = {"archive_id": pa.string(), "file_path": pa.string()}
+_NUMBER = pa.int64()
+# ``shift`` turns a place in a piece into the place in its file.
+_PART = pa.schema(
+    _ORIGIN
+    | {"problem": pa.string(), "n_before": _NUMBER, "shift": _NUMBER, "n_bytes": _NUMBER, "content": pa.binary()}
+)
 _PROBLEM = pa.schema(
-    {
-        "archive_id": pa.string(),
-        "file_path": pa.string(),
-        "caseid": pa.int64(),
-        "problem": pa.string(),
-        "fields": pa.list_(pa.string()),
-    }
+    _ORIGIN
+    | {"caseid": _NUMBER, "problem": pa.string(), "fields": pa.list_(pa.string())}
+    | {"first_byte": _NUMBER, "n_bytes": _NUMBER, "n_lines": _NUMBER}
 )
-_PROBLEMS_PER_BATCH = 1000
+# Where the reader ends a record: at a line break outside quotes. A quote opens only at the start of a
+# field, and after a misplaced one or a carriage return the reader gives up the rest of the line.
+_RECORD = rb"""(?:[^"\r\n]+|(?<=[^,\n])"|"(?:[^"]+|"")*+"(?:[^,\n][^\n]*)?|\r[^\n]*)*+\n"""
 
 Record = tuple[int, list[str]]
 
 
-def csv_responses(files: DataFrame) -> DataFrame:
+def split_csv_files(files: DataFrame) -> DataFrame:
+    """The pieces of each file, or else its ``problem``, stored after one pass over the content."""
+    piece_bytes = decoding.PIECE_BYTES
+
+    def parts(content: bytes, **origin: str) -> Iterator[dict]:
+        try:
+            yield from (origin | piece for piece in _cut(content, piece_bytes))
+        except UnreadableFile as problem:
+            yield origin | {"problem": str(problem)}
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((part for file in each_file(batches) for part in parts(**file)), _PART)
+
+    return stored(map_batches(files.select(*_ORIGIN, "content"), split, from_arrow_schema(_PART)))
+
+
+def csv_responses(parts: DataFrame) -> DataFrame:
     """One row per well-formed record and variable. Empty fields are null, and ``3.0`` is ``3``."""
-    raw = map_batches(in_pieces(files, _cut), _decode, SCHEMAS["responses"])
+    raw = map_batches(pieces_of(parts), _decode, SCHEMAS["responses"])
     return raw.withColumn("value_code", drop_zero_fraction(F.nullif("value_code", F.lit(""))))
 
 
-def csv_problems(files: DataFrame) -> DataFrame:
-    """The records, and with a null ``caseid`` the whole files, that ``csv_responses`` skips."""
-    files = files.select("archive_id", "file_path", "content")
-    return map_batches(files, _report, from_arrow_schema(_PROBLEM))
+def csv_problems(parts: DataFrame) -> DataFrame:
+    """The records, and with a null ``caseid`` the whole files, that ``csv_responses`` skips.
+
+    A record has its ``first_byte``, ``n_bytes`` and ``n_lines``, which show how much of a file a quote
+    that was never closed has swallowed.
+    """
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((problem for piece in each_file(batches) for problem in _problems(piece)), _PROBLEM)
+
+    of_files = parts.select(*_ORIGIN, "problem").dropna(subset="problem")
+    of_records = map_batches(pieces_of(parts), report, from_arrow_schema(_PROBLEM))
+    return of_records.unionByName(of_files, allowMissingColumns=True)
 
 
 def _open(file: io.BytesIO) -> tuple[list[str], Iterator[Record]]:
@@ -83,24 +116,26 @@ def _numbered(reader: Iterator[list[str]]) -> Iterator[Record]:
             return
 
 
-def _cut(content: bytes, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a file between records, repeating its header in each piece."""
+def _cut(content: bytes, piece_bytes: int) -> Iterator[dict]:
+    """Cut a file between records, many at a step and without splitting any. Each piece has the header."""
     file = io.BytesIO(content)
-    _, records = _open(file)
+    _open(file)
     header, start, n_before = content[: file.tell()], file.tell(), 0
-    for number, _ in records:
-        if file.tell() - start >= piece_bytes:
-            yield n_before, header + content[start : file.tell()]
-            start, n_before = file.tell(), number
-    yield n_before, header + content[start:]
+    per_step = max(content.count(b"\n") * piece_bytes // (8 * max(len(content), piece_bytes)), 1)
+    step = re.compile(b"(?:%b){%d}+" % (_RECORD, per_step))
+    while start < len(content):
+        end, n_records = start, 0
+        while end < min(start + piece_bytes, len(content)):
+            records = step.match(content, end)
+            end, n_records = records.end() if records else len(content), n_records + per_step
+        piece = header + content[start:end]
+        yield {"n_before": n_before, "shift": start - len(header), "n_bytes": len(piece), "content": piece}
+        start, n_before = end, n_before + n_records
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in each_file(batches):
-        try:
-            header, records = _open(io.BytesIO(piece["content"]))
-        except UnreadableFile:
-            continue
+        header, records = _open(io.BytesIO(piece["content"]))
         fitting = (record for record in records if len(record[1]) == len(header))
         while chunk := list(islice(fitting, max(VALUES_PER_CHUNK // len(header), 1))):
             numbers, rows = zip(*chunk)
@@ -108,19 +143,18 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield response_batch(piece, np.array(numbers), dict(zip(header, columns)))
 
 
-def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    problems = (problem for file in each_file(batches) for problem in _problems(**file))
-    while chunk := list(islice(problems, _PROBLEMS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _PROBLEM)
-
-
-def _problems(content: bytes, **origin: str) -> Iterator[dict]:
-    try:
-        header, records = _open(io.BytesIO(content))
-    except UnreadableFile as problem:
-        yield origin | {"problem": str(problem)}
-        return
-    for caseid, fields in records:
+def _problems(piece: dict) -> Iterator[dict]:
+    file = io.BytesIO(piece["content"])
+    header, records = _open(file)
+    end = file.tell()
+    for number, fields in records:
+        start, end = end, file.tell()
         if len(fields) != len(header):
-            problem = f"{len(fields)} fields instead of {len(header)}" if fields else "broken quoting"
-            yield origin | {"caseid": caseid, "problem": problem, "fields": fields}
+            yield {name: piece[name] for name in _ORIGIN} | {
+                "caseid": piece["n_before"] + number,
+                "problem": f"{len(fields)} fields instead of {len(header)}" if fields else "broken quoting",
+                "fields": fields,
+                "first_byte": piece["shift"] + start,
+                "n_bytes": end - start,
+                "n_lines": piece["content"].count(b"\n", start, end - 1) + 1,
+            }

@@ -1,50 +1,57 @@
 """What the readers of wave files share: their error, their output, and splitting large files."""
 
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.runtime import map_batches
+from wavepool.keys import WAVE
+from wavepool.operators.joins import Lookup
 
 # A byte of a wave file can become a whole row, so one megabyte is already worth a task.
 PIECE_BYTES = 1 << 20
+# A task decodes at most about this many bytes of pieces, however large the archive is.
+TASK_BYTES = 16 << 20
 # How many decoded values a task holds at a time.
 VALUES_PER_CHUNK = 1_000_000
 
-# Cuts a file into valid files of about a given size, each with the number of records before it.
-Cutter = Callable[[bytes, int], Iterator[tuple[int, bytes]]]
+_ROWS_PER_BATCH = 1000
 
 
 class UnreadableFile(ValueError):
     """A download that is empty, cut off or not in the expected format."""
 
 
-def whole_files(files: DataFrame) -> DataFrame:
-    """Each file as a single piece."""
-    return files.select("archive_id", F.lit(0).cast("bigint").alias("n_before"), "content")
+def with_wanted_variables(table: DataFrame, selection: Lookup) -> DataFrame:
+    """The rows of the selected waves, with the names of their selected variables as ``wanted``."""
+    names = F.collect_set("var_name").alias("wanted")
+    return selection.narrowed(lambda variables: variables.groupBy(*WAVE).agg(names)).join_onto(table, WAVE)
 
 
-def in_pieces(files: DataFrame, cut: Cutter) -> DataFrame:
-    """Pieces of files: their ``archive_id``, ``content`` and ``n_before``, the records before them.
+def pieces_of(parts: DataFrame) -> DataFrame:
+    """The rows of split files that have ``content``, dealt out to tasks."""
+    pieces = parts.where(F.col("n_bytes") > 0)
+    return in_tasks(pieces, pieces.agg(F.sum("n_bytes")).first()[0] or 0)
 
-    Large files are cut and dealt out to all cores, so that the largest wave does not hold up the
-    job. Cutting is far cheaper than decoding. The other files stay whole and are not shuffled.
-    """
 
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in each_file(batches):
-            with suppress(UnreadableFile):
-                for n_before, content in cut(file["content"], PIECE_BYTES):
-                    yield pa.RecordBatch.from_pylist([file | {"n_before": n_before, "content": content}])
+def in_tasks(pieces: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal pieces of files out in runs, to as many tasks as their bytes call for and to all cores."""
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartitionByRange(max(cores, n_bytes // TASK_BYTES + 1), "archive_id", "n_before")
 
-    whole, is_large = whole_files(files), F.octet_length("content") > PIECE_BYTES
-    pieces = map_batches(whole.where(is_large), cut_all, whole.schema)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return whole.where(~is_large).union(pieces.repartition(cores))
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches that are bounded both in number and in the bytes of their ``n_bytes``."""
+    batch, n_bytes = [], 0
+    for row in rows:
+        batch.append(row)
+        n_bytes += row.get("n_bytes", 0)
+        if len(batch) >= _ROWS_PER_BATCH or n_bytes >= TASK_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

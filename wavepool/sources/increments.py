@@ -22,15 +22,19 @@ class WaveIncrements:
         """Add all rows of some new waves."""
         self.finish(self.write_rows(rows))
 
-    def write_rows(self, rows: DataFrame) -> str:
-        """The first half of ``append``. Returns the increment to pass to ``finish``."""
+    def write_rows(self, rows: DataFrame, waves: DataFrame | None = None) -> str:
+        """The first half of ``append``. Returns the increment to pass to ``finish``.
+
+        ``waves`` are those that were processed, if some of them may have given no rows.
+        """
         increment = self.store.next_version(self.name)
         rows.write.parquet(f"{increment}/rows")
+        processed = self._read("rows", "archive_id string", [increment]) if waves is None else waves
+        processed.distinct().write.parquet(f"{increment}/waves")
         return increment
 
     def finish(self, increment: str) -> None:
         """Record the waves of a written increment as finished."""
-        self._read("rows", "archive_id string", [increment]).distinct().write.parquet(f"{increment}/waves")
         self.store.commit(increment)
 
     def is_started(self) -> bool:

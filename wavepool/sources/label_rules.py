@@ -5,11 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from wavepool.runtime import collect_at_most
 from wavepool.sources.tables import read_table
 
-MAX_RULES = 5000
-
 
 class LabelRule(NamedTuple):
     """One rule. Its kind is weight, id, exclude, stem, rewrite, concept or stop."""
@@ -40,6 +37,6 @@ class LabelRules:
 
 
 def read_label_rules(spark: SparkSession, input_dir: str) -> LabelRules:
-    """Load the ``label_rules`` table, which is written by hand and so is small."""
-    rows = collect_at_most(read_table(spark, input_dir, "label_rules"), MAX_RULES, "label rules")
+    """Load the ``label_rules`` table, which is configuration written by hand and does not grow with the answers."""
+    rows = read_table(spark, input_dir, "label_rules").collect()
     return LabelRules(tuple(LabelRule(*row) for row in sorted(rows, key=lambda row: row.rule_no)))

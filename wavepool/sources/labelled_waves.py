@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
-from wavepool.runtime import map_batches
+from wavepool.runtime import map_batches, stored
+from wavepool.sources import decoding
 from wavepool.sources.decoding import (
     VALUES_PER_CHUNK,
     UnreadableFile,
     each_file,
-    in_pieces,
+    in_batches,
+    pieces_of,
     response_batch,
-    whole_files,
+    with_wanted_variables,
 )
 from wavepool.sources.stata import StataFile
 from wavepool.sources.tables import SCHEMAS
@@ -33,12 +34,20 @@ _DESCRIPTION = pa.schema(
         "label_sets": pa.map_(_TEXT, pa.map_(pa.int32(), _TEXT)),
     }
 )
+_PIECE = pa.schema({"n_before": pa.int64(), "n_bytes": pa.int64(), "content": pa.binary()})
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """One row per file with its size, variables and label sets, or else its ``problem``."""
-    files = files.select("archive_id", "file_path", "content")
-    return map_batches(files, _describe, from_arrow_schema(_DESCRIPTION))
+    return _read_files(files, _DESCRIPTION, None)
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """The rows of ``describe_files`` and the pieces of each file, stored after one pass over the content.
+
+    Cutting is far cheaper than decoding, which the pieces then spread over many tasks.
+    """
+    return stored(_read_files(files, pa.unify_schemas([_DESCRIPTION, _PIECE]), decoding.PIECE_BYTES))
 
 
 def unreadable_files(described: DataFrame) -> DataFrame:
@@ -65,45 +74,37 @@ def embedded_value_labels(described: DataFrame) -> DataFrame:
     return labels.withColumn("value_code", F.col("value_code").cast("string"))
 
 
-def labelled_responses(files: DataFrame, selection: Lookup | None = None) -> DataFrame:
-    """One row per respondent and variable of the readable files.
+def labelled_responses(parts: DataFrame, selection: Lookup | None = None) -> DataFrame:
+    """One row per respondent and variable of the readable files, from ``split_files``.
 
     With a selection, only its waves are opened and only its variables are turned into rows.
     """
-    if selection is None:
-        pieces = in_pieces(files, lambda content, size: StataFile(content).pieces(size))
-    else:
-        # A few variables of a file are decoded sooner than the file could be shuffled.
-        names = F.collect_set("var_name").alias("wanted")
-        wanted = selection.narrowed(lambda table: table.groupBy(*WAVE).agg(names))
-        pieces = wanted.join_onto(whole_files(files), WAVE)
-    return map_batches(pieces, _decode, SCHEMAS["responses"])
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [_description(file.pop("content")) | file for file in each_file([batch])]
-        yield pa.RecordBatch.from_pylist(rows, _DESCRIPTION)
-
-
-def _description(content: bytes) -> dict:
-    try:
-        file = StataFile(content)
-    except UnreadableFile as problem:
-        return {"problem": str(problem)}
-    return {
-        "n_respondents": file.n_respondents,
-        "variables": list(zip(file.names, file.labels, file.label_set_names)),
-        "label_sets": file.label_sets,
-    }
+    parts = parts.select("archive_id", "n_before", "n_bytes", "content")
+    wanted = parts if selection is None else with_wanted_variables(parts, selection)
+    return map_batches(pieces_of(wanted), _decode, SCHEMAS["responses"])
+
+
+def _read_files(files: DataFrame, schema: pa.Schema, piece_bytes: int | None) -> DataFrame:
+    def parts(content: bytes, **origin: str) -> Iterator[dict]:
+        try:
+            file = StataFile(content)
+        except UnreadableFile as problem:
+            yield origin | {"problem": str(problem)}
+            return
+        variables = list(zip(file.names, file.labels, file.label_set_names))
+        yield origin | {"n_respondents": file.n_respondents, "variables": variables, "label_sets": file.label_sets}
+        for n_before, piece in file.pieces(piece_bytes) if piece_bytes else ():
+            yield origin | {"n_before": n_before, "n_bytes": len(piece), "content": piece}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((part for file in each_file(batches) for part in parts(**file)), schema)
+
+    return map_batches(files.select("archive_id", "file_path", "content"), read, from_arrow_schema(schema))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in each_file(batches):
-        try:
-            file = StataFile(piece["content"])
-        except UnreadableFile:
-            continue
+        file = StataFile(piece["content"])
         names = sorted(set(file.names).intersection(piece.get("wanted", file.names)))
         step = max(VALUES_PER_CHUNK // max(len(names), 1), 1)
         for first in range(0, file.n_respondents if names else 0, step):

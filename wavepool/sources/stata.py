@@ -7,6 +7,7 @@ variable uses, and fails on long texts in big-endian files.
 
 import struct
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,8 @@ class StataFile:
             self.label_set_names = self._texts("value_label_names", NAME_BYTES)
             self.label_sets = dict(self._read_label_sets())
             self._view_rows()
+        except UnicodeDecodeError as error:
+            raise UnreadableFile("not UTF-8") from error
         except (ValueError, struct.error) as error:
             raise UnreadableFile(f"damaged: {error}") from error
 
@@ -79,19 +82,31 @@ class StataFile:
         return _without_exponents(texts, numbers) if numbers.dtype.kind == "f" else texts
 
     def pieces(self, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
-        """Valid files that each hold a run of the respondents, with the number before that run."""
-        after_data = SECTIONS.index("data") + 1
-        end = self._starts[after_data] - len(b"</data>")
-        head, tail = bytearray(self._content[: end - self._rows.nbytes]), self._content[end:]
-        # Every piece repeats the head and the tail, so it should have at least as much data.
-        step = max(piece_bytes, len(head) + len(tail)) // max(self._rows.itemsize, 1) + 1
-        for first in range(0, self.n_respondents, step):
-            rows = self._rows[first : first + step]
-            moved = (start - self._rows.nbytes + rows.nbytes for start in self._starts[after_data:])
-            starts = (*self._starts[:after_data], *moved)
+        """Files that each hold a run of the respondents, with the number before that run.
+
+        A piece has only the long texts of its own respondents, and no value labels.
+        """
+        n_fixed = SECTIONS.index("data")
+        head = bytearray(self._content[: self._starts[n_fixed]])
+        pointers = [name for name, code in self._storage.items() if code == LONG_TEXT]
+        sizes = np.full(self.n_respondents if self.names else 0, self._rows.itemsize)
+        for name in pointers:
+            sizes += np.fromiter((len(self._long_entries[at]) for at in self._rows[name].tolist()), np.int64)
+        # Every piece repeats the head, so it should have at least as much data.
+        numbers = (np.cumsum(sizes) - sizes) // max(piece_bytes, len(head))
+        for first, last in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)]):
+            rows = self._rows[first:last]
+            used = sorted({at for name in pointers for at in rows[name].tolist()})
+            tail = (
+                b"<data>%b</data>" % rows.tobytes(),
+                b"<strls>%b</strls>" % b"".join(map(self._long_entries.get, used)),
+                b"<value_labels></value_labels>",
+                b"</stata_dta>",
+            )
+            starts = (*self._starts[:n_fixed], *accumulate(map(len, tail), initial=len(head)))
             struct.pack_into(f"{self._order}Q", head, _N_RESPONDENTS_AT, len(rows))
             struct.pack_into(f"{self._order}8x13Q", head, self._map_at, *starts)
-            yield first, b"".join((head, rows.tobytes(), tail))
+            yield first, b"".join((head, *tail))
 
     def _unpack(self, layout: str, source: bytes | memoryview, offset: int = 0) -> tuple:
         return struct.unpack_from(self._order + layout, source, offset)
@@ -123,13 +138,14 @@ class StataFile:
             yield _text(name), dict(zip(places[n:], labels))
             rest = rest[struct.calcsize(layout) :]
 
-    def _read_long_texts(self) -> Iterator[tuple[int, str]]:
-        yield 0, ""
+    def _read_long_entries(self) -> Iterator[tuple[int, bytes]]:
+        """Each long text by its pointer, as it is stored: after a header of 20 bytes."""
+        yield 0, b""
         rest = self._sections["strls"]
         while rest:
             variable, row, length = self._unpack("3xIQxI", rest)
             pointer = variable << 48 | row if self._order == ">" else row << 16 | variable
-            yield pointer, _text(self._unpack(f"20x{length}s", rest)[0])
+            yield pointer, self._unpack(f"{20 + length}s", rest)[0]
             rest = rest[20 + length :]
 
     def _view_rows(self) -> None:
@@ -140,19 +156,19 @@ class StataFile:
             raise ValueError("the data is not as long as the header says")
         self._rows = np.ndarray(self.n_respondents, row, data)
         self._storage = dict(zip(self.names, storage))
-        self._long_texts = dict(self._read_long_texts())
+        self._long_entries = dict(self._read_long_entries())
+        self._long_texts = {pointer: _text(entry[20:]) for pointer, entry in self._long_entries.items()}
         for name, code in self._storage.items():
             if code == LONG_TEXT and not self._long_texts.keys() >= set(self._rows[name].tolist()):
                 raise ValueError(f"{name} refers to a text that is not stored")
+            if code not in STORAGE and not self._rows[name].tobytes().isascii():
+                for value in set(self._rows[name].tolist()):
+                    _text(value)
 
 
 def _text(padded: bytes) -> str:
-    """Text ends at its first NUL. Files converted from older releases may still hold Latin-1."""
-    raw = padded.partition(b"\0")[0]
-    try:
-        return raw.decode()
-    except UnicodeDecodeError:
-        return raw.decode("latin-1")
+    """Text ends at its first NUL, and must be UTF-8."""
+    return padded.partition(b"\0")[0].decode()
 
 
 def _without_exponents(texts: pa.Array, numbers: np.ndarray) -> pa.Array:

@@ -14,6 +14,9 @@ from wavepool.sources.csv_tables import read_csv_table, write_csv_table
 
 log = logging.getLogger(__name__)
 
+# Codes compress so well that a row group of the usual bytes would hold too much for a scan ever to skip it.
+ROWS_PER_GROUP = 250_000
+
 _VERSION = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMPLETE"
 
@@ -66,10 +69,18 @@ class Store:
         version = self.current(name)
         return self.spark.read.schema(schema).parquet(*([version] if version else []))
 
-    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return the stored copy."""
+    def write(
+        self,
+        name: str,
+        table: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace a table and return the stored copy, unless ``check`` raises an error on that copy."""
         version = self.next_version(name)
         stored = self._fill(version, table, partition_by)
+        if check:
+            check(stored)
         self.commit(version)
         return stored
 
@@ -103,7 +114,8 @@ class Store:
         return read_csv_table(self.spark, version, table.schema)
 
     def _fill(self, version: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        table.write.parquet(version, partitionBy=list(partition_by) or None)
+        writer = table.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+        writer.parquet(version, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(table.schema).parquet(version).select(*table.columns)
 
     def _versions(self, name: str) -> list[str]:

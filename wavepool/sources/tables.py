@@ -41,6 +41,10 @@ SCHEMAS = {
     ),
     "label_rules": "rule_no bigint, kind string, pattern string, replacement string",
 }
+CROSSWALK_SCHEMA = (
+    "archive_id string, var_name string, target_var string, value_code string, value string, n bigint, "
+    "target_value string, status string"
+)
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -59,10 +63,12 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(parquet).selectExpr(*in_order)
 
 
-def is_partitioned_by_wave(spark: SparkSession, input_dir: str, name: str) -> bool:
-    """Whether a table has a folder for each wave, so that a scan can skip whole waves."""
-    entries = filesystem.visible_names(spark, table_path(input_dir, name))
-    return next(entries, "").startswith("archive_id=")
+def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """A filled crosswalk that was edited elsewhere: a CSV file, a folder of such, or a Parquet table."""
+    filesystem.require(spark, path)
+    if next(filesystem.visible_names(spark, path), "").endswith(".csv"):
+        return read_csv_table(spark, path, CROSSWALK_SCHEMA, line_end=None)
+    return spark.read.parquet(path)
 
 
 def read_stream(

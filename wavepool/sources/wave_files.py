@@ -18,17 +18,47 @@ from wavepool.sources.tables import read_table, table_path
 DATA_FILE = r"\A([^/]+)/\1_v([0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9})\.(dta|csv)\z"
 
 
+def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Spark's scan of the files below a folder, which reads their ``content`` only if that is used."""
+    filesystem.require(spark, root)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+
+
+def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
+    """The part of a path that lies below a folder."""
+    return F.regexp_replace(path, rf"\A.*?{re.escape(urlsplit(filesystem.qualified(spark, root)).path)}/", "")
+
+
 def read_wave_folder(spark: SparkSession, root: str) -> DataFrame:
     """All files below a folder as a table, with paths relative to it."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    prefix = rf"\A.*?{re.escape(urlsplit(filesystem.qualified(spark, root)).path)}/"
-    relative = F.regexp_replace("path", prefix, "").alias("file_path")
+    scan = scan_folder(spark, root)
+    return _as_wave_files(scan, root).unionByName(empty_files(scan, root), allowMissingColumns=True)
+
+
+def stream_wave_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files that land below a folder, but for empty ones. A download may keep any old date."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _as_wave_files(spark.readStream.load(root, "binaryFile", schema, **options), root)
+
+
+def empty_files(scan: DataFrame, root: str) -> DataFrame:
+    """The empty downloads of a ``scan_folder``, which Spark lists but gives no row.
+
+    They are found in the listing that Spark holds anyway, without that leaving the JVM.
+    """
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    path = relative_path(spark, root, F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))))
+    empty = listed.select(path.alias("file_path")).join(_as_wave_files(scan, root), "file_path", "left_anti")
+    return empty.withColumn("content", F.lit(b""))
+
+
+def _as_wave_files(scan: DataFrame, root: str) -> DataFrame:
     modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    files = scan.select(relative, modified, "content")
-    # Spark lists empty files but gives them no row, and an empty download has to be noticed.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    empty = listed.select(relative).join(files, "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return scan.select(relative_path(scan.sparkSession, root, F.col("path")).alias("file_path"), modified, "content")
 
 
 def read_wave_files(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,80 +1,99 @@
 """Waves kept as wide Parquet tables, one row per respondent and one schema per wave.
 
-Labels ride in column metadata: ``label`` is the question text and ``value_labels`` maps codes to
-their text. They do not survive most expressions, so they are copied into tables at the scan.
+Labels ride in Spark's column metadata: ``label`` is the question text and ``value_labels`` maps codes
+to their text. A Spark scan has one schema, and a scan for each wave would make the plan grow with the
+archive. So tasks open the files themselves, which PyArrow must be able to reach by their URIs.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavepool.functions.codes import canonical_code
+from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
-from wavepool.runtime import collect_at_most
-from wavepool.sources import filesystem
-from wavepool.sources.tables import SCHEMAS
+from wavepool.runtime import checkpoint, checkpoint_with_totals, map_batches
+from wavepool.sources.decoding import VALUES_PER_CHUNK, each_file, in_tasks, with_wanted_variables
+from wavepool.sources.wave_files import relative_path, scan_folder
 
 LABEL = "label"
 VALUE_LABELS = "value_labels"
+SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+_LABELLED_SCHEMA = (
+    f"fields array<struct<name: string, metadata: struct<{LABEL}: string, {VALUE_LABELS}: map<string, string>>>>"
+)
+# A task hands each value over in one of these columns, and Spark writes the numbers as codes.
+_VALUE_TYPES = {"text": pa.string(), "single": pa.float32(), "number": pa.float64()}
+_TYPED_RESPONSES = "archive_id string, caseid bigint, var_name string, text string, single float, number double"
 
-# Where a row is stored: its file, and its place in that file.
-ROW_ADDRESS = ("_file", "_place")
 
+def read_waves(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each file in the folders ``ROOT/ID``, with its ``row_groups`` as the footer lists them.
 
-def read_waves(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The table in each folder ``ROOT/ID``, by archive id. Only schemas are read."""
-    filesystem.require(spark, root)
-    names = sorted(filesystem.visible_names(spark, root))
-    return {name: spark.read.parquet(f"{root}/{name}") for name in names}
+    A wave's first file also has its ``variables``.
+    """
+    relative = relative_path(spark, root, F.col("path"))
+    files = scan_folder(spark, root).select(F.substring_index(relative, "/", 1).alias("archive_id"), "path")
+    schema = "archive_id string, path string, row_groups array<struct<n_rows: bigint, n_bytes: bigint>>, schema string"
+    is_first = F.col("path") == F.min("path").over(Window.partitionBy(*WAVE))
+    variables = F.when(is_first, F.from_json("schema", _LABELLED_SCHEMA)["fields"])
+    return checkpoint(map_batches(files, _read_footers, schema).withColumn("variables", variables).drop("schema"))
 
 
-def variable_codebook(spark: SparkSession, waves: Mapping[str, DataFrame]) -> DataFrame:
+def variable_codebook(files: DataFrame) -> DataFrame:
     """A dictionary row for each column of each wave; an unlabelled column has a null label."""
-    rows = [
-        (archive_id, field.name, field.metadata.get(LABEL), var_pos)
-        for archive_id, wave in waves.items()
-        for var_pos, field in enumerate(wave.schema, start=1)
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["var_dictionary"])
+    variables = files.select(*WAVE, F.posexplode("variables").alias("place", "variable"))
+    return variables.select(
+        *WAVE,
+        F.col("variable.name").alias("var_name"),
+        F.col(f"variable.metadata.{LABEL}").alias("var_label"),
+        (F.col("place") + 1).alias("var_pos"),
+    )
 
 
-def column_value_labels(spark: SparkSession, waves: Mapping[str, DataFrame]) -> DataFrame:
+def column_value_labels(files: DataFrame) -> DataFrame:
     """The value labels of each column of each wave."""
-    rows = [
-        (archive_id, field.name, *entry)
-        for archive_id, wave in waves.items()
-        for field in wave.schema
-        for entry in field.metadata.get(VALUE_LABELS, {}).items()
-    ]
-    return spark.createDataFrame(rows, SCHEMAS["value_labels"])
+    entries = F.explode(f"metadata.{VALUE_LABELS}").alias("value_code", "value_label")
+    return files.select(*WAVE, F.inline("variables")).select(*WAVE, F.col("name").alias("var_name"), entries)
 
 
-def strip_labels(wave: DataFrame) -> DataFrame:
-    """The same codes without labels, which would be wrong for rows from another wave."""
-    # A bare alias would inherit the metadata; one over an expression does not.
-    return wave.select(*(F.coalesce(_column(name)).alias(name) for name in wave.columns))
+def assign_case_ids(files: DataFrame) -> DataFrame:
+    """Each ``row_group`` with ``n_before``, the respondents before it in its wave, by file name and place.
+
+    A respondent's ``caseid`` adds their place in the group to that, so respondents are never sorted.
+    """
+    groups = files.select(*WAVE, "path", F.posexplode("row_groups").alias("row_group", "size"))
+    so_far = F.sum("size.n_rows").over(Window.partitionBy(*WAVE).orderBy("path", "row_group"))
+    return groups.select(*WAVE, "path", "row_group", "size.n_bytes", (so_far - F.col("size.n_rows")).alias("n_before"))
+
+
+def wide_responses(files: DataFrame, selection: Lookup) -> DataFrame:
+    """The responses to the selected variables, of which only the columns are read, row group by row group."""
+    wanted = with_wanted_variables(assign_case_ids(files), selection)
+    groups, (n_bytes,) = checkpoint_with_totals(wanted, F.sum("n_bytes"))
+    typed = map_batches(in_tasks(groups, n_bytes or 0), _read_row_groups, _TYPED_RESPONSES)
+    code = F.coalesce(*(canonical_code(F.col(name), typed.schema[name].dataType) for name in _VALUE_TYPES))
+    return typed.withColumn("value_code", code).drop(*_VALUE_TYPES)
 
 
 def project_wave(wave: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The ``ROW_ADDRESS`` and some variables of a Parquet scan, as codes. Only those are read."""
-    address = (F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    """Some variables of a wave that is at hand as a DataFrame, as codes."""
     types = {field.name: field.dataType for field in wave.schema}
-    codes = (canonical_code(_column(name), types[name]).alias(name) for name in variables)
-    return wave.select(*address, *codes)
+    return wave.select(*(canonical_code(_column(name), types[name]).alias(name) for name in variables))
 
 
-def assign_case_ids(rows: DataFrame, waves: Mapping[str, DataFrame]) -> DataFrame:
-    """Turn the ``ROW_ADDRESS`` into ``caseid``: from 1 in each wave, by file name and place.
-
-    Each row adds its place to the number of rows in earlier files, so rows are never sorted.
-    """
-    addresses = stack_waves({name: project_wave(wave, ()) for name, wave in waves.items()})
-    earlier = F.sum("count").over(Window.partitionBy("archive_id").orderBy("_file")) - F.col("count")
-    file = ("archive_id", "_file")
-    offsets = Lookup.of(addresses.groupBy(*file).count().select(*file, earlier.alias("_earlier")))
-    numbered = offsets.join_onto(rows, file).withColumn("caseid", F.col("_earlier") + F.col("_place") + 1)
-    return numbered.drop("_earlier", *ROW_ADDRESS)
+def strip_labels(wave: DataFrame) -> DataFrame:
+    """The same codes without labels, which would be wrong for rows from another wave."""
+    # A bare alias would inherit the metadata; one over an expression does not.
+    return wave.select(*(F.coalesce(_column(name)).alias(name) for name in wave.columns))
 
 
 def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -84,31 +103,53 @@ def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
 
 
 def stack_waves(waves: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several tables under their ``archive_id``; absent columns are null."""
-    tables = [strip_labels(waves[name]).select(F.lit(name).alias("archive_id"), "*") for name in waves]
-    # Pairing off keeps the plan shallow, which matters with hundreds of waves.
-    while len(tables) > 1:
-        pairs = zip(tables[::2], tables[1::2])
-        left_over = tables[-1:] if len(tables) % 2 else []
-        tables = [a.unionByName(b, allowMissingColumns=True) for a, b in pairs] + left_over
-    return tables[0]
-
-
-def wide_responses(waves: Mapping[str, DataFrame], selection: DataFrame) -> DataFrame:
-    """The responses to the selected variables of scans from ``read_waves``."""
-    spark = selection.sparkSession
-    names = selection.where(F.col("archive_id").isin(list(waves))).groupBy("archive_id")
-    wanted = collect_at_most(names.agg(F.collect_set("var_name").alias("names")), len(waves), "waves")
-    long = {}
-    for archive_id, variables in wanted:
-        if held := [name for name in waves[archive_id].columns if name in variables]:
-            long[archive_id] = to_long(project_wave(waves[archive_id], held), ROW_ADDRESS)
-    if not long:
-        return spark.createDataFrame([], SCHEMAS["responses"])
-    numbered = assign_case_ids(stack_waves(long), {name: waves[name] for name in long})
-    return numbered.select("archive_id", "caseid", "var_name", "value_code")
+    """The rows of a few DataFrames under their ``archive_id``; absent columns are null."""
+    tables = (strip_labels(wave).select(F.lit(name).alias("archive_id"), "*") for name, wave in waves.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def _column(name: str) -> Column:
     """A column whose name may hold dots."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _open(path: str) -> pq.ParquetFile:
+    system, location = FileSystem.from_uri(quote(path, safe="/:@"))
+    return pq.ParquetFile(location, filesystem=system)
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size_type = pa.list_(pa.struct({"n_rows": pa.int64(), "n_bytes": pa.int64()}))
+    for batch in batches:
+        sizes, schemas = [], []
+        for path in batch["path"].to_pylist():
+            with _open(path) as file:
+                groups = map(file.metadata.row_group, range(file.num_row_groups))
+                sizes.append([(group.num_rows, group.total_byte_size) for group in groups])
+                unlabelled = json.dumps({"fields": [{"name": name} for name in file.schema_arrow.names]})
+                schemas.append((file.metadata.metadata or {}).get(SPARK_SCHEMA_KEY, unlabelled))
+        sized = batch.append_column("row_groups", pa.array(sizes, size_type))
+        yield sized.append_column("schema", pa.array(schemas, pa.string()))
+
+
+def _read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in each_file(batches):
+        with _open(group["path"]) as file:
+            names, first = sorted(set(file.schema_arrow.names) & set(group["wanted"])), group["n_before"] + 1
+            step = VALUES_PER_CHUNK // (len(names) + 1) + 1
+            for rows in file.iter_batches(step, [group["row_group"]], names, use_threads=False) if names else ():
+                keys = {"archive_id": pa.repeat(group["archive_id"], len(rows)), "caseid": first + np.arange(len(rows))}
+                for name in names:
+                    yield pa.record_batch(keys | {"var_name": pa.repeat(name, len(rows))} | _typed(rows[name]))
+                first += len(rows)
+
+
+def _typed(values: pa.Array) -> dict[str, pa.Array]:
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    if pa.types.is_decimal(values.type):
+        plain = (None if number is None else format(number, "f") for number in values.to_pylist())
+        values = pa.array([text.rstrip("0").rstrip(".") if text and "." in text else text for text in plain])
+    if values.type not in _VALUE_TYPES.values():
+        values = (values.cast(pa.int8()) if pa.types.is_boolean(values.type) else values).cast(pa.string())
+    return {name: values if values.type == kind else pa.nulls(len(values), kind) for name, kind in _VALUE_TYPES.items()}

@@ -9,10 +9,11 @@ from wavepool.operators.joins import Lookup
 from wavepool.operators.releases import merge_releases
 from wavepool.plans.crosswalks.reviewed import read_reviewed_crosswalk
 from wavepool.runtime import checkpoint
+from wavepool.sources import filesystem
 from wavepool.sources.labelled_waves import describe_files
 from wavepool.sources.store import Store
-from wavepool.sources.tables import read_stream
-from wavepool.sources.wave_files import data_files, recency
+from wavepool.sources.tables import read_stream, table_path
+from wavepool.sources.wave_files import data_files, empty_files, recency, scan_folder, stream_wave_folder
 from wavepool.streaming.runner import keep_merged, run_to_date
 
 RELEASES_SCHEMA = "archive_id string, var_name string, release_no int, var_label string, var_pos int"
@@ -43,7 +44,13 @@ def stream_wave_file_arrivals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Register and validate newly downloaded Stata files, marking each wave's newest version."""
-    return keep_file_register(read_stream(spark, input_dir, "wave_files"), Store(spark, output_dir))
+    store, folder = Store(spark, output_dir), f"{input_dir}/wave_files"
+    if filesystem.exists(spark, table_path(input_dir, "wave_files")):
+        return keep_file_register(read_stream(spark, input_dir, "wave_files"), store)
+    empty = data_files(empty_files(scan_folder(spark, folder), folder)).where(F.col("format") == "dta")
+    register = keep_file_register(stream_wave_folder(spark, folder), store)
+    unseen = checkpoint(empty.join(register, "file_path", "left_anti"))
+    return register if unseen.isEmpty() else store.write("file_register", register_files(register, unseen))
 
 
 def keep_newest_releases(updates: DataFrame, store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ naming rules are data, in the ``label_rules`` table.
 """
 
 import json
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from pathlib import Path
 
 
@@ -48,6 +48,14 @@ class Study:
     ten_point_waves: tuple[str, ...] = ("SV5140", "SV5620")
     four_point_waves: tuple[str, ...] = ("SV3580",)
     trend_since_year: int = 2004
+    # For any wave, what each trust code becomes; null declares it missing, and other codes stay.
+    # A mapping replaces the wave's usual recode. In JSON: {"SV7120": {"1": "4", "2": "3", "9": null}}.
+    wave_mappings: tuple[tuple[str, tuple[tuple[str, str | None], ...]], ...] = ()
+
+    # The trends show these countries and those of these regions, and these trust items; none means all.
+    countries: tuple[str, ...] = ()
+    regions: tuple[str, ...] = ()
+    items: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         # A text where a list belongs would otherwise be read letter by letter, and match nothing.
@@ -56,14 +64,37 @@ class Study:
                 raise TypeError(f"{field.name} must be given like {field.default!r}")
 
     @classmethod
-    def from_json(cls, path: str) -> "Study":
-        """The default study with the fields of a JSON object replaced."""
+    def from_json(cls, path: str, base: "Study | None" = None) -> "Study":
+        """The default study, or another one, with the fields of a JSON object replaced."""
         given = json.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{name: _frozen(value) for name, value in given.items()})
+        return replace(base or cls(), **{name: _frozen(value) for name, value in given.items()})
+
+    def mappings(self) -> dict[str, dict[str, str | None]]:
+        """The ``wave_mappings`` by wave and code, with numbers written as codes."""
+        return {
+            wave: {str(code): None if value is None else str(value) for code, value in pairs}
+            for wave, pairs in self.wave_mappings
+        }
 
 
 def _frozen(value):
+    if isinstance(value, dict):
+        return tuple((key, _frozen(item)) for key, item in value.items())
     return tuple(_frozen(item) for item in value) if isinstance(value, list) else value
 
 
 DEFAULT_STUDY = Study()
+
+# The political institutions of the eastern countries, with every longer scale cut in the middle.
+_UPPER_HALF_OF_TEN = tuple((str(code), str(int(code > 5))) for code in range(1, 11))
+_LOWER_HALF_OF_FOUR = (("1", "1"), ("2", "1"), ("3", "0"), ("4", "0"))
+EASTERN_TRUST_STUDY = Study(
+    regions=("east",),
+    items=("national_parliament", "national_government", "political_parties", "courts"),
+    wave_mappings=(
+        ("SV5140", _UPPER_HALF_OF_TEN),
+        ("SV5620", _UPPER_HALF_OF_TEN),
+        ("SV3580", _LOWER_HALF_OF_FOUR),
+        ("SV7120", _LOWER_HALF_OF_FOUR),
+    ),
+)
