@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wavepool.runtime import checkpoint_with_totals, map_batches, scratch_folder, ship_with_tasks
+from wavepool.runtime import checkpoint_with_totals, map_batches, ship_with_tasks
 
 BLOCK_BYTES = 1 << 20
 _ROWS_PER_PARTITION = 200_000
@@ -97,17 +97,6 @@ def map_groups(
     return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)
 
 
-def stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    Like a checkpoint it outlives any executor. It is also compressed, and read column by column.
-    """
-    spark = table.sparkSession
-    folder = scratch_folder(spark)
-    table.write.parquet(folder, compression=compression)
-    return spark.read.schema(table.schema).parquet(folder)
-
-
 def settled_with_totals(table: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
     """``checkpoint_with_totals`` for a step that shuffles much more than it returns.
 

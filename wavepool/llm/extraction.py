@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.articles import article_blocks, candidate_blocks
-from wavepool.llm.blocks import map_groups, stored, whole_text, with_block_columns
+from wavepool.llm.blocks import map_groups, whole_text, with_block_columns
 from wavepool.llm.markup import read_page
 from wavepool.llm.wrappers import forget_rarest, from_json, generalize, to_json
 from wavepool.operators.joins import Lookup
+from wavepool.runtime import stored
 
 # A task aligns about this many pages or wrappers of a host at a time.
 _FAN_IN = 64

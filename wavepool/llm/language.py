@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import factorize, sums
-from wavepool.llm.blocks import map_blocks, stored, whole_text, with_block_columns
+from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
 from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, gram_hashes
 from wavepool.llm.texts import CharacterTable, Texts
 from wavepool.operators.joins import Lookup
+from wavepool.runtime import stored
 
 UNDETERMINED = "und"
 

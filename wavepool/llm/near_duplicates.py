@@ -17,10 +17,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.llm.blocks import identified, settled, settled_with_totals, stored
+from wavepool.llm.blocks import identified, settled, settled_with_totals
 from wavepool.llm.shingles import PAIR_ORDERS, PARITY_WORDS, Similarity, rarest_prefixes, screen, shingle_sets
 from wavepool.operators.families import connected_components
 from wavepool.operators.joins import Lookup, join_by_hash
+from wavepool.runtime import stored
 
 # The sets that share a shingle meet in tiles of about this many by this many, each a join key of its own.
 _TILE = 256

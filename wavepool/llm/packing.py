@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import as_binary, bounds_of, from_binary, mix, owners_of, ranges, sorted_sets
-from wavepool.llm.blocks import identified, map_blocks, map_groups, stored, with_block_columns
+from wavepool.llm.blocks import identified, map_blocks, map_groups, with_block_columns
 from wavepool.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
 from wavepool.llm.bpe import BLOCK_BYTES, ByteBpe
 from wavepool.llm.texts import Texts
+from wavepool.runtime import stored
 
 ID_TYPE = np.dtype("<u4")
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import as_binary, factorize, from_binary, mix, owners_of, sums
-from wavepool.llm.blocks import map_blocks, map_groups, stored, whole_text, with_block_columns
+from wavepool.llm.blocks import map_blocks, map_groups, whole_text, with_block_columns
 from wavepool.llm.texts import ALPHANUMERIC, Texts, Words, byte_kinds
 from wavepool.llm.window_network import WindowNetwork
+from wavepool.runtime import stored
 
 _TOKENS = byte_kinds(lambda byte: 0 if byte.isspace() else 2 - ALPHANUMERIC[byte[0]])
 # Rare tokens of this many bytes or more are one class.
