@@ -95,12 +95,12 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     for wrapper in (wrapper_of(*pages), wrapper_of(*reversed(pages))):
         assert str(wrapper) == f"<page>{expected}</page>"
         heading, term = wrapper.children[0].children[0], wrapper.children[2].members()[0].children[0]
-        assert heading.checksum is not None and term.checksum is None
+        assert (len(heading.texts), len(term.texts)) == (1, 2)
         assert (term.n_pages, term.n_seen, term.n_chars) == (2, 3, 11)
 
 
 def test_a_wrapper_forgets_its_rarest_parts_first():
-    wrapper = wrapper_of(*(f"<div class=only{n}>x</div><p>{n}</p>" for n in range(50)))
+    wrapper = wrapper_of(*(f"<only-{n}>x</only-{n}><p>{n}</p>" for n in range(50)))
     assert str(forget_rarest(wrapper, 3)) == "<page><p>#text</p></page>"
 
 
@@ -117,6 +117,20 @@ def test_a_page_with_telling_markup_needs_no_others(layout):
         assert text_of(page) == article
 
 
+def test_names_that_change_from_page_to_page_do_not_hide_the_template():
+    made = (made_up_page("opaque", number) for number in range(0, 84, 7))
+    pages, articles = zip(*((page.replace("class=k", f"class=n{n}k"), text) for n, (page, text) in enumerate(made)))
+    assert text_of(*pages) == articles[0]
+
+
+def test_rotating_notices_and_small_boxes_inside_an_article_are_left_out():
+    def page(n):
+        inserts = f"<div class=k1>Offer {n}</div><div><pre>code {n}</pre></div><p class=k2>Slogan {n % 3}</p>"
+        return f"<article><h1>Title {n}</h1><p>{prose(30, n)}</p>{inserts}</article>"
+
+    assert text_of(*map(page, range(12))) == f"Title 0\n{prose(30, 0)}\ncode 0"
+
+
 def test_copies_of_an_article_are_not_taken_for_a_template():
     copies = [f"<div>advert {n}</div><article><h1>Title</h1><p>Story</p></article>" for n in range(9)]
     assert text_of(*copies) == "Title\nStory"

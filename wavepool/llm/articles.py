@@ -1,13 +1,13 @@
 """Which slots of a page hold its article, judged by what its site's wrapper has seen in them."""
 
 from collections.abc import Iterator
-from itertools import filterfalse
+from itertools import filterfalse, pairwise
 from typing import NamedTuple
 
 from wavepool.llm.markup import HEADINGS, HIDDEN
 from wavepool.llm.wrappers import LINK, TEXT, Node, counterparts
 
-# A text is part of the template once this many different pages have it in the same slot.
+# A slot is part of the template once it has this many different pages for each of its texts.
 MIN_TEMPLATE_PAGES = 4
 
 # Tags, and words in classes, ids and roles, by which pages mark what surrounds an article.
@@ -26,6 +26,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _MARKED_BONUS, _HEADLINE_BONUS = 3, 4
 _LONGEST_NAME = 40
+# A plain box is an insert if the paragraphs beside it hold this many times its text.
+_INSERT_RATIO = 3
 
 
 class _Place(NamedTuple):
@@ -58,9 +60,9 @@ def article_blocks(page: Node, wrapper: Node) -> list[int]:
     region, spine = _region(core), {*core.around, core.node}
 
     def belongs(slot: _Place) -> bool:
-        inside = [element for element in slot.around if element not in spine and element not in region]
+        steps = (pair for pair in pairwise(slot.around) if pair[1] not in spine and pair[1] not in region)
         is_reached = slot.node in region or not region.isdisjoint(slot.around)
-        return is_reached and not any(_is_comment(learned.get(element, element)) for element in inside)
+        return is_reached and not any(_is_foreign(*(learned.get(node, node) for node in step)) for step in steps)
 
     blocks = {block for slot in slots if belongs(slot) for block in slot.node.blocks}
     if blocks and not any(slot.node.blocks[0] in blocks for slot in headlines):
@@ -108,7 +110,7 @@ def _is_marked(node: Node) -> bool:
 
 
 def _is_template(slot: Node, min_pages: int = MIN_TEMPLATE_PAGES) -> bool:
-    return slot.checksum is not None and slot.n_pages >= min_pages
+    return 0 < min_pages * len(slot.texts) <= slot.n_pages
 
 
 def _is_prose(slot: _Place, learned: Node) -> bool:
@@ -161,9 +163,18 @@ def _region(core: _Place) -> set[Node]:
     return sections | {sibling for sibling in siblings if is_one_of_many and sibling.tag in _PARAGRAPH_TAGS}
 
 
-def _is_comment(element: Node) -> bool:
-    """Whether an element inside the article is another article, or one of a list of signed texts."""
-    return element.tag == "article" or (element.tag in ("div", "li") and element.repeated and _is_signed_text(element))
+def _n_chars(node: Node) -> int:
+    return sum(inner.n_chars for inner in _descendants(node))
+
+
+def _is_foreign(parent: Node, element: Node) -> bool:
+    """Whether an element inside the article is another article, one of a list of comments, or an insert."""
+    if element.tag == "article" or (element.tag in ("div", "li") and element.repeated and _is_signed_text(element)):
+        return True
+    if element.tag != "div" or not {inner.tag for inner in _descendants(element)} <= {"div", "p", TEXT, LINK}:
+        return False
+    beside = sum(_n_chars(member) for member in parent.members() if member.tag == "p")
+    return _INSERT_RATIO * _n_chars(element) < beside and not _is_marked(element)
 
 
 def _is_signed_text(element: Node) -> bool:
@@ -171,4 +182,4 @@ def _is_signed_text(element: Node) -> bool:
     first, *others = element.members() or [element]
     if first.tag not in ("div", "h4", "h5", "h6", "p") or not any(other.tag in ("div", "p") for other in others):
         return False
-    return sum(node.n_chars for node in _descendants(first)) < _LONGEST_NAME * first.n_seen
+    return _n_chars(first) < _LONGEST_NAME * first.n_seen

@@ -137,7 +137,7 @@ class _Reader:
         if text := " ".join("".join(element.line).replace("\ufeff", "").split()):
             is_prose = element.tag == "p" or element.tag in HEADINGS or 2 * element.n_link_chars <= len(text)
             kind = TEXT if is_prose else LINK
-            slot = Node(kind, n_chars=len(text), checksum=zlib.crc32(text.encode()), blocks=[len(self.blocks)])
+            slot = Node(kind, n_chars=len(text), texts=[zlib.crc32(text.encode())], blocks=[len(self.blocks)])
             element.node.children.append(slot)
             self.blocks.append(text)
         element.line, element.n_link_chars = [], 0

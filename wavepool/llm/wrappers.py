@@ -4,7 +4,7 @@ An expression is a sequence of elements and text slots, any part of which may be
 It has no alternatives. A page is the expression that matches only itself, and aligning two expressions
 gives one that matches the pages of both:
 
-- texts that differ make a slot that varies, and texts that never do are part of the template;
+- texts that differ make a slot that varies, and texts that keep coming back are the template;
 - a stretch that follows a stretch of the same build makes a repeated group;
 - whatever else one side lacks becomes optional.
 """
@@ -19,14 +19,15 @@ TEXT, LINK, GROUP = "#text", "#link", "#group"
 
 # A repeated group has at most this many members, each of which may be repeated itself.
 _LONGEST_SQUARE = 4
+_FEW_TEXTS = 16
 
 
 @dataclass(slots=True, eq=False)
 class Node:
     """An element, a group or a slot, and what has been seen of it.
 
-    An element's ``label`` is its tag and the names that the page gives it. A slot has the ``checksum``
-    of its text, or None once that varies. On a single page it also has the numbers of its ``blocks``.
+    An element's ``label`` is its tag and the names that the page gives it. A slot has the checksums
+    of its ``texts``, or none once they are many. On a single page it also has the numbers of its ``blocks``.
     """
 
     label: str
@@ -36,7 +37,7 @@ class Node:
     n_pages: int = 1
     n_seen: int = 1
     n_chars: int = 0
-    checksum: int | None = 0
+    texts: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
     @property
@@ -59,7 +60,7 @@ def to_json(node: Node) -> str:
     """An expression as text, for a column."""
 
     def plain(n: Node) -> list:
-        counts = n.n_pages, n.n_seen, n.n_chars, n.checksum
+        counts = n.n_pages, n.n_seen, n.n_chars, n.texts
         return [n.label, [plain(child) for child in n.children], +n.optional, +n.repeated, *counts, n.blocks]
 
     return json.dumps(plain(node), separators=(",", ":"))
@@ -141,6 +142,11 @@ def _build(node: Node) -> str:
     return way + _name(node)
 
 
+def _outline(node: Node) -> str:
+    """The tags of a node and its members, for sites that make up new names on every page."""
+    return " ".join([node.tag, *sorted({member.tag for member in node.members()})])
+
+
 def _absorb(node: Node, other: Node, same_page: bool) -> None:
     node.optional |= other.optional
     node.repeated |= other.repeated
@@ -148,10 +154,11 @@ def _absorb(node: Node, other: Node, same_page: bool) -> None:
     node.n_chars += other.n_chars
     if same_page:
         node.blocks += other.blocks
-        node.checksum = zlib.crc32(b"%d" % other.checksum, node.checksum) if node.blocks else 0
+        node.texts = [zlib.crc32(b"%d" % later, earlier) for earlier, later in zip(node.texts, other.texts)]
     else:
         node.n_pages += other.n_pages
-        node.checksum = node.checksum if node.checksum == other.checksum else None
+        texts = sorted({*node.texts, *other.texts}) if node.texts and other.texts else []
+        node.texts = texts if len(texts) <= _FEW_TEXTS else []
     if not node.children and not other.children:
         return
     aligned = _align(_regroup(node.children, other.children), _regroup(other.children, node.children))
@@ -175,8 +182,8 @@ def _regroup(nodes: list[Node], others: list[Node]) -> list[Node]:
     return nodes
 
 
-def _align(ours: Sequence[Node], theirs: Sequence[Node], keys=(_build, _name)) -> list[tuple]:
-    """Pair up two sequences in order, first by build and in between by name; None stands for a gap."""
+def _align(ours: Sequence[Node], theirs: Sequence[Node], keys=(_build, _name, _outline)) -> list[tuple]:
+    """Pair up two sequences in order, by one key and in what is left between by the next; None is a gap."""
     if not keys or not ours or not theirs:
         return [(node, None) for node in ours] + [(None, node) for node in theirs]
     if len(ours) == len(theirs) == 1 and _name(ours[0]) == _name(theirs[0]):
