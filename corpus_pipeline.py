@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 back, so a stage never recomputes an earlier one, and a run that stopped can go on where it was.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wavepool.llm.near_duplicates import drop_near_duplicates
 from wavepool.llm.packing import pack_documents
 from wavepool.llm.secret_scan import redact_secrets
 from wavepool.llm.shingles import Similarity
+from wavepool.session import build_session
 from wavepool.sources.store import Store
 
 # What every stage but the last passes on. Other columns are dropped.
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store.read(name) if store.current(name) else store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder to store the stages in")
+    folders = parser.parse_args()
+    run(build_session(), folders.input, folders.output)
