@@ -70,8 +70,10 @@ def test_a_crosswalk_goes_out_as_csv_and_comes_back_corrected(spark, input_dir,
     hand_back("corrected.csv", by_code.values())
     expected = [(n, "courts", value) for n, value in enumerate([1.0, None, None, 0.5], 1)]
     expected += [(n, "press", None) for n in range(1, 5)]
-    assert_rows(store.read("harmonized_battery").where(f"archive_id = '{B}'").select("caseid", "var", "value"), expected)
-    assert_rows(store.read("battery_uncovered_codes"), [(B, "t1", "2", "courts", "2", 1), (B, "t3", "1", "press", "1", 1)])
+    pooled = store.read("harmonized_battery").where(f"archive_id = '{B}'")
+    assert_rows(pooled.select("caseid", "var", "value"), expected)
+    uncovered = [(B, "t1", "2", "courts", "2", 1), (B, "t3", "1", "press", "1", 1)]
+    assert_rows(store.read("battery_uncovered_codes"), uncovered)
     assert_rows(store.read("battery_conflicts"), [(B, 2, "courts", 2, "t1=1, t2=2")])
 
     with pytest.raises(PySparkException, match="corrected crosswalk has differing rows"):

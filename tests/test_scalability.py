@@ -126,7 +126,8 @@ def test_profiling_scans_the_responses_once_and_without_case_numbers(spark, samp
 def test_the_template_limits_uncoded_variables_before_it_gathers_or_labels_any(spark, sample_dir):
     names = ("responses", "var_dictionary", "value_labels")
     plan = executed_plan(blank_crosswalk(*(read_table(spark, sample_dir, name) for name in names)))
-    assert re.search(r"Window .*Union.*Exchange hashpartitioning.*WindowGroupLimit [^\n]*1000, Partial", plan, re.DOTALL)
+    limited_first = r"Window .*Union.*Exchange hashpartitioning.*WindowGroupLimit [^\n]*1000, Partial"
+    assert re.search(limited_first, plan, re.DOTALL)
 
 
 def test_waves_without_the_question_are_not_opened(spark, rough_dir, tmp_path):

@@ -52,9 +52,10 @@ def build_dictionary(
         lambda: checkpoint(describe_files(current_files(read_wave_files(spark, input_dir), "dta"))),
         lambda: read_wave_details(spark, input_dir, *PUBLISHED_WAVE_DETAILS),
     )
-    dictionary = attach_wave_metadata(embedded_dictionary(described), waves)
-    stored = Store(spark, output_dir).write_all(file_dictionary=dictionary, unreadable_files=unreadable_files(described))
-    return stored["file_dictionary"]
+    return Store(spark, output_dir).write_all(
+        file_dictionary=attach_wave_metadata(embedded_dictionary(described), waves),
+        unreadable_files=unreadable_files(described),
+    )["file_dictionary"]
 
 
 def extract_value_labels(spark: SparkSession, input_dir: str) -> DataFrame:

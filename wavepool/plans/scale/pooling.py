@@ -42,7 +42,8 @@ def scale_crosswalk(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
     question = ScaleQuestion.load(spark, input_dir, study)
     archive = Archive.from_tables(spark, input_dir)
     selection = Lookup.of(question.select(archive.dictionary))
-    return question.crosswalk(attach_targets(archive.responses_to(selection), selection), selection, archive.value_labels)
+    selected = attach_targets(archive.responses_to(selection), selection)
+    return question.crosswalk(selected, selection, archive.value_labels)
 
 
 def harmonize_scale_wide(
