@@ -24,7 +24,7 @@ from wavepool.operators.joins import Lookup, join_by_hash
 from wavepool.runtime import stored
 
 # The sets that share a shingle meet in tiles of about this many by this many, each a join key of its own.
-_TILE = 256
+_TILE = 1024
 # In one round, a set is compared with at most this many pivots.
 _PIVOTS = 4
 # Rounds of pivots go on while an index entry has more untried partners than this on average.
@@ -114,7 +114,7 @@ def _open_entries(entries: DataFrame, similarity: Similarity) -> tuple[DataFrame
     shingles = (
         entries.groupBy("shingle")
         .agg(
-            (F.min("component") < F.max("component")).alias("is_open"),
+            _is_open(),
             F.count("*").alias("n_sets"),
             F.min("size").alias("smallest"),
             F.max_by("doc_id", "rank").alias("pivot"),
@@ -133,6 +133,10 @@ def _open_entries(entries: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return kept, n_entries, n_pairs or 0
 
 
+def _is_open() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_open")
+
+
 def _pivot_candidates(entries: DataFrame) -> DataFrame:
     lane = F.pmod("shingle", F.lit(_PIVOTS))
     pivots = F.array(*(F.max_by("pivot", F.when(lane == number, F.col("n_sets"))) for number in range(_PIVOTS)))
@@ -146,18 +150,23 @@ def _remaining_candidates(entries: DataFrame, index: _Index) -> DataFrame:
     One of the two lies outside the pivot's component, so the pairs within it are never formed. The
     bounds from positions and parity bitmaps are part of the join, and failing pairs never leave it.
     """
-    entries = join_by_hash(entries, index.sets.select("doc_id", "parity"), ["doc_id"])
-    n_tiles = F.ceil(F.col("n_sets") / _TILE)
-    own, every = F.pmod(F.xxhash64("doc_id"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-
-    def side(table: DataFrame, name: str, row: Column, column: Column) -> DataFrame:
-        details = F.struct("doc_id", "size", "place", "component", "is_outsider", "parity")
-        return table.select("shingle", row.alias("row"), column.alias("column"), details.alias(name))
+    n_tiles = {"n_rows": F.ceil(F.count_if("is_outsider") / _TILE), "n_columns": F.ceil(F.count("*") / _TILE)}
+    grids = entries.groupBy("shingle").agg(*(n.alias(name) for name, n in n_tiles.items()), _is_open())
+    tiled = Lookup.of(grids.where("is_open")).join_onto(entries, ["shingle"])
+    entries = settled(join_by_hash(tiled, index.sets.select("doc_id", "parity"), ["doc_id"]))
+
+    def side(table: DataFrame, name: str, own: str, every: str) -> DataFrame:
+        return table.select(
+            "shingle",
+            F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
+            F.struct("doc_id", "size", "place", "component", "is_outsider", "parity").alias(name),
+        )
 
     a, b = F.col("a"), F.col("b")
     both_sizes = a["size"] + b["size"]
     flipped = (F.bit_count(a["parity"][word].bitwiseXOR(b["parity"][word])) for word in range(PARITY_WORDS))
-    left, right = side(entries.where("is_outsider"), "a", own, every), side(entries, "b", every, own)
+    left, right = side(entries.where("is_outsider"), "a", "row", "column"), side(entries, "b", "column", "row")
     met = join_by_hash(left, right, ["shingle", "row", "column"]).where(
         (a["component"] != b["component"])
         & (~b["is_outsider"] | (a["doc_id"] < b["doc_id"]))
