@@ -1,6 +1,7 @@
 """Which slots of a page hold its article, judged by what its site's wrapper has seen in them."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import filterfalse, pairwise
 from typing import NamedTuple
 
@@ -58,11 +59,12 @@ def article_blocks(page: Node, wrapper: Node) -> list[int]:
         return article_blocks(page, page)
     core = marked or _richest_container(places, slots, headlines, learned)
     region, spine = _region(core), {*core.around, core.node}
+    is_foreign = cache(_is_foreign)
 
     def belongs(slot: _Place) -> bool:
         steps = (pair for pair in pairwise(slot.around) if pair[1] not in spine and pair[1] not in region)
         is_reached = slot.node in region or not region.isdisjoint(slot.around)
-        return is_reached and not any(_is_foreign(*(learned.get(node, node) for node in step)) for step in steps)
+        return is_reached and not any(is_foreign(*(learned.get(node, node) for node in step)) for step in steps)
 
     blocks = {block for slot in slots if belongs(slot) for block in slot.node.blocks}
     if blocks and not any(slot.node.blocks[0] in blocks for slot in headlines):

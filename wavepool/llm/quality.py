@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.llm.arrays import GOLDEN, factorize, histograms, look_up, owners_of, sorted_sets, sums
+from wavepool.llm.arrays import GOLDEN, factorize, histograms, owners_of, sorted_sets, sums
 from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
 from wavepool.llm.texts import ALPHANUMERIC, NON_SPACE, CharacterTable, Texts, byte_kinds
 from wavepool.operators.joins import Lookup
@@ -107,7 +107,7 @@ def judge_quality(
         base = _base_statistics(texts)
         repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
         failed = (base["n_words"] < rules.min_words) | repetitive
-        distances, diverges = _compare(texts, block["lang"], references, rules)
+        distances, diverges = _compare(block, references, rules)
         return base | distances | {"base_failed": failed, "kept": ~failed & ~diverges}
 
     return with_block_columns(docs, [whole_text(), F.col("lang").cast("string").alias("lang")], judge, _VERDICTS)
@@ -210,36 +210,32 @@ def _base_statistics(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _compare(
-    texts: Texts, stated: pa.Array, references: dict[str, Reference], rules: QualityRules
-) -> tuple[dict, np.ndarray]:
-    """Each text's reference and distances from it, and whether one of them is too large."""
-    if not references:
-        names = ("reference_lang", "char_distance", "word_distance")
-        return dict.fromkeys(names, [None] * len(stated)), np.zeros(len(stated), bool)
+def _divergences(texts: Texts, reference: Reference, rules: QualityRules) -> np.ndarray:
+    """For each text: the divergence of its characters and of its words, then what chance allows each."""
     codes, bounds = texts.characters()
-    classes = histograms(_CLASSES[codes], bounds, _N_CLASSES)
-    words = texts.lower().words(ALPHANUMERIC)
-    distinct, places = factorize(words.hashes)
-    measured = []
-    for reference in references.values():
-        n_common = len(reference.words)
-        bins = look_up(reference.words, np.arange(n_common), distinct, n_common)[places]
-        common = histograms(bins, words.bounds, n_common + 1)
-        measured.append(
-            jensen_shannon(classes, reference.class_shares, rules.min_expected_count)
-            + jensen_shannon(common, reference.word_shares, rules.min_expected_count)
-        )
-    measured, languages = np.array(measured), pa.array(list(references))
-    nearest = (measured[:, 0] + measured[:, 2]).argmin(axis=0)
-    chosen = pc.coalesce(pc.index_in(stated, languages), nearest).to_numpy()
-    by_class, class_noise, by_word, word_noise = measured[chosen, :, np.arange(len(chosen))].T
+    classes, words = histograms(_CLASSES[codes], bounds, _N_CLASSES), _word_histograms(texts, reference.words)
+    by_class, class_noise = jensen_shannon(classes, reference.class_shares, rules.min_expected_count)
+    by_word, word_noise = jensen_shannon(words, reference.word_shares, rules.min_expected_count)
+    return np.column_stack([by_class, by_word, class_noise, word_noise])
+
+
+def _compare(block: pa.RecordBatch, references: dict[str, Reference], rules: QualityRules) -> tuple[dict, np.ndarray]:
+    """Each text's reference and distances from it, and whether one of them is too large."""
+    languages = pa.array(list(references), pa.string())
+    stated = pc.index_in(block["lang"], languages).fill_null(-1).to_numpy()
+    chosen, nearest = np.full(len(block), -1), np.full((len(block), 4), np.inf)
+    has_text = pc.binary_length(block["text"]).to_numpy() > 0
+    for number, reference in enumerate(references.values()):
+        if len(rows := np.flatnonzero(has_text & np.isin(stated, (number, -1)))):
+            measured = _divergences(Texts.of(block["text"].take(rows)), reference, rules)
+            is_nearer = measured[:, :2].sum(axis=1) < nearest[rows, :2].sum(axis=1)
+            chosen[rows[is_nearer]], nearest[rows[is_nearer]] = number, measured[is_nearer]
+    by_class, by_word, class_noise, word_noise = nearest.T
     diverges = (by_class > rules.max_char_distance**2 + class_noise) | (
         by_word > rules.max_word_distance**2 + word_noise
     )
-    empty = np.diff(bounds) == 0
     return {
-        "reference_lang": languages.take(pa.array(chosen, mask=empty)),
-        "char_distance": pa.array(np.sqrt(by_class), mask=empty),
-        "word_distance": pa.array(np.sqrt(by_word), mask=np.diff(words.bounds) == 0),
+        "reference_lang": languages.take(pa.array(chosen, mask=chosen < 0)),
+        "char_distance": pa.array(np.sqrt(by_class), mask=chosen < 0),
+        "word_distance": pa.array(np.sqrt(by_word), mask=chosen < 0),
     }, diverges

@@ -19,6 +19,7 @@ _DIGIT_BITS = 10
 # Equal texts may be parted only if together they exceed both this share of a shard and any one document.
 _GROUP_SHARE = 0.02
 _SLOT_CELL_ROWS = 256
+_NODE_BYTES, _NODES_PER_TASK = 80, 1000
 
 
 def assign_shards(
@@ -44,7 +45,7 @@ def assign_shards(
     root = {"shard": F.lit(0), "n_leaves": F.lit(n_shards), "bytes_before": F.lit(0).cast("bigint")}
     points = _with_tie_breaks(points, max(largest, _GROUP_SHARE * total / n_shards)).withColumns(root)
     for _ in range((n_shards - 1).bit_length()):
-        points = _split_nodes(checkpoint(points), len(dimensions), total / n_shards)
+        points = _split_nodes(checkpoint(points), len(dimensions), n_shards, total / n_shards)
     return _with_slots(checkpoint(points.select("doc_id", "size", "text_crc32", "shard", "tie_break")))
 
 
@@ -105,7 +106,7 @@ def _key() -> Column:
     return F.shiftleft(F.get("position", "axis"), _TEXT_BITS + _ID_BITS) + F.col("tie_break")
 
 
-def _split_nodes(points: DataFrame, n_axes: int, shard_bytes: float) -> DataFrame:
+def _split_nodes(points: DataFrame, n_axes: int, n_shards: int, shard_bytes: float) -> DataFrame:
     """Grow the tree by a level. A node goes by its first ``shard`` and is to get ``n_leaves`` of them."""
     n_left = F.shiftright("n_leaves", 1)
     widths = F.array(*(F.max(F.col("position")[axis]) - F.min(F.col("position")[axis]) for axis in range(n_axes)))
@@ -123,7 +124,7 @@ def _split_nodes(points: DataFrame, n_axes: int, shard_bytes: float) -> DataFram
         )
     )
     goes_left = F.col("below") + F.col("bytes") / 2 <= F.col("goal")
-    cuts = _weighted_medians(points, nodes).select(
+    cuts = _weighted_medians(points, nodes, n_shards).select(
         "shard",
         "axis",
         (F.col("low") + goes_left.cast("int")).alias("cut"),
@@ -135,10 +136,10 @@ def _split_nodes(points: DataFrame, n_axes: int, shard_bytes: float) -> DataFram
         "n_leaves": F.when(is_right, F.col("n_leaves") - n_left).otherwise(F.greatest(n_left, F.lit(1))),
         "bytes_before": F.when(is_right, F.col("bytes_to_cut")).otherwise(F.col("bytes_before")),
     }
-    return _per_node(points, cuts, "left").withColumns(children).select(points.columns)
+    return _per_node(cuts, n_shards).join_onto(points, ["shard"], "left").withColumns(children).select(points.columns)
 
 
-def _weighted_medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
+def _weighted_medians(points: DataFrame, nodes: DataFrame, n_shards: int) -> DataFrame:
     """For each node the key ``low`` at which its bytes reach the ``goal``, with the bytes ``below`` it.
 
     A pass sums the bytes by one more digit of the key and keeps the bin that holds the goal. Only
@@ -150,7 +151,8 @@ def _weighted_medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
     for shift in range(n_bits - _DIGIT_BITS, -1, -_DIGIT_BITS):
         digits = F.when(F.col("n") > 2**_DIGIT_BITS, F.shiftright("key", shift)).otherwise(F.col("key"))
         bins = (
-            _per_node(points, nodes, "inner")
+            _per_node(nodes, n_shards)
+            .join_onto(points, ["shard"])
             .withColumn("key", _key())
             .where(F.col("key").between(F.col("low"), F.col("high")))
             .groupBy("shard", "axis", "goal", "below", digits.alias("digits"))
@@ -171,9 +173,9 @@ def _weighted_medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes
 
 
-def _per_node(points: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
-    """Join a few numbers for each node. There are at most half as many nodes as shards."""
-    return points.join(F.broadcast(nodes.coalesce(1)), "shard", how)
+def _per_node(nodes: DataFrame, n_shards: int) -> Lookup:
+    """A table with a row for each node. It need not be measured, as there are fewer nodes than shards."""
+    return Lookup(nodes.coalesce(1 + n_shards // _NODES_PER_TASK), n_shards, n_shards * _NODE_BYTES)
 
 
 def _with_slots(points: DataFrame) -> DataFrame:
