@@ -61,6 +61,11 @@ def test_new_texts_are_recognized_and_an_unknown_language_is_rejected(spark, ide
         assert predicted[number].lang_pred in (("ka", "sz") if lang == "ou" else (lang,))
 
 
+def test_neither_a_mix_of_known_languages_nor_one_odd_word_is_rejected(spark, identifier):
+    texts = [f"{prose(100, 1, 'ka')} {prose(n, 2, 'sz')}" for n in range(40, 140, 10)] + ["Ka qxvf."]
+    assert identify_languages(documents(spark, texts), identifier).where("rejected").isEmpty()
+
+
 def test_the_cross_entropy_covers_all_of_a_very_long_text(spark, identifier):
     text = "kato " * 500_000 + "szczem " * 1000
     padded = "   " + text

@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.llm.arrays import factorize, sums
+from wavepool.llm.arrays import bounds_of, factorize, ranges, sums
 from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
 from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, gram_hashes
 from wavepool.llm.texts import CharacterTable, Texts
@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 _GAP = ord(" ")
 _LETTERS = CharacterTable(lambda character: ord(character.lower()[0]) if character.isalpha() else _GAP)
 _STRETCH = 1 << 21
+_PASSAGE, _ODD_WORD_BITS = 64, 150
 _CALIBRATION_FOLDS = 5
 _TEMPERATURES = 2.0 ** np.arange(0, 10, 0.5)
 _PREDICTIONS = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -76,14 +77,14 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """Add ``lang_pred``, its probability ``score``, ``cross_entropy`` and ``rejected`` to each document.
 
     The prediction has the fewest bits per character over the whole text, however long; a tie goes to
-    the first language. ``rejected`` says that even this language fits too badly. A text that is null
+    the first language. ``rejected`` says that no mix of known languages fits. A text that is null
     or has no letter is ``und`` with score 0 and is rejected. If no language was learned, all others
     are ``und`` too but not rejected. Each row stands alone, and columns of these names are replaced.
     """
     names = pa.array([*identifier.languages, UNDETERMINED])
 
     def predict(block: pa.RecordBatch) -> dict:
-        bits, lengths = _surprisal(Texts.of(block["text"]), identifier.models)
+        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), identifier.models)
         blank = lengths == 0
         if not identifier.languages:
             unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None}
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
             "lang_pred": names.take(np.where(blank, len(identifier.languages), best)),
             "score": np.where(blank, 0, _posteriors(bits, identifier.temperature).max(axis=1)),
             "cross_entropy": pa.array(entropy, mask=blank),
-            "rejected": blank | (entropy > identifier.limits[best]),
+            "rejected": blank | (strangeness > identifier.limits[best]),
         }
 
     return with_block_columns(docs, [whole_text()], predict, _PREDICTIONS, _STRETCH)
@@ -111,31 +112,38 @@ def _letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple]:
-    """For each stretch of symbols: its distinct n-grams, the one that ends at each symbol, and the bounds.
+    """For each stretch of symbols: its distinct n-grams, and which of them ends at each symbol.
 
     Gaps stand before the start of a text. Working in stretches bounds the memory for a huge text.
     """
     padding = np.repeat(bounds[:-1], order - 1)
     padded, is_real = np.insert(symbols, padding, _GAP), np.insert(np.ones(len(symbols), bool), padding, False)
-    done = 0
     for start in range(0, len(padded) - order + 1, _STRETCH):
         windows = sliding_window_view(padded[start : start + _STRETCH + order - 1], order)
         real = np.flatnonzero(is_real[start + order - 1 :][: len(windows)])
         distinct, places = factorize(gram_hashes(windows)[real])
         example = np.empty(len(distinct), np.int64)
         example[places] = real
-        yield windows[example], places, (bounds - done).clip(0, len(real))
-        done += len(real)
+        yield windows[example], places
 
 
-def _surprisal(texts: Texts, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text takes under each model, and its number of symbols."""
+def _surprisal(texts: Texts, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bits that each text takes under each model, its number of symbols, and its strangeness.
+
+    That is its bits per symbol if each passage takes the model that suits it best, and one odd word is
+    forgiven. So neither a quotation in another known language nor a name or key makes a text strange.
+    """
     symbols, bounds = _letters(texts)
-    bits = np.zeros((len(bounds) - 1, len(models)))
-    for grams, places, within in _ngrams(symbols, bounds, len(models[0].levels)) if models else ():
+    lengths = np.diff(bounds)
+    n_passages = np.maximum(-(-lengths // _PASSAGE), 1)
+    passages, firsts = np.append(ranges(bounds[:-1], n_passages, _PASSAGE), len(symbols)), bounds_of(n_passages)[:-1]
+    bits, done = np.zeros((len(passages) - 1, len(models))), 0
+    for grams, places in _ngrams(symbols, bounds, len(models[0].levels)) if models else ():
+        within, done = (passages - done).clip(0, len(places)), done + len(places)
         for number, model in enumerate(models):
             bits[:, number] -= sums(np.log2(model.probabilities(grams)).take(places), within, np.float64)
-    return bits, np.diff(bounds)
+    unexplained = np.add.reduceat(bits.min(axis=1, initial=np.inf), firsts) - _ODD_WORD_BITS
+    return np.add.reduceat(bits, firsts), lengths, unexplained / np.maximum(lengths, 1)
 
 
 def _posteriors(bits: np.ndarray, temperature: float) -> np.ndarray:
@@ -158,7 +166,7 @@ def _count_ngrams(sample: DataFrame, training: LanguageTraining) -> pa.Table:
         rows = {"lang": [], "held_out": [], "gram": [], "n": []}
         groups = pa.table(block).group_by(["lang", "held_out"], use_threads=False).aggregate([("text", "list")])
         for language, held_out, texts in zip(groups["lang"], groups["held_out"], groups["text_list"]):
-            for grams, places, _ in _ngrams(*_letters(Texts.of(texts.values)), training.order):
+            for grams, places in _ngrams(*_letters(Texts.of(texts.values)), training.order):
                 rows["lang"] += [language.as_py()] * len(grams)
                 rows["held_out"] += [held_out.as_py()] * len(grams)
                 rows["gram"] += grams.view(f"<U{training.order}").ravel().tolist()
@@ -182,18 +190,18 @@ def _calibrate(
     """Each language's rejection limit, and the temperature that makes the scores most truthful.
 
     A limit lies halfway between what the model's own language and other languages typically cost
-    under it, and higher if that would reject more of its own texts than allowed.
+    under it, or at twice its own cost if that is less. It is raised if it rejects too many of its own texts.
     """
     limits = np.full(len(languages), np.log2(ALPHABET_SIZE))
 
     def measure(block: pa.RecordBatch) -> dict:
-        bits, lengths = _surprisal(Texts.of(block["text"]), models)
-        return {"bits": list(bits), "length": lengths}
+        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), models)
+        return {"bits": list(bits), "length": lengths, "strangeness": strangeness}
 
     measured = (
-        with_block_columns(held_out, [whole_text()], measure, "bits array<double>, length bigint")
+        with_block_columns(held_out, [whole_text()], measure, "bits array<double>, length bigint, strangeness double")
         .where((F.col("length") > 0) & F.col("lang").isin(languages))
-        .select(F.xxhash64("text").alias("draw"), "lang", "bits", "length")
+        .select(F.xxhash64("text").alias("draw"), "lang", "bits", "length", "strangeness")
         .orderBy(F.hash("draw"), "draw", "lang")
         .limit(training.max_calibration_texts)
         .toArrow()
@@ -205,10 +213,12 @@ def _calibrate(
     stated = pc.index_in(measured["lang"], pa.array(languages)).to_numpy()
     recognized = bits.argmin(axis=1) == stated
     for number in range(len(languages)):
-        own, foreign = (entropies[recognized & side, number] for side in (stated == number, stated != number))
-        if len(own) >= training.min_calibration_texts:
-            halfway = (np.median(own) + (np.median(foreign) if len(foreign) else limits[number])) / 2
-            limits[number] = max(halfway, np.quantile(own, 1 - training.false_rejection_rate, method="higher"))
+        own, foreign = recognized & (stated == number), entropies[recognized & (stated != number), number]
+        if own.sum() >= training.min_calibration_texts:
+            usual, strangeness = np.median(entropies[own, number]), measured["strangeness"].to_numpy()[own]
+            margin = min(usual, (np.median(foreign) - usual) / 2) if len(foreign) else usual
+            rare = np.quantile(strangeness, 1 - training.false_rejection_rate, method="higher")
+            limits[number] = max(usual + margin, rare)
 
     def loss(temperature: float) -> float:
         return -np.log(_posteriors(bits, temperature)[np.arange(len(bits)), stated] + 1e-6).sum()
