@@ -5,20 +5,25 @@ or the *role* it plays in its wave (country, weight or id). A wave may have seve
 one question, but has at most one for each role.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.functions.evaluation import computed_once
-from wavepool.functions.search import none_of
+from wavepool.functions.search import any_of, none_of
 from wavepool.keys import VARIABLE, WAVE
 from wavepool.operators.joins import Lookup, join_by_hash
 
 DICTIONARY_COLUMNS = (*VARIABLE, "var_label", "var_pos")
 
 
+def shortlist(dictionary: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """The variables that any search finds, kept so that the steps of a selection share one scan."""
+    return Lookup.of(dictionary.where(any_of(searches)).select(*DICTIONARY_COLUMNS)).table
+
+
 def assign_target(dictionary: DataFrame, *targets: Column) -> DataFrame:
     """One row for each variable and each of the expressions that names a target for it."""
     named = dictionary.select(*DICTIONARY_COLUMNS, F.explode(F.array(*targets)).alias("target_var"))
@@ -61,7 +66,8 @@ def select_variables(
     dictionary: DataFrame, questions: Mapping[str, Column], roles: Mapping[str, Column]
 ) -> DataFrame:
     """Every variable for the named questions, and one per role in the waves that have any."""
-    return with_roles(find_candidates(dictionary, questions), dictionary, roles)
+    listed = shortlist(dictionary, [*questions.values(), *roles.values()])
+    return with_roles(find_candidates(listed, questions), listed, roles)
 
 
 def find_items(
@@ -70,14 +76,16 @@ def find_items(
     """The wanted variables under a name made from each distinct label, unless it is empty or reserved."""
     variables = dictionary.where(wanted).select(*DICTIONARY_COLUMNS)
     names = variables.select("var_label").distinct().withColumn("target_var", computed_once(name))
-    return Lookup.of(drop_technical_vars(names, ["", *reserved]).dropna()).join_onto(variables, ["var_label"])
+    usable = drop_technical_vars(names, ["", *reserved]).dropna()
+    return Lookup.of(join_by_hash(variables, usable, ["var_label"])).table
 
 
 def select_item_battery(
     dictionary: DataFrame, wanted: Column, name: Column, roles: Mapping[str, Column]
 ) -> DataFrame:
     """Like ``select_variables``, for related questions that take their names from their labels."""
-    return with_roles(find_items(dictionary, wanted, name, list(roles)), dictionary, roles)
+    listed = shortlist(dictionary, [wanted, *roles.values()])
+    return with_roles(find_items(listed, wanted, name, list(roles)), listed, roles)
 
 
 def with_roles(found: DataFrame, dictionary: DataFrame, roles: Mapping[str, Column]) -> DataFrame:

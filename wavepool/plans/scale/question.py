@@ -20,6 +20,7 @@ from wavepool.operators.selection import (
     candidates_per_wave,
     drop_technical_vars,
     select_variables,
+    shortlist,
     split_ballot_variables,
 )
 from wavepool.sources.label_rules import LabelRules, read_label_rules
@@ -57,8 +58,9 @@ class ScaleQuestion:
 
     def candidates(self, dictionary: DataFrame) -> DataFrame:
         """The variables that competed for the question and for each role in those waves."""
-        asked = dictionary.where(self.questions[TARGET])
-        return candidates_per_wave(dictionary, asked, self.questions | self.roles)
+        searches = self.questions | self.roles
+        listed = shortlist(dictionary, searches.values())
+        return candidates_per_wave(listed, listed.where(self.questions[TARGET]), searches)
 
     def crosswalk(self, selected: DataFrame, selection: Lookup, labels: DataFrame) -> DataFrame:
         """The filled crosswalk of the question and the country; ids and weights have none.
