@@ -1,8 +1,8 @@
 """The wave list: one checked row per wave, its dates, and joining it to other tables."""
 
+import json
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from wavepool.operators.joins import Lookup
 from wavepool.operators.validation import require_one_row_per
 
 MAX_LITERAL_WAVES = 20_000
+_MAX_LISTED_ROWS = 1_000_000
 
 
 def filter_waves(
@@ -35,13 +36,12 @@ def skip_unwanted(table: DataFrame, wanted: Lookup, keys: Sequence[str]) -> Data
     """A scan with a literal filter for each text key, which all rows that match the lookup pass.
 
     Spark skips partitions and Parquet row groups by such filters. A key with too many values gets
-    none, so the exact join has to follow in any case.
+    none, nor do those of a large lookup, so the exact join has to follow in any case.
     """
-    lists = (
-        wanted.table.select(key).distinct().limit(MAX_LITERAL_WAVES + 1).agg(F.lit(key), F.collect_list(key))
-        for key in keys
-    )
-    for key, values in reduce(DataFrame.union, lists).collect():
+    if wanted.n_rows > _MAX_LISTED_ROWS:
+        return table
+    (listed,) = wanted.table.agg(*(F.to_json(F.collect_set(key)) for key in keys)).collect()
+    for key, values in zip(keys, map(json.loads, listed)):
         if len(values) <= MAX_LITERAL_WAVES:
             # One parsed expression is built far sooner than thousands of literals one by one.
             table = table.where(f"{key} IN ({', '.join(map(_literal, sorted(values))) or 'NULL'})")
