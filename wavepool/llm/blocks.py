@@ -113,11 +113,16 @@ def settled(table: DataFrame) -> DataFrame:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], sized_by: str | int, size: int) -> Iterator[pa.RecordBatch]:
+    # Once it has freed an array this large, the C allocator stops handing smaller ones back to the system.
+    np.empty(31 << 20, np.uint8)
     for batch in batches:
         number = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(number, prepend=-1))
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch[start:end]
+    # The worker lives on after its task, and would keep all that memory from the executor's later stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

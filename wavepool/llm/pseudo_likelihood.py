@@ -55,14 +55,14 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
     n_spellings: np.ndarray
 
-    def windows(self, words: Words, radius: int) -> np.ndarray:
-        """The ids of every token and of its neighbours within its text."""
+    def windows(self, words: Words, radius: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The ids of every token, or of the chosen ones, and of its neighbours within its text."""
         known = pc.index_in(words.hashes.view(np.int64), self.frequent).fill_null(-1).to_numpy()
         ids = np.where(known >= 0, _N_LENGTHS + known, np.minimum(words.lengths, _N_LENGTHS) - 1)
         starts = np.arange(len(ids)) + radius * owners_of(words.bounds)
         padded = np.full(len(ids) + radius * (len(words.bounds) + 1) + 1, len(self.counts), _ID_TYPE)
         padded[starts + radius] = ids
-        return sliding_window_view(padded, 2 * radius + 1)[starts]
+        return sliding_window_view(padded, 2 * radius + 1)[starts[chosen]]
 
 
 class MaskedModel(NamedTuple):
@@ -77,7 +77,7 @@ def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(
 
     Documents are dealt to rounds and workers by a hash of ``doc_id`` and ``text``. In a round, each
     worker trains a copy of the network and the copies are averaged. A larger corpus gets more workers,
-    not longer tasks, and the result does not depend on how the input is partitioned.
+    not busier ones, and the result does not depend on how the input is partitioned.
     """
     if _N_LENGTHS + training.vocabulary_size > np.iinfo(_ID_TYPE).max:
         raise ValueError("the vocabulary is too large for 16-bit token ids")
@@ -141,7 +141,7 @@ def _masked_windows(docs: DataFrame, vocabulary: Vocabulary, training: MaskedTra
         words = Texts.of(block["text"]).words(_TOKENS)
         seeds = np.repeat(block["draw"].to_numpy(), np.diff(words.bounds)) + words.places()
         masked = np.flatnonzero(mix(seeds.view(np.uint64)) <= training.mask_share * 2**64)
-        windows = vocabulary.windows(words, training.radius)[masked]
+        windows = vocabulary.windows(words, training.radius, masked)
         bounds = np.searchsorted(masked, words.bounds) * windows.shape[1]
         return {"draw": block["draw"], "windows": as_binary(windows.ravel(), bounds)}
 
@@ -169,7 +169,8 @@ def _train_round(
 
     schema = "member bigint, n bigint, values binary"
     dealt = examples.withColumn("team", F.pmod("draw", F.lit(n_workers)))
-    copies = map_groups(dealt, "team", ["draw"], train, schema, n_tasks=2 * n_workers)
+    n_tasks = min(2 * n_workers, int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = map_groups(dealt, "team", ["draw"], train, schema, n_tasks)
     while n_workers > 1:
         n_workers = -(-n_workers // _MODELS_PER_AVERAGE)
         dealt = copies.withColumn("team", F.col("member") % n_workers)

@@ -1,7 +1,10 @@
 """A small neural network that predicts a token from the tokens on both sides of it."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
+from math import prod
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +19,9 @@ class Weights(NamedTuple):
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
-    classes: np.ndarray
-    class_bias: np.ndarray
-    tokens: np.ndarray
-    token_bias: np.ndarray
+    # A row for each token, and then one for each class.
+    outputs: np.ndarray
+    output_bias: np.ndarray
 
 
 class WindowNetwork(NamedTuple):
@@ -45,32 +47,34 @@ class WindowNetwork(NamedTuple):
         mass = np.cumsum(np.sqrt(counts))
         cuts = np.searchsorted(mass, mass[-1] * np.arange(_N_CLASSES) / _N_CLASSES)
         network = cls(radius, embedding_size, hidden_size, np.unique([*cuts, len(counts)]), np.empty(0))
-        network = network._replace(values=np.zeros(sum(map(np.prod, network._shapes())), np.float32))
+        network = network._replace(values=np.zeros(sum(map(prod, network._shapes())), np.float32))
         weights, random = network.parts(network.values), np.random.default_rng(0)
         weights.embeddings[:] = random.normal(0, 0.1, weights.embeddings.shape)
         weights.hidden[:] = random.normal(0, len(weights.hidden) ** -0.5, weights.hidden.shape)
-        weights.class_bias[:, 0] = np.log(np.add.reduceat(counts, network.class_bounds[:-1]))
-        weights.token_bias[:, 0] = np.log(counts)
+        weights.output_bias[:, 0] = np.log([*counts, *np.add.reduceat(counts, network.class_bounds[:-1])])
         return network
 
     def parts(self, values: np.ndarray) -> Weights:
         """A flat vector, seen as the network's matrices."""
         shapes = self._shapes()
-        pieces = np.split(values, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
-        return Weights(*(piece.reshape(shape) for piece, shape in zip(pieces, shapes)))
+        spans = pairwise(accumulate(map(prod, shapes), initial=0))
+        return Weights(*(values[start:end].reshape(shape) for (start, end), shape in zip(spans, shapes)))
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each masked token's probability."""
         weights, result = self.parts(self.values), np.zeros(len(windows))
         order = np.argsort(windows[:, self.radius], kind="stable")
+        # With fixed weights, what each token adds to the hidden layer from each place is a table.
+        tables = weights.embeddings @ weights.hidden.reshape(2 * self.radius, self.embedding_size, -1)
+        tables[0] += weights.hidden_bias
         for start in range(0, len(order), _ROWS_AT_ONCE):
             chosen = order[start : start + _ROWS_AT_ONCE]
             batch, total = windows.take(chosen, axis=0), np.zeros(len(chosen))
-            hidden = self._forward(weights, batch)[-1]
-            for rows, matrix, bias, wanted in self._choices(weights, batch):
-                logits = _logits(matrix, bias, hidden[rows])
-                total[rows] += logits[wanted, np.arange(len(wanted))]
-                total[rows] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            neighbours = np.delete(batch, self.radius, axis=1).T
+            hidden = _rectified(reduce(iadd, (table.take(ids, axis=0) for table, ids in zip(tables, neighbours))))
+            for rows, options, wanted in self._choices(batch):
+                logits = _logits(weights, options, hidden[rows])
+                total[rows] += logits.take(wanted) - np.log(np.exp(logits, out=logits).sum(axis=0))
             result[chosen] = total
         return result
 
@@ -79,16 +83,17 @@ class WindowNetwork(NamedTuple):
         batch = windows[np.argsort(windows[:, self.radius], kind="stable")]
         gradient = np.zeros_like(self.values)
         weights, slopes = self.parts(self.values), self.parts(gradient)
-        neighbours, inputs, hidden = self._forward(weights, batch)
+        neighbours = np.delete(batch, self.radius, axis=1).astype(np.intp)
+        inputs = weights.embeddings.take(neighbours, axis=0).reshape(len(batch), -1)
+        hidden = _rectified(inputs @ weights.hidden + weights.hidden_bias)
         by_hidden = np.zeros_like(hidden)
-        choices = zip(self._choices(weights, batch), self._choices(slopes, batch))
-        for (rows, matrix, bias, wanted), (_, by_matrix, by_bias, _) in choices:
-            errors = np.exp(_logits(matrix, bias, hidden[rows]))
+        for rows, options, wanted in self._choices(batch):
+            errors = np.exp(_logits(weights, options, hidden[rows]))
             errors /= errors.sum(axis=0)
-            errors[wanted, np.arange(len(wanted))] -= 1
-            by_matrix += errors @ hidden[rows]
-            by_bias += errors.sum(axis=1, keepdims=True)
-            by_hidden[rows] += errors.T @ matrix
+            errors.ravel()[wanted] -= 1
+            np.matmul(errors, hidden[rows], out=slopes.outputs[options])
+            errors.sum(axis=1, keepdims=True, out=slopes.output_bias[options])
+            by_hidden[rows] += errors.T @ weights.outputs[options]
         by_hidden *= hidden > 0
         slopes.hidden[:], slopes.hidden_bias[:] = inputs.T @ by_hidden, by_hidden.sum(axis=0)
         cells = neighbours.reshape(-1, 1) * self.embedding_size + np.arange(self.embedding_size)
@@ -111,29 +116,28 @@ class WindowNetwork(NamedTuple):
     def _shapes(self) -> list[tuple[int, ...]]:
         n_tokens, n_classes, width = int(self.class_bounds[-1]), len(self.class_bounds) - 1, self.hidden_size
         inputs = [(n_tokens + 1, self.embedding_size), (2 * self.radius * self.embedding_size, width), (width,)]
-        return [*inputs, (n_classes, width), (n_classes, 1), (n_tokens, width), (n_tokens, 1)]
+        return [*inputs, (n_tokens + n_classes, width), (n_tokens + n_classes, 1)]
 
-    def _forward(self, weights: Weights, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        neighbours = np.delete(batch, self.radius, axis=1).astype(np.intp)
-        inputs = weights.embeddings.take(neighbours, axis=0).reshape(len(batch), -1)
-        hidden = inputs @ weights.hidden
-        hidden += weights.hidden_bias
-        return neighbours, inputs, np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-
-    def _choices(self, weights: Weights, batch: np.ndarray) -> Iterator[tuple]:
-        """Each softmax for windows sorted by token: its rows, weights, biases and right answers."""
-        tokens = batch[:, self.radius].astype(np.intp)
+    def _choices(self, batch: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Each softmax for windows sorted by token: its windows, its outputs, and the right cells of its logits."""
+        tokens, numbers = batch[:, self.radius].astype(np.intp), np.arange(len(batch))
         edges = np.searchsorted(tokens, self.class_bounds)
-        yield slice(None), weights.classes, weights.class_bias, np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        sizes = np.diff(edges)
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        yield slice(None), slice(self.class_bounds[-1], None), classes * len(batch) + numbers
+        cells = (tokens - self.class_bounds[classes]) * sizes[classes] + numbers - edges[classes]
         for (start, end), (first, last) in zip(pairwise(edges.tolist()), pairwise(self.class_bounds.tolist())):
             if start < end and last - first > 1:
-                members = slice(first, last)
-                yield slice(start, end), weights.tokens[members], weights.token_bias[members], tokens[start:end] - first
+                yield slice(start, end), slice(first, last), cells[start:end]
+
+
+def _rectified(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, np.zeros_like(values), out=values)
 
 
-def _logits(matrix: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+def _logits(weights: Weights, options: slice, hidden: np.ndarray) -> np.ndarray:
     """A column for each row of ``hidden``, shifted so that its largest value is 0."""
-    logits = matrix @ hidden.T
-    logits += bias
+    logits = weights.outputs[options] @ hidden.T
+    logits += weights.output_bias[options]
     logits -= logits.max(axis=0)
     return logits
