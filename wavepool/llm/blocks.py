@@ -14,8 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wavepool.runtime import checkpoint_with_totals, map_batches, ship_with_tasks
+from wavepool.session import set_if_unset
 
 BLOCK_BYTES = 1 << 20
+# A batch is held several times over, outside the JVM's heap and in Python, and Spark's own are 64 MB.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _ROWS_PER_PARTITION = 200_000
 
 BlockFunction = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
@@ -46,6 +49,7 @@ def map_blocks(
         for block in _blocks(batches, sized_by, size):
             yield _batch(function(block), arrow_schema)
 
+    set_if_unset(table.sparkSession, _BATCH_SETTINGS)
     return map_batches(table, run, schema)
 
 
@@ -62,6 +66,7 @@ def with_block_columns(
         for block in _blocks(map(pa.RecordBatch.from_struct_array, structs), 0, size):
             yield _batch(function(block), arrow_schema).to_struct_array()
 
+    set_if_unset(table.sparkSession, _BATCH_SETTINGS)
     ship_with_tasks()
     computed, name = F.arrow_udf(run, StructType.fromDDL(schema))(F.struct(*inputs)), f"_{uuid.uuid4().hex}"
     # Behind a generator, a later filter cannot make Spark call the function a second time.
@@ -113,8 +118,6 @@ def settled(table: DataFrame) -> DataFrame:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], sized_by: str | int, size: int) -> Iterator[pa.RecordBatch]:
-    # Once it has freed an array this large, the C allocator stops handing smaller ones back to the system.
-    np.empty(31 << 20, np.uint8)
     for batch in batches:
         number = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(number, prepend=-1))

@@ -14,8 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wavepool.llm.arrays import as_binary, bounds_of, from_binary, ranges, sums
 from wavepool.llm.texts import CharacterTable, Texts, byte_kinds
 
-# Each distinct pre-token of a block is merged once, so large blocks pay.
-BLOCK_BYTES = 8 << 20
+# Each distinct pre-token of a block is merged once, so large blocks pay, but take 30 times their size.
+BLOCK_BYTES = 5 << 20
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # The endings that byte-level pre-tokenization splits off together with their apostrophe.

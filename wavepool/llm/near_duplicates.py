@@ -152,7 +152,7 @@ def _remaining_candidates(entries: DataFrame, index: _Index) -> DataFrame:
     """
     n_tiles = {"n_rows": F.ceil(F.count_if("is_outsider") / _TILE), "n_columns": F.ceil(F.count("*") / _TILE)}
     grids = entries.groupBy("shingle").agg(*(n.alias(name) for name, n in n_tiles.items()), _is_open())
-    tiled = Lookup.of(grids.where("is_open")).join_onto(entries, ["shingle"])
+    tiled = join_by_hash(entries, grids.where("is_open"), ["shingle"])
     entries = settled(join_by_hash(tiled, index.sets.select("doc_id", "parity"), ["doc_id"]))
 
     def side(table: DataFrame, name: str, own: str, every: str) -> DataFrame:

@@ -62,6 +62,7 @@ class WindowNetwork(NamedTuple):
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each masked token's probability."""
+        _reuse_memory()
         weights, result = self.parts(self.values), np.zeros(len(windows))
         order = np.argsort(windows[:, self.radius], kind="stable")
         # With fixed weights, what each token adds to the hidden layer from each place is a table.
@@ -102,6 +103,7 @@ class WindowNetwork(NamedTuple):
 
     def trained(self, windows: np.ndarray, batch_size: int, learning_rate: float) -> "WindowNetwork":
         """The network after one pass of AdaGrad over the windows, in a fixed random order."""
+        _reuse_memory()
         network = self._replace(values=self.values.copy())
         squares = np.full_like(self.values, 1e-5)
         shuffled = windows[np.random.default_rng(0).permutation(len(windows))]
@@ -131,6 +133,11 @@ class WindowNetwork(NamedTuple):
                 yield slice(start, end), slice(first, last), cells[start:end]
 
 
+def _reuse_memory() -> None:
+    """Once it has freed an array this large, the C allocator stops handing smaller ones back to the system."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _rectified(values: np.ndarray) -> np.ndarray:
     return np.maximum(values, np.zeros_like(values), out=values)
 
