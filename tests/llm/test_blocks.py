@@ -1,5 +1,6 @@
 """Texts as arrays, and array code over Spark tables."""
 
+import pickle
 import re
 
 import numpy as np
@@ -9,9 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, with_clutter
+from wavepool.llm.arrays import GOLDEN, KeyIndex
 from wavepool.llm.blocks import map_groups, whole_text, with_block_columns
 from wavepool.llm.texts import NON_SPACE, Texts
 
+# Any keys, and such that all hash to the first or the last slot of an index.
+KEYS = st.integers(0, 2**64 - 1) | st.integers(-20, 20).map(lambda n: n * pow(int(GOLDEN), -1, 2**64) % 2**64)
+
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab \n\x00é😀", max_size=40), min_size=1))
@@ -23,6 +28,15 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert len(set(zip(flat, found.hashes))) == len(set(flat)) == len(set(found.hashes))
 
 
+@settings(deadline=None)
+@given(st.lists(KEYS, unique=True), st.lists(KEYS))
+def test_an_index_finds_its_keys_and_no_others(keys, others):
+    index = pickle.loads(pickle.dumps(KeyIndex(np.array(keys, np.uint64))))
+    expected = [keys.index(key) if key in keys else len(keys) for key in keys + others]
+    assert index[np.array(keys + others, np.uint64)].tolist() == expected
+    assert index.as_dict() == {key: keys.index(key) for key in keys}
+
+
 def test_blocks_are_bounded_and_a_filter_does_not_repeat_the_work(spark):
     def measure(block):
         return {"block_bytes": [len(Texts.of(block["text"]).data)] * len(block)}

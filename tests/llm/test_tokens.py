@@ -1,6 +1,7 @@
 """Byte-level BPE and token counts, held to the ``tokenizers`` library."""
 
 import json
+import random
 from itertools import pairwise
 
 import pyarrow as pa
@@ -40,6 +41,13 @@ def test_every_short_combination_of_tricky_parts(tokenizer, library_ids):
     assert encode(tokenizer, texts) == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "0123456789", "-=*.", " \n", "漢字かなé"])
+def test_pre_tokens_of_any_length_are_merged_as_the_library_does(tokenizer, library_ids, alphabet):
+    draw = random.Random(alphabet)
+    texts = ["".join(draw.choices(alphabet, k=length)) for length in (*range(1, 200), 1000, 20_001)]
+    assert encode(tokenizer, texts) == list(map(library_ids, texts))
+
+
 def test_a_vocabulary_string_that_the_merges_take_apart_is_no_whole_token(tmp_path):
     tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "bc", "ab", "abc"]
     library = Tokenizer(models.BPE({t: n for n, t in enumerate(tokens)}, [("b", "c"), ("a", "b"), ("ab", "c")]))

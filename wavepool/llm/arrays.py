@@ -76,6 +76,52 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -
     return np.where(keys[places] == wanted, values[places], default)
 
 
+class KeyIndex:
+    """A hash table of distinct 64-bit keys, for many lookups. Arrow would build its own anew for each."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.append(keys.view(np.uint64), np.uint64(0))
+        n_bits = (8 * len(keys) + 1).bit_length()
+        self._shift = np.uint64(64 - n_bits)
+        homes, ranks = self._homes(self._keys[:-1]), np.arange(len(keys))
+        order = np.argsort(homes, kind="stable")
+        # Linear probing: each key takes the first free slot from its home on, and the last slot stays free.
+        slots = np.maximum.accumulate(homes[order] - ranks) + ranks
+        self._places = np.full(slots.max(initial=1 << n_bits) + 2, len(keys), np.min_scalar_type(len(keys)))
+        self._places[slots] = order
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted key among the keys, or the number of keys if it is not one of them."""
+        wanted = wanted.view(np.uint64)
+        slots = self._homes(wanted)
+        places, is_other = self._probe(slots, wanted)
+        pending = np.flatnonzero(is_other)
+        while len(pending):
+            slots[pending] += 1
+            places[pending], is_other = self._probe(slots[pending], wanted[pending])
+            pending = pending[is_other]
+        return places.astype(np.int32)
+
+    def as_dict(self) -> dict[int, int]:
+        """The place of every key, for looking them up one at a time."""
+        return {key: place for place, key in enumerate(self._keys[:-1].tolist())}
+
+    def _homes(self, keys: np.ndarray) -> np.ndarray:
+        hashes = keys * GOLDEN
+        hashes >>= self._shift
+        return hashes.view(np.int64)
+
+    def _probe(self, slots: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = self._places.take(slots)
+        return places, (places < len(self)) & (self._keys.take(places) != wanted)
+
+    def __reduce__(self):
+        return type(self), (self._keys[:-1],)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The lists as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

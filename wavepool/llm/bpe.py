@@ -2,20 +2,21 @@
 
 import json
 import re
+from array import array
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wavepool.llm.arrays import as_binary, bounds_of, from_binary, ranges, sums
+from wavepool.llm.arrays import KeyIndex, as_binary, bounds_of, from_binary, ranges, sums
 from wavepool.llm.texts import CharacterTable, Texts, byte_kinds
 
-# Each distinct pre-token of a block is merged once, so large blocks pay, but take 30 times their size.
-BLOCK_BYTES = 5 << 20
+# Each distinct pre-token of a block is merged once, so large blocks pay, but take 20 times their size.
+BLOCK_BYTES = 2 << 20
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # The endings that byte-level pre-tokenization splits off together with their apostrophe.
@@ -24,9 +25,8 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SPELLING = {byte: 256 + number for number, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
-_NO_MERGE = 1 << 24
 # Longer pre-tokens are too few to gain from being merged side by side.
-_LONGEST_IN_BULK = 64
+_LONGEST_IN_BULK = 96
 
 
 class ByteBpe:
@@ -38,9 +38,7 @@ class ByteBpe:
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_bytes()
-        self._library = None
-        definition = json.loads(self._definition)
+        definition = json.loads(Path(path).read_bytes())
         _require_plain_byte_level(definition, path)
         vocabulary = definition["model"]["vocab"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
@@ -48,7 +46,8 @@ class ByteBpe:
         self.n_ids = max([*vocabulary.values(), *special.values()]) + 1
         self._special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) or b"(?!)")
         self._byte_ids = np.array([vocabulary[chr(byte).translate(_SPELLING)] for byte in range(256)], np.int32)
-        self._pairs = pa.array([vocabulary[a] * self.n_ids + vocabulary[b] for a, b in merges], pa.int64())
+        self._pairs = KeyIndex(np.array([vocabulary[a] * self.n_ids + vocabulary[b] for a, b in merges], np.int64))
+        self._rank_of = None
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int32)
         self._byte_ranks = self._ranks(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
@@ -90,8 +89,8 @@ class ByteBpe:
         return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges, texts.bounds)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) * self.n_ids + right
-        return pc.index_in(pairs, self._pairs).fill_null(_NO_MERGE).to_numpy()
+        """The number of the merge that joins each pair of ids, or the number of merges if none does."""
+        return self._pairs[left.astype(np.int64) * self.n_ids + right]
 
     def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and how many each has.
@@ -102,9 +101,9 @@ class ByteBpe:
         data, bounds = from_binary(pieces)
         lengths, result = np.diff(bounds), np.full(len(data), -1, np.int32)
         for number in np.flatnonzero(lengths > _LONGEST_IN_BULK):
-            ids = self._merge_alone(pieces[number].as_py())
+            ids = self._merge_alone(data[bounds[number] : bounds[number + 1]])
             result[bounds[number] :][: len(ids)] = ids
-        longest = lengths[lengths <= _LONGEST_IN_BULK].max(initial=1)
+        longest, no_merge = lengths[lengths <= _LONGEST_IN_BULK].max(initial=1), len(self._pairs) * _LONGEST_IN_BULK
         starts, ids, ranks = bounds[:0], np.empty((longest, 0), np.int32), np.empty((longest - 1, 0), np.int32)
         for length in range(longest, 0, -1):
             rows, joining = np.arange(length, dtype=np.int32)[:, None], bounds[:-1][lengths == length]
@@ -112,8 +111,8 @@ class ByteBpe:
             starts = np.concatenate([starts, joining])
             ids = np.hstack([ids, self._byte_ids.take(fresh)])
             ranks = np.hstack([ranks, self._byte_ranks.take(fresh[:-1] * 256 + fresh[1:])])
-            best = (ranks * _LONGEST_IN_BULK + rows[:-1]).min(axis=0, initial=_NO_MERGE * _LONGEST_IN_BULK)
-            is_done = best == _NO_MERGE * _LONGEST_IN_BULK
+            best = (ranks * _LONGEST_IN_BULK + rows[:-1]).min(axis=0, initial=no_merge)
+            is_done = best == no_merge
             result[starts[is_done] + rows] = ids.compress(is_done, axis=1)
             going = np.flatnonzero(~is_done)
             starts, (rank, place) = starts[going], np.divmod(best[going], _LONGEST_IN_BULK)
@@ -137,12 +136,33 @@ class ByteBpe:
         ranks.put(beside, self._ranks(ids.take(beside), ids.take(beside + width)))
         return ids, ranks
 
-    def _merge_alone(self, piece: bytes) -> list[int]:
-        self._library = self._library or Tokenizer.from_buffer(self._definition)
-        return [token.id for token in self._library.model.tokenize(piece.decode("latin-1").translate(_SPELLING))]
+    def _merge_alone(self, piece: np.ndarray) -> list[int]:
+        """The ids of one long piece. Its symbols are a linked list, and its pairs wait in a queue by rank."""
+        rank_of = self._rank_of = self._rank_of or self._pairs.as_dict()
+        # What stands beyond both ends and for a symbol that was merged away. Any pair with it is negative.
+        size, gone = len(piece), -(self.n_ids**2)
+        ids = array("q", [*self._byte_ids.take(piece).tolist(), gone])
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+        after.append(size)
+
+        def rank_at(place: int) -> int | None:
+            return rank_of.get(ids[place] * self.n_ids + ids[after[place]])
+
+        queue = sorted(rank * size + place for place in range(size) if (rank := rank_at(place)) is not None)
+        while queue:
+            rank, place = divmod(heappop(queue), size)
+            if rank != rank_at(place):
+                continue
+            second = after[place]
+            ids[place], ids[second] = self._merged_ids[rank], gone
+            after[place], before[after[second]] = after[second], place
+            for changed in (before[place], place):
+                if (rank := rank_at(changed)) is not None:
+                    heappush(queue, rank * size + changed)
+        return [number for number in ids if number != gone]
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_library": None}
+        return vars(self) | {"_rank_of": None}
 
 
 def _require_plain_byte_level(definition: dict, path: str) -> None:
