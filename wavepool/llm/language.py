@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 _GAP = ord(" ")
 _LETTERS = CharacterTable(lambda character: ord(character.lower()[0]) if character.isalpha() else _GAP)
-_STRETCH = 1 << 21
+_STRETCH = 1 << 20
 _PASSAGE, _ODD_WORD_BITS = 64, 150
 _CALIBRATION_FOLDS = 5
 _TEMPERATURES = 2.0 ** np.arange(0, 10, 0.5)
