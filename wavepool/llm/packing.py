@@ -17,8 +17,9 @@ from wavepool.runtime import stored
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary, terms binary, counts binary"
-_PIECES = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary, sequence_id bigint, offset bigint"
+_SPAN = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary"
+_CHUNKS = f"{_SPAN}, tail_ids binary, terms binary, counts binary"
+_PIECES = f"{_SPAN}, sequence_id bigint, offset bigint"
 _TERM_BLOCK_BYTES = 4 << 20
 
 
@@ -47,12 +48,13 @@ def pack_documents(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packi
     A null or empty text is the separator alone. Ties go to the smaller ``doc_id``. A repeated row is
     packed each time, rows without an id are left out, and other columns are ignored.
     """
-    chunks = _chunks(identified(docs), tokenizer, packing)
+    n_terms = max(tokenizer.n_ids, packing.separator_id + 1)
+    chunks = _chunks(identified(docs), tokenizer, n_terms, packing)
     # Once stored, these numbers no longer change when a task is run again.
     chunks = stored(chunks.withColumn("sequence_id", F.monotonically_increasing_id()))
     is_last = F.col("start") + packing.window >= F.col("doc_tokens")
-    tails = chunks.where(is_last)
-    statistics = _corpus_statistics(tails, max(tokenizer.n_ids, packing.separator_id + 1), packing)
+    tails = chunks.where(is_last).drop("token_ids")
+    statistics = _corpus_statistics(tails, n_terms, packing)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> dict:
         return _pack_shard(pa.concat_batches(list(batches)), statistics, packing)
@@ -77,8 +79,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _chunks(texts: DataFrame, tokenizer: ByteBpe, packing: Packing) -> DataFrame:
-    """Each document's ids in chunks of one window. The last carries the term counts of the whole text."""
+def _chunks(texts: DataFrame, tokenizer: ByteBpe, n_terms: int, packing: Packing) -> DataFrame:
+    """Each document's ids in chunks of one window. The last carries the term counts of the whole text.
+
+    Only that one is shuffled, so it has its ids as ``tail_ids``, in the narrowest type that holds them.
+    """
 
     def cut(block: pa.RecordBatch) -> dict:
         ids, bounds = tokenizer.encode(Texts.of(block["text"]))
@@ -89,28 +94,37 @@ def _chunks(texts: DataFrame, tokenizer: ByteBpe, packing: Packing) -> DataFrame
         firsts, chunk_bounds = ranges(bounds[:-1], n_chunks, packing.window), bounds_of(n_chunks)
         doc = owners_of(chunk_bounds)
         terms, counts, term_bounds = sorted_sets(ids, bounds)
-        term_bounds = term_bounds[np.append(doc, len(lengths))]
+        terms = terms.astype(_term_type(n_terms))
+        rows, sizes = np.append(doc, len(lengths)), np.diff(firsts, append=len(ids))
+        is_last = np.diff(rows) > 0
+        in_tail = np.repeat(is_last, sizes)
         return {
             "doc_id": block["doc_id"].take(doc),
             "start": firsts - bounds[doc],
             "doc_tokens": lengths[doc],
-            "token_ids": as_binary(ids, np.append(firsts, len(ids))),
-            "terms": as_binary(terms, term_bounds),
-            "counts": as_binary(counts.astype(ID_TYPE), term_bounds),
+            "token_ids": as_binary(ids[~in_tail], bounds_of(sizes * ~is_last)),
+            "tail_ids": as_binary(ids[in_tail].astype(terms.dtype), bounds_of(sizes * is_last)),
+            "terms": as_binary(terms, term_bounds[rows]),
+            "counts": as_binary(counts.astype(ID_TYPE), term_bounds[rows]),
         }
 
     return map_blocks(texts, cut, _CHUNKS, size=BLOCK_BYTES)
 
 
-def _term_counts(rows: pa.RecordBatch) -> TermCounts:
-    return TermCounts(from_binary(rows["terms"], ID_TYPE)[0], *from_binary(rows["counts"], ID_TYPE))
+def _term_type(n_terms: int) -> np.dtype:
+    return np.min_scalar_type(n_terms - 1).newbyteorder("<")
+
+
+def _term_counts(rows: pa.RecordBatch, statistics: CorpusStatistics) -> TermCounts:
+    terms = from_binary(rows["terms"], _term_type(len(statistics.idf)))[0]
+    return TermCounts(terms.astype(np.intp), *from_binary(rows["counts"], ID_TYPE))
 
 
 def _corpus_statistics(tails: DataFrame, n_terms: int, packing: Packing) -> CorpusStatistics:
     """Exact statistics of all documents; the tokenizer's vocabulary bounds their size."""
 
     def count(block: pa.RecordBatch) -> dict:
-        n_docs = np.bincount(from_binary(block["terms"], ID_TYPE)[0])
+        n_docs = np.bincount(from_binary(block["terms"], _term_type(n_terms))[0])
         return {"term": np.flatnonzero(n_docs), "n": n_docs[n_docs > 0]}
 
     by_block = map_blocks(tails.select("terms"), count, "term bigint, n bigint", "terms", _TERM_BLOCK_BYTES)
@@ -129,7 +143,8 @@ def _with_shards(tails: DataFrame, statistics: CorpusStatistics, packing: Packin
     """Line the documents up by key term and cut the line into shards, so that a hot term gets many."""
 
     def count(block: pa.RecordBatch) -> dict:
-        return dict(zip(("term", "n"), np.unique(statistics.key_terms(_term_counts(block)), return_counts=True)))
+        terms = statistics.key_terms(_term_counts(block, statistics))
+        return dict(zip(("term", "n"), np.unique(terms, return_counts=True)))
 
     vectors = tails.select("terms", "counts")
     by_block = map_blocks(vectors, count, "term bigint, n bigint", "terms", _TERM_BLOCK_BYTES)
@@ -137,7 +152,7 @@ def _with_shards(tails: DataFrame, statistics: CorpusStatistics, packing: Packin
     firsts = bounds_of(n_docs)
 
     def place(block: pa.RecordBatch) -> dict:
-        terms = statistics.key_terms(_term_counts(block))
+        terms = statistics.key_terms(_term_counts(block, statistics))
         draws = mix(block["doc_id"].to_numpy().view(np.uint64)).view(np.int64)
         return {"shard": (firsts[terms] + draws % n_docs[terms]) // packing.docs_per_shard}
 
@@ -167,9 +182,10 @@ def _retrieval_order(index: InvertedIndex, lengths: list[int], packing: Packing)
 
 
 def _pack_shard(tails: pa.RecordBatch, statistics: CorpusStatistics, packing: Packing) -> dict:
-    lengths = np.diff(from_binary(tails["token_ids"], ID_TYPE)[1])
-    order = _retrieval_order(InvertedIndex(_term_counts(tails), statistics), lengths.tolist(), packing)
-    ids, bounds = from_binary(tails["token_ids"].take(order), ID_TYPE)
+    term_type = _term_type(len(statistics.idf))
+    lengths = np.diff(from_binary(tails["tail_ids"], term_type)[1])
+    order = _retrieval_order(InvertedIndex(_term_counts(tails, statistics), statistics), lengths.tolist(), packing)
+    ids, bounds = from_binary(tails["tail_ids"].take(order), term_type)
     cuts = np.union1d(bounds, np.arange(0, len(ids), packing.window))
     rank = np.searchsorted(bounds, cuts[:-1], "right") - 1
     sequence, offset = np.divmod(cuts[:-1], packing.window)
@@ -177,7 +193,7 @@ def _pack_shard(tails: pa.RecordBatch, statistics: CorpusStatistics, packing: Pa
         "doc_id": tails["doc_id"].take(order[rank]),
         "start": tails["start"].to_numpy()[order[rank]] + cuts[:-1] - bounds[rank],
         "doc_tokens": tails["doc_tokens"].take(order[rank]),
-        "token_ids": as_binary(ids, cuts),
+        "token_ids": as_binary(ids.astype(ID_TYPE), cuts),
         # A shard never has more sequences than chunks, so it can use their unique numbers.
         "sequence_id": tails["sequence_id"].take(sequence),
         "offset": offset,
