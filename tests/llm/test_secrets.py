@@ -31,6 +31,9 @@ WRAPPERS = {
     "base64": lambda text: base64.b64encode(text.encode()).decode(),
     "url-safe base64": lambda text: base64.urlsafe_b64encode(f"ÿ~~?? {text}".encode()).decode().rstrip("="),
     "mail base64": lambda text: base64.encodebytes(f"{'x' * 40} {text}".encode()).decode().strip(),
+    "named base64": lambda text: "x-key-" + base64.b64encode(text.encode()).decode(),
+    "named gzip": lambda text: "blob_" + base64.urlsafe_b64encode(gzip.compress(text.encode())).decode(),
+    "utf-16 base64": lambda text: base64.b64encode(text.encode("utf-16")).decode(),
     "hex": lambda text: text.encode().hex().upper(),
     **{
         module.__name__: lambda text, module=module: base64.b64encode(module.compress(text.encode())).decode()
@@ -78,6 +81,24 @@ def test_a_span_leads_back_to_just_the_characters_of_the_secret():
     assert base64.b64decode(text[found.start : found.end]).decode() == MADE_UP_KEY + "7"
 
 
+@pytest.mark.parametrize("name", ["a_", "id_", "ref-", "blob_", "x-key-", "session__state--"])
+def test_a_name_before_encoded_data_only_shifts_the_span(name):
+    encoded = WRAPPERS["base64"](MADE_UP_SETTING)
+    (bare,) = find_secrets(encoded)
+    assert find_secrets(name + encoded) == [bare._replace(start=bare.start + len(name), end=bare.end + len(name))]
+
+
+@pytest.mark.parametrize("charset", ["utf-16-le", "utf-16-be", "utf-32"])
+def test_a_span_in_wide_characters_covers_just_the_secret(charset):
+    text = MADE_UP_SETTING.encode(charset).hex().upper()
+    (found,) = (finding for finding in find_secrets(text) if finding.kind == "assign")
+    assert bytes.fromhex(text[found.start : found.end]).replace(b"\0", b"") == b"made-up-value"
+
+
+def test_slugs_rulers_and_encoded_zeros_hold_no_secret():
+    assert not find_secrets(f"How-To-Bake-Bread-In-2024 MAX_ROWS_PER_GROUP_OF_FILES {'-' * 80} {'A' * 80}")
+
+
 def test_decoding_goes_on_to_any_depth_and_finds_each_occurrence():
     encoded = MADE_UP_SETTING
     for name in ["url", "base64", "gzip"] * 6:

@@ -26,6 +26,8 @@ _UNICODE = re.compile(
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_PATH_SEGMENT = re.compile(r"[A-Za-z0-9+_-]{16,}={0,2}")
+# A name before the data, as in "blob_" or "x-key-", may end at any joint this near the start of a run.
+_NAME_JOINT, _LONGEST_NAME = re.compile(r"[A-Za-z0-9][_-]+"), 32
 # Unlike a long word, encoded data has a capital or a digit after its first character.
 _BASE64_SIGN = re.compile(r"[A-Za-z0-9+/_-]{8}[A-Z0-9]|[A-Za-z0-9+/_-][A-Z0-9][A-Za-z0-9+/_-]{7}")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2}){12,}")
@@ -118,17 +120,34 @@ def _unpack(payload: bytes, span: tuple[int, int], max_bytes: int, locate: Calla
     text = payload.decode(errors="replace")
     if was_compressed:
         yield Decoded(text, *(np.broadcast_to(np.int32(place), len(text)) for place in span), max_bytes > 0)
-    elif len(_NOT_TEXT.findall(text)) * 4 <= len(text):
+    elif _is_text(text):
         text = payload.decode("latin-1") if "\ufffd" in text else text
         is_start = np.frombuffer(payload, np.uint8) & 0xC0 != 0x80
         starts = np.arange(len(text)) if len(text) == len(payload) else np.flatnonzero(is_start)
         yield Decoded(text, *locate(starts, np.append(starts[1:], len(payload))))
+    elif 3 * payload.count(0) >= len(payload) and _is_text(narrow := payload.replace(b"\0", b"").decode("latin-1")):
+        # In UTF-16 and UTF-32, zero bytes stand between the ASCII characters that secrets consist of.
+        starts = np.flatnonzero(np.frombuffer(payload, np.uint8))
+        yield Decoded(narrow, *locate(starts, starts + 1))
+
+
+def _is_text(decoded: str) -> bool:
+    return len(_NOT_TEXT.findall(decoded)) * 4 <= len(decoded)
+
+
+def _base64_spans(run: re.Match) -> list[tuple[int, int]]:
+    """Where the data may lie in a run: in all of it, in a line or path segment, or after a name."""
+    text, (start, end) = run.string, run.span()
+    patterns = (_BASE64_LINE, _BASE64_PATH_SEGMENT) if "\n" in run[0] or "/" in run[0] else ()
+    parts = (part.span() for pattern in patterns for part in pattern.finditer(text, start, end))
+    joints = _NAME_JOINT.finditer(text, start, min(start + _LONGEST_NAME, end))
+    named = ((joint.end(), end) for joint in joints if _BASE64_LINE.match(text, joint.end(), end))
+    return sorted({(start, end), *parts, *named})
 
 
 def _decode_base64(text: str, allowance: Allowance) -> Iterator[Decoded]:
     for run in _BASE64.finditer(text):
-        parts = (_BASE64_LINE, _BASE64_PATH_SEGMENT) if "\n" in run[0] or "/" in run[0] else ()
-        for start, end in sorted({run.span(), *(m.span() for p in parts for m in p.finditer(text, *run.span()))}):
+        for start, end in _base64_spans(run):
             encoded = text[start:end]
             digits = "".join(encoded.split()).rstrip("=")
             payload = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
