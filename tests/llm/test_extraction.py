@@ -195,3 +195,10 @@ def test_the_samples_give_the_text_of_their_article_elements(spark, sample_dir):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert extracted[page["page_id"]][1:] == (page["url"], text, len(text))
+
+
+@pytest.mark.parametrize("hiding", ["hidden", "HIDDEN", 'STYLE="DISPLAY: NONE"', 'aria-hidden="True"'])
+def test_hidden_text_is_left_out_however_its_markup_is_capitalized(hiding):
+    page = f"<article><h1>Title</h1><p>One <span {hiding}>unseen </span>two.</p><p {hiding}>Unseen.</p></article>"
+    shape, blocks = read_page(page)
+    assert [blocks[number] for number in article_blocks(shape, shape)] == ["Title", "One two."]

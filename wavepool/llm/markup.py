@@ -148,6 +148,7 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _is_hidden(text: str) -> bool:
+    text = text.lower()
     if "hidden" not in text and "none" not in text:
         return False
     given = _attributes(text)
