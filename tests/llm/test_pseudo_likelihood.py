@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clutter
-from tests.support import input_rows
+from tests.support import NOTHING_IS_SMALL, input_rows, settings
+from wavepool.llm import pseudo_likelihood
 from wavepool.llm.jobs import fluency_scores
 from wavepool.llm.pseudo_likelihood import MaskedTraining, fit_masked_model, score_documents
 from wavepool.llm.window_network import WindowNetwork
@@ -83,6 +84,21 @@ def test_odd_long_and_repeated_rows_are_scored_whole_and_by_themselves(spark, mo
             assert row.pseudo_perplexity == pytest.approx(np.exp(-row.log_likelihood / row.n_tokens))
 
 
+def test_a_rare_token_is_scored_by_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "_TOKENS_PER_BUCKET", 2)
+    counts = {"fox": 40, "owl": 5, "elk": 1, "yak": 0}
+    corpus = documents(spark, [f"a {word} a" for word, n in counts.items() for _ in range(n)])
+    model = fit_masked_model(corpus, MaskedTraining(vocabulary_size=1))
+    docs = documents(spark, [f"a {word} {word} fox" for word in counts])
+    with settings(spark, NOTHING_IS_SMALL):
+        rows = sorted(score_documents(docs.union(docs), model).collect(), key=lambda row: row.doc_id)
+    three_bytes, frequent, edge = 2, 24, 25
+    ids = [edge, edge, frequent, three_bytes, three_bytes, three_bytes, edge, edge]
+    by_class = model.network.log_probabilities(np.array([ids[start : start + 5] for start in range(4)])).sum()
+    shares = np.log(np.array([40, 5, 1, 0.5]) / 46.5)
+    assert [row.log_likelihood for row in rows] == pytest.approx(np.repeat(by_class + 2 * shares + shares[0], 2))
+
+
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):
     untrained = fit_masked_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).count() == 0

@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model of the corpus itself.
 
-A token is a run of letters and digits or a run of punctuation. The model knows the frequent ones. Any
-other is predicted as "a rare token of this length", and then as one of all such tokens in the corpus.
+A token is a run of letters and digits or a run of punctuation. The network knows the frequent ones. Any
+other is predicted as "a rare token of this length", and then by its own count among all such tokens.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.llm.arrays import as_binary, factorize, from_binary, mix, owners_of, sums
-from wavepool.llm.blocks import map_blocks, map_groups, whole_text, with_block_columns
+from wavepool.llm.arrays import as_binary, factorize, from_binary, look_up, mix, owners_of, sums
+from wavepool.llm.blocks import map_blocks, map_groups, whole_text
 from wavepool.llm.texts import ALPHANUMERIC, Texts, Words, byte_kinds
 from wavepool.llm.window_network import WindowNetwork
+from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
 
 _TOKENS = byte_kinds(lambda byte: 0 if byte.isspace() else 2 - ALPHANUMERIC[byte[0]])
@@ -27,6 +28,11 @@ _N_LENGTHS = 24
 _ID_TYPE = np.uint16
 _COUNTING_BLOCK_BYTES = 4 << 20
 _MODELS_PER_AVERAGE = 16
+# Each class of rare tokens sets this count aside for a token that the corpus does not have.
+_UNSEEN_COUNT = 0.5
+# These size the tasks that look up counts. More tokens get more buckets and tasks.
+_TOKENS_PER_BUCKET = 1 << 18
+_LOOKUPS_PER_TASK = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -48,12 +54,11 @@ class MaskedTraining:
 class Vocabulary(NamedTuple):
     """The hashes of the frequent tokens. The classes of rare ones, by length, take the ids before them.
 
-    ``counts`` says how often each id occurs in the corpus, ``n_spellings`` how many tokens share it.
+    ``counts`` says how often each id occurs in the corpus.
     """
 
     frequent: pa.Array
     counts: np.ndarray
-    n_spellings: np.ndarray
 
     def windows(self, words: Words, radius: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The ids of every token, or of the chosen ones, and of its neighbours within its text."""
@@ -66,10 +71,15 @@ class Vocabulary(NamedTuple):
 
 
 class MaskedModel(NamedTuple):
-    """What ``score_documents`` needs; about a megabyte, whatever the size of the corpus."""
+    """What ``score_documents`` needs. The counts of the rare tokens grow with the corpus, and stay in Spark.
+
+    ``rare_counts`` has a row for each ``bucket`` of hashes, with its sorted ``tokens`` and their ``counts``.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_counts: DataFrame
+    n_buckets: int
 
 
 def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining()) -> MaskedModel:
@@ -81,14 +91,16 @@ def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(
     """
     if _N_LENGTHS + training.vocabulary_size > np.iinfo(_ID_TYPE).max:
         raise ValueError("the vocabulary is too large for 16-bit token ids")
-    vocabulary = _fit_vocabulary(docs, training.vocabulary_size)
+    counts = stored(_count_tokens(docs))
+    vocabulary = _fit_vocabulary(counts, training.vocabulary_size)
     network = WindowNetwork.initial(vocabulary.counts, training.radius, training.embedding_size, training.hidden_size)
     examples = stored(_masked_windows(docs, vocabulary, training))
     per_round = vocabulary.counts.sum() * training.mask_share / training.n_rounds
     n_workers = int(per_round // training.windows_per_worker) + 1
     for number in range(training.n_rounds):
         network = _train_round(examples.where(F.col("round") == number), network, n_workers, training)
-    return MaskedModel(vocabulary, network)
+    n_buckets = counts.count() // _TOKENS_PER_BUCKET + 1
+    return MaskedModel(vocabulary, network, stored(_rare_counts(counts, vocabulary, n_buckets)), n_buckets)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -98,22 +110,83 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     neighbours on both sides. A null or empty text has likelihood 0 and a null perplexity. Each row
     stands alone, equal texts score alike, and columns of these names are replaced.
     """
-    vocabulary, network = model
-    spelling_costs = np.log(vocabulary.n_spellings)
+    vocabulary, network = model.vocabulary, model.network
+    class_costs = np.log(vocabulary.counts[:_N_LENGTHS] + _UNSEEN_COUNT)
 
     def score(block: pa.RecordBatch) -> dict:
         words = Texts.of(block["text"]).words(_TOKENS)
-        windows, n_tokens = vocabulary.windows(words, network.radius), np.diff(words.bounds)
-        each = network.log_probabilities(windows) - spelling_costs[windows[:, network.radius]]
-        total = sums(each, words.bounds, np.float64)
-        perplexity = pa.array(np.exp(-total / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-        return {"n_tokens": n_tokens, "log_likelihood": total, "pseudo_perplexity": perplexity}
+        windows = vocabulary.windows(words, network.radius)
+        rare = np.flatnonzero(windows[:, network.radius] < _N_LENGTHS)
+        rare_bounds = np.searchsorted(rare, words.bounds)
+        predicted = sums(network.log_probabilities(windows), words.bounds, np.float64)
+        return {
+            "_digest": block["_digest"],
+            "n_tokens": np.diff(words.bounds),
+            "log_likelihood": predicted - sums(class_costs[windows[rare, network.radius]], rare_bounds, np.float64),
+            "tokens": as_binary(words.hashes[rare], rare_bounds),
+            "n_rare": np.diff(rare_bounds),
+        }
+
+    keyed = docs.withColumn("_digest", F.unhex(F.sha2(whole_text(), 256)))
+    schema = "_digest binary, n_tokens bigint, log_likelihood double, tokens binary, n_rare bigint"
+    scored = map_blocks(keyed.select(whole_text(), "_digest"), score, schema)
+    # Once stored, these numbers no longer change when a task is run again.
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    total = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+    by_text = (
+        scored.join(_log_counts(scored, model), "row", "left")
+        .groupBy("_digest")
+        .agg(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    )
+    unscored = keyed.drop("n_tokens", "log_likelihood", "pseudo_perplexity")
+    return Lookup.of(by_text).join_onto(unscored, ["_digest"], "left").drop("_digest")
 
-    schema = "n_tokens bigint, log_likelihood double, pseudo_perplexity double"
-    return with_block_columns(docs, [whole_text()], score, schema)
 
+def _log_counts(scored: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each ``row`` with rare ``tokens``, the sum of the logarithms of their counts in the corpus.
 
-def _fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
+    A bucket is copied for each salt and rows are dealt to the salts, so a hot token is split over tasks.
+    """
+    n_buckets = model.n_buckets
+
+    def split(block: pa.RecordBatch) -> dict:
+        tokens, bounds = from_binary(block["tokens"], np.int64)
+        cells = owners_of(bounds) * n_buckets + tokens % n_buckets
+        order = np.argsort(cells, kind="stable")
+        starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        owner, bucket = np.divmod(cells[order[starts]], n_buckets)
+        wanted = as_binary(tokens[order], np.append(starts, len(tokens)))
+        return {"row": block["row"].take(owner), "bucket": bucket, "tokens": wanted}
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> dict:
+        known, counts, rows, totals = np.zeros(0, np.int64), np.zeros(0), [], []
+        for batch in batches:
+            # The bucket's own counts have no row number, and so come first.
+            if batch["row"].null_count:
+                known = from_binary(batch["tokens"][:1], np.int64)[0].copy()
+                counts = from_binary(batch["counts"][:1], np.int64)[0].astype(np.float64)
+                batch = batch[1:]
+            tokens, bounds = from_binary(batch["tokens"], np.int64)
+            rows.append(batch["row"].to_numpy().copy())
+            totals.append(sums(np.log(look_up(known, counts, tokens, _UNSEEN_COUNT)), bounds, np.float64))
+        return {"row": np.concatenate(rows), "log_counts": np.concatenate(totals)}
+
+    n_lookups = scored.agg(F.sum("n_rare")).first()[0] or 0
+    n_tasks = max(n_lookups // _LOOKUPS_PER_TASK, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_salts = -(-n_tasks // n_buckets)
+    asked = map_blocks(scored.select("row", "tokens"), split, "row bigint, bucket bigint, tokens binary", "tokens")
+    asked = asked.withColumn("salt", F.pmod(F.hash("row"), F.lit(n_salts)))
+    copies = model.rare_counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    both = asked.unionByName(copies, allowMissingColumns=True)
+    dealt = both.select((F.col("bucket") * n_salts + F.col("salt")).alias("cell"), "row", "tokens", "counts")
+    parts = map_groups(dealt, "cell", ["row"], answer, "row bigint, log_counts double")
+    # Decimals add up to the same in any order.
+    total = F.sum(F.col("log_counts").cast("decimal(18, 7)")).cast("double")
+    return parts.groupBy("row").agg(total.alias("log_counts"))
+
+
+def _count_tokens(docs: DataFrame) -> DataFrame:
     def count(block: pa.RecordBatch) -> dict:
         words = Texts.of(block["text"]).words(_TOKENS)
         tokens, places = factorize(words.hashes.view(np.int64))
@@ -123,17 +196,26 @@ def _fit_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
 
     schema = "token bigint, length int, n bigint"
     by_block = map_blocks(docs.select(whole_text()), count, schema, size=_COUNTING_BLOCK_BYTES)
-    counts = stored(by_block.groupBy("token", "length").agg(F.sum("n").alias("n")))
+    return by_block.groupBy("token", "length").agg(F.sum("n").alias("n"))
+
+
+def _fit_vocabulary(counts: DataFrame, size: int) -> Vocabulary:
     frequent = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
-    n_rare, n_spellings = np.zeros((2, _N_LENGTHS), np.int64)
-    for length, n, n_distinct in counts.groupBy("length").agg(F.sum("n"), F.count("*")).collect():
-        known = frequent["n"].filter(pc.equal(frequent["length"], length)).to_numpy()
-        n_rare[length - 1], n_spellings[length - 1] = n - known.sum(), n_distinct - len(known)
-    return Vocabulary(
-        frequent["token"].combine_chunks(),
-        np.concatenate([n_rare, frequent["n"].to_numpy()]),
-        np.concatenate([np.maximum(n_spellings, 1), np.ones(len(frequent))]),
-    )
+    n_rare = np.zeros(_N_LENGTHS, np.int64)
+    for length, n in counts.groupBy("length").agg(F.sum("n")).collect():
+        n_rare[length - 1] = n - frequent["n"].filter(pc.equal(frequent["length"], length)).to_numpy().sum()
+    return Vocabulary(frequent["token"].combine_chunks(), np.concatenate([n_rare, frequent["n"].to_numpy()]))
+
+
+def _rare_counts(counts: DataFrame, vocabulary: Vocabulary, n_buckets: int) -> DataFrame:
+    def gather(batches: Iterator[pa.RecordBatch]) -> dict:
+        rows = pa.Table.from_batches(batches)
+        rare = rows.filter(pc.invert(pc.is_in(rows["token"], vocabulary.frequent)))
+        tokens, n = (rare[name].to_numpy().tobytes() for name in ("token", "n"))
+        return {"bucket": [rows["bucket"][0].as_py()], "tokens": [tokens], "counts": [n]}
+
+    dealt = counts.select(F.pmod("token", F.lit(n_buckets)).alias("bucket"), "token", "n")
+    return map_groups(dealt, "bucket", ["token"], gather, "bucket bigint, tokens binary, counts binary")
 
 
 def _masked_windows(docs: DataFrame, vocabulary: Vocabulary, training: MaskedTraining) -> DataFrame:
