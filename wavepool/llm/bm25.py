@@ -1,5 +1,7 @@
 """BM25 retrieval (Robertson and Zaragoza, 2009) within one shard, with the statistics of all shards."""
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +46,13 @@ class CorpusStatistics(NamedTuple):
         places = np.flatnonzero(weights == best)
         return docs.terms[places[np.searchsorted(places, docs.bounds[:-1])]]
 
+    def queries(self, docs: TermCounts, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's weightiest terms among those that another one has too, and their bounds."""
+        weights, chosen = self.weights(docs) * self.is_shared.take(docs.terms), []
+        for start, end in pairwise(docs.bounds.tolist()):
+            chosen.append(start + np.argsort(-weights[start:end], kind="stable")[:n_terms])
+        return docs.terms[np.concatenate(chosen)], bounds_of(list(map(len, chosen)))
+
 
 class InvertedIndex:
     """For each term, the documents of a shard that have it."""
@@ -70,3 +79,13 @@ class InvertedIndex:
         """The score of every document of the shard."""
         postings = ranges(self._starts[query], self._lengths[query])
         return np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(self._docs.bounds) - 1)
+
+    def scores_of_many(self, queries: Iterable[list[int]]) -> Iterator[np.ndarray]:
+        """``scores`` for each query. Every term's postings are sliced once, which pays for many queries."""
+        spans = [slice(*span) for span in pairwise(self._starts.tolist())]
+        docs, weights = memoryview(self._posted_docs), memoryview(self._posted_weights)
+        docs, weights = [docs[span] for span in spans], [weights[span] for span in spans]
+        for query in queries:
+            found = np.frombuffer(b"".join([docs[term] for term in query]), self._posted_docs.dtype)
+            added = np.frombuffer(b"".join([weights[term] for term in query]), self._posted_weights.dtype)
+            yield np.bincount(found, added, len(self._docs.bounds) - 1)

@@ -1,0 +1,40 @@
+"""Lining documents up so that each lies near the one that it links to."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wavepool.llm.arrays import bounds_of
+from wavepool.operators.joins import Lookup
+from wavepool.runtime import stored
+
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def tree_paths(links: DataFrame) -> DataFrame:
+    """For each ``doc_id``, the ``root`` that following ``neighbour`` leads to, and the ``path`` from there.
+
+    Every document has one link, so every walk ends in a cycle, whose smallest id is the root. Sorting by
+    path lists a tree depth first. Each pass doubles the length of the walks.
+    """
+    walks = Lookup.of(links.select("doc_id", F.array_distinct(F.array("doc_id", "neighbour")).alias("walk")))
+    while True:
+        onward = walks.narrowed(lambda table: table.selectExpr("doc_id AS last", "walk AS onward"))
+        joined = onward.join_onto(walks.table.withColumn("last", F.element_at("walk", -1)), ["last"])
+        longer = F.array_union("walk", "onward")
+        grew, root = (F.size(longer) > F.size("walk")).alias("grew"), F.array_min("onward").alias("root")
+        walks = Lookup.of(joined.select("doc_id", longer.alias("walk"), grew, root))
+        if walks.table.where("grew").isEmpty():
+            path = F.reverse(F.slice("walk", 1, F.array_position("walk", F.col("root")).cast("int")))
+            return walks.table.select("doc_id", "root", path.alias("path"))
+
+
+def ranks(table: DataFrame, order: list[str], key: str) -> DataFrame:
+    """The ``rank`` from 0 of each unique ``key``, which also breaks ties. No task sorts all rows."""
+    numbered = stored(table.orderBy(*order, key).select(key, F.monotonically_increasing_id().alias("number")))
+    numbered = numbered.withColumn("part", F.shiftright("number", _ROW_BITS))
+    sizes = numbered.groupBy("part").count().toArrow().sort_by("part")
+    firsts = sizes.select(["part"]).append_column("first", [bounds_of(sizes["count"].to_numpy())[:-1]])
+    rank = F.col("first") + F.col("number") % (1 << _ROW_BITS)
+    placed = numbered.join(F.broadcast(table.sparkSession.createDataFrame(firsts)), "part")
+    return placed.select(key, rank.alias("rank"))

@@ -2,17 +2,20 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavepool.llm.arrays import as_binary, bounds_of, from_binary, mix, owners_of, ranges, sorted_sets
-from wavepool.llm.blocks import identified, map_blocks, map_groups, with_block_columns
+from wavepool.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges, sorted_sets
+from wavepool.llm.blocks import identified, map_blocks, map_groups, settled
 from wavepool.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
 from wavepool.llm.bpe import BLOCK_BYTES, ByteBpe
+from wavepool.llm.link_order import ranks, tree_paths
 from wavepool.llm.texts import Texts
+from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
 
 ID_TYPE = np.dtype("<u4")
@@ -21,6 +24,9 @@ _SPAN = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary"
 _CHUNKS = f"{_SPAN}, tail_ids binary, terms binary, counts binary"
 _PIECES = f"{_SPAN}, sequence_id bigint, offset bigint"
 _TERM_BLOCK_BYTES = 4 << 20
+# These size the tasks of the search. Every query meets every index, however many there are.
+_DOCS_PER_INDEX = 1 << 14
+_QUERIES_PER_TASK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -40,10 +46,10 @@ def pack_documents(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packi
     A piece has ``length`` of the document's ``doc_tokens`` from ``start`` on, and lies at ``offset`` in
     the sequence ``sequence_id``. Those ids are unique but not consecutive.
 
-    A long document first fills sequences of its own. What is left of each goes to a shard of a BM25
-    index whose terms are token ids, chosen by the document's weightiest term. There a seed's best unused
-    neighbours fill its sequence, and the one that does not fit is cut and seeds the next. So only the
-    last sequence of a shard has any padding.
+    A long document first fills sequences of its own. Every document is linked to its best BM25 neighbour
+    in the whole corpus, with token ids as terms, and what is left of it goes to a shard formed from those
+    links. There a seed's best unused neighbours fill its sequence, and the one that does not fit is cut
+    and seeds the next. So only the last sequence of a shard has any padding.
 
     A null or empty text is the separator alone. Ties go to the smaller ``doc_id``. A repeated row is
     packed each time, rows without an id are left out, and other columns are ignored.
@@ -140,24 +146,65 @@ def _sums_by_term(counts: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _with_shards(tails: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
-    """Line the documents up by key term and cut the line into shards, so that a hot term gets many."""
-
-    def count(block: pa.RecordBatch) -> dict:
-        terms = statistics.key_terms(_term_counts(block, statistics))
-        return dict(zip(("term", "n"), np.unique(terms, return_counts=True)))
-
-    vectors = tails.select("terms", "counts")
-    by_block = map_blocks(vectors, count, "term bigint, n bigint", "terms", _TERM_BLOCK_BYTES)
-    n_docs = _sums_by_term(by_block, len(statistics.idf))
-    firsts = bounds_of(n_docs)
-
-    def place(block: pa.RecordBatch) -> dict:
-        terms = statistics.key_terms(_term_counts(block, statistics))
-        draws = mix(block["doc_id"].to_numpy().view(np.uint64)).view(np.int64)
-        return {"shard": (firsts[terms] + draws % n_docs[terms]) // packing.docs_per_shard}
+    """Line up the trees of links to best neighbours, by their roots' key terms, and cut the line into shards."""
+    n_docs = tails.count()
+    if n_docs <= packing.docs_per_shard:
+        return tails.withColumn("shard", F.lit(0))
+
+    def ask(block: pa.RecordBatch) -> dict:
+        docs = _term_counts(block, statistics)
+        terms, bounds = statistics.queries(docs, packing.query_terms)
+        query = as_binary(terms.astype(_term_type(len(statistics.idf))), bounds)
+        return {"doc_id": block["doc_id"], "key_term": statistics.key_terms(docs), "query": query}
+
+    vectors = tails.select("doc_id", "terms", "counts")
+    queries = stored(map_blocks(vectors, ask, "doc_id bigint, key_term bigint, query binary", "terms"))
+    paths = tree_paths(settled(_best_neighbours(vectors, queries, statistics, n_docs)))
+    key_terms = Lookup.of(queries.groupBy(F.col("doc_id").alias("root")).agg(F.min("key_term").alias("key_term")))
+    rows = key_terms.join_onto(tails.select("doc_id", "sequence_id").join(paths, "doc_id"), ["root"])
+    line = ranks(rows, ["key_term", "path"], "sequence_id")
+    shards = line.select("sequence_id", F.floor(F.col("rank") / packing.docs_per_shard).alias("shard"))
+    return Lookup.of(shards).join_onto(tails, ["sequence_id"], "left")
+
+
+def _best_neighbours(vectors: DataFrame, queries: DataFrame, statistics: CorpusStatistics, n_docs: int) -> DataFrame:
+    """For each ``doc_id`` the ``neighbour`` that scores highest of all others, or itself if none scores.
+
+    Documents are dealt to the indexes by a hash, which splits the postings of a hot term evenly.
+    """
 
-    inputs = [F.col(name) for name in ("terms", "counts", "doc_id")]
-    return with_block_columns(tails, inputs, place, "shard bigint", _TERM_BLOCK_BYTES)
+    def search(batches: Iterator[pa.RecordBatch]) -> dict:
+        rows = pa.concat_batches(list(batches))
+        indexed, asking = rows[: rows["query"].null_count], rows[rows["query"].null_count :]
+        ids, askers = indexed["doc_id"].to_numpy(), asking["doc_id"].to_numpy()
+        neighbours, best = askers.copy(), np.zeros(len(asking))
+        if len(indexed):
+            terms, bounds = from_binary(asking["query"], _term_type(len(statistics.idf)))
+            asked = (terms[start:end].tolist() for start, end in pairwise(bounds.tolist()))
+            own = map(slice, *(np.searchsorted(ids, askers, side).tolist() for side in ("left", "right")))
+            index = InvertedIndex(_term_counts(indexed, statistics), statistics)
+            for number, (scores, itself) in enumerate(zip(index.scores_of_many(asked), own)):
+                scores[itself] = 0
+                if scores[found := scores.argmax()]:
+                    neighbours[number], best[number] = ids[found], scores[found]
+        return {"doc_id": askers, "neighbour": neighbours, "score": best}
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.lit(n))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    n_indexes = max(-(-n_docs // _DOCS_PER_INDEX), vectors.sparkSession.sparkContext.defaultParallelism)
+    n_groups = -(-n_docs // _QUERIES_PER_TASK)
+    postings = vectors.select("*", dealt(n_indexes).alias("index"), every(n_groups).alias("group"))
+    copies = queries.select("doc_id", "query", every(n_indexes).alias("index"), dealt(n_groups).alias("group"))
+    cell, asks = F.col("group") * n_indexes + F.col("index"), F.col("query").isNotNull()
+    both = postings.unionByName(copies, allowMissingColumns=True).withColumns({"cell": cell, "asks": asks})
+    schema, n_tasks = "doc_id bigint, neighbour bigint, score double", 4 * n_indexes * n_groups
+    found = map_groups(both.drop("index", "group"), "cell", ["asks", "doc_id"], search, schema, n_tasks)
+    first = F.min(F.struct((-F.col("score")).alias("cost"), "neighbour"))
+    return found.groupBy("doc_id").agg(first["neighbour"].alias("neighbour"))
 
 
 def _retrieval_order(index: InvertedIndex, lengths: list[int], packing: Packing) -> np.ndarray:
