@@ -95,7 +95,25 @@ def test_training_ignores_copies_partitions_and_unusable_rows(spark, training_do
 
 def test_the_sample_and_the_models_keep_their_bounds(training_docs, identifier):
     small = fit_identifier(training_docs, LanguageTraining(texts_per_language=10, max_ngrams=100))
-    assert sum(len(model.levels[-1].grams) for model in small.models) == 100
+    assert [len(model.levels[-1].grams) for model in small.models] == [100, 100]
+
+
+def test_a_large_language_takes_no_ngrams_from_a_small_one(spark, training_docs):
+    small = documents(spark, [prose(8, 1, "ou")], ["ou"])
+    pruned = fit_identifier(training_docs.union(small), LanguageTraining(max_ngrams=100))
+    assert pruned.languages == ["ka", "ou", "sz"]
+    assert identify_languages(small, pruned).first().lang_pred == "ou"
+
+
+def test_the_discounts_are_those_of_all_ngrams(spark):
+    text = prose(200, 1, "sz").lower().replace(".", "")
+    model = fit_identifier(documents(spark, [text], ["sz"]), LanguageTraining(max_ngrams=1)).models[0]
+    counts = Counter(("   " + text)[start : start + 4] for start in range(len(text)))
+    kept = max(counts.values())
+    for level in reversed(model.levels):
+        once, twice = (list(counts.values()).count(n) + 1 for n in (1, 2))
+        assert level.backoffs * kept == pytest.approx([once / (once + 2 * twice)])
+        counts, kept = Counter(gram[1:] for gram in counts), 1
 
 
 def test_a_tie_goes_to_the_first_language_and_no_training_rejects_nothing(spark):

@@ -1,5 +1,6 @@
 """A character language model with interpolated Kneser-Ney smoothing (Chen and Goodman, 1999)."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,11 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
+def discount_of(n_once: int, n_twice: int) -> float:
+    """The discount for n-grams of which so many were counted once, and so many twice."""
+    return (n_once + 1) / (n_once + 1 + 2 * (n_twice + 1))
+
+
 class Level(NamedTuple):
     """The n-grams of one length and their contexts, each as a sorted array of hashes.
 
@@ -32,10 +38,10 @@ class Level(NamedTuple):
     backoffs: np.ndarray
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "Level":
-        """Discount the counts of distinct n-grams by the amount that their rarest ones suggest."""
-        once, twice = (np.count_nonzero(counts == n) + 1 for n in (1, 2))
-        discount = once / (once + 2 * twice)
+    def fit(cls, grams: np.ndarray, counts: np.ndarray, discount: float | None = None) -> "Level":
+        """Discount the counts of distinct n-grams, by default by the amount that their rarest ones suggest."""
+        if discount is None:
+            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
         contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
         totals, hashes = np.bincount(context, counts), gram_hashes(grams)
         order = np.argsort(hashes)
@@ -49,14 +55,15 @@ class CharacterModel(NamedTuple):
     levels: tuple[Level, ...]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
+    def fit(cls, grams: np.ndarray, counts: np.ndarray, discounts: Mapping[int, float] | None = None) -> "CharacterModel":
         """Estimate from distinct n-grams, a row of code points each, and how often they occurred.
 
-        A shorter n-gram counts once for each different character that it has followed.
+        A shorter n-gram counts once for each different character that it has followed. Pruned n-grams
+        lack their rarest ones, so they need the ``discounts`` that each length had before.
         """
         grams, counts, levels = grams[counts > 0], counts[counts > 0], []
         while grams.shape[1]:
-            levels.append(Level.fit(grams, counts))
+            levels.append(Level.fit(grams, counts, discounts[grams.shape[1]] if discounts else None))
             _, first, counts = np.unique(gram_hashes(grams[:, 1:]), return_index=True, return_counts=True)
             grams = grams[first, 1:]
         return cls(tuple(reversed(levels)))

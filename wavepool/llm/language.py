@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import bounds_of, factorize, ranges, sums
 from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
-from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, gram_hashes
+from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, discount_of, gram_hashes
 from wavepool.llm.texts import CharacterTable, Texts
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
@@ -36,7 +36,7 @@ class LanguageTraining:
     order: int = 4
     # The sample has about this many texts of each language, chosen by their hashes.
     texts_per_language: int = 5000
-    # All models together keep this many of the most frequent n-grams, at most 32 bytes each per level.
+    # Each language keeps this many of its most frequent n-grams, at most 32 bytes each per level.
     max_ngrams: int = 1_000_000
     # At most this many held-out texts calibrate the scores and the rejection.
     max_calibration_texts: int = 20_000
@@ -62,14 +62,15 @@ def fit_identifier(docs: DataFrame, training: LanguageTraining = LanguageTrainin
     the sample are calibrated on the other fifth, and the final ones are fitted to all of it.
     """
     sample = stored(_sample(docs, training.texts_per_language))
-    counts = _count_ngrams(sample, training)
-    languages = sorted(counts["lang"].unique().to_pylist())
+    all_counts = stored(_count_ngrams(sample, training))
+    discounts, trial_discounts = _discounts(all_counts, training.order)
+    languages, counts = sorted(discounts), _most_frequent(all_counts, training.max_ngrams).toArrow()
     final, trial = [], []
     for language in languages:
         own = counts.filter(pc.equal(counts["lang"], language))
         grams = np.array(own["gram"].to_pylist(), f"<U{training.order}").view("<u4").reshape(len(own), -1)
-        final.append(CharacterModel.fit(grams, own["n"].to_numpy()))
-        trial.append(CharacterModel.fit(grams, own["n_trial"].to_numpy()))
+        final.append(CharacterModel.fit(grams, own["n"].to_numpy(), discounts[language]))
+        trial.append(CharacterModel.fit(grams, own["n_trial"].to_numpy(), trial_discounts[language]))
     return LanguageIdentifier(languages, final, *_calibrate(sample.where("held_out"), languages, trial, training))
 
 
@@ -159,7 +160,7 @@ def _sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     return chosen.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
 
 
-def _count_ngrams(sample: DataFrame, training: LanguageTraining) -> pa.Table:
+def _count_ngrams(sample: DataFrame, training: LanguageTraining) -> DataFrame:
     """How often each language has each n-gram: ``n`` in all texts, ``n_trial`` in those not held out."""
 
     def count(block: pa.RecordBatch) -> dict:
@@ -178,12 +179,32 @@ def _count_ngrams(sample: DataFrame, training: LanguageTraining) -> pa.Table:
         map_blocks(sample, count, "lang string, held_out boolean, gram string, n bigint", size=_STRETCH)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(trial_count).alias("n_trial"))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(training.max_ngrams)
-        .toArrow()
     )
 
 
+def _discounts(counts: DataFrame, order: int) -> tuple[dict, dict]:
+    """The discount of every language and length of n-gram, for ``n`` and for ``n_trial``."""
+    level = levels = counts
+    for _ in range(order - 1):
+        by_ending = level.groupBy("lang", F.substring("gram", 2, order).alias("gram"))
+        level = by_ending.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in ("n", "n_trial")))
+        levels = levels.unionByName(level)
+    rarest = [F.count_if(F.col(name) == n) for name in ("n", "n_trial") for n in (1, 2)]
+    final, trial = {}, {}
+    for language, length, *n_rarest in levels.groupBy("lang", F.length("gram")).agg(*rarest).collect():
+        final.setdefault(language, {})[length] = discount_of(*n_rarest[:2])
+        trial.setdefault(language, {})[length] = discount_of(*n_rarest[2:])
+    return final, trial
+
+
+def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """At most so many n-grams of each language."""
+    if counts.groupBy("lang").count().where(F.col("count") > max_ngrams).isEmpty():
+        return counts
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= max_ngrams).drop("rank")
+
+
 def _calibrate(
     held_out: DataFrame, languages: list[str], models: list[CharacterModel], training: LanguageTraining
 ) -> tuple[np.ndarray, float]:
