@@ -30,6 +30,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """For each element, where the run of equal values that it is in begins."""
+    starts = np.arange(len(values))
+    starts[1:][values[1:] == values[:-1]] = 0
+    return np.maximum.accumulate(starts)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
     """For each start that many numbers counting up from it, all in one array."""
     bounds = bounds_of(lengths) * step

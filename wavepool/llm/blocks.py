@@ -86,6 +86,18 @@ def map_groups(
 
     ``n_tasks`` is for work that is heavy for its bytes, which adaptive execution would merge.
     """
+    return stream_groups(table, key, order, lambda batches: [function(batches)], schema, n_tasks)
+
+
+def stream_groups(
+    table: DataFrame,
+    key: str,
+    order: Sequence[str],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping[str, Sequence]]],
+    schema: str,
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """``map_groups`` for a function that gives its rows in several parts."""
     arrow_schema = _arrow_schema(schema)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -96,7 +108,8 @@ def map_groups(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(pieces(batches), itemgetter(0)):
-            yield _batch(function(map(itemgetter(1), group)), arrow_schema)
+            for part in function(map(itemgetter(1), group)):
+                yield _batch(part, arrow_schema)
 
     dealt = table.repartition(n_tasks, key) if n_tasks else table.repartition(key)
     return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)
@@ -119,7 +132,7 @@ def settled(table: DataFrame) -> DataFrame:
 
 def _blocks(batches: Iterable[pa.RecordBatch], sized_by: str | int, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        number = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64) // size
+        number = np.cumsum(_row_bytes(batch[sized_by]), dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(number, prepend=-1))
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch[start:end]
@@ -128,6 +141,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], sized_by: str | int, size: int) -
         pool.release_unused()
 
 
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return 8 * pc.list_value_length(column).to_numpy()
+    return pc.binary_length(column).to_numpy()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
