@@ -68,3 +68,15 @@ def by_id(table: DataFrame, key: str = "doc_id") -> dict[int, Row]:
     rows = table.collect()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def embeddings(spark: SparkSession, vectors: Iterable, kind: pa.DataType = pa.float32()) -> DataFrame:
+    """The vectors as a table of embeddings, numbered from 0."""
+    column = pa.array([vector if vector is None else list(vector) for vector in vectors], pa.list_(kind))
+    return spark.createDataFrame(pa.table({"vec_id": pa.arange(0, len(column)), "embedding": column})).repartition(3)
+
+
+def unusable_vectors(dimension: int) -> list:
+    """One vector for each reason to leave it out."""
+    flawed = [[1.0] * (dimension - 1) + [entry] for entry in (None, float("nan"), float("inf"), float("-inf"))]
+    return [None, [], [1.0] * (dimension + 1), *flawed]

@@ -10,13 +10,17 @@ from wavepool.llm.decontamination import find_contamination
 from wavepool.llm.extraction import extract_main_text
 from wavepool.llm.language import fit_identifier, identify_languages
 from wavepool.llm.near_duplicates import near_duplicate_groups
+from wavepool.llm.neighbours import nearest_neighbours
 from wavepool.llm.packing import Packing, pack_documents
 from wavepool.llm.pseudo_likelihood import fit_masked_model, score_documents
 from wavepool.llm.quality import fit_references, judge_quality
 from wavepool.llm.secret_scan import PATTERNS, scan_secrets
 from wavepool.llm.sharding import assign_shards
 from wavepool.llm.shingles import Similarity
+from wavepool.llm.spelling import count_words, group_variants, latin_words
 from wavepool.llm.token_counts import count_tokens
+from wavepool.llm.vector_index import Indexing, build_index
+from wavepool.llm.whitening import fit_whitening, whiten
 from wavepool.runtime import spread
 from wavepool.sources.tables import table_path
 
@@ -31,14 +35,17 @@ __all__ = [
     "fluency_scores",
     "packed_pieces",
     "secret_report",
+    "spelling_variants",
+    "whitened_embeddings",
+    "embedding_neighbours",
 ]
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    """``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) or
-    ``benchmark`` (item_id, text).
+    """``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+    ``benchmark`` (item_id, text) or ``embeddings`` (vec_id, embedding).
     """
     return spark.read.parquet(table_path(input_dir, name))
 
@@ -147,3 +154,23 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def spelling_variants(spark: SparkSession, input_dir: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """List the words of all documents, each with the commoner spelling that it may be a slip for."""
+    texts = spread(read_corpus(spark, input_dir).select("text"))
+    occurrences = texts.select(F.explode(latin_words(min_length)).alias("word"))
+    return group_variants(count_words(occurrences, min_length, min_count))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, n_components: int = 8) -> DataFrame:
+    """Reduce every embedding to its leading principal components, each scaled to a variance of 1."""
+    embeddings = read_corpus(spark, input_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, n_components)).select("vec_id", "whitened")
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str, n_neighbours: int = 20, every: int = 20) -> DataFrame:
+    """Search all embeddings for the largest inner products with those whose id is a multiple of ``every``."""
+    embeddings = read_corpus(spark, input_dir, "embeddings")
+    index = build_index(embeddings, Indexing(n_neighbours))
+    return nearest_neighbours(index, embeddings.where(F.col("vec_id") % every == 0))
