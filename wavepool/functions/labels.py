@@ -1,12 +1,13 @@
 """Question labels as words, comparable wordings and variable names."""
 
-import json
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wavepool.functions.patterns import any_text, plain_replacement, strict_end
+from wavepool.functions.patterns import any_text, plain_replacement, required_texts, strict_end
+from wavepool.functions.rule_index import FEW_RULES, RuleIndex, literal_table
 
 # What a label loses on its way to a name: punctuation, a question number, the article and
 # the note that marks a ten-point scale.
@@ -47,8 +48,33 @@ def canonicalize_target(name: Column, rewrites: Iterable[tuple[str, str | None]]
     """Apply (regular expression, plain replacement) rules in order, each to the last result.
 
     The rules are one array, so the plan is the same for any number of them. Each is compiled as it is
-    applied, which makes this worth doing once per distinct label.
+    applied, which makes this worth doing once per distinct label. Many rules are taken in blocks, and an
+    index tells which blocks can change the name; it is asked again whenever one has.
     """
     listed = [(strict_end(pattern), plain_replacement(replacement)) for pattern, replacement in rewrites]
-    rules = F.from_json(F.lit(json.dumps(listed)), "array<array<string>>")
-    return F.aggregate(rules, name, lambda so_far, rule: F.regexp_replace(so_far, rule[0], rule[1]))
+    if len(listed) <= FEW_RULES:
+        return F.aggregate(literal_table(listed, "array<array<string>>"), name, _rewritten)
+    index, size = RuleIndex([pattern for pattern, _ in listed]), math.isqrt(len(listed))
+    guarded = [(rule, required_texts(rule[0]) or [""]) for rule in listed]
+    blocks = [guarded[start : start + size] for start in range(0, len(listed), size)]
+    numbered = [{"number": number, "rules": rules} for number, rules in enumerate(blocks)]
+
+    def with_blocks(text: Column) -> Column:
+        numbers = F.transform(index.candidates(text), lambda place: F.floor(place / size))
+        return F.struct(text.alias("name"), F.array_distinct(numbers).alias("blocks"))
+
+    def if_possible(text: Column, rule: Column) -> Column:
+        return F.when(F.exists(rule[1], text.contains), _rewritten(text, rule[0])).otherwise(text)
+
+    def apply(state: Column, block: Column) -> Column:
+        changed = F.aggregate(block["rules"], state["name"], if_possible, with_blocks)
+        return F.when(F.array_contains(state["blocks"], block["number"]), changed).otherwise(state)
+
+    # The first block is always applied, which is how the index comes to be asked for the first time.
+    start = F.struct(name.alias("name"), literal_table([0], "array<bigint>").alias("blocks"))
+    table = literal_table(numbered, "array<struct<number: bigint, rules: array<array<array<string>>>>>")
+    return F.aggregate(table, start.cast("struct<name: string, blocks: array<bigint>>"), apply)["name"]
+
+
+def _rewritten(text: Column, rule: Column) -> Column:
+    return F.regexp_replace(text, rule[0], rule[1])

@@ -1,11 +1,23 @@
 """Analysts' patterns as the Java regular expressions that Spark runs."""
 
 import re
-from collections.abc import Iterable
+import unicodedata
+from collections.abc import Iterable, Iterator
 
 _ESCAPE_CLASS_OR_END = re.compile(r"\\.|\[(?:\\.|[^\]])*\]|\$", re.DOTALL)
 _SYNTAX = re.compile(r"[\\.^$*+?()\[\]{}]")
 _NEVER = "(?!)"
+# The pieces of a pattern whose meaning is certain, each with its quantifier. Anything else is ``unknown``.
+_PIECE = re.compile(
+    r"""(?: (?P<text> \\[^A-Za-z0-9] | [^\\.^$*+?()\[\]{}|] )
+          | (?P<open> \( (?: \?: | (?P<look> \?<?[=!] ) | (?!\?) ) ) | (?P<close> \) ) | (?P<bar> \| )
+          | [.^$] | \\[AbBdDsSwWzZ] | \\[pP]\{\w+\} | \[ \^?+ (?: \\[^Qc] | [^\[\]\\] )+ \]
+        ) (?P<times> (?: [?*+] | \{[0-9,]+\} ) [?+]? )?
+      | (?P<unknown> . )""",
+    re.VERBOSE | re.DOTALL,
+)
+# Latin, Greek and Cyrillic, whose cases are the same in every version of Unicode that Java or Python may have.
+_SETTLED_CASE = re.compile("[\0-\u012f\u0131-\u017f\u0370-\u052f]")
 
 
 def strict_end(pattern: str) -> str:
@@ -38,3 +50,36 @@ def whole_word(text: str) -> str:
 def plain_replacement(text: str | None) -> str:
     """Replacement text in which ``$`` and ``\\`` stand for themselves."""
     return re.sub(r"[\\$]", r"\\\g<0>", text or "")
+
+
+def required_texts(pattern: str, ignore_case: bool = False) -> list[str]:
+    """Texts of which every match contains at least one; none if the pattern does not make that certain.
+
+    With ``ignore_case`` they are in upper case, as is the text that they are to be found in.
+    """
+    pieces = list(_PIECE.finditer(pattern))
+    return [] if any(piece["unknown"] for piece in pieces) else _required_in_group(iter(pieces), ignore_case)
+
+
+def _required_in_group(pieces: Iterator[re.Match], ignore_case: bool) -> list[str]:
+    """Each alternative up to the closing bracket gives its longest run of text, or what a group in it requires."""
+    alternatives = [[[""]]]
+    for piece in pieces:
+        choices, letter = alternatives[-1], (piece["text"] or "")[-1:]
+        if piece["close"]:
+            if (piece["times"] or "+")[0] != "+":
+                return []
+            break
+        if piece["bar"]:
+            alternatives.append([[""]])
+        elif letter and not piece["times"] and (not ignore_case or _has_settled_case(letter)):
+            choices[-1][0] += letter.lower().upper() if ignore_case else letter
+        else:
+            inner = _required_in_group(pieces, ignore_case) if piece["open"] else []
+            choices += [inner, [""]] if inner and not piece["look"] else [[""]]
+    texts = [text for choices in alternatives for text in max(choices, key=lambda texts: min(map(len, texts)))]
+    return texts if all(texts) else []
+
+
+def _has_settled_case(letter: str) -> bool:
+    return bool(_SETTLED_CASE.match(letter)) or unicodedata.category(letter) == "Lo"

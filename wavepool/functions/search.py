@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wavepool.functions.patterns import any_pattern, plain_alternatives, whole_word
+from wavepool.functions.patterns import any_pattern, plain_alternatives, required_texts, whole_word
+from wavepool.functions.rule_index import FEW_RULES, RuleIndex
 
 # Up to this many substring searches are faster than one regular expression.
 _FEW_TEXTS = 8
@@ -61,7 +62,11 @@ def match_labels_regex(patterns: Iterable[str], ignore_case: bool = False) -> Co
     texts = plain_alternatives(patterns)
     if texts is not None and len(texts) <= _FEW_TEXTS and not ignore_case:
         return contains_any(label, texts)
-    return label.rlike(any_pattern(patterns, ignore_case))
+    indexed = {pattern for pattern in patterns if required_texts(pattern, ignore_case)}
+    if len(indexed) <= FEW_RULES:
+        return label.rlike(any_pattern(patterns, ignore_case))
+    others = any_pattern((pattern for pattern in patterns if pattern not in indexed), ignore_case)
+    return label.rlike(others) | RuleIndex(sorted(indexed), ignore_case).any_hit(label)
 
 
 def exclude_labels(patterns: Iterable[str], whole_words: bool = False) -> Column:

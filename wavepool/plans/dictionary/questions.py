@@ -12,7 +12,6 @@ from wavepool.operators.waves import attach_wave_metadata
 from wavepool.plans.battery.question import TrustBattery
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import ScaleQuestion
-from wavepool.runtime import spread
 from wavepool.sources.label_rules import read_label_rules
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
@@ -26,12 +25,7 @@ def label_word_counts(spark: SparkSession, input_dir: str, n_words: int = 200) -
 
 def concept_search(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search all labels for all ``concept`` rules at once, to see which waves asked about what."""
-    rules = [
-        (rule.rule_no, rule.pattern, rule.replacement)
-        for rule in read_label_rules(spark, input_dir).of_kind("concept")
-        if rule.replacement is not None
-    ]
-    hits = tag_concepts(spread(read_table(spark, input_dir, "var_dictionary")), rules)
+    hits = tag_concepts(read_table(spark, input_dir, "var_dictionary"), read_label_rules(spark, input_dir).concepts())
     waves = read_wave_details(spark, input_dir, "programme", "wave", "timeframe")
     return attach_wave_metadata(hits, waves)
 

@@ -35,6 +35,11 @@ class LabelRules:
         """The (pattern, replacement) pairs that merge spellings of a name."""
         return [(rule.pattern, rule.replacement) for rule in self.of_kind("rewrite")]
 
+    def concepts(self) -> list[tuple[int, str, str]]:
+        """The (rule_no, pattern, concept) of each rule that names a concept."""
+        named = (rule for rule in self.of_kind("concept") if rule.replacement is not None)
+        return [(rule.rule_no, rule.pattern, rule.replacement) for rule in named]
+
 
 def read_label_rules(spark: SparkSession, input_dir: str) -> LabelRules:
     """Load the ``label_rules`` table, which is configuration written by hand and does not grow with the answers."""
