@@ -4,7 +4,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -86,6 +86,20 @@ def stored(table: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def stored_in_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: StructType | str) -> DataFrame:
+    """``stored`` for the rows of any number of tables, which are computed in turn and never form one plan."""
+    folders = []
+    for part in parts:
+        folders.append(scratch_folder(spark))
+        part.write.parquet(folders[-1])
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def in_chunks(items: Sequence, size: int) -> list[Sequence]:
+    """Consecutive slices of at most this size."""
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

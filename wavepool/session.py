@@ -37,3 +37,13 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for key in unset:
         spark.conf.set(key, settings[key])
     return unset
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session that differs in some settings, which other jobs in the original do not see."""
+    copy = spark.newSession()
+    usual = copy.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if usual.get(key) != value:
+            copy.conf.set(key, value)
+    return copy

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whichever file system the cluster uses."""
 
+import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +38,28 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (name for name in names if not name.startswith(("_", ".")))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def without_wildcards(path: str) -> str:
+    """A path for Spark's readers, in which every character stands for itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, and fail if it exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if it exists."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()

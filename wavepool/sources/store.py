@@ -2,14 +2,17 @@
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wavepool.keys import RESPONDENT
 from wavepool.runtime import concurrently, scratch_folder
 from wavepool.sources import filesystem
+from wavepool.sources.buckets import read_buckets, write_buckets
 from wavepool.sources.csv_tables import read_csv_table, write_csv_table
 
 log = logging.getLogger(__name__)
@@ -19,6 +22,11 @@ ROWS_PER_GROUP = 250_000
 
 _VERSION = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMPLETE"
+_JOINT_MARKER = "_COMMITTED_BY"
+_BUCKETS_MARKER = "_BUCKETS"
+
+# A table, or a function that makes it if preparing it runs Spark jobs.
+Pending = DataFrame | Callable[[], DataFrame]
 
 
 class Store:
@@ -28,12 +36,14 @@ class Store:
     one. So a job can replace a table that it is reading, and one that stops halfway leaves the
     previous table in force. Nothing is ever deleted. One job writes to a store at a time.
 
-    Without a root, the store is a new folder below ``spark.checkpoint.dir``.
+    Without a root, the store is a new folder below ``spark.checkpoint.dir``. With ``buckets``, every table
+    about respondents is written in that many buckets of them, and two such tables join without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = 0):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self.buckets = buckets
 
     def folder(self, name: str) -> str:
         """The folder that belongs to a name."""
@@ -49,6 +59,19 @@ class Store:
         filesystem.create_marker(self.spark, f"{version}/{_MARKER}")
         log.info("Stored %s", version)
 
+    def commit_all(self, versions: Iterable[str]) -> None:
+        """Put versions of several tables in force at one instant.
+
+        Each first names a record that does not exist yet, and creating that record is the commit. Their
+        own markers follow only to save readers the detour.
+        """
+        versions, record = list(versions), uuid.uuid4().hex
+        for version in versions:
+            filesystem.create_marker(self.spark, f"{version}/{_JOINT_MARKER}", record)
+        filesystem.create_marker(self.spark, self._record_path(record))
+        for version in versions:
+            self.commit(version)
+
     def history(self, name: str) -> list[str]:
         """The folders of all complete versions, oldest first."""
         return [folder for folder in self._folders(name) if self._is_complete(folder)]
@@ -62,7 +85,9 @@ class Store:
         version = self.current(name)
         if version is None:
             raise FileNotFoundError(f"no complete table in {self.folder(name)}")
-        return self.spark.read.parquet(version)
+        table = self.spark.read.parquet(version)
+        n_buckets = filesystem.read_marker(self.spark, f"{version}/{_BUCKETS_MARKER}")
+        return read_buckets(self.spark, version, table.schema, int(n_buckets)) if n_buckets else table
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """The version in force with a declared schema; no rows if there is none yet."""
@@ -78,14 +103,16 @@ class Store:
     ) -> DataFrame:
         """Replace a table and return the stored copy, unless ``check`` raises an error on that copy."""
         version = self.next_version(name)
-        stored = self._fill(version, table, partition_by)
+        stored = self.fill(version, table, partition_by)
         if check:
             check(stored)
         self.commit(version)
         return stored
 
-    def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        """Write tables side by side, replace them once all are written, and return the copies.
+    def write_all(
+        self, partition_by: Mapping[str, Sequence[str]] | None = None, /, **tables: Pending
+    ) -> dict[str, DataFrame]:
+        """Write tables side by side, replace them all in one commit, and return the copies.
 
         Give a table as a function if preparing it runs Spark jobs, so that those overlap too.
         """
@@ -93,11 +120,10 @@ class Store:
 
         def fill(name: str) -> DataFrame:
             table = tables[name]
-            return self._fill(versions[name], table() if callable(table) else table)
+            return self.fill(versions[name], table() if callable(table) else table, (partition_by or {}).get(name, ()))
 
         stored = concurrently(self.spark, *(partial(fill, name) for name in tables))
-        for version in versions.values():
-            self.commit(version)
+        self.commit_all(versions.values())
         return dict(zip(tables, stored))
 
     def write_once(self, name: str, table: DataFrame) -> DataFrame:
@@ -113,7 +139,12 @@ class Store:
         self.commit(version)
         return read_csv_table(self.spark, version, table.schema)
 
-    def _fill(self, version: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def fill(self, version: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table into a folder that is not in force yet, and return the copy."""
+        if self.buckets and not partition_by and set(RESPONDENT) <= set(table.columns):
+            copy = write_buckets(table, version, self.buckets)
+            filesystem.create_marker(self.spark, f"{version}/{_BUCKETS_MARKER}", str(self.buckets))
+            return copy
         writer = table.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
         writer.parquet(version, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(table.schema).parquet(version).select(*table.columns)
@@ -124,5 +155,11 @@ class Store:
     def _folders(self, name: str) -> list[str]:
         return [f"{self.folder(name)}/{version}" for version in self._versions(name)]
 
+    def _record_path(self, record: str) -> str:
+        return f"{self.root}/_commits/commit-{record}"
+
     def _is_complete(self, version: str) -> bool:
-        return filesystem.exists(self.spark, f"{version}/{_MARKER}")
+        if filesystem.exists(self.spark, f"{version}/{_MARKER}"):
+            return True
+        record = filesystem.read_marker(self.spark, f"{version}/{_JOINT_MARKER}")
+        return record is not None and filesystem.exists(self.spark, self._record_path(record))
