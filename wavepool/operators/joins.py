@@ -77,10 +77,16 @@ class Lookup:
         """Some columns of this lookup."""
         return self.narrowed(lambda table: table.select(*columns))
 
+    def fits_broadcast(self) -> bool:
+        """Whether this lookup is small enough to be sent to every executor."""
+        return self.n_bytes <= self._broadcast_limit()
+
+    def _broadcast_limit(self) -> int:
+        return int(self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
     def join_onto(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``join_by_hash`` of ``facts`` with this lookup, in the way that its size allows."""
-        conf = self.table.sparkSession.conf
-        limit = int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        conf, limit = self.table.sparkSession.conf, self._broadcast_limit()
         if self.n_bytes <= limit:
             return join_by_hash(facts, self.table.hint("broadcast"), on, how)
         if limit > 0 and not self.is_measured:

@@ -1,7 +1,6 @@
 """The wave list: one checked row per wave, its dates, and joining it to other tables."""
 
 import json
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +12,7 @@ from wavepool.functions.fieldwork import (
     fieldwork_months,
     fieldwork_year,
 )
+from wavepool.functions.quoting import quoted_text
 from wavepool.functions.search import in_waves
 from wavepool.keys import WAVE
 from wavepool.operators.joins import Lookup
@@ -33,28 +33,52 @@ def filter_waves(
 
 
 def skip_unwanted(table: DataFrame, wanted: Lookup, keys: Sequence[str]) -> DataFrame:
-    """A scan with a literal filter for each text key, which all rows that match the lookup pass.
+    """A scan that leaves out much of what cannot match a lookup on some text keys. The exact join has to follow.
 
-    Spark skips partitions and Parquet row groups by such filters. A key with too many values gets
-    none, nor do those of a large lookup, so the exact join has to follow in any case.
+    A key with few enough values becomes a literal filter, by which Spark skips partitions and Parquet row
+    groups. More waves than that go to ``prune_wave_partitions``, and any other key then gets no filter.
     """
-    if wanted.n_rows > _MAX_LISTED_ROWS:
-        return table
-    (listed,) = wanted.table.agg(*(F.to_json(F.collect_set(key)) for key in keys)).collect()
-    for key, values in zip(keys, map(json.loads, listed)):
+    for key, values in zip(keys, _distinct_values(wanted, keys)):
         if len(values) <= MAX_LITERAL_WAVES:
-            # One parsed expression is built far sooner than thousands of literals one by one.
-            table = table.where(f"{key} IN ({', '.join(map(_literal, sorted(values))) or 'NULL'})")
+            table = table.where(f"{key} IN ({', '.join(map(quoted_text, sorted(values))) or 'NULL'})")
+        elif key in WAVE:
+            table = prune_wave_partitions(table, wanted)
     return table
 
 
+def prune_wave_partitions(table: DataFrame, wanted: Lookup) -> DataFrame:
+    """The rows of the wanted waves, by a join from which Spark learns at run time which partitions to open.
+
+    That takes a broadcast on the partition column itself, which the hashed key of a lookup is not. Waves
+    that are too many even for that, about a million, are left to the exact join.
+    """
+    waves = Lookup.of(wanted.table.select(*WAVE).distinct())
+    if not waves.fits_broadcast():
+        return table
+    # Spark prunes only by a side that has a filter. Every id passes this one.
+    ids = waves.table.select(F.col("archive_id").alias("_wanted")).where(F.col("_wanted") >= "")
+    return table.join(ids.hint("broadcast"), F.col("archive_id") == F.col("_wanted"), "left_semi")
+
+
+def wave_partitions(n_waves: int) -> Sequence[str]:
+    """The partition columns that let any selection skip the other waves of a stored table.
+
+    Files that are merely in order of wave do for literal filters, and spare small waves a folder each.
+    """
+    return WAVE if n_waves > MAX_LITERAL_WAVES else ()
+
+
 def scan_waves(table: DataFrame, waves: Lookup) -> DataFrame:
     """The rows of the waves in a lookup, reading as little of a stored table as possible."""
     return waves.select(*WAVE).join_onto(skip_unwanted(table, waves, WAVE), WAVE, "left_semi")
 
 
-def _literal(text: str) -> str:
-    return f"'{text}'" if re.fullmatch(r"[\w.-]*", text) else f"string(X'{text.encode().hex()}')"
+def _distinct_values(wanted: Lookup, keys: Sequence[str]) -> list[list[str]]:
+    """The values of each key; for a large lookup, no more than it takes to tell that they are too many."""
+    if wanted.n_rows <= _MAX_LISTED_ROWS:
+        return list(map(json.loads, wanted.table.agg(*(F.to_json(F.collect_set(key)) for key in keys)).collect()[0]))
+    columns = (wanted.table.select(key).dropna().distinct() for key in keys)
+    return [[value for (value,) in column.take(MAX_LITERAL_WAVES + 1)] for column in columns]
 
 
 def with_fieldwork_dates(waves: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from wavepool.operators.reshape import conflicting_answers, to_wide
 from wavepool.operators.selection import split_ballot_variables
 from wavepool.operators.validation import require_one_row_per
 from wavepool.runtime import checkpoint
+from wavepool.sources.archives import Archive
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def apply_reviewed_crosswalk(
     """
     mappings = read_reviewed_crosswalk(spark, input_dir)
     crosswalk = Lookup.of(require_one_row_per(mappings, CODE, "the crosswalk"))
-    recoded = recode_covered(read_table(spark, input_dir, "responses"), crosswalk)
+    recoded = recode_covered(Archive.from_tables(spark, input_dir).responses_to(crosswalk), crosswalk)
     answers = checkpoint(recoded.withColumnRenamed("target_value", "value"))
     split = restrict_to_variables(answers, crosswalk.narrowed(split_ballot_variables))
     return Store(spark, output_dir).write_all(
@@ -80,11 +81,8 @@ def apply_reviewed_crosswalk(
 
 def unmapped_code_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List observed codes that the analysts' crosswalk lacks, and mappings that nobody uses."""
-    return crosswalk_gaps(
-        read_table(spark, input_dir, "responses"),
-        Lookup.of(read_reviewed_crosswalk(spark, input_dir)),
-        read_table(spark, input_dir, "value_labels"),
-    )
+    archive, crosswalk = Archive.from_tables(spark, input_dir), Lookup.of(read_reviewed_crosswalk(spark, input_dir))
+    return crosswalk_gaps(archive.responses_to(crosswalk), crosswalk, archive.value_labels)
 
 
 def suggest_crosswalk_values(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wavepool.keys import VARIABLE
-from wavepool.operators.waves import attach_wave_metadata
+from wavepool.operators.waves import attach_wave_metadata, wave_partitions
 from wavepool.plans.dictionary.upkeep import PUBLISHED_WAVE_DETAILS
 from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint, concurrently
@@ -32,10 +32,11 @@ def ingest_labelled_files(
 
     Returns the stored ``responses``. A file that cannot be read goes to ``unreadable_files`` with
     the reason, and no older version stands in for it. The answers are stored in order of wave and
-    variable, so that later jobs can skip those that they do not need.
+    variable, and very many waves in a partition each, so that later jobs can skip what they do not need.
     """
     parts = split_files(current_files(read_wave_files(spark, input_dir), "dta"))
     return Store(spark, output_dir).write_all(
+        {"responses": wave_partitions(parts.where("n_respondents > 0").count())},
         responses=labelled_responses(parts).sortWithinPartitions(*VARIABLE, "caseid"),
         var_dictionary=embedded_dictionary(parts),
         value_labels=embedded_value_labels(parts),
