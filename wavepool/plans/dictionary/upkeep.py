@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from wavepool.functions.search import in_range
 from wavepool.operators.catalog import count_variables, reconcile_archive
-from wavepool.operators.releases import compare_releases, merge_releases, new_waves, release_rows
+from wavepool.operators.releases import compare_releases, new_waves, release_rows
 from wavepool.operators.waves import attach_wave_metadata, wave_metadata
 from wavepool.plans.inputs import read_wave_details
 from wavepool.sources.increments import WaveIncrements
 from wavepool.sources.store import Store
 from wavepool.sources.tables import SCHEMAS, read_table
+from wavepool.sources.variable_list import VariableList
 
 PUBLISHED_WAVE_DETAILS = ("wave", "description", "timeframe")
 
@@ -68,19 +69,16 @@ def replace_revised_waves(
 ) -> DataFrame:
     """Merge releases into the stored variable list; a newer release replaces its wave as a whole.
 
-    The feed is merged in batches, cut by the time of receipt at ``batch_starts``. Each batch is
-    stored by itself, and the cuts have no effect on the final list.
+    The feed is merged in batches, cut by the time of receipt at ``batch_starts``. Each batch writes only
+    the waves that it changes, and the cuts have no effect on the final list.
     """
-    store = Store(spark, output_dir)
-    initial = read_table(spark, input_dir, "var_dictionary").distinct()
-    unreleased = initial.withColumn("release_no", F.lit(None).cast("int"))
-    stored = store.write_once("revised_dictionary", unreleased)
+    stored = VariableList(Store(spark, output_dir), "revised_variables")
+    stored.start(read_table(spark, input_dir, "var_dictionary"))
     updates = read_table(spark, input_dir, "dictionary_updates")
     cuts = [F.lit(start).cast("timestamp_ntz") for start in sorted(batch_starts)]
     for start, end in pairwise([None, *cuts, None]):
-        batch = updates.where(in_range(F.col("received_at"), start, end))
-        stored = store.write("revised_dictionary", merge_releases(stored, batch))
-    return stored
+        stored.merge(updates.where(in_range(F.col("received_at"), start, end)))
+    return stored.rows()
 
 
 def publish_dictionary_csv(

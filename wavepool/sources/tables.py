@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavepool.sources import filesystem
 from wavepool.sources.csv_tables import read_csv_table
 from wavepool.sources.store import Store
+from wavepool.sources.wave_tables import WaveTables
 
 SCHEMAS = {
     "responses": "archive_id string, caseid bigint, var_name string, value_code string",
@@ -41,6 +42,9 @@ SCHEMAS = {
     ),
     "label_rules": "rule_no bigint, kind string, pattern string, replacement string",
 }
+# The tables that are read from wave files, and the name under which a synced archive keeps them together.
+INGESTED_TABLES = ("responses", "var_dictionary", "value_labels")
+SYNCED_ARCHIVE = "wave_archive"
 CROSSWALK_SCHEMA = (
     "archive_id string, var_name string, target_var string, value_code string, value string, n bigint, "
     "target_value string, status string"
@@ -58,7 +62,10 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     if not filesystem.exists(spark, parquet):
         if filesystem.exists(spark, export := f"{input_dir}/{name}.csv"):
             return read_csv_table(spark, export, schema, line_end=None)
-        parquet = Store(spark, input_dir).current(name) or parquet
+        store = Store(spark, input_dir)
+        if name in INGESTED_TABLES and store.current(SYNCED_ARCHIVE):
+            return WaveTables(store, SYNCED_ARCHIVE, {name: schema}).read(name)
+        parquet = store.current(name) or parquet
     in_order = [field.split()[0] for field in schema.split(", ")]
     return spark.read.schema(schema).parquet(parquet).selectExpr(*in_order)
 
