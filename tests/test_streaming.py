@@ -86,7 +86,8 @@ def test_releases_may_arrive_in_pieces_and_out_of_order(spark, rough_dir, land,
     kept = keep_newest_releases(updates, store)
     in_order = kept.select("archive_id", "var_name", "var_label", "var_pos", "release_no")
     assert_matches_sql(in_order, sql_definitions()["newest_releases"], rough_dir)
-    assert len(store.history("newest_releases")) == 5
+    # The batch that was delivered again after the stop wrote nothing.
+    assert len(store.history("newest_releases")) == 4
     assert_rows(streaming.stream_dictionary_releases(spark, rough_dir), kept.collect())
 
 

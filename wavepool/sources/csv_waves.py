@@ -28,6 +28,7 @@ from wavepool.sources.decoding import (
     pieces_of,
     response_batch,
 )
+from wavepool.sources.direct_files import read_bytes
 from wavepool.sources.tables import SCHEMAS
 
 _ORIGIN = {"archive_id": pa.string(), "file_path": pa.string()}
@@ -53,16 +54,18 @@ def split_csv_files(files: DataFrame) -> DataFrame:
     """The pieces of each file, or else its ``problem``, stored after one pass over the content."""
     piece_bytes = decoding.PIECE_BYTES
 
-    def parts(content: bytes, **origin: str) -> Iterator[dict]:
+    def parts(download: dict) -> Iterator[dict]:
+        origin = {name: download[name] for name in _ORIGIN}
+        content = read_bytes(download["uri"]) if "uri" in download else download["content"]
         try:
             yield from (origin | piece for piece in _cut(content, piece_bytes))
         except UnreadableFile as problem:
             yield origin | {"problem": str(problem)}
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches((part for file in each_file(batches) for part in parts(**file)), _PART)
+        return in_batches((part for download in each_file(batches) for part in parts(download)), _PART)
 
-    return stored(map_batches(files.select(*_ORIGIN, "content"), split, from_arrow_schema(_PART)))
+    return stored(map_batches(files, split, from_arrow_schema(_PART)))
 
 
 def csv_responses(parts: DataFrame) -> DataFrame:

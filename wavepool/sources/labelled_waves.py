@@ -1,6 +1,13 @@
-"""Answers, dictionary rows and value labels from a table of labelled (Stata) wave files."""
+"""Answers, dictionary rows and value labels from a table of labelled (Stata) wave files.
 
-from collections.abc import Iterator
+A file is decoded in pieces, by many tasks. If the table has its ``uri``, a piece is a range of bytes that
+is read from the file itself. If the table has its ``content``, the pieces are cut out and stored.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,34 +27,45 @@ from wavepool.sources.decoding import (
     response_batch,
     with_wanted_variables,
 )
-from wavepool.sources.stata import StataFile
+from wavepool.sources.direct_files import open_file
+from wavepool.sources.stata import StataFile, value_type
+from wavepool.sources.stata_ranges import StataRanges
 from wavepool.sources.tables import SCHEMAS
 
-_TEXT = pa.string()
-_DESCRIPTION = pa.schema(
-    {
-        "archive_id": _TEXT,
-        "file_path": _TEXT,
-        "problem": _TEXT,
-        "n_respondents": pa.int64(),
-        "variables": pa.list_(pa.struct({"var_name": _TEXT, "var_label": _TEXT, "label_set": _TEXT})),
-        "label_sets": pa.map_(_TEXT, pa.map_(pa.int32(), _TEXT)),
-    }
-)
-_PIECE = pa.schema({"n_before": pa.int64(), "n_bytes": pa.int64(), "content": pa.binary()})
+_TEXT, _NUMBER = pa.string(), pa.int64()
+_ORIGIN = ("archive_id", "file_path")
+_PROBLEM = dict.fromkeys((*_ORIGIN, "problem"), _TEXT)
+_DESCRIPTION = _PROBLEM | {
+    "n_respondents": _NUMBER,
+    "variables": pa.list_(pa.struct({"var_name": _TEXT, "var_label": _TEXT, "label_set": _TEXT, "storage": _NUMBER})),
+    "label_sets": pa.map_(_TEXT, pa.map_(pa.int32(), _TEXT)),
+}
+_PLACE = {"n_before": _NUMBER, "n_bytes": _NUMBER}
+_RANGE = _PLACE | {
+    "uri": _TEXT,
+    "length": _NUMBER,
+    "n_rows": _NUMBER,
+    "has_text": pa.bool_(),
+    "text_blocks": pa.list_(pa.list_(_NUMBER)),
+}
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """One row per file with its size, variables and label sets, or else its ``problem``."""
-    return _read_files(files, _DESCRIPTION, None)
+    if "uri" in files.columns:
+        return split_files(files).where(F.col("n_bytes").isNull()).select(*_DESCRIPTION)
+    return _read_files(files, partial(_cut, None), _DESCRIPTION)
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """The rows of ``describe_files`` and the pieces of each file, stored after one pass over the content.
-
-    Cutting is far cheaper than decoding, which the pieces then spread over many tasks.
-    """
-    return stored(_read_files(files, pa.unify_schemas([_DESCRIPTION, _PIECE]), decoding.PIECE_BYTES))
+    """The rows of ``describe_files``, and one for each piece of a readable file."""
+    if "uri" not in files.columns:
+        columns = _DESCRIPTION | _PLACE | {"content": pa.binary()}
+        return stored(_read_files(files, partial(_cut, decoding.PIECE_BYTES), columns))
+    parts = stored(_read_files(files, partial(_measure, decoding.PIECE_BYTES), _DESCRIPTION | _RANGE))
+    damaged = _damaged_files(parts)
+    sound = damaged.select(*_ORIGIN).join_onto(parts, _ORIGIN, "left_anti")
+    return sound.unionByName(damaged.table, allowMissingColumns=True) if damaged.n_rows else parts
 
 
 def unreadable_files(described: DataFrame) -> DataFrame:
@@ -79,32 +97,92 @@ def labelled_responses(parts: DataFrame, selection: Lookup | None = None) -> Dat
 
     With a selection, only its waves are opened and only its variables are turned into rows.
     """
-    parts = parts.select("archive_id", "n_before", "n_bytes", "content")
+    parts = parts.drop("n_respondents", "variables", "label_sets")
     wanted = parts if selection is None else with_wanted_variables(parts, selection)
     return map_batches(pieces_of(wanted), _decode, SCHEMAS["responses"])
 
 
-def _read_files(files: DataFrame, schema: pa.Schema, piece_bytes: int | None) -> DataFrame:
-    def parts(content: bytes, **origin: str) -> Iterator[dict]:
+def open_pieces(rows: Iterable[dict]) -> Iterator[tuple[dict, StataFile]]:
+    """Each row about a piece, and its respondents as a file of their own."""
+    for (uri, length), pieces in groupby(rows, lambda piece: (piece.get("uri"), piece.get("length"))):
+        if uri is None:
+            yield from ((piece, StataFile(piece["content"])) for piece in pieces)
+            continue
+        with _open_ranges(uri, length) as file:
+            yield from ((piece, _read_piece(file, piece)) for piece in pieces)
+
+
+@contextmanager
+def _open_ranges(uri: str, length: int) -> Iterator[StataRanges]:
+    with open_file(uri) as file:
+        if file.size() != length:
+            raise UnreadableFile("changed since it was listed")
+        yield StataRanges(file)
+
+
+def _read_piece(file: StataRanges, piece: dict) -> StataFile:
+    return file.piece(piece["n_before"], piece["n_rows"], piece["text_blocks"])
+
+
+def _description(file: StataFile, n_respondents: int) -> dict:
+    variables = list(zip(file.names, file.labels, file.label_set_names, file.storage.values()))
+    return {"n_respondents": n_respondents, "variables": variables, "label_sets": file.label_sets}
+
+
+def _cut(piece_bytes: int | None, download: dict) -> Iterator[dict]:
+    file = StataFile(download["content"])
+    yield _description(file, file.n_respondents)
+    for n_before, piece in file.pieces(piece_bytes) if piece_bytes else ():
+        yield {"n_before": n_before, "n_bytes": len(piece), "content": piece}
+
+
+def _measure(piece_bytes: int, download: dict) -> Iterator[dict]:
+    source = {name: download[name] for name in ("uri", "length")}
+    with _open_ranges(**source) as file:
+        has_text = _TEXT in map(value_type, file.described.storage.values())
+        source |= {"has_text": has_text, "text_blocks": list(map(list, file.text_blocks(piece_bytes)))}
+    yield _description(file.described, file.n_respondents)
+    for n_before, n_rows, n_bytes in file.ranges(piece_bytes):
+        yield source | {"n_before": n_before, "n_rows": n_rows, "n_bytes": n_bytes}
+
+
+def _read_files(files: DataFrame, parts_of: Callable[[dict], Iterator[dict]], columns: dict) -> DataFrame:
+    schema = pa.schema(columns)
+
+    def parts(download: dict) -> Iterator[dict]:
+        origin = {name: download[name] for name in _ORIGIN}
         try:
-            file = StataFile(content)
+            yield from (origin | part for part in parts_of(download))
         except UnreadableFile as problem:
             yield origin | {"problem": str(problem)}
-            return
-        variables = list(zip(file.names, file.labels, file.label_set_names))
-        yield origin | {"n_respondents": file.n_respondents, "variables": variables, "label_sets": file.label_sets}
-        for n_before, piece in file.pieces(piece_bytes) if piece_bytes else ():
-            yield origin | {"n_before": n_before, "n_bytes": len(piece), "content": piece}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches((part for file in each_file(batches) for part in parts(**file)), schema)
+        return in_batches((part for download in each_file(batches) for part in parts(download)), schema)
+
+    return map_batches(files, read, from_arrow_schema(schema))
+
+
+def _damaged_files(parts: DataFrame) -> Lookup:
+    """One bad text makes a whole file unreadable, so ranges with texts are checked before any is decoded."""
+    schema = pa.schema(_PROBLEM)
+
+    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        by_file = groupby(each_file(batches), lambda piece: [piece[name] for name in ("uri", "length", *_ORIGIN)])
+        for (uri, length, *origin), pieces in by_file:
+            try:
+                with _open_ranges(uri, length) as file:
+                    for piece in pieces:
+                        _read_piece(file, piece)
+            except UnreadableFile as problem:
+                yield dict(zip(_PROBLEM, (*origin, str(problem))))
 
-    return map_batches(files.select("archive_id", "file_path", "content"), read, from_arrow_schema(schema))
+    ranges = pieces_of(parts.where("has_text").select(*_ORIGIN, *_RANGE))
+    found = map_batches(ranges, lambda batches: in_batches(problems(batches), schema), from_arrow_schema(schema))
+    return Lookup.of(found.groupBy(*_ORIGIN).agg(F.min("problem").alias("problem")))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in each_file(batches):
-        file = StataFile(piece["content"])
+    for piece, file in open_pieces(each_file(batches)):
         names = sorted(set(file.names).intersection(piece.get("wanted", file.names)))
         step = max(VALUES_PER_CHUNK // max(len(names), 1), 1)
         for first in range(0, file.n_respondents if names else 0, step):

@@ -5,9 +5,12 @@ because it accepts files that are cut off after the data, does not tell which va
 variable uses, and fails on long texts in big-endian files.
 """
 
+import io
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import accumulate, pairwise
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +18,10 @@ import pyarrow.compute as pc
 
 from wavepool.sources.decoding import UnreadableFile
 
-# The layout of the format: its first bytes, the sections that its map points to, and the widths
-# of a name and of a variable label.
+# The layout of the format: its first and last bytes, the sections that its map points to, and the
+# widths of a name, of a variable label and of what stands before a long text.
 SIGNATURE = b"<stata_dta><header><release>118</release><byteorder>"
+ENDING = b"</stata_dta>"
 SECTIONS = (
     "map",
     "variable_types",
@@ -31,7 +35,7 @@ SECTIONS = (
     "strls",
     "value_labels",
 )
-NAME_BYTES, LABEL_BYTES = 129, 321
+NAME_BYTES, LABEL_BYTES, ENTRY_HEAD_BYTES = 129, 321, 20
 
 # Storage types as numpy types; any other code is the width of a text. A long text is stored as a
 # pointer. From the value in FIRST_MISSING upwards, a number is one of the missing values.
@@ -42,131 +46,191 @@ FIRST_MISSING = {65526: 2.0**1023, 65527: 2.0**127, 65528: 2147483621, 65529: 32
 _N_VARIABLES_AT = len(SIGNATURE + b"LSF</byteorder><K>")
 _N_RESPONDENTS_AT = _N_VARIABLES_AT + 2 + len(b"</K><N>")
 _BEFORE_MAP = b"</timestamp></header><map>"
+_N_HEAD_SECTIONS = SECTIONS.index("data")
+
+
+def require_whole(start: bytes, end: bytes) -> None:
+    """Refuse a file by its first and last bytes, unless they are those of a finished download."""
+    if not start:
+        raise UnreadableFile("empty file")
+    if not SIGNATURE.startswith(start[: len(SIGNATURE)]):
+        raise UnreadableFile("not a Stata release 118 file")
+    if not end.endswith(ENDING):
+        raise UnreadableFile("cut off")
+
+
+@contextmanager
+def refusing_damage() -> Iterator[None]:
+    """Report whatever goes wrong in taking bytes apart as an ``UnreadableFile``."""
+    try:
+        yield
+    except UnreadableFile:
+        raise
+    except UnicodeDecodeError as error:
+        raise UnreadableFile("not UTF-8") from error
+    except (ValueError, struct.error) as error:
+        raise UnreadableFile(f"damaged: {error}") from error
+
+
+class Header(NamedTuple):
+    """What a file's first bytes say: its byte order, its size, and where each section ``starts``."""
+
+    order: str
+    n_variables: int
+    n_respondents: int
+    map_at: int
+    starts: tuple[int, ...]
+
+    @classmethod
+    def of(cls, start: bytes) -> "Header":
+        """From the bytes up to the end of the map, or more."""
+        order = ">" if start.startswith(b"MSF", len(SIGNATURE)) else "<"
+        size = struct.unpack_from(f"{order}H7xQ", start, _N_VARIABLES_AT)
+        map_at = start.index(_BEFORE_MAP) + len(_BEFORE_MAP)
+        return cls(order, *size, map_at, struct.unpack_from(f"{order}8x13Q", start, map_at))
+
+    @property
+    def head_bytes(self) -> int:
+        """The length of all that comes before the data."""
+        return self.starts[_N_HEAD_SECTIONS]
+
+    def section_spans(self, read: Callable[[int, int], bytes]) -> dict[str, tuple[int, int]]:
+        """Where the content of each section starts and ends, after reading the tags around it."""
+        spans = {}
+        for name, start, end in zip(SECTIONS, self.starts, self.starts[1:]):
+            opening, closing = f"<{name}>".encode(), f"</{name}>".encode()
+            first, last = spans[name] = start + len(opening), end - len(closing)
+            if first > last or (read(start, first), read(last, end)) != (opening, closing):
+                raise ValueError(f"no {name} section where the map says")
+        return spans
+
+    def require_rows(self, data: tuple[int, int], row_type: np.dtype) -> None:
+        """Fail unless the span of the data holds exactly all respondents."""
+        if data[1] - data[0] != self.n_respondents * row_type.itemsize:
+            raise ValueError("the data is not as long as the header says")
+
+    def long_entries(self, stream: BinaryIO, n_bytes: int) -> Iterator[tuple[int, bytes]]:
+        """Each long text in the next bytes of a stream, by its pointer and as it is stored."""
+        while n_bytes > 0:
+            head = stream.read(ENTRY_HEAD_BYTES)
+            variable, row, length = struct.unpack(f"{self.order}3xIQxI", head)
+            n_bytes -= ENTRY_HEAD_BYTES + length
+            if n_bytes < 0:
+                raise ValueError("a long text runs past the end of its section")
+            yield (variable << 48 | row if self.order == ">" else row << 16 | variable), head + stream.read(length)
+
+    def row_of(self, pointer: int) -> int:
+        """The respondent who first gave the long text that a pointer stands for."""
+        return (pointer if self.order == ">" else pointer >> 16) % (1 << 48)
+
+    def assemble(self, head: bytes, n_rows: int, data: bytes, long_entries: bytes, labels: bytes = b"") -> bytes:
+        """A file with the variables of this one, and other rows, long texts and value labels."""
+        head, contents = bytearray(head), zip(SECTIONS[_N_HEAD_SECTIONS:], (data, long_entries, labels))
+        tail = [f"<{name}>".encode() + content + f"</{name}>".encode() for name, content in contents]
+        starts = (*self.starts[:_N_HEAD_SECTIONS], *accumulate(map(len, (*tail, ENDING)), initial=len(head)))
+        struct.pack_into(f"{self.order}Q", head, _N_RESPONDENTS_AT, n_rows)
+        struct.pack_into(f"{self.order}8x13Q", head, self.map_at, *starts)
+        return b"".join((head, *tail, ENDING))
 
 
 class StataFile:
     """A complete file. Anything else raises ``UnreadableFile`` here, and never later on."""
 
     def __init__(self, content: bytes):
-        if not content:
-            raise UnreadableFile("empty file")
-        if not SIGNATURE.startswith(content[: len(SIGNATURE)]):
-            raise UnreadableFile("not a Stata release 118 file")
-        if not content.endswith(b"</stata_dta>"):
-            raise UnreadableFile("cut off")
+        require_whole(content, content)
         self._content = content
-        self._order = ">" if content.startswith(b"MSF", len(SIGNATURE)) else "<"
-        try:
-            self._find_sections()
+        with refusing_damage():
+            self._header = Header.of(content)
+            self._spans = self._header.section_spans(lambda start, end: content[start:end])
+            self.n_respondents = self._header.n_respondents
             self.names = self._texts("varnames", NAME_BYTES)
             self.labels = self._texts("variable_labels", LABEL_BYTES)
             self.label_set_names = self._texts("value_label_names", NAME_BYTES)
             self.label_sets = dict(self._read_label_sets())
             self._view_rows()
-        except UnicodeDecodeError as error:
-            raise UnreadableFile("not UTF-8") from error
-        except (ValueError, struct.error) as error:
-            raise UnreadableFile(f"damaged: {error}") from error
 
-    def codes(self, name: str, rows: slice) -> pa.Array:
-        """A variable's stored values as text; numbers in their shortest form, or null if missing."""
-        storage, values = self._storage[name], self._rows[name][rows]
+    def values(self, name: str, rows: slice) -> pa.Array:
+        """A variable's stored values in its ``value_type``; null for a missing number."""
+        storage, values = self.storage[name], self._rows[name][rows]
         if storage == LONG_TEXT:
             return pa.array(map(self._long_texts.get, values.tolist()), pa.string())
         if storage not in STORAGE:
-            return pa.array(map(_text, values.tolist()), pa.string())
+            return pa.array(map(decode_text, values.tolist()), pa.string())
         given = np.isfinite(values) & (values < FIRST_MISSING[storage])
         # Adding zero gives native byte order, and turns -0.0 into 0.0.
-        numbers = np.where(given, values, 0) + 0
-        texts = pa.array(numbers, mask=~given).cast(pa.string())
-        return _without_exponents(texts, numbers) if numbers.dtype.kind == "f" else texts
+        return pa.array(np.where(given, values, 0) + 0, mask=~given)
+
+    def codes(self, name: str, rows: slice) -> pa.Array:
+        """The ``values`` as text, with numbers in their shortest form."""
+        values = self.values(name, rows)
+        texts = values.cast(pa.string())
+        return _without_exponents(texts, np.asarray(values)) if pa.types.is_floating(values.type) else texts
+
+    def pointers_in(self, rows: np.ndarray) -> set[int]:
+        """The pointers to long texts in some stored rows."""
+        return {at for name, code in self.storage.items() if code == LONG_TEXT for at in rows[name].tolist()}
 
     def pieces(self, piece_bytes: int) -> Iterator[tuple[int, bytes]]:
         """Files that each hold a run of the respondents, with the number before that run.
 
         A piece has only the long texts of its own respondents, and no value labels.
         """
-        n_fixed = SECTIONS.index("data")
-        head = bytearray(self._content[: self._starts[n_fixed]])
-        pointers = [name for name, code in self._storage.items() if code == LONG_TEXT]
+        head = self._content[: self._header.head_bytes]
         sizes = np.full(self.n_respondents if self.names else 0, self._rows.itemsize)
-        for name in pointers:
+        for name in (name for name, code in self.storage.items() if code == LONG_TEXT):
             sizes += np.fromiter((len(self._long_entries[at]) for at in self._rows[name].tolist()), np.int64)
         # Every piece repeats the head, so it should have at least as much data.
         numbers = (np.cumsum(sizes) - sizes) // max(piece_bytes, len(head))
         for first, last in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)]):
             rows = self._rows[first:last]
-            used = sorted({at for name in pointers for at in rows[name].tolist()})
-            tail = (
-                b"<data>%b</data>" % rows.tobytes(),
-                b"<strls>%b</strls>" % b"".join(map(self._long_entries.get, used)),
-                b"<value_labels></value_labels>",
-                b"</stata_dta>",
-            )
-            starts = (*self._starts[:n_fixed], *accumulate(map(len, tail), initial=len(head)))
-            struct.pack_into(f"{self._order}Q", head, _N_RESPONDENTS_AT, len(rows))
-            struct.pack_into(f"{self._order}8x13Q", head, self._map_at, *starts)
-            yield first, b"".join((head, *tail))
-
-    def _unpack(self, layout: str, source: bytes | memoryview, offset: int = 0) -> tuple:
-        return struct.unpack_from(self._order + layout, source, offset)
-
-    def _find_sections(self) -> None:
-        content = self._content
-        self._n_variables, self.n_respondents = self._unpack("H7xQ", content, _N_VARIABLES_AT)
-        self._map_at = content.index(_BEFORE_MAP) + len(_BEFORE_MAP)
-        self._starts = self._unpack("8x13Q", content, self._map_at)
-        self._sections = {}
-        for name, start, end in zip(SECTIONS, self._starts, self._starts[1:]):
-            opening, closing = f"<{name}>".encode(), f"</{name}>".encode()
-            if not (content.startswith(opening, start) and content.endswith(closing, start, end)):
-                raise ValueError(f"no {name} section where the map says")
-            self._sections[name] = memoryview(content)[start + len(opening) : end - len(closing)]
+            entries = b"".join(map(self._long_entries.get, sorted(self.pointers_in(rows))))
+            yield first, self._header.assemble(head, len(rows), rows.tobytes(), entries)
+
+    def _unpack(self, layout: str, source: bytes | memoryview) -> tuple:
+        return struct.unpack_from(self._header.order + layout, source)
+
+    def _section(self, name: str) -> memoryview:
+        return memoryview(self._content)[slice(*self._spans[name])]
 
     def _texts(self, section: str, width: int) -> list[str]:
-        return list(map(_text, self._unpack(f"{width}s" * self._n_variables, self._sections[section])))
+        return list(map(decode_text, self._unpack(f"{width}s" * self._header.n_variables, self._section(section))))
 
     def _read_label_sets(self) -> Iterator[tuple[str, dict[int, str]]]:
-        rest = self._sections["value_labels"]
+        rest = self._section("value_labels")
         while rest:
             (length,) = self._unpack("5xI", rest)
             layout = f"9x{NAME_BYTES}s3x{length}s6x"
             name, table = self._unpack(layout, rest)
             (n,) = self._unpack("I", table)
             places, texts = self._unpack(f"8x{n}I{n}i", table), table[8 + 8 * n :] + b"\0"
-            labels = (_text(texts[start : texts.index(0, start)]) for start in places[:n])
-            yield _text(name), dict(zip(places[n:], labels))
+            labels = (decode_text(texts[start : texts.index(0, start)]) for start in places[:n])
+            yield decode_text(name), dict(zip(places[n:], labels))
             rest = rest[struct.calcsize(layout) :]
 
-    def _read_long_entries(self) -> Iterator[tuple[int, bytes]]:
-        """Each long text by its pointer, as it is stored: after a header of 20 bytes."""
-        yield 0, b""
-        rest = self._sections["strls"]
-        while rest:
-            variable, row, length = self._unpack("3xIQxI", rest)
-            pointer = variable << 48 | row if self._order == ">" else row << 16 | variable
-            yield pointer, self._unpack(f"{20 + length}s", rest)[0]
-            rest = rest[20 + length :]
-
     def _view_rows(self) -> None:
-        storage = self._unpack(f"{self._n_variables}H", self._sections["variable_types"])
-        formats = [self._order + STORAGE.get(code, f"S{code}") for code in storage]
-        row, data = np.dtype({"names": self.names, "formats": formats}), self._sections["data"]
-        if len(data) != self.n_respondents * row.itemsize:
-            raise ValueError("the data is not as long as the header says")
-        self._rows = np.ndarray(self.n_respondents, row, data)
-        self._storage = dict(zip(self.names, storage))
-        self._long_entries = dict(self._read_long_entries())
-        self._long_texts = {pointer: _text(entry[20:]) for pointer, entry in self._long_entries.items()}
-        for name, code in self._storage.items():
+        header, long_texts = self._header, self._section("strls")
+        storage = self._unpack(f"{header.n_variables}H", self._section("variable_types"))
+        formats = [header.order + STORAGE.get(code, f"S{code}") for code in storage]
+        self.row_type = np.dtype({"names": self.names, "formats": formats})
+        header.require_rows(self._spans["data"], self.row_type)
+        self._rows = np.ndarray(self.n_respondents, self.row_type, self._section("data"))
+        self.storage = dict(zip(self.names, storage))
+        self._long_entries = {0: b""} | dict(header.long_entries(io.BytesIO(long_texts), len(long_texts)))
+        self._long_texts = {at: decode_text(entry[ENTRY_HEAD_BYTES:]) for at, entry in self._long_entries.items()}
+        for name, code in self.storage.items():
             if code == LONG_TEXT and not self._long_texts.keys() >= set(self._rows[name].tolist()):
                 raise ValueError(f"{name} refers to a text that is not stored")
             if code not in STORAGE and not self._rows[name].tobytes().isascii():
                 for value in set(self._rows[name].tolist()):
-                    _text(value)
+                    decode_text(value)
+
+
+def value_type(storage: int) -> pa.DataType:
+    """The type that holds the values of a storage type."""
+    return pa.from_numpy_dtype(STORAGE[storage]) if storage in FIRST_MISSING else pa.string()
 
 
-def _text(padded: bytes) -> str:
+def decode_text(padded: bytes) -> str:
     """Text ends at its first NUL, and must be UTF-8."""
     return padded.partition(b"\0")[0].decode()
 

@@ -1,21 +1,28 @@
 """The download folder: a folder per wave, with data files named ``ID/ID_v1-10-0.dta``.
 
-The folder is a table of ``file_path``, ``modified_at`` and ``content``. A file is one value of
-that table, so it must be smaller than 2 GB.
+The folder is read as a table of ``file_path``, ``modified_at`` and ``length``. Where tasks can open the
+files, it has the ``uri`` of each, and they may be of any size. Otherwise it has their ``content``, which as
+one value must be smaller than 2 GB.
 """
 
 import re
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.operators.joins import Lookup
+from wavepool.operators.waves import skip_unwanted
 from wavepool.runtime import spread
 from wavepool.sources import filesystem
+from wavepool.sources.direct_files import is_reachable
 from wavepool.sources.tables import read_table, table_path
 
 DATA_FILE = r"\A([^/]+)/\1_v([0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9})\.(dta|csv)\z"
+# A file is taken to be the same as long as these are.
+STAMP = ("file_path", "length", "modified_at")
+ADDED, REPLACED, UNCHANGED, REMOVED = "added", "replaced", "unchanged", "removed"
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -29,17 +36,17 @@ def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
     return F.regexp_replace(path, rf"\A.*?{re.escape(urlsplit(filesystem.qualified(spark, root)).path)}/", "")
 
 
-def read_wave_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below a folder as a table, with paths relative to it."""
-    scan = scan_folder(spark, root)
-    return _as_wave_files(scan, root).unionByName(empty_files(scan, root), allowMissingColumns=True)
+def percent_decoded(text: Column) -> Column:
+    """A path as it is spelled outside a URI. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def stream_wave_folder(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files that land below a folder, but for empty ones. A download may keep any old date."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_wave_files(spark.readStream.load(root, "binaryFile", schema, **options), root)
+def read_wave_folder(spark: SparkSession, root: str) -> DataFrame:
+    """All files below a folder as a table, with paths relative to it and times in UTC."""
+    scan = scan_folder(spark, root)
+    files = _as_wave_files(scan, root).unionByName(empty_files(scan, root), allowMissingColumns=True)
+    uri = F.concat(F.lit(f"{filesystem.qualified(spark, root)}/"), "file_path")
+    return files.drop("content").withColumn("uri", uri) if is_reachable(spark, root) else files
 
 
 def empty_files(scan: DataFrame, root: str) -> DataFrame:
@@ -51,21 +58,29 @@ def empty_files(scan: DataFrame, root: str) -> DataFrame:
     uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
-    path = relative_path(spark, root, F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))))
+    path = relative_path(spark, root, percent_decoded(F.col("value")))
     empty = listed.select(path.alias("file_path")).join(_as_wave_files(scan, root), "file_path", "left_anti")
-    return empty.withColumn("content", F.lit(b""))
+    return empty.withColumns({"length": F.lit(0), "content": F.lit(b"")})
 
 
 def _as_wave_files(scan: DataFrame, root: str) -> DataFrame:
-    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return scan.select(relative_path(scan.sparkSession, root, F.col("path")).alias("file_path"), modified, "content")
+    """Spark takes ``_metadata`` from its listing, and a filter on that keeps it from opening the other files."""
+    path = relative_path(scan.sparkSession, root, percent_decoded(F.col("_metadata.file_path")))
+    modified = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
+    length = F.col("_metadata.file_size").alias("length")
+    return scan.select(path.alias("file_path"), F.expr(modified).alias("modified_at"), length, "content")
 
 
-def read_wave_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The table ``wave_files``, or if there is none, the plain folder of that name."""
-    if filesystem.exists(spark, table_path(input_dir, "wave_files")):
-        return read_table(spark, input_dir, "wave_files")
-    return read_wave_folder(spark, f"{input_dir}/wave_files")
+def with_length(files: DataFrame) -> DataFrame:
+    """Complete a table of downloads that has their ``content``."""
+    return files.withColumn("length", F.octet_length("content").cast("bigint"))
+
+
+def read_wave_files(spark: SparkSession, input_dir: str, folder: str = "") -> DataFrame:
+    """The downloads in a folder. By default the table ``wave_files``, or else the plain folder of that name."""
+    if not folder and filesystem.exists(spark, table_path(input_dir, "wave_files")):
+        return with_length(read_table(spark, input_dir, "wave_files"))
+    return read_wave_folder(spark, folder or f"{input_dir}/wave_files")
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -82,21 +97,44 @@ def recency() -> Column:
 
 def list_current_files(files: DataFrame) -> DataFrame:
     """The newest data file of each wave, readable or not, and how many versions there are."""
-    about = F.struct(
-        "file_path", "format", "version", F.octet_length("content").cast("bigint").alias("n_bytes")
-    )
+    about = F.struct("file_path", "format", "version", F.col("length").alias("n_bytes"))
     waves = data_files(files).groupBy("archive_id")
     newest = waves.agg(F.max_by(about, recency()).alias("file"), F.count("*").alias("n_versions"))
     return newest.select("archive_id", "file.*", "n_versions")
 
 
+def current_listing(files: DataFrame, columns: Sequence[str] = STAMP) -> DataFrame:
+    """Each wave with some columns of its newest data file."""
+    newest = F.max_by(F.struct(*columns), recency()).alias("file")
+    return data_files(files.select(*columns)).groupBy("archive_id").agg(newest).select("archive_id", "file.*")
+
+
+def compare_listings(before: DataFrame, now: DataFrame, key: str) -> DataFrame:
+    """The entries of a listing with their ``action`` since an earlier one, and the keys that were removed.
+
+    A download that finishes keeps its path and may keep its date, but its length gives it away.
+    """
+    earlier, later = before.select(key, F.struct(*STAMP).alias("was")), now.withColumn("is", F.struct(*STAMP))
+    action = (
+        F.when(F.isnull("was"), ADDED)
+        .when(F.isnull("is"), REMOVED)
+        .when(F.col("was") == F.col("is"), UNCHANGED)
+        .otherwise(REPLACED)
+    )
+    return later.join(earlier, key, "full").withColumn("action", action).drop("was", "is")
+
+
+def listed_files(files: DataFrame, listing: DataFrame, file_format: str) -> DataFrame:
+    """The files of one format that a listing names with their ``archive_id``, ready to be read."""
+    wanted = Lookup.of(listing.where(F.col("file_path").endswith(f".{file_format}")).select("archive_id", "file_path"))
+    source = ("uri", "length") if "uri" in files.columns else ("content",)
+    narrowed = skip_unwanted(files.select("file_path", *source), wanted, ["file_path"])
+    return wanted.join_onto(spread(narrowed), ["file_path"]).select("archive_id", "file_path", *source)
+
+
 def current_files(files: DataFrame, file_format: str) -> DataFrame:
-    """The content of the newest data files that have the given format.
+    """The ``listed_files`` that are the newest of their waves.
 
     They are chosen by their paths alone, so choosing moves no content between executors.
     """
-    waves = data_files(files.select("file_path")).groupBy("archive_id")
-    newest = waves.agg(F.max(recency())["file_path"].alias("file_path"))
-    wanted = Lookup.of(newest.where(F.col("file_path").endswith(f".{file_format}")))
-    chosen = wanted.join_onto(spread(files), ["file_path"])
-    return chosen.select("archive_id", "file_path", "content")
+    return listed_files(files, current_listing(files, ["file_path"]), file_format)

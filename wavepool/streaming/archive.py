@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavepool.keys import WAVE
+from wavepool.keys import VARIABLE, WAVE
 from wavepool.operators.crosswalk import recode_covered
 from wavepool.operators.joins import Lookup
-from wavepool.operators.releases import merge_releases
 from wavepool.plans.crosswalks.reviewed import read_reviewed_crosswalk
 from wavepool.runtime import checkpoint
 from wavepool.sources import filesystem
 from wavepool.sources.labelled_waves import describe_files
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_stream, table_path
-from wavepool.sources.wave_files import data_files, empty_files, recency, scan_folder, stream_wave_folder
+from wavepool.sources.variable_list import VariableList
+from wavepool.sources.wave_files import (
+    ADDED,
+    REMOVED,
+    REPLACED,
+    STAMP,
+    UNCHANGED,
+    compare_listings,
+    data_files,
+    listed_files,
+    read_wave_files,
+    recency,
+)
 from wavepool.streaming.runner import keep_merged, run_to_date
 
-RELEASES_SCHEMA = "archive_id string, var_name string, release_no int, var_label string, var_pos int"
 REGISTER_SCHEMA = (
     "file_path string, archive_id string, version string, readable boolean, "
     "n_respondents bigint, n_variables int, is_newest boolean"
@@ -43,19 +53,42 @@ def stream_recode_responses(
 def stream_wave_file_arrivals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Register and validate newly downloaded Stata files, marking each wave's newest version."""
-    store, folder = Store(spark, output_dir), f"{input_dir}/wave_files"
+    """Register and validate newly downloaded Stata files, marking each wave's newest version.
+
+    In a plain folder, a file is validated again whenever its length or date changes.
+    """
+    store = Store(spark, output_dir)
     if filesystem.exists(spark, table_path(input_dir, "wave_files")):
         return keep_file_register(read_stream(spark, input_dir, "wave_files"), store)
-    empty = data_files(empty_files(scan_folder(spark, folder), folder)).where(F.col("format") == "dta")
-    register = keep_file_register(stream_wave_folder(spark, folder), store)
-    unseen = checkpoint(empty.join(register, "file_path", "left_anti"))
-    return register if unseen.isEmpty() else store.write("file_register", register_files(register, unseen))
+    return follow_listing(read_wave_files(spark, input_dir), store)
+
+
+def follow_listing(files: DataFrame, store: Store) -> DataFrame:
+    """Bring ``file_register`` up to date with a folder, by comparing it with the stored ``file_listing``.
+
+    Spark's file stream reads a path only once, and so would miss a download that finishes later.
+    """
+    now = data_files(files).where(F.col("format") == "dta").select("archive_id", *STAMP)
+    compared = checkpoint(compare_listings(store.read_or_empty("file_listing", now.schema), now, "file_path"))
+    register, action = store.read_or_empty("file_register", REGISTER_SCHEMA), F.col("action")
+    if compared.where(action != UNCHANGED).isEmpty():
+        return register
+    standing = register.join(compared.where(action == UNCHANGED), "file_path", "left_semi")
+    fresh = listed_files(files, compared.where(action.isin(ADDED, REPLACED)), "dta")
+    listing = compared.where(action != REMOVED).select(*now.columns)
+    return store.write_all(file_register=register_files(standing, fresh), file_listing=listing)["file_register"]
 
 
 def keep_newest_releases(updates: DataFrame, store: Store) -> DataFrame:
-    """Maintain ``newest_releases`` from a stream of dictionary updates."""
-    return keep_merged(updates, merge_releases, store, "newest_releases", RELEASES_SCHEMA)
+    """Maintain ``newest_releases`` from a stream of dictionary updates. A batch writes only what it changes."""
+    name = "newest_releases"
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        # A batch belongs to the stream's own session, and so must what it is merged with.
+        VariableList(Store(batch.sparkSession, store.root), name).merge(batch)
+
+    run_to_date(updates.writeStream.foreachBatch(merge), store, name)
+    return VariableList(store, name).rows().select(*VARIABLE, "release_no", "var_label", "var_pos")
 
 
 def append_recoded(responses: DataFrame, store: Store, crosswalk: DataFrame) -> DataFrame:
