@@ -15,12 +15,14 @@ TEST_SETTINGS = {
     # Results must not depend on the time zone, so tests run in one with an odd offset.
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
+    # A view of the local disk that Spark's readers can open and PyArrow cannot.
+    "spark.hadoop.fs.viewfs.mounttable.elsewhere.link./disk": "file:///",
 }
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(MASTER, TEST_SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session(MASTER, TEST_SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -48,6 +48,16 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def spark_only(path: Path | str) -> str:
+    """A local path as storage that nothing but Spark can reach."""
+    return f"viewfs://elsewhere/disk{path}"
+
+
+def files_below(folder: Path | str) -> dict[Path, int]:
+    """Everything in a folder, with the time when it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows of an input table, as tuples in schema order or as dicts; the rest is null."""
     fields = dict(field.split() for field in SCHEMAS[name].split(", "))

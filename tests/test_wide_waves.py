@@ -1,19 +1,23 @@
 """Waves kept as wide Parquet tables with labelled columns."""
 
 import json
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, write_inputs
+from tests import support
+from tests.support import assert_rows, spark_only, write_inputs
 from wavepool.operators.joins import Lookup
 from wavepool.operators.reshape import to_wide
 from wavepool.plans import scale
 from wavepool.sources import wide_waves
-from wavepool.sources.wide_waves import LABEL, SPARK_SCHEMA_KEY, VALUE_LABELS
+from wavepool.sources.wave_scans import WaveColumns, share_scans
+from wavepool.sources.wide_schemas import LABEL, SPARK_SCHEMA_KEY, VALUE_LABELS
 
 PLACEMENT = {LABEL: "LEFT-RIGHT PLACEMENT", VALUE_LABELS: {"1": "Left"}}
 COUNTRY, WEIGHT = {LABEL: "ISO CODE"}, {LABEL: "WEIGHT"}
@@ -46,6 +50,11 @@ def all_responses(files):
     return wide_waves.wide_responses(files, Lookup.of(wide_waves.variable_codebook(files)))
 
 
+def scan_plans(waves, selection):
+    parts = wide_waves.response_scans(waves, selection)
+    return [part._jdf.queryExecution().executedPlan().toString() for part in parts]
+
+
 def test_an_unlabelled_column_shifts_no_label(spark, tmp_path):
     wave = labelled(spark, [], "a int, b int, c int", COUNTRY, {}, PLACEMENT)
     wave.write.parquet(str(tmp_path / "W"))
@@ -63,11 +72,11 @@ def test_case_numbers_run_through_files_and_row_groups(spark, tmp_path):
     assert_rows(responses, [(wave, n, "n", str(n)) for wave in ("A", "B 1") for n in range(1, 31)])
 
 
-def test_tasks_give_values_of_every_type_the_codes_that_spark_does(spark, tmp_path):
+def test_values_of_every_type_have_the_same_codes_stored_or_not(spark, tmp_path):
     values = ["0.1F", "1e22D", "double('NaN')", "true", "1.50BD", "0.0000000000BD", "date'2024-01-02'", "7Y", "''"]
     wave = spark.range(1).selectExpr(*(f"{value} v{number}" for number, value in enumerate(values)))
     wave.write.parquet(str(tmp_path / "W"))
-    codes = wide_waves.project_wave(wave, wave.columns).first().asDict()
+    codes = dict(wide_waves.to_long(wave, []).collect())
     assert list(codes.values()) == ["0.1", "1" + "0" * 22, None, "1", "1.5", "0", "2024-01-02", "7", ""]
     assert_rows(all_responses(wide_waves.read_waves(spark, str(tmp_path))), [("W", 1, *code) for code in codes.items()])
 
@@ -79,8 +88,62 @@ def test_a_thousand_waves_with_a_schema_each_make_a_small_plan(spark, tmp_path):
         pq.write_to_dataset(table, tmp_path / "wide_waves" / f"W{number}")
     pooled = scale.harmonize_scale_from_wide_waves(spark, write_inputs(tmp_path))
     assert_rows(pooled.select("archive_id", "lrscale"), [(f"W{n}", n % 10 + 1.0) for n in range(1000)])
-    responses = all_responses(wide_waves.read_waves(spark, str(tmp_path / "wide_waves")))
-    assert responses._jdf.queryExecution().optimizedPlan().toString().count("\n") < 10
+    waves = wide_waves.read_waves(spark, str(tmp_path / "wide_waves"))
+    assert all_responses(waves)._jdf.queryExecution().optimizedPlan().toString().count("\n") < 10
+    (plan,) = scan_plans(waves, Lookup.of(wide_waves.variable_codebook(waves)))
+    assert plan.count("FileScan parquet") == 1 and not re.search("Python|Arrow|Pandas|hashpartitioning", plan)
+
+
+@pytest.mark.parametrize("storage", [str, spark_only])
+def test_only_selected_columns_of_selected_waves_are_read_from_any_storage(spark, tmp_path, monkeypatch, storage):
+    tables = {
+        "A[1]": {"v7": ["PL"], "q": [1.5], "Q": [2], "unwanted": [0]},
+        "archive_id=B%3A1": {"v7": [3], "_metadata": [4], "caseid": pa.array([5], pa.uint8())},
+        "C+%": {"v7": pa.array([6], pa.int8()), "var_name": pa.array(["x"]).dictionary_encode()},
+        "D": {"v7": [7], "pause": pa.array([1], pa.duration("s"))},
+    }
+    for folder, columns in tables.items():
+        (tmp_path / folder).mkdir()
+        pq.write_table(pa.table(columns), tmp_path / folder / "part-1.parquet")
+    # A made-up broken file, which would fail the job if its wave were read.
+    (tmp_path / "D" / "part-2.parquet").write_text("not Parquet")
+    expected = [("A[1]", 1, "v7", "PL"), ("A[1]", 1, "q", "1.5"), ("A[1]", 1, "Q", "2"), ("B:1", 1, "_metadata", "4")]
+    expected += [("B:1", 1, "caseid", "5"), ("C+%", 1, "v7", "6"), ("C+%", 1, "var_name", "x")]
+    waves = wide_waves.read_waves(spark, storage(tmp_path))
+    selection = Lookup.of(support.frame(spark, "responses", expected * 2))
+    (plan,) = scan_plans(waves, selection)
+    assert plan.count("FileScan parquet") == 3 and "unwanted" not in plan
+
+    monkeypatch.setattr(wide_waves, "SCANS_PER_JOB", 2)
+    assert_rows(wide_waves.wide_responses(waves, selection), expected)
+
+
+def test_case_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    (tmp_path / "W").mkdir()
+    for name, numbers in (("a b", range(1, 700)), ("a!", range(0)), ("a#", range(700, 2001))):
+        pq.write_table(pa.table({"n": pa.array(numbers, pa.int32())}), tmp_path / "W" / name, row_group_size=90)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        responses = all_responses(wide_waves.read_waves(spark, str(tmp_path)))
+    assert len(responses.inputFiles()) > 10
+    assert_rows(responses, [("W", n, "n", str(n)) for n in range(1, 2001)])
+
+
+LAYOUTS = st.dictionaries(st.sampled_from("abcd"), st.tuples(st.sampled_from(["double", "string"]), st.booleans()))
+
+
+@given(st.lists(LAYOUTS))
+def test_no_scan_reads_a_column_in_another_type_than_a_wave_has_it(layouts):
+    types = [{name: kind for name, (kind, _) in layout.items()} for layout in layouts]
+    wanted = [{name: kind for name, (kind, is_wanted) in layout.items() if is_wanted} for layout in layouts]
+    scans = share_scans(WaveColumns(number, 1, *both) for number, both in enumerate(zip(wanted, types)))
+    assert sorted(number for scan in scans for number in scan.folders) == list(range(len(layouts)))
+    for scan, number in ((scan, number) for scan in scans for number in scan.folders):
+        assert wanted[number].items() <= scan.columns.items() <= (scan.columns | types[number]).items()
+
+
+def test_large_waves_share_a_scan_only_if_they_want_the_same_columns():
+    waves = [WaveColumns(folder, 10**9, {name: "double"}, {}) for folder, name in zip("ABC", "xyx")]
+    assert [scan.folders for scan in share_scans(waves)] == [["A", "C"], ["B"]]
 
 
 def test_stacking_fills_absent_columns(spark):

@@ -51,7 +51,7 @@ def canonical_code(value: Column, data_type: T.DataType) -> Column:
         return _trim_fraction(value.cast("string"))
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         sign, size = F.when(value < 0, "-").otherwise(""), F.abs(value)
-        written_out = F.concat(sign, _trim_fraction(_without_exponent(size.cast("string"))))
+        written_out = F.concat(sign, _trim_fraction(_without_exponent(_shortest(size, data_type))))
         # Nearly all codes are small whole numbers, or fractions that Spark writes plainly anyway.
         return (
             F.when((size < 1e7) & (value == F.rint(value)), value.cast("int").cast("string"))
@@ -61,6 +61,14 @@ def canonical_code(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
+def _shortest(size: Column, data_type: T.DataType) -> Column:
+    """Before version 19, Java writes some large numbers with more digits than it takes to read them back."""
+    decimals, exact_up_to = ((5, 6, 7), 2**24) if isinstance(data_type, T.FloatType) else ((14, 15), 2**53)
+    rounded = (F.format_string(f"%.{n}E", size.cast("double")) for n in decimals)
+    shorter = F.coalesce(*(F.when(text.cast(data_type) == size, text) for text in rounded))
+    return F.coalesce(F.when(size > exact_up_to, shorter), size.cast("string"))
+
+
 def _trim_fraction(number: Column) -> Column:
     trimmed = F.rtrim(F.rtrim(number, F.lit("0")), F.lit("."))
     return F.when(number.contains("."), trimmed).otherwise(number)

@@ -5,6 +5,7 @@ from wavepool.plans.battery.pooling import (
     battery_crosswalk,
     excluded_trust_labels,
     harmonize_battery_from_files,
+    harmonize_battery_from_wide_waves,
     harmonize_battery_long,
     response_scale_inventory,
     select_battery_variables,
@@ -31,6 +32,7 @@ __all__ = [
     "country_year_trust_levels",
     "excluded_trust_labels",
     "harmonize_battery_from_files",
+    "harmonize_battery_from_wide_waves",
     "harmonize_battery_long",
     "item_availability",
     "item_correlations",

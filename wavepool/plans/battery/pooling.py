@@ -27,9 +27,9 @@ from wavepool.operators.selection import (
 from wavepool.plans.battery.question import TrustBattery
 from wavepool.plans.inputs import read_wave_details
 from wavepool.runtime import checkpoint, concurrently
-from wavepool.sources.archives import Archive
+from wavepool.sources.archives import Archive, wide_waves_in
 from wavepool.sources.label_rules import read_label_rules
-from wavepool.sources.store import Store
+from wavepool.sources.store import Pending, Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
 
@@ -95,15 +95,16 @@ def battery_crosswalk(
 
 
 def harmonize_battery_long(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, buckets: int = 0
 ) -> DataFrame:
     """Pool the trust items of all ingested waves, each wave recoded by its own scale.
 
     Stores ``harmonized_battery`` and the tables that an analyst checks it by: ``battery_crosswalk``,
-    ``battery_unmapped_codes``, ``battery_role_problems`` and ``battery_conflicts``.
+    ``battery_unmapped_codes``, ``battery_role_problems`` and ``battery_conflicts``. Tables that are
+    stored in the same number of ``buckets`` join on their respondents without a shuffle.
     """
     archive = Archive.from_tables(spark, input_dir)
-    return store_harmonized_battery(archive, input_dir, Store(spark, output_dir), study)
+    return store_harmonized_battery(archive, input_dir, Store(spark, output_dir, buckets), study)
 
 
 def harmonize_battery_from_files(
@@ -117,15 +118,30 @@ def harmonize_battery_from_files(
     return store_harmonized_battery(archive, input_dir, Store(spark, output_dir), study)
 
 
+def harmonize_battery_from_wide_waves(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, waves: str = ""
+) -> DataFrame:
+    """Pool the trust items from labelled Parquet tables in ``wide_waves/ID``, or below ``waves``."""
+    archive = Archive.from_wide_waves(spark, waves or wide_waves_in(spark, input_dir))
+    return store_harmonized_battery(archive, input_dir, Store(spark, output_dir), study)
+
+
 def store_harmonized_battery(
     archive: Archive, input_dir: str, store: Store, study: Study, corrected: DataFrame | None = None
 ) -> DataFrame:
-    """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
+    """Store the ``harmonized_battery_tables``, and return the pooled one."""
+    tables = harmonized_battery_tables(store.spark, archive, input_dir, study, corrected)
+    return store.write_all(**tables)["harmonized_battery"]
+
+
+def harmonized_battery_tables(
+    spark: SparkSession, archive: Archive, input_dir: str, study: Study, corrected: DataFrame | None = None
+) -> dict[str, Pending]:
+    """Harmonize an archive under the rules and wave list of ``input_dir``: the pooled table and its reports.
 
     The archive's responses are scanned once. They are recoded by the very crosswalk that is stored,
     or by its ``corrected`` copy, so an analyst sees there what was applied.
     """
-    spark = store.spark
     battery = TrustBattery.load(spark, input_dir, study)
     waves, selection = concurrently(
         spark,
@@ -152,14 +168,14 @@ def store_harmonized_battery(
     def country_problems() -> DataFrame:
         return role_problems(candidates_per_wave(archive.dictionary, selection.table, battery.roles))
 
-    return store.write_all(
+    return dict(
         harmonized_battery=harmonized,
         battery_crosswalk=crosswalk.table,
         battery_unmapped_codes=observed.table.where(F.col("status") == UNMAPPED),
         battery_role_problems=country_problems,
         battery_conflicts=conflicts,
         **reports,
-    )["harmonized_battery"]
+    )
 
 
 def battery_answers(

@@ -15,8 +15,8 @@ from wavepool.operators.waves import filter_waves
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import TARGET, ScaleQuestion
 from wavepool.runtime import checkpoint, concurrently
-from wavepool.sources.archives import Archive
-from wavepool.sources.store import Store
+from wavepool.sources.archives import Archive, wide_waves_in
+from wavepool.sources.store import Pending, Store
 from wavepool.sources.tables import read_table
 from wavepool.study import DEFAULT_STUDY, Study
 
@@ -47,15 +47,16 @@ def scale_crosswalk(spark: SparkSession, input_dir: str, study: Study = DEFAULT_
 
 
 def harmonize_scale_wide(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, buckets: int = 0
 ) -> DataFrame:
     """Pool the left-right question of all ingested waves, with dates and calibrated weights.
 
     Stores ``harmonized_scale`` and the tables that an analyst checks it by: ``scale_crosswalk``,
-    ``scale_role_problems`` and ``scale_conflicts``.
+    ``scale_role_problems`` and ``scale_conflicts``. Tables that are stored in the same number of
+    ``buckets`` join on their respondents without a shuffle.
     """
     archive = Archive.from_tables(spark, input_dir)
-    return store_harmonized_scale(archive, input_dir, Store(spark, output_dir), study)
+    return store_harmonized_scale(archive, input_dir, Store(spark, output_dir, buckets), study)
 
 
 def harmonize_scale_from_files(
@@ -70,19 +71,23 @@ def harmonize_scale_from_files(
 
 
 def harmonize_scale_from_wide_waves(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY, waves: str = ""
 ) -> DataFrame:
-    """Pool the left-right question from labelled Parquet tables in ``wide_waves/ID``."""
-    archive = Archive.from_wide_waves(spark, f"{input_dir}/wide_waves")
+    """Pool the left-right question from labelled Parquet tables in ``wide_waves/ID``, or below ``waves``."""
+    archive = Archive.from_wide_waves(spark, waves or wide_waves_in(spark, input_dir))
     return store_harmonized_scale(archive, input_dir, Store(spark, output_dir), study)
 
 
 def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study: Study) -> DataFrame:
-    """Harmonize an archive under the rules and wave list of ``input_dir``; return the stored table.
+    """Store the ``harmonized_scale_tables``, and return the pooled one."""
+    return store.write_all(**harmonized_scale_tables(store.spark, archive, input_dir, study))["harmonized_scale"]
+
+
+def harmonized_scale_tables(spark: SparkSession, archive: Archive, input_dir: str, study: Study) -> dict[str, Pending]:
+    """Harmonize an archive under the rules and wave list of ``input_dir``: the pooled table and its reports.
 
     The archive's responses are scanned once, and all tables are made from the selected ones.
     """
-    spark = store.spark
     question = ScaleQuestion.load(spark, input_dir, study)
     waves, selection = concurrently(
         spark,
@@ -94,13 +99,13 @@ def store_harmonized_scale(archive: Archive, input_dir: str, store: Store, study
     def harmonized() -> DataFrame:
         return harmonize_wide(checkpoint(question.respondents(selected)), [TARGET], waves)
 
-    return store.write_all(
+    return dict(
         harmonized_scale=harmonized,
         scale_crosswalk=lambda: question.crosswalk(selected, selection, archive.value_labels),
         scale_role_problems=lambda: role_problems(question.candidates(archive.dictionary)),
         scale_conflicts=lambda: question.conflicts(selected, selection),
         **archive.reports,
-    )["harmonized_scale"]
+    )
 
 
 def scale_respondents(

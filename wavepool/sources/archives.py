@@ -9,6 +9,7 @@ from wavepool.keys import VARIABLE
 from wavepool.operators.joins import Lookup
 from wavepool.operators.waves import skip_unwanted
 from wavepool.sources import labelled_waves, wide_waves
+from wavepool.sources.store import Store
 from wavepool.sources.tables import read_table
 from wavepool.sources.wave_files import current_files, read_wave_files
 
@@ -48,9 +49,15 @@ class Archive:
     @classmethod
     def from_wide_waves(cls, spark: SparkSession, root: str) -> "Archive":
         """Wide Parquet tables with labelled columns, in the folders ``ROOT/ID``."""
-        files = wide_waves.read_waves(spark, root)
+        waves = wide_waves.read_waves(spark, root)
         return cls(
-            wide_waves.variable_codebook(files),
-            wide_waves.column_value_labels(files),
-            lambda selection: wide_waves.wide_responses(files, selection),
+            wide_waves.variable_codebook(waves),
+            wide_waves.column_value_labels(waves),
+            lambda selection: wide_waves.wide_responses(waves, selection),
         )
+
+
+def wide_waves_in(spark: SparkSession, input_dir: str) -> str:
+    """The folder ``wide_waves`` of an input, or its version in force if a job stored it there."""
+    store = Store(spark, input_dir)
+    return store.current("wide_waves") or store.folder("wide_waves")

@@ -1,56 +1,58 @@
 """Waves kept as wide Parquet tables, one row per respondent and one schema per wave.
 
-Labels ride in Spark's column metadata: ``label`` is the question text and ``value_labels`` maps codes
-to their text. A Spark scan has one schema, and a scan for each wave would make the plan grow with the
-archive. So tasks open the files themselves, which PyArrow must be able to reach by their URIs.
+A wave is the folder ``ROOT/ID`` or, with the id percent-encoded, ``ROOT/archive_id=ID``. Labels ride in
+Spark's column metadata: ``label`` is the question text and ``value_labels`` maps codes to their text.
+Spark's own reader loads the answers, so they may lie on any storage that the cluster can read.
 """
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import quote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wavepool.functions.codes import canonical_code
-from wavepool.keys import WAVE
+from wavepool.functions.quoting import quoted_name, quoted_text
+from wavepool.keys import VARIABLE, WAVE
 from wavepool.operators.joins import Lookup
-from wavepool.runtime import checkpoint, checkpoint_with_totals, map_batches
-from wavepool.sources.decoding import VALUES_PER_CHUNK, each_file, in_tasks, with_wanted_variables
-from wavepool.sources.wave_files import relative_path, scan_folder
+from wavepool.runtime import checkpoint, in_chunks, stored_in_parts
+from wavepool.session import session_with
+from wavepool.sources import filesystem
+from wavepool.sources.tables import SCHEMAS
+from wavepool.sources.wave_files import percent_decoded, relative_path, scan_folder
+from wavepool.sources.wave_scans import Scan, WaveColumns, share_scans
+from wavepool.sources.wide_schemas import LABEL, VALUE_LABELS, read_schemas
 
-LABEL = "label"
-VALUE_LABELS = "value_labels"
-SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
-_LABELLED_SCHEMA = (
-    f"fields array<struct<name: string, metadata: struct<{LABEL}: string, {VALUE_LABELS}: map<string, string>>>>"
-)
-# A task hands each value over in one of these columns, and Spark writes the numbers as codes.
-_VALUE_TYPES = {"text": pa.string(), "single": pa.float32(), "number": pa.float64()}
-_TYPED_RESPONSES = "archive_id string, caseid bigint, var_name string, text string, single float, number double"
+FOLDER_PREFIX = "archive_id="
+# No plan has more scans than this, however many layouts the archive has.
+SCANS_PER_JOB = 32
 
+_LABELS = f"struct<{LABEL}: string, {VALUE_LABELS}: map<string, string>>"
+_LABELLED_SCHEMA = f"fields array<struct<name: string, type: string, metadata: {_LABELS}>>"
+# Spark can read these types as doubles without loss, so that fewer waves differ in the type of a name.
+_FITS_DOUBLE = ("byte", "short", "integer", "void")
 
-def read_waves(spark: SparkSession, root: str) -> DataFrame:
-    """One row for each file in the folders ``ROOT/ID``, with its ``row_groups`` as the footer lists them.
 
-    A wave's first file also has its ``variables``.
-    """
-    relative = relative_path(spark, root, F.col("path"))
-    files = scan_folder(spark, root).select(F.substring_index(relative, "/", 1).alias("archive_id"), "path")
-    schema = "archive_id string, path string, row_groups array<struct<n_rows: bigint, n_bytes: bigint>>, schema string"
-    is_first = F.col("path") == F.min("path").over(Window.partitionBy(*WAVE))
-    variables = F.when(is_first, F.from_json("schema", _LABELLED_SCHEMA)["fields"])
-    return checkpoint(map_batches(files, _read_footers, schema).withColumn("variables", variables).drop("schema"))
+def read_waves(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each wave below a root, with its ``folder`` and the ``variables`` of its first file."""
+    root = filesystem.qualified(spark, root)
+    files = scan_folder(wide_session(spark), root).withColumn("folder", _folder_of(spark, root, F.col("path")))
+    schemas = read_schemas(files.groupBy("folder").agg(F.min("path").alias("path")), root)
+    name = F.col("folder")
+    encoded = F.when(name.startswith(FOLDER_PREFIX), F.substr(name, F.lit(len(FOLDER_PREFIX) + 1)))
+    waves = schemas.select(
+        F.coalesce(percent_decoded(encoded), name).alias("archive_id"),
+        F.lit(root).alias("root"),
+        "folder",
+        F.from_json("schema", _LABELLED_SCHEMA)["fields"].alias("variables"),
+    )
+    return stored_in_parts(spark, [waves], waves.schema)
 
 
-def variable_codebook(files: DataFrame) -> DataFrame:
+def variable_codebook(waves: DataFrame) -> DataFrame:
     """A dictionary row for each column of each wave; an unlabelled column has a null label."""
-    variables = files.select(*WAVE, F.posexplode("variables").alias("place", "variable"))
+    variables = waves.select(*WAVE, F.posexplode("variables").alias("place", "variable"))
     return variables.select(
         *WAVE,
         F.col("variable.name").alias("var_name"),
@@ -59,97 +61,124 @@ def variable_codebook(files: DataFrame) -> DataFrame:
     )
 
 
-def column_value_labels(files: DataFrame) -> DataFrame:
+def column_value_labels(waves: DataFrame) -> DataFrame:
     """The value labels of each column of each wave."""
     entries = F.explode(f"metadata.{VALUE_LABELS}").alias("value_code", "value_label")
-    return files.select(*WAVE, F.inline("variables")).select(*WAVE, F.col("name").alias("var_name"), entries)
+    return waves.select(*WAVE, F.inline("variables")).select(*WAVE, F.col("name").alias("var_name"), entries)
+
+
+def wide_responses(waves: DataFrame, selection: Lookup) -> DataFrame:
+    """The responses to the selected variables, loaded now. Waves without any are not opened."""
+    return stored_in_parts(waves.sparkSession, response_scans(waves, selection), SCHEMAS["responses"])
+
+
+def response_scans(waves: DataFrame, selection: Lookup) -> Iterator[DataFrame]:
+    """The parts of ``wide_responses``. Spark's driver holds just what its reader takes: folders and columns."""
+    wanted = Lookup.of(selection.table.select(*VARIABLE).distinct())
+    chosen = wanted.select(*WAVE).join_onto(waves, WAVE, "left_semi")
+    if not (places := chosen.select("root", "folder").collect()):
+        return
+    spark, root = wide_session(waves.sparkSession), places[0].root
 
+    def read(schema: StructType | str, folders: Iterable[str]) -> DataFrame:
+        paths = (filesystem.without_wildcards(f"{root}/{folder}") for folder in folders)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-def assign_case_ids(files: DataFrame) -> DataFrame:
-    """Each ``row_group`` with ``n_before``, the respondents before it in its wave, by file name and place.
+    def long_rows(scan: Scan) -> DataFrame:
+        wide = read(", ".join(f"{quoted_name(name)} {kind}" for name, kind in scan.columns.items()), scan.folders)
+        # Longer than any variable's name, so that a variable may be called anything.
+        origin, file = "_" + max(["origin", *scan.columns], key=len), wide.metadataColumn("_metadata")
+        place = F.struct(file["file_path"].alias("path"), file["row_index"].alias("row")).alias(origin)
+        long = to_long(project_wave(wide, list(scan.columns), [place]), [origin])
+        return long.select(f"{quoted_name(origin)}.*", "var_name", "value_code")
 
-    A respondent's ``caseid`` adds their place in the group to that, so respondents are never sorted.
+    offsets = checkpoint(file_offsets(read(StructType(), (place.folder for place in places)), chosen, root))
+    for scans in in_chunks(share_scans(_wave_columns(chosen, offsets, wanted)), SCANS_PER_JOB):
+        folders = ", ".join(quoted_text(folder) for scan in scans for folder in scan.folders)
+        responses = assign_case_ids(stack_waves(map(long_rows, scans)), offsets.where(f"folder IN ({folders})"))
+        yield wanted.join_onto(responses, VARIABLE, "left_semi")
+
+
+def file_offsets(scan: DataFrame, waves: DataFrame, root: str) -> DataFrame:
+    """Each file's ``path`` and ``n_rows``, and ``n_before``: the respondents in its wave's files of lesser names.
+
+    Counting reads no column, and only the list of files is sorted.
     """
-    groups = files.select(*WAVE, "path", F.posexplode("row_groups").alias("row_group", "size"))
-    so_far = F.sum("size.n_rows").over(Window.partitionBy(*WAVE).orderBy("path", "row_group"))
-    return groups.select(*WAVE, "path", "row_group", "size.n_bytes", (so_far - F.col("size.n_rows")).alias("n_before"))
+    sizes = scan.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.count("*").alias("n_rows"))
+    name = percent_decoded(F.col("path"))
+    files = sizes.withColumn("folder", _folder_of(scan.sparkSession, root, name))
+    so_far = F.sum("n_rows").over(Window.partitionBy("folder").orderBy(name))
+    return files.withColumn("n_before", so_far - F.col("n_rows")).join(waves.select(*WAVE, "folder"), "folder")
 
 
-def wide_responses(files: DataFrame, selection: Lookup) -> DataFrame:
-    """The responses to the selected variables, of which only the columns are read, row group by row group."""
-    wanted = with_wanted_variables(assign_case_ids(files), selection)
-    groups, (n_bytes,) = checkpoint_with_totals(wanted, F.sum("n_bytes"))
-    typed = map_batches(in_tasks(groups, n_bytes or 0), _read_row_groups, _TYPED_RESPONSES)
-    code = F.coalesce(*(canonical_code(F.col(name), typed.schema[name].dataType) for name in _VALUE_TYPES))
-    return typed.withColumn("value_code", code).drop(*_VALUE_TYPES)
+def assign_case_ids(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn the ``path`` of a file and a ``row`` index in it into ``archive_id`` and ``caseid``, from 1 in each wave.
 
+    A row's index does not depend on how its file is split between tasks, and respondents are never sorted.
+    """
+    placed = Lookup.of(offsets.select("path", *WAVE, "n_before")).join_onto(rows, ["path"])
+    caseid = (F.col("n_before") + F.col("row") + 1).alias("caseid")
+    return placed.select(*WAVE, caseid, *rows.drop("path", "row").columns)
 
-def project_wave(wave: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Some variables of a wave that is at hand as a DataFrame, as codes."""
-    types = {field.name: field.dataType for field in wave.schema}
-    return wave.select(*(canonical_code(_column(name), types[name]).alias(name) for name in variables))
+
+def project_wave(wave: DataFrame, variables: Sequence[str], ids: Sequence[Column] = ()) -> DataFrame:
+    """Some variables of a wave, whose names may hold dots, after the columns that identify its rows."""
+    return wave.select(*ids, *map(quoted_name, variables))
 
 
 def strip_labels(wave: DataFrame) -> DataFrame:
     """The same codes without labels, which would be wrong for rows from another wave."""
     # A bare alias would inherit the metadata; one over an expression does not.
-    return wave.select(*(F.coalesce(_column(name)).alias(name) for name in wave.columns))
+    return wave.selectExpr(*(f"coalesce({name}) AS {name}" for name in map(quoted_name, wave.columns)))
 
 
 def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """One row per respondent and variable, nulls included. The variables must share a type."""
-    values = [_column(name) for name in wave.columns if name not in ids]
-    return wave.unpivot(list(ids), values, "var_name", "value_code")
-
-
-def stack_waves(waves: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of a few DataFrames under their ``archive_id``; absent columns are null."""
-    tables = (strip_labels(wave).select(F.lit(name).alias("archive_id"), "*") for name, wave in waves.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-
-
-def _column(name: str) -> Column:
-    """A column whose name may hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _open(path: str) -> pq.ParquetFile:
-    system, location = FileSystem.from_uri(quote(path, safe="/:@"))
-    return pq.ParquetFile(location, filesystem=system)
-
-
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size_type = pa.list_(pa.struct({"n_rows": pa.int64(), "n_bytes": pa.int64()}))
-    for batch in batches:
-        sizes, schemas = [], []
-        for path in batch["path"].to_pylist():
-            with _open(path) as file:
-                groups = map(file.metadata.row_group, range(file.num_row_groups))
-                sizes.append([(group.num_rows, group.total_byte_size) for group in groups])
-                unlabelled = json.dumps({"fields": [{"name": name} for name in file.schema_arrow.names]})
-                schemas.append((file.metadata.metadata or {}).get(SPARK_SCHEMA_KEY, unlabelled))
-        sized = batch.append_column("row_groups", pa.array(sizes, size_type))
-        yield sized.append_column("schema", pa.array(schemas, pa.string()))
-
-
-def _read_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in each_file(batches):
-        with _open(group["path"]) as file:
-            names, first = sorted(set(file.schema_arrow.names) & set(group["wanted"])), group["n_before"] + 1
-            step = VALUES_PER_CHUNK // (len(names) + 1) + 1
-            for rows in file.iter_batches(step, [group["row_group"]], names, use_threads=False) if names else ():
-                keys = {"archive_id": pa.repeat(group["archive_id"], len(rows)), "caseid": first + np.arange(len(rows))}
-                for name in names:
-                    yield pa.record_batch(keys | {"var_name": pa.repeat(name, len(rows))} | _typed(rows[name]))
-                first += len(rows)
-
-
-def _typed(values: pa.Array) -> dict[str, pa.Array]:
-    if pa.types.is_dictionary(values.type):
-        values = values.dictionary_decode()
-    if pa.types.is_decimal(values.type):
-        plain = (None if number is None else format(number, "f") for number in values.to_pylist())
-        values = pa.array([text.rstrip("0").rstrip(".") if text and "." in text else text for text in plain])
-    if values.type not in _VALUE_TYPES.values():
-        values = (values.cast(pa.int8()) if pa.types.is_boolean(values.type) else values).cast(pa.string())
-    return {name: values if values.type == kind else pa.nulls(len(values), kind) for name, kind in _VALUE_TYPES.items()}
+    """One row per respondent and variable with its ``value_code``, nulls included.
+
+    Values keep their types until they are rows, so the plan has one conversion per type, not per variable.
+    """
+    types = {field.name: field.dataType for field in wave.schema if field.name not in ids}
+    slots = {kind: f"_value_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
+    arrays = {"var_name": map(quoted_text, types)} | {
+        slot: [quoted_name(name) if types[name] == kind else "NULL" for name in types] for kind, slot in slots.items()
+    }
+    ids = list(map(quoted_name, ids))
+    packed = wave.selectExpr(*ids, *(f"array({', '.join(values)}) AS {name}" for name, values in arrays.items()))
+    code = F.coalesce(*(canonical_code(F.col(slot), kind) for kind, slot in slots.items()))
+    return packed.select(*ids, F.inline(F.arrays_zip(*arrays))).select(*ids, "var_name", code.alias("value_code"))
+
+
+def stack_waves(waves: Mapping[str, DataFrame] | Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables without their labels; absent columns are null. Keys become the ``archive_id``."""
+    if isinstance(waves, Mapping):
+        waves = (wave.select(F.lit(name).alias("archive_id"), "*") for name, wave in waves.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(strip_labels, waves))
+
+
+def wide_session(spark: SparkSession) -> SparkSession:
+    """A session in which ``q1`` and ``Q1`` are two variables, and not every folder is listed by a task of its own."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return session_with(spark, listing | {"spark.sql.caseSensitive": "true"})
+
+
+def _folder_of(spark: SparkSession, root: str, path: Column) -> Column:
+    return F.substring_index(relative_path(spark, root, path), "/", 1)
+
+
+def _wave_columns(waves: DataFrame, offsets: DataFrame, wanted: Lookup) -> Iterator[WaveColumns]:
+    """What decides a wave's scan. Of its other columns, only those matter whose names are wanted in another type."""
+    kind = F.when(F.col("type").isin(*_FITS_DOUBLE), "double").otherwise(F.col("type")).alias("type")
+    columns = waves.select(*WAVE, "folder", F.inline("variables")).withColumnRenamed("name", "var_name")
+    marks = wanted.narrowed(lambda table: table.withColumn("is_wanted", F.lit(True)))
+    columns = checkpoint(marks.join_onto(columns.select(*VARIABLE, "folder", kind), VARIABLE, "left"))
+    is_contested = (F.bool_or("is_wanted") & (F.min("type") != F.max("type"))).alias("is_contested")
+    contested = Lookup.of(columns.groupBy("var_name").agg(is_contested).where("is_contested"))
+
+    def listed(which: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col(f"is_{which}"), F.struct("var_name", "type")))).alias(which)
+
+    relevant = contested.join_onto(columns, ["var_name"], "left").where("is_wanted OR is_contested")
+    layouts = relevant.groupBy("folder").agg(listed("wanted"), listed("contested")).where(F.size("wanted") > 0)
+    sized = layouts.join(offsets.groupBy("folder").agg(F.sum("n_rows").alias("n_rows")), "folder")
+    for wave in sorted(sized.collect(), key=lambda wave: (wave.wanted, wave.folder)):
+        yield WaveColumns(wave.folder, wave.n_rows, dict(wave.wanted), dict(wave.contested))
