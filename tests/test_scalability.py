@@ -163,6 +163,24 @@ def test_pooling_skips_most_of_the_answers_that_ingest_stored(spark, tmp_path, m
         assert_rows(pooled, [("Asked", None, 5.0, 1000, 1.0, 1.0)])
 
 
+@pytest.mark.parametrize("ingest", [files.ingest_labelled_files, files.sync_wave_archive])
+def test_a_selection_of_too_many_waves_for_a_literal_still_skips_the_others(spark, tmp_path, monkeypatch, ingest):
+    monkeypatch.setattr(waves_module, "MAX_LITERAL_WAVES", 2)
+    monkeypatch.setattr(waves_module, "_MAX_LISTED_ROWS", 2)
+    labels = ["LEFT-RIGHT PLACEMENT", "WEATHER", "WEATHER"] * 3
+    contents = [stata_file([Variable("v1", "b", [5] * 100, label)]) for label in labels]
+    downloads = [(f"0{number}/0{number}_v1-0-0.dta", None, content) for number, content in enumerate(contents)]
+    archive_dir = str(tmp_path / "archive")
+    ingest(spark, write_inputs(tmp_path / "downloads", wave_files=downloads), archive_dir)
+    shutil.copy(table_path(str(tmp_path / "downloads"), "label_rules"), archive_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}):
+        shares = scale.scale_distribution(spark, archive_dir)
+        assert "dynamicpruningexpression(archive_id" in executed_plan(shares)
+    scan = shares._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 300
+    assert_rows(shares, [(wave, None, 5.0, 100, 1.0, 1.0) for wave in ("00", "03", "06")])
+
+
 def test_literal_filters_keep_names_of_any_spelling(spark):
     names = [("it's",), ("back\\slash",), ("${env:HOME}",), ("żółć",), ("",), ("unwanted",)]
     table = spark.createDataFrame(names, "var_name string")

@@ -1,12 +1,9 @@
 """Reading downloaded wave files. The broken files here are made up for the tests."""
 
-import csv
 import io
 import os
-import re
 import shutil
 from datetime import datetime
-from decimal import Decimal
 from random import Random
 
 import pandas as pd
@@ -15,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.plain_reading import as_text, long_rows, read_exports, read_labelled
 from tests.stata_files import EXTENDED_MISSING_BYTE, MISSING_BYTE, MISSING_DOUBLE, Variable, stata_file
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, input_rows, write_inputs
+from tests.support import assert_matches_sql, assert_rows, input_rows, write_inputs
 from wavepool.definitions import sql_definitions
 from wavepool.operators.joins import Lookup
 from wavepool.plans import battery, files, scale
@@ -60,17 +58,6 @@ def downloads(tmp_path, contents):
     return write_inputs(tmp_path / "input", wave_files=rows)
 
 
-def long_rows(archive_id, codes):
-    return [(archive_id, n, name, code) for name in codes for n, code in enumerate(codes[name], 1)]
-
-
-def current_contents(input_dir, file_format):
-    contents = {row["file_path"]: row["content"] for row in input_rows(input_dir, "wave_files")}
-    with duckdb_over(input_dir) as connection:
-        current = connection.sql(sql_definitions()["discover_wave_files"]).fetchall()
-    return {wave: contents[path] for wave, path, found, *_ in current if found == file_format}
-
-
 @pytest.mark.parametrize("order", "<>")
 def test_ingest_stores_three_tables_and_quarantines_the_rest(spark, tmp_path, store, order):
     whole = stata_file(VARIABLES, LABEL_SETS, order)
@@ -183,18 +170,7 @@ def test_an_empty_download_in_a_plain_folder_still_hides_older_versions(spark, t
 @pytest.mark.parametrize("folder", ["sample_dir", "rough_dir"])
 def test_jobs_on_files_agree_with_reading_each_file_by_itself(request, spark, tmp_path, folder):
     input_dir = request.getfixturevalue(folder)
-    responses, dictionary, value_labels = [], [], []
-    for wave, content in current_contents(input_dir, "dta").items():
-        if not content.endswith(b"</stata_dta>"):
-            continue
-        with pd.read_stata(io.BytesIO(content), convert_categoricals=False, iterator=True) as reader:
-            table, labels, sets = reader.read(), reader.variable_labels(), reader.value_labels()
-        set_names = content.split(b"<value_label_names>")[1]
-        for place, name in enumerate(table):
-            responses += long_rows(wave, {name: map(as_text, table[name])})
-            dictionary.append((wave, name, labels[name] or None, place + 1))
-            own_set = sets.get(set_names[129 * place :].split(b"\0")[0].decode(), {})
-            value_labels += [(wave, name, str(code), text) for code, text in own_set.items()]
+    responses, dictionary, value_labels = read_labelled(input_dir)
     assert_rows(files.ingest_labelled_files(spark, input_dir), responses)
     assert_rows(files.extract_value_labels(spark, input_dir), value_labels)
 
@@ -209,6 +185,7 @@ def test_jobs_on_files_agree_with_reading_each_file_by_itself(request, spark, tm
         (files.build_dictionary, "publish_dictionary_csv"),
         (scale.harmonize_scale_from_files, "harmonize_scale_wide"),
         (battery.harmonize_battery_from_files, "harmonize_battery_long"),
+        (files.extract_concept_data, "concept_extract"),
     ):
         assert assert_matches_sql(job(spark, input_dir), sql_definitions()[definition], ingested)
 
@@ -221,12 +198,6 @@ def test_ingested_tables_are_the_input_of_later_jobs(spark, rough_dir, tmp_path)
     assert_rows(scale.harmonize_scale_wide(spark, str(tmp_path)), direct)
 
 
-def as_text(value):
-    if isinstance(value, str):
-        return value
-    return None if pd.isna(value) else format(Decimal(repr(float(value))).normalize(), "f")
-
-
 def test_csv_records_keep_their_numbers_and_bad_ones_are_quarantined(spark, tmp_path, store, whole_or_cut):
     contents = {
         "A/A_v1-0-0.csv": '\ufeffid,Q\r\n1.0,"a,""b""\r\nc"\r\n2\r\n\r\n4, NA\r\n5,""\r\n6,"cut'.encode(),
@@ -286,15 +257,17 @@ def test_a_plain_folder_is_followed_across_a_restart(spark, tmp_path, store):
     assert store.history("file_register") == versions
 
 
+def test_a_download_that_finishes_under_its_name_is_validated_again(spark, tmp_path, store):
+    (tmp_path / "wave_files" / "A").mkdir(parents=True)
+    path, whole = tmp_path / "wave_files" / "A" / "A_v1-0-0.dta", stata_file(VARIABLES)
+    for content, expected in ((whole[:2000], (False, None)), (whole, (True, 3))):
+        path.write_bytes(content)
+        os.utime(path, (1e9, 1e9))
+        register = stream_wave_file_arrivals(spark, str(tmp_path), store.root)
+        assert_rows(register.select("readable", "n_respondents"), [expected])
+
+
 def test_stacked_sample_agrees_with_reading_each_file_by_itself(spark, sample_dir):
-    expected = []
-    for wave, content in current_contents(sample_dir, "csv").items():
-        header, *records = csv.reader(io.StringIO(content.decode(), newline=""))
-        expected += [
-            (wave, caseid, name, re.sub(r"\A(-?\d+)\.0+\Z", r"\1", field) or None)
-            for caseid, record in enumerate(records, 1)
-            if len(record) == len(header)
-            for name, field in zip(header, record)
-        ]
+    expected = read_exports(sample_dir)
     assert expected
     assert_rows(files.stack_csv_waves(spark, sample_dir), expected)

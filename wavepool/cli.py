@@ -56,6 +56,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, default=argparse.SUPPRESS, help=about)
     elif isinstance(default, str):
         command.add_argument(flag, default=default, metavar="PATH")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action="store_true")
     elif isinstance(default, int):
         command.add_argument(flag, type=int, default=default, help=f"default: {default}")
     elif isinstance(default, tuple):

@@ -1,5 +1,6 @@
 """Downloaded wave files, each with its own columns."""
 
+from wavepool.plans.files.extracts import convert_to_wide_waves, extract_concept_data
 from wavepool.plans.files.ingest import (
     build_dictionary,
     discover_wave_files,
@@ -7,11 +8,15 @@ from wavepool.plans.files.ingest import (
     ingest_labelled_files,
     stack_csv_waves,
 )
+from wavepool.plans.files.sync import sync_wave_archive
 
 __all__ = [
     "build_dictionary",
+    "convert_to_wide_waves",
     "discover_wave_files",
+    "extract_concept_data",
     "extract_value_labels",
     "ingest_labelled_files",
     "stack_csv_waves",
+    "sync_wave_archive",
 ]
