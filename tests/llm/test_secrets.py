@@ -4,10 +4,13 @@ import base64
 import bz2
 import gzip
 import hashlib
+import html
 import lzma
 import re
+import tracemalloc
 import zlib
-from urllib.parse import quote
+from contextlib import suppress
+from urllib.parse import quote, unquote
 
 import pytest
 from hypothesis import given, settings
@@ -111,10 +114,46 @@ def test_escapes_that_decode_to_themselves_come_to_an_end():
     assert find_secrets("&nosuchname; %FF \\ud800 " + "\\" * 1000) == []
 
 
-def test_a_decompression_bomb_is_reported_rather_than_passed():
-    bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * (20 << 20)))).decode()
-    found = find_secrets(f"{MADE_UP_KEY} {bomb}")
+def test_a_decompression_bomb_is_reported_rather_than_passed_and_never_held():
+    bomb = base64.b64encode(gzip.compress(gzip.compress(b" " * (20 << 20)) * 500)).decode()
+    tracemalloc.start()
+    found = find_secrets(f"{MADE_UP_KEY} {bomb} harmless%20escape")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
     assert [finding[:3] for finding in found] == [("access", 0, 20), (OPAQUE, 21, 21 + len(bomb))]
+    assert peak < 30 << 20
+
+
+@pytest.mark.parametrize("n_before", [(1 << 20) - 12, 9 << 20])
+def test_a_secret_is_found_anywhere_in_a_long_compressed_log(n_before):
+    log = ("all is well\n" * (n_before // 11))[: n_before - 1] + f"\n{MADE_UP_SETTING}\n"
+    encoded = base64.b64encode(bz2.compress(gzip.compress(log.encode()))).decode()
+    assert [finding[:3] for finding in find_secrets(encoded)] == [("assign", 0, len(encoded))]
+
+
+def test_deeply_nested_escapes_do_not_make_a_long_clean_line_a_finding():
+    assert find_secrets(f"{prose(70_000, 'line')} a%{'25' * 8}20b and c&{'amp;' * 8}lt;d") == []
+
+
+def kinds_by_naive_decoding(text):
+    """Undo every encoding on the whole text, for as long as any changes it."""
+    inner = {unquote(text), html.unescape(text), re.sub(r"\\u(....)", lambda code: chr(int(code[1], 16)), text)}
+    for undo in (bytes, gzip.decompress):
+        with suppress(ValueError, OSError):
+            inner.add(undo(base64.b64decode(text, validate=True)).decode())
+    return {kind for kind, *_ in plain_findings(text)}.union(*map(kinds_by_naive_decoding, inner - {text}))
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.sampled_from([MADE_UP_KEY, MADE_UP_SETTING, "0f" * 12, "token: no", "just some words"]), max_size=3),
+    st.lists(st.sampled_from(["url", "escapes", "references", "base64", "gzip"]), max_size=4),
+)
+def test_the_worklist_finds_the_kinds_that_naive_recursion_does(parts, layers):
+    text = " and ".join(["to begin with", *parts])
+    for name in layers:
+        text = WRAPPERS[name](text)
+    assert {finding.kind for finding in find_secrets(text)} == kinds_by_naive_decoding(text)
 
 
 def test_the_scan_of_a_table_misses_nothing_that_the_worklist_finds(spark):

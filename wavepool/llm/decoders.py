@@ -1,12 +1,10 @@
 """Undoing one layer of encoding in a text, while keeping track of where each character came from."""
 
 import base64
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
+from bisect import bisect
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -14,6 +12,8 @@ from urllib.parse import unquote
 
 import numpy as np
 
+from wavepool.llm.inflation import is_compressed
+
 # One UTF-8 character, or failing that one byte.
 _PERCENT = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
 # Escapes of source code and HTML, full-width forms, and characters that cannot be seen.
@@ -31,17 +31,10 @@ _NAME_JOINT, _LONGEST_NAME = re.compile(r"[A-Za-z0-9][_-]+"), 32
 # Unlike a long word, encoded data has a capital or a digit after its first character.
 _BASE64_SIGN = re.compile(r"[A-Za-z0-9+/_-]{8}[A-Z0-9]|[A-Za-z0-9+/_-][A-Z0-9][A-Za-z0-9+/_-]{7}")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2}){12,}")
-_LINE = re.compile(r"[^\n]+")
+# An assignment has at most this many more words: its name and its sign, or its sign and its value.
+_WORD, _WORDS_AROUND = re.compile(r"[^ \n]+"), 2
 _NOT_TEXT = re.compile("[\x00-\x08\x0e-\x1a\x1c-\x1f\ufffd]")
 
-# The first bytes of gzip, zlib, bzip2 and xz streams.
-_DECOMPRESSORS = {
-    (b"\x1f\x8b",): lambda: zlib.decompressobj(wbits=31),
-    (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): zlib.decompressobj,
-    (b"BZh",): bz2.BZ2Decompressor,
-    (b"\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=128 << 20),
-}
-
 
 class Decoded(NamedTuple):
     """A decoded text, and for each character the span of the encoded text that it came from."""
@@ -49,11 +42,14 @@ class Decoded(NamedTuple):
     text: str
     starts: np.ndarray
     ends: np.ndarray
-    is_whole: bool = True
 
 
-# Tells how many bytes decompression may still produce.
-Allowance = Callable[[], int]
+class Compressed(NamedTuple):
+    """Decoded bytes that are still to be inflated. All that they hold comes from their whole span."""
+
+    payload: bytes
+    start: int
+    end: int
 
 
 class Encoding(NamedTuple):
@@ -61,17 +57,22 @@ class Encoding(NamedTuple):
 
     name: str
     sign: re.Pattern
-    decode: Callable[[str, Allowance], Iterator[Decoded]]
+    decode: Callable[[str], Iterator[Decoded | Compressed]]
+
+
+def _escaped_stretches(pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
+    """The words with escapes and their neighbours, since a secret may be escaped only in part."""
+    words, stretches = [word.span() for word in _WORD.finditer(text)], []
+    for escape in pattern.finditer(text):
+        place = bisect(words, (escape.start(), len(text))) - 1
+        start, end = words[max(place - _WORDS_AROUND, 0)][0], words[min(place + _WORDS_AROUND, len(words) - 1)][1]
+        stretches.append((stretches.pop()[0] if stretches and start <= stretches[-1][1] else start, end))
+    return stretches
 
 
-def _decode_escapes(
-    pattern: re.Pattern, plain_form: Callable[[str], str], text: str, _: Allowance
-) -> Iterator[Decoded]:
-    """Whole lines with their escapes replaced, since a secret may be escaped only in part."""
-    for line in _LINE.finditer(text):
-        if not pattern.search(line[0]):
-            continue
-        starts = np.arange(*line.span(), dtype=np.int32)
+def _decode_escapes(pattern: re.Pattern, plain_form: Callable[[str], str], text: str) -> Iterator[Decoded]:
+    for stretch in _escaped_stretches(pattern, text):
+        starts = np.arange(*stretch, dtype=np.int32)
         ends, copies = starts + 1, np.ones(len(starts), np.uint8)
 
         def replace(match: re.Match) -> str:
@@ -81,7 +82,7 @@ def _decode_escapes(
                 copies[start], ends[start] = len(plain), ends[end - 1]
             return plain
 
-        yield Decoded(pattern.sub(replace, line[0]), np.repeat(starts, copies), np.repeat(ends, copies))
+        yield Decoded(pattern.sub(replace, text[slice(*stretch)]), np.repeat(starts, copies), np.repeat(ends, copies))
 
 
 def _plain_character(escape: str) -> str:
@@ -94,33 +95,11 @@ def _plain_character(escape: str) -> str:
     return chr(int(escape[2:].strip("{}"), 16))
 
 
-def _inflate(payload: bytes, max_bytes: int) -> bytes:
-    """The first ``max_bytes`` of what one or more compressed streams hold; nothing if there is none."""
-    plain = bytearray()
-    while len(plain) < max_bytes:
-        stream = next((make() for magic, make in _DECOMPRESSORS.items() if payload.startswith(magic)), None)
-        if stream is None:
-            break
-        try:
-            plain += stream.decompress(payload, max_bytes - len(plain))
-        except (zlib.error, lzma.LZMAError, OSError):
-            break
-        payload = stream.unused_data
-    return bytes(plain)
-
-
-def _unpack(payload: bytes, span: tuple[int, int], max_bytes: int, locate: Callable) -> Iterator[Decoded]:
-    """The text in decoded bytes, if any. ``locate`` gives the encoded spans of ranges of those bytes.
-
-    A character of compressed data has no place of its own, and so comes from the whole span.
-    """
-    was_compressed = False
-    while plain := _inflate(payload, max_bytes):
-        payload, was_compressed, max_bytes = plain, True, max_bytes - len(plain)
-    text = payload.decode(errors="replace")
-    if was_compressed:
-        yield Decoded(text, *(np.broadcast_to(np.int32(place), len(text)) for place in span), max_bytes > 0)
-    elif _is_text(text):
+def _unpack(payload: bytes, span: tuple[int, int], locate: Callable) -> Iterator[Decoded | Compressed]:
+    """What decoded bytes hold, if anything. ``locate`` gives the encoded spans of ranges of those bytes."""
+    if is_compressed(payload):
+        yield Compressed(payload, *span)
+    elif _is_text(text := payload.decode(errors="replace")):
         text = payload.decode("latin-1") if "\ufffd" in text else text
         is_start = np.frombuffer(payload, np.uint8) & 0xC0 != 0x80
         starts = np.arange(len(text)) if len(text) == len(payload) else np.flatnonzero(is_start)
@@ -145,7 +124,7 @@ def _base64_spans(run: re.Match) -> list[tuple[int, int]]:
     return sorted({(start, end), *parts, *named})
 
 
-def _decode_base64(text: str, allowance: Allowance) -> Iterator[Decoded]:
+def _decode_base64(text: str) -> Iterator[Decoded | Compressed]:
     for run in _BASE64.finditer(text):
         for start, end in _base64_spans(run):
             encoded = text[start:end]
@@ -156,16 +135,16 @@ def _decode_base64(text: str, allowance: Allowance) -> Iterator[Decoded]:
                 places = start + np.flatnonzero(np.frombuffer(encoded.encode(), np.uint8) > ord(" "))
                 return places[first * 4 // 3], places[(last * 4 - 1) // 3] + 1
 
-            yield from _unpack(payload, (start, end), allowance(), locate)
+            yield from _unpack(payload, (start, end), locate)
 
 
-def _decode_hex(text: str, allowance: Allowance) -> Iterator[Decoded]:
+def _decode_hex(text: str) -> Iterator[Decoded | Compressed]:
     for run in _HEX.finditer(text):
 
         def locate(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return run.start() + 2 * first, run.start() + 2 * last
 
-        yield from _unpack(bytes.fromhex(run[0]), run.span(), allowance(), locate)
+        yield from _unpack(bytes.fromhex(run[0]), run.span(), locate)
 
 
 ENCODINGS = (

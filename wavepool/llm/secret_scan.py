@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.blocks import whole_text, with_block_columns
-from wavepool.llm.decoders import ENCODINGS, Decoded
+from wavepool.llm.decoders import ENCODINGS, Compressed, Decoded
+from wavepool.llm.inflation import Bomb, Fuse, inflated_passages
 
 # Each kind's pattern, of which the last group is the secret, and the fewest characters of a secret.
 PATTERNS = {
@@ -21,12 +22,12 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-# Encoded data that would not come to an end is reported as this kind, and so never passes unseen.
+# A decompression bomb cannot be read to its end. It is reported as this kind, and so never passes unseen.
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
-# All layers of a text together may have this many characters, plus this many times its own.
-_BASE_ALLOWANCE, _ALLOWANCE_FACTOR = 8 << 20, 32
+# A text is a bomb if its layers exceed this many characters, plus the most that deflate can make of its own.
+_FUSE_CHARACTERS, _DEFLATE_RATIO = 256 << 20, 1032
 
 _COMPILED = {kind: (re.compile(pattern, re.ASCII), fewest) for kind, (pattern, fewest) in PATTERNS.items()}
 _ANY_SIGN = "|".join([*(pattern for pattern, _ in PATTERNS.values()), *(e.sign.pattern for e in ENCODINGS)])
@@ -61,8 +62,8 @@ class _Layer(NamedTuple):
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``, the list of each text's findings by start, kind and end.
 
-    A null or empty text has an empty list, and a long one is scanned whole. Each row stands alone, so
-    nothing is shuffled, and a column of that name is replaced.
+    A null or empty text has an empty list, and a long one is scanned whole. Each row stands alone, repeated
+    or not, so nothing is shuffled. A column of that name is replaced, and an empty table gives no rows.
     """
 
     def scan(block: pa.RecordBatch) -> dict:
@@ -96,26 +97,44 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 
 
 def find_secrets(text: str) -> list[Finding]:
-    """Scan a text and everything that decodes from it, until no layer is new."""
+    """Scan a text and everything that decodes from it, until no layer is new.
+
+    Compressed data gives its next passage only when nothing else is waiting, so little of it is ever held.
+    """
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
-    allowance = _BASE_ALLOWANCE + _ALLOWANCE_FACTOR * len(text)
-    worklist = deque([_Layer(text)])
-    seen = {_identity(worklist[0])}
-    while worklist:
-        layer = worklist.popleft()
-        for kind, start, end in _matches(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer.encodings)
-        for name, sign, decode in ENCODINGS:
-            for decoded in decode(layer.text, lambda: max(allowance, 1)) if sign.search(layer.text) else ():
-                inner = layer.inner(name, decoded)
-                if not inner.text or (identity := _identity(inner)) in seen:
-                    continue
-                seen.add(identity)
-                allowance -= len(inner.text)
-                if decoded.is_whole and allowance > 0:
-                    worklist.append(inner)
-                else:
-                    found.setdefault((OPAQUE, *inner.origin(0, len(inner.text))), inner.encodings)
+    fuse = Fuse(_FUSE_CHARACTERS + _DEFLATE_RATIO * len(text))
+    worklist, streams, seen = deque([_Layer(text)]), [], set()
+
+    def passages(payload: bytes, span: tuple[int, int], encodings: tuple[str, ...]) -> Iterator[_Layer]:
+        try:
+            for passage in inflated_passages(payload, fuse):
+                yield _Layer(passage, encodings, *(np.broadcast_to(np.int32(place), len(passage)) for place in span))
+        except Bomb:
+            found.setdefault((OPAQUE, *span), encodings)
+
+    def unwrap(layer: _Layer, name: str, decoded: Decoded | Compressed) -> None:
+        if isinstance(decoded, Compressed):
+            span = layer.origin(decoded.start, decoded.end)
+            streams.append(passages(decoded.payload, span, (*layer.encodings, name)))
+        elif decoded.text:
+            inner = layer.inner(name, decoded)
+            try:
+                fuse.burn(len(inner.text))
+                worklist.append(inner)
+            except Bomb:
+                found.setdefault((OPAQUE, *inner.origin(0, len(inner.text))), inner.encodings)
+
+    while worklist or streams:
+        layer = worklist.popleft() if worklist else next(streams[-1], None)
+        if layer is None:
+            streams.pop()
+        elif (identity := _identity(layer)) not in seen:
+            seen.add(identity)
+            for kind, start, end in _matches(layer.text):
+                found.setdefault((kind, *layer.origin(start, end)), layer.encodings)
+            for name, sign, decode in ENCODINGS:
+                for decoded in decode(layer.text) if sign.search(layer.text) else ():
+                    unwrap(layer, name, decoded)
     findings = (Finding(*span, layers) for span, layers in found.items())
     return sorted(findings, key=lambda f: (f.start, bool(f.layers), KINDS.index(f.kind), f.end))
 
