@@ -131,6 +131,52 @@ def test_rotating_notices_and_small_boxes_inside_an_article_are_left_out():
     assert text_of(*map(page, range(12))) == f"Title 0\n{prose(30, 0)}\ncode 0"
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article class='post category-social'><h2>{title}</h2>{body}</article>",
+        "<article><h1>{title}</h1>{body}<section id=related-work><h2>On {title}</h2><p>{short}</p></section></article>",
+        "<article><h1>{title}</h1><h2 id=side-effects>{short}</h2>{body}</article>",
+        "<article><h1>{title}</h1><p>{short}</p><h2>Ingredients</h2>{body}</article>",
+        "<article><h1>{title}</h1><div class=lead><p>{short}</p></div>{body}</article>",
+        "<article><h1>{title}</h1>{body}<ul><li>See <a href=/x>{short}</a></li></ul></article>",
+    ],
+    ids=["misleading class", "section anchor", "heading anchor", "recurring heading", "lead", "link item"],
+)
+def test_all_parts_of_an_article_stay_whatever_they_look_like(article):
+    def filled(n):
+        body = "".join(f"<p>{prose(40, (n, k))}</p>" for k in range(4))
+        return article.format(title=prose(4, n), short=prose(12, (n, "short")), body=body)
+
+    around = "<div class=menu><a href=/>Home</a></div>{}<div class=sidebar><h2>More</h2><p>{}</p></div><p>Small print"
+    expected = "\n".join(filter(None, re.split("<[^>]*>", re.sub(r"</?a\b[^>]*>", "", filled(0)))))
+    assert text_of(*(around.format(filled(n), prose(30, (n, "teaser"))) for n in range(12))) == expected
+
+
+@pytest.mark.parametrize("depth", [62, 63, 400])
+@pytest.mark.parametrize("layout", ["semantic", "opaque"])
+def test_a_layout_is_understood_at_any_depth(layout, depth):
+    pages, articles = zip(*(made_up_page(layout, number) for number in range(3, 15)))
+    assert text_of(*("<div>" * depth + page for page in pages)) == articles[0]
+
+
+def test_a_huge_menu_does_not_crowd_the_template_out_of_a_wrapper():
+    menu = "".join(f"<div class=item{n}x><a href=/>Item</a></div>" for n in range(2100))
+    pages = [f"{menu}<div><div><h1>Title {n}</h1><p>Story {n}</p><p class=k1>Notice</p></div></div>" for n in range(5)]
+    shape, blocks = read_page(pages[0])
+    kept = article_blocks(shape, forget_rarest(wrapper_of(*pages), 2000))
+    assert [blocks[number] for number in kept] == ["Title 0", "Story 0"]
+
+
+def test_the_samples_are_extracted_without_telling_tags_or_names(spark, sample_dir):
+    def disguised(page):
+        return re.sub(r"<(/?)(?:nav|article|footer|aside|header|div)\b[^>]*>", r"<\1div>", page)
+
+    rows = [(page["page_id"], page["url"], disguised(page["html"])) for page in input_rows(sample_dir, "pages")]
+    expected = page_texts(spark, sample_dir).drop("n_chars").collect()
+    assert_rows(extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)), expected)
+
+
 def test_copies_of_an_article_are_not_taken_for_a_template():
     copies = [f"<div>advert {n}</div><article><h1>Title</h1><p>Story</p></article>" for n in range(9)]
     assert text_of(*copies) == "Title\nStory"
@@ -148,8 +194,10 @@ def test_copies_of_an_article_are_not_taken_for_a_template():
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ("<p>kept<div style='display: none'>no</div><p>cut off <a href='", "kept\ncut off"),
         ("<div>" * 5000 + "deep", "deep"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#0;", "\ufffd A \ufffd"),
+        ("<div class=k1><p>one<p>two</div><div class=k2><p>six<p>ten</div>", "one\ntwo"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_of_all_kinds(page, text):
     assert text_of(page) == text

@@ -1,6 +1,6 @@
 """Which slots of a page hold its article, judged by what its site's wrapper has seen in them."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import cache
 from itertools import filterfalse, pairwise
 from typing import NamedTuple
@@ -29,6 +29,9 @@ _MARKED_BONUS, _HEADLINE_BONUS = 3, 4
 _LONGEST_NAME = 40
 # A plain box is an insert if the paragraphs beside it hold this many times its text.
 _INSERT_RATIO = 3
+# A name is overruled by varying text that is this many times as long as any outside such names.
+_OVERRULING_RATIO = 3
+_LIST_TAGS = frozenset(("li", "ol", "ul"))
 
 
 class _Place(NamedTuple):
@@ -48,7 +51,7 @@ def article_blocks(page: Node, wrapper: Node) -> list[int]:
     paragraphs hold the most text that varies across the site, together with the headline.
     """
     learned = dict(counterparts(page, wrapper))
-    places = list(_outside_furniture(page, ()))
+    places = _possible_places(page, learned)
     slots = [place for place in places if place.node.blocks and _is_prose(place, learned.get(place.node, place.node))]
     if not slots:
         return []
@@ -70,26 +73,70 @@ def article_blocks(page: Node, wrapper: Node) -> list[int]:
     if blocks and not any(slot.node.blocks[0] in blocks for slot in headlines):
         varying = (slot.node for slot in headlines if not _is_template(learned.get(slot.node, slot.node), 2))
         blocks.update([node.blocks[0] for node in varying if node.blocks[0] < min(blocks)][-1:])
+    if blocks and core.around:
+        holders = {_container_of(slot) for slot in slots if slot.node.blocks[0] in blocks}
+        others = (place for place in places if place.node.blocks and place.node.blocks[0] not in blocks)
+        beside = [place for place in others if belongs(place) and _container_of(place) in holders]
+        blocks = _with_links_and_headings(blocks, beside, learned)
     return sorted(blocks)
 
 
 def candidate_blocks(page: Node) -> list[int]:
     """The numbers of all blocks that the page's own markup does not rule out as part of its article."""
-    slots = (place for place in _outside_furniture(page, ()) if place.node.blocks)
+    slots = (place for place in _possible_places(page, {}) if place.node.blocks)
     return sorted(block for slot in slots if _is_prose(slot, slot.node) for block in slot.node.blocks)
 
 
-def _outside_furniture(node: Node, around: tuple[Node, ...]) -> Iterator[_Place]:
+def _container_of(slot: _Place) -> Node:
+    return next(element for element in reversed(slot.around) if element.tag not in _PARAGRAPH_TAGS)
+
+
+def _with_links_and_headings(blocks: set[int], beside: list[_Place], learned: dict[Node, Node]) -> set[int]:
+    """Within an article, varying list items count even as links, and recurring headings if their text follows."""
+    items = (slot.node for slot in beside if slot.around[-1].tag in _LIST_TAGS)
+    first, varying = min(blocks), (node for node in items if not _is_template(learned.get(node, node)))
+    blocks = blocks | {block for node in varying for block in node.blocks if block > first}
+    headings = (block for slot in beside if slot.around[-1].tag in HEADINGS for block in slot.node.blocks)
+    for block in sorted(headings, reverse=True):
+        if block > first and block + 1 in blocks:
+            blocks.add(block)
+    return blocks
+
+
+def _possible_places(page: Node, learned: dict[Node, Node]) -> list[_Place]:
+    """The places outside furniture. A name such as ``category-social`` gives way to what the wrapper has seen.
+
+    It does so for the page's one titled container whose varying text far outweighs all that is left without it.
+    """
+    places = list(_outside_furniture(page, (), ()))
+    if any(place.node.tag == "h1" and place.is_in("article") for place in places):
+        return places
+
+    def richness(place: _Place) -> float:
+        return _varying_chars(learned.get(place.node, place.node))
+
+    def is_story(place: _Place) -> bool:
+        is_titled = any(member.tag in ("h1", "h2") for member in place.node.members())
+        return is_titled and not any(learned.get(node, node).repeated for node in (*place.around, place.node))
+
+    story = max(filter(is_story, _outside_furniture(page, (), set(_descendants(page)))), key=richness, default=None)
+    if story is None or richness(story) <= _OVERRULING_RATIO * max(map(richness, places)):
+        return places
+    return list(_outside_furniture(page, (), {*story.around, story.node}))
+
+
+def _outside_furniture(node: Node, around: tuple[Node, ...], misnamed: Container[Node]) -> Iterator[_Place]:
     place = _Place(node, around)
     words = node.label.split()
-    if words[0] in _FURNITURE_TAGS or not (_FURNITURE_WORDS.isdisjoint(words) or _frames_article(node)):
+    is_plain = _FURNITURE_WORDS.isdisjoint(words) or (node in misnamed and HIDDEN not in words)
+    if words[0] in _FURNITURE_TAGS or not (is_plain or _frames_article(node)):
         if "header" in words and place.is_in("article", "main"):
             for heading in (member for member in node.members() if member.tag in HEADINGS):
-                yield from _outside_furniture(heading, around)
+                yield from _outside_furniture(heading, around, misnamed)
         return
     yield place
     for member in node.members():
-        yield from _outside_furniture(member, (*around, node))
+        yield from _outside_furniture(member, (*around, node), misnamed)
 
 
 def _descendants(node: Node) -> list[Node]:
@@ -176,7 +223,9 @@ def _is_foreign(parent: Node, element: Node) -> bool:
     if element.tag != "div" or not {inner.tag for inner in _descendants(element)} <= {"div", "p", TEXT, LINK}:
         return False
     beside = sum(_n_chars(member) for member in parent.members() if member.tag == "p")
-    return _INSERT_RATIO * _n_chars(element) < beside and not _is_marked(element)
+    opening = next((member for member in parent.members() if member is element or member.tag == "p"), None)
+    is_lead = opening is element and any(member.tag == "p" for member in element.members())
+    return _INSERT_RATIO * _n_chars(element) < beside and not (is_lead or _is_marked(element))
 
 
 def _is_signed_text(element: Node) -> bool:

@@ -17,7 +17,7 @@ from wavepool.runtime import stored
 
 # A task aligns about this many pages or wrappers of a host at a time.
 _FAN_IN = 64
-# What a wrapper forgets beyond this many nodes is judged from the page alone.
+# Beyond this many nodes a wrapper forgets those that hardly recur, which are judged from their page alone.
 _MAX_WRAPPER_NODES = 2000
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
@@ -30,7 +30,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A page without a host, or alone on it, is judged by its own markup. Null or empty HTML gives an empty
     text. Of equally rich containers the first wins. Repeated rows all come out but teach the wrapper
-    only once, and other columns are ignored.
+    only once. Other columns are ignored, and an empty table gives no rows.
     """
     parsed = stored(parse_pages(pages), compression="zstd")
 

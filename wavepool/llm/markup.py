@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them as a number.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Tags by how HTML treats them: those within a line of text, those of controls and embedded content,
@@ -44,8 +47,9 @@ _ENDS_OPEN = {
     "tbody": {"thead", "tbody", "tr", "td", "th"},
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
-# Elements nested deeper than this still part blocks of text, but are no nodes of their own.
-_MAX_DEPTH = 64
+# An element with this many levels both around it and within it hands its children to its parent. So a
+# shape is never much deeper than twice this, and a menu or article keeps its build at any depth.
+_LEVELS = 32
 
 
 class Page(NamedTuple):
@@ -63,6 +67,7 @@ class _Open:
     is_muted: bool = False
     line: list[str] = field(default_factory=list)
     n_link_chars: int = 0
+    n_levels_within: int = 0
 
 
 def read_page(markup: str) -> Page:
@@ -86,49 +91,60 @@ def read_page(markup: str) -> Page:
 class _Reader:
     def __init__(self):
         self.open, self.blocks = [_Open("", Node("page"))], []
-        self.in_link, self.n_too_deep = False, 0
+        self.in_link, self.n_open, self.dissolved = False, Counter(), set()
 
     def add_text(self, text: str) -> None:
-        self.open[-1].line.append(html.unescape(text))
+        self.open[-1].line.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         self.open[-1].n_link_chars += self.in_link * len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _INLINE or tag in _NOT_TEXT:
             self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
             is_muted = tag in _NOT_TEXT or self.open[-1].is_muted or _is_hidden(attributes)
-            if is_muted and tag not in _VOID and not attributes.endswith("/") and len(self.open) < _MAX_DEPTH:
-                self.open.append(_Open(tag, Node(tag), is_muted=True))
+            if is_muted and tag not in _VOID and not attributes.endswith("/"):
+                self._enter(_Open(tag, Node(tag), is_muted=True))
         elif tag not in _IGNORED:
             self._end_line()
             if tag in _VOID:
                 return
             while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS_OPEN.get(tag, ()):
                 self.close_to(len(self.open) - 1)
-            if len(self.open) >= _MAX_DEPTH:
-                self.n_too_deep += tag == self.open[-1].tag
-                return
             node = Node(_label(tag, attributes) if attributes else tag)
             self.open[-1].node.children.append(node)
-            self.open.append(_Open(tag, node))
+            self._enter(_Open(tag, node))
 
     def end(self, tag: str) -> None:
         self.in_link &= tag != "a"
-        if tag in ("br", "p") or (len(self.open) >= _MAX_DEPTH and tag not in _INLINE):
+        if tag in ("br", "p"):
             self._end_line()
-        if self.n_too_deep and tag == self.open[-1].tag:
-            self.n_too_deep -= 1
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                return self.close_to(depth)
+        if self.n_open[tag]:
+            self.close_to(next(depth for depth in reversed(range(len(self.open))) if self.open[depth].tag == tag))
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             self._end_line()
             closed = self.open.pop()
+            self.n_open[closed.tag] -= 1
             self.in_link &= closed.is_muted
-            closed.node.children = fold_repeats(closed.node.children)
-        self.n_too_deep = 0
+            if min(len(self.open), closed.n_levels_within) > _LEVELS:
+                self.dissolved.add(closed.node)
+            else:
+                closed.node.children = fold_repeats(self._undissolved(closed.node.children))
+            if self.open:
+                self.open[-1].n_levels_within = max(self.open[-1].n_levels_within, closed.n_levels_within + 1)
+
+    def _enter(self, element: _Open) -> None:
+        self.open.append(element)
+        self.n_open[element.tag] += 1
+
+    def _undissolved(self, nodes: list[Node]) -> list[Node]:
+        kept, pending = [], nodes[::-1]
+        while pending:
+            if (node := pending.pop()) in self.dissolved:
+                pending += reversed(node.children)
+            else:
+                kept.append(node)
+        return kept
 
     def _end_line(self) -> None:
         element = self.open[-1]
@@ -156,9 +172,17 @@ def _is_hidden(text: str) -> bool:
     return "hidden" in given or given.get("aria-hidden") == "true" or bool(by_style)
 
 
+def _is_anchor(tag: str, name: str) -> bool:
+    """Whether an id such as ``side-effects`` spells a title to link to, and so says nothing about the layout."""
+    is_title = len(_NAME_WORD.findall(name)) > 1 and "comment" not in name.lower()
+    return is_title and (tag in HEADINGS or tag == "section")
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag and the words of its names, without the numbers that tell one comment or post from the next."""
     given = _attributes(attributes)
+    if _is_anchor(tag, given.get("id", "")):
+        given.pop("id", None)
     names = " ".join(given.get(name, "") for name in ("id", "class", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(names) if not word.isdigit()}
     return " ".join([tag, *sorted(words | {HIDDEN} if _is_hidden(attributes) else words)])

@@ -20,6 +20,7 @@ TEXT, LINK, GROUP = "#text", "#link", "#group"
 # A repeated group has at most this many members, each of which may be repeated itself.
 _LONGEST_SQUARE = 4
 _FEW_TEXTS = 16
+_RECURRING_SHARE = 1 / 64
 
 
 @dataclass(slots=True, eq=False)
@@ -113,13 +114,17 @@ def counterparts(page: Node, wrapper: Node) -> Iterator[tuple[Node, Node]]:
 
 
 def forget_rarest(wrapper: Node, max_nodes: int) -> Node:
-    """Keep the parts that the most pages have, so that a site without a template cannot grow one forever."""
+    """Keep the parts that the most pages have, so that a site without a template cannot grow one forever.
+
+    What recurs in a fair share of the pages is kept however much it is, as the size of those pages bounds it.
+    """
     nodes = [wrapper]
     for node in nodes:
         nodes += node.children
         node.blocks = []
-    if len(nodes) > max_nodes:
+    if len(nodes) > max_nodes and wrapper.n_pages > 1:
         kept = set(sorted(nodes, key=lambda node: -node.n_pages)[:max_nodes])
+        kept.update(node for node in nodes if node.n_pages > max(1, _RECURRING_SHARE * wrapper.n_pages))
         for node in kept:
             node.children = [child for child in node.children if child in kept]
     return wrapper
