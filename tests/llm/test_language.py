@@ -93,27 +93,40 @@ def test_training_ignores_copies_partitions_and_unusable_rows(spark, training_do
     assert again.limits == pytest.approx(identifier.limits) and max(again.limits) < math.log2(ALPHABET_SIZE)
 
 
-def test_the_sample_and_the_models_keep_their_bounds(training_docs, identifier):
-    small = fit_identifier(training_docs, LanguageTraining(texts_per_language=10, max_ngrams=100))
-    assert [len(model.levels[-1].grams) for model in small.models] == [100, 100]
+def test_the_bound_on_the_sample_bounds_the_models(training_docs, identifier):
+    small = fit_identifier(training_docs, LanguageTraining(texts_per_language=10))
+    assert small.languages == identifier.languages
+    assert all(len(a.levels[-1].grams) < len(b.levels[-1].grams) for a, b in zip(small.models, identifier.models))
 
 
 def test_a_large_language_takes_no_ngrams_from_a_small_one(spark, training_docs):
     small = documents(spark, [prose(8, 1, "ou")], ["ou"])
-    pruned = fit_identifier(training_docs.union(small), LanguageTraining(max_ngrams=100))
-    assert pruned.languages == ["ka", "ou", "sz"]
-    assert identify_languages(small, pruned).first().lang_pred == "ou"
-
-
-def test_the_discounts_are_those_of_all_ngrams(spark):
-    text = prose(200, 1, "sz").lower().replace(".", "")
-    model = fit_identifier(documents(spark, [text], ["sz"]), LanguageTraining(max_ngrams=1)).models[0]
-    counts = Counter(("   " + text)[start : start + 4] for start in range(len(text)))
-    kept = max(counts.values())
-    for level in reversed(model.levels):
-        once, twice = (list(counts.values()).count(n) + 1 for n in (1, 2))
-        assert level.backoffs * kept == pytest.approx([once / (once + 2 * twice)])
-        counts, kept = Counter(gram[1:] for gram in counts), 1
+    fitted = fit_identifier(training_docs.union(small))
+    assert fitted.languages == ["ka", "ou", "sz"]
+    assert identify_languages(small, fitted).first().lang_pred == "ou"
+
+
+def test_millions_of_copies_do_not_thin_out_their_languages_sample(spark, training_docs):
+    copies = spark.range(2_000_000).selectExpr("if(id % 2 = 0, 'Wy rz em.', string(id)) text", "'sz' lang")
+    fitted = fit_identifier(training_docs.select("text", "lang").union(copies))
+    assert identify_languages(training_docs, fitted).where("rejected OR lang_pred <> lang").isEmpty()
+
+
+def test_predictions_are_those_of_textbook_models_of_all_ngrams(spark):
+    def plain(n_words, seed, lang):
+        return prose(n_words, seed, lang).lower().replace(".", "")
+
+    def grams(text):
+        return [("   " + text)[start : start + 4] for start in range(len(text))]
+
+    taught = {lang: plain(150, 1, lang) for lang in ("ka", "ou", "sz")}
+    asked = [plain(3, seed, lang) for seed in (2, 3) for lang in taught] + ["ka rz ou", "x"]
+    fitted = fit_identifier(documents(spark, list(taught.values()), taught))
+    for row in identify_languages(documents(spark, asked), fitted).collect():
+        models = ((Counter(grams(text)), lang) for lang, text in taught.items())
+        bits = ((-np.log2([textbook_probability(counts, g) for g in grams(row.text)]), lang) for counts, lang in models)
+        entropy, lang = min((each.mean(), lang) for each, lang in bits)
+        assert (row.cross_entropy, row.lang_pred) == (pytest.approx(entropy), lang)
 
 
 def test_a_tie_goes_to_the_first_language_and_no_training_rejects_nothing(spark):

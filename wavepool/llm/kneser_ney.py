@@ -1,6 +1,6 @@
 """A character language model with interpolated Kneser-Ney smoothing (Chen and Goodman, 1999)."""
 
-from collections.abc import Mapping
+import pickle
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +38,9 @@ class Level(NamedTuple):
     backoffs: np.ndarray
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray, discount: float | None = None) -> "Level":
-        """Discount the counts of distinct n-grams, by default by the amount that their rarest ones suggest."""
-        if discount is None:
-            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "Level":
+        """Discount the counts of distinct n-grams by the amount that their rarest ones suggest."""
+        discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
         contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
         totals, hashes = np.bincount(context, counts), gram_hashes(grams)
         order = np.argsort(hashes)
@@ -55,19 +54,27 @@ class CharacterModel(NamedTuple):
     levels: tuple[Level, ...]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray, discounts: Mapping[int, float] | None = None) -> "CharacterModel":
+    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
         """Estimate from distinct n-grams, a row of code points each, and how often they occurred.
 
-        A shorter n-gram counts once for each different character that it has followed. Pruned n-grams
-        lack their rarest ones, so they need the ``discounts`` that each length had before.
+        A shorter n-gram counts once for each different character that it has followed.
         """
         grams, counts, levels = grams[counts > 0], counts[counts > 0], []
         while grams.shape[1]:
-            levels.append(Level.fit(grams, counts, discounts[grams.shape[1]] if discounts else None))
+            levels.append(Level.fit(grams, counts))
             _, first, counts = np.unique(gram_hashes(grams[:, 1:]), return_index=True, return_counts=True)
             grams = grams[first, 1:]
         return cls(tuple(reversed(levels)))
 
+    def to_bytes(self) -> bytes:
+        """The model's arrays as one value, for a column or a broadcast."""
+        return pickle.dumps(list(map(tuple, self.levels)))
+
+    @classmethod
+    def from_bytes(cls, arrays: bytes) -> "CharacterModel":
+        """The reverse of ``to_bytes``."""
+        return cls(tuple(Level(*level) for level in pickle.loads(arrays)))
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of the last character of each row, given the others."""
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)

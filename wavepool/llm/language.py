@@ -2,18 +2,19 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import bounds_of, factorize, ranges, sums
-from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
-from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, discount_of, gram_hashes
+from wavepool.llm.blocks import map_blocks, map_groups, whole_text, with_block_columns
+from wavepool.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, gram_hashes
 from wavepool.llm.texts import CharacterTable, Texts
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
@@ -31,13 +32,11 @@ _PREDICTIONS = "lang_pred string, score double, cross_entropy double, rejected b
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """How the models are fitted. The three bounds hold whatever the size of the corpus."""
+    """How the models are fitted. The two bounds hold whatever the size of the corpus."""
 
     order: int = 4
-    # The sample has about this many texts of each language, chosen by their hashes.
+    # The sample has about this many distinct texts of each language, chosen by their hashes.
     texts_per_language: int = 5000
-    # Each language keeps this many of its most frequent n-grams, at most 32 bytes each per level.
-    max_ngrams: int = 1_000_000
     # At most this many held-out texts calibrate the scores and the rejection.
     max_calibration_texts: int = 20_000
     # The share of a language's own held-out texts that its limit may reject.
@@ -55,22 +54,36 @@ class LanguageIdentifier(NamedTuple):
     temperature: float
 
 
+class _SharedModels:
+    """Models that every executor receives once. The bounded sample of each language bounds their size."""
+
+    def __init__(self, spark: SparkSession, models: Sequence[CharacterModel]):
+        self._arrays = spark.sparkContext.broadcast([model.to_bytes() for model in models])
+
+    @cached_property
+    def models(self) -> list[CharacterModel]:
+        return list(map(CharacterModel.from_bytes, self._arrays.value))
+
+
 def fit_identifier(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of a bounded sample of documents; no other column is read.
 
     Rows without a language or a letter are ignored, and copies count once. Models of four fifths of
-    the sample are calibrated on the other fifth, and the final ones are fitted to all of it.
+    the sample are calibrated on the other fifth, and the final ones are fitted to all of it. Each
+    language is fitted in a task, and only the finished arrays come back.
     """
     sample = stored(_sample(docs, training.texts_per_language))
-    all_counts = stored(_count_ngrams(sample, training))
-    discounts, trial_discounts = _discounts(all_counts, training.order)
-    languages, counts = sorted(discounts), _most_frequent(all_counts, training.max_ngrams).toArrow()
-    final, trial = [], []
-    for language in languages:
-        own = counts.filter(pc.equal(counts["lang"], language))
-        grams = np.array(own["gram"].to_pylist(), f"<U{training.order}").view("<u4").reshape(len(own), -1)
-        final.append(CharacterModel.fit(grams, own["n"].to_numpy(), discounts[language]))
-        trial.append(CharacterModel.fit(grams, own["n_trial"].to_numpy(), trial_discounts[language]))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> dict:
+        counts = pa.Table.from_batches(batches)
+        grams = np.array(counts["gram"].to_pylist(), f"<U{training.order}").view("<u4").reshape(len(counts), -1)
+        models = {name: [CharacterModel.fit(grams, counts[name].to_numpy()).to_bytes()] for name in ("n", "n_trial")}
+        return {"lang": counts["lang"][:1].to_pylist()} | models
+
+    by_language = map_groups(_count_ngrams(sample, training), "lang", [], fit, "lang string, n binary, n_trial binary")
+    fitted = by_language.toArrow().sort_by("lang").to_pydict()
+    languages = fitted["lang"]
+    final, trial = (list(map(CharacterModel.from_bytes, fitted[name])) for name in ("n", "n_trial"))
     return LanguageIdentifier(languages, final, *_calibrate(sample.where("held_out"), languages, trial, training))
 
 
@@ -80,22 +93,25 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     The prediction has the fewest bits per character over the whole text, however long; a tie goes to
     the first language. ``rejected`` says that no mix of known languages fits. A text that is null
     or has no letter is ``und`` with score 0 and is rejected. If no language was learned, all others
-    are ``und`` too but not rejected. Each row stands alone, and columns of these names are replaced.
+    are ``und`` too but not rejected. Each row stands alone, repeated or not. Columns of these names are
+    replaced, and an empty table gives no rows.
     """
-    names = pa.array([*identifier.languages, UNDETERMINED])
+    languages, models, limits, temperature = identifier
+    shared = _SharedModels(docs.sparkSession, models)
+    names = pa.array([*languages, UNDETERMINED])
 
     def predict(block: pa.RecordBatch) -> dict:
-        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), identifier.models)
+        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), shared.models)
         blank = lengths == 0
-        if not identifier.languages:
+        if not languages:
             unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None}
             return {name: [value] * len(block) for name, value in unknown.items()} | {"rejected": blank}
         best, entropy = bits.argmin(axis=1), bits.min(axis=1) / np.maximum(lengths, 1)
         return {
-            "lang_pred": names.take(np.where(blank, len(identifier.languages), best)),
-            "score": np.where(blank, 0, _posteriors(bits, identifier.temperature).max(axis=1)),
+            "lang_pred": names.take(np.where(blank, len(languages), best)),
+            "score": np.where(blank, 0, _posteriors(bits, temperature).max(axis=1)),
             "cross_entropy": pa.array(entropy, mask=blank),
-            "rejected": blank | (strangeness > identifier.limits[best]),
+            "rejected": blank | (strangeness > limits[best]),
         }
 
     return with_block_columns(docs, [whole_text()], predict, _PREDICTIONS, _STRETCH)
@@ -154,7 +170,9 @@ def _posteriors(bits: np.ndarray, temperature: float) -> np.ndarray:
 
 def _sample(docs: DataFrame, texts_per_language: int) -> DataFrame:
     labelled = docs.where(F.col("lang").isNotNull()).select(whole_text(), F.col("lang").cast("string"))
-    sized = Lookup.of(labelled.groupBy("lang").count()).join_onto(labelled, ["lang"])
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    n_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
+    sized = Lookup.of(n_texts).join_onto(labelled, ["lang"])
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     chosen = sized.where(draw * F.col("count") < texts_per_language).select("text", "lang").distinct()
     return chosen.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
@@ -182,29 +200,6 @@ def _count_ngrams(sample: DataFrame, training: LanguageTraining) -> DataFrame:
     )
 
 
-def _discounts(counts: DataFrame, order: int) -> tuple[dict, dict]:
-    """The discount of every language and length of n-gram, for ``n`` and for ``n_trial``."""
-    level = levels = counts
-    for _ in range(order - 1):
-        by_ending = level.groupBy("lang", F.substring("gram", 2, order).alias("gram"))
-        level = by_ending.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in ("n", "n_trial")))
-        levels = levels.unionByName(level)
-    rarest = [F.count_if(F.col(name) == n) for name in ("n", "n_trial") for n in (1, 2)]
-    final, trial = {}, {}
-    for language, length, *n_rarest in levels.groupBy("lang", F.length("gram")).agg(*rarest).collect():
-        final.setdefault(language, {})[length] = discount_of(*n_rarest[:2])
-        trial.setdefault(language, {})[length] = discount_of(*n_rarest[2:])
-    return final, trial
-
-
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """At most so many n-grams of each language."""
-    if counts.groupBy("lang").count().where(F.col("count") > max_ngrams).isEmpty():
-        return counts
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return counts.withColumn("rank", rank).where(F.col("rank") <= max_ngrams).drop("rank")
-
-
 def _calibrate(
     held_out: DataFrame, languages: list[str], models: list[CharacterModel], training: LanguageTraining
 ) -> tuple[np.ndarray, float]:
@@ -213,10 +208,10 @@ def _calibrate(
     A limit lies halfway between what the model's own language and other languages typically cost
     under it, or at twice its own cost if that is less. It is raised if it rejects too many of its own texts.
     """
-    limits = np.full(len(languages), np.log2(ALPHABET_SIZE))
+    limits, shared = np.full(len(languages), np.log2(ALPHABET_SIZE)), _SharedModels(held_out.sparkSession, models)
 
     def measure(block: pa.RecordBatch) -> dict:
-        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), models)
+        bits, lengths, strangeness = _surprisal(Texts.of(block["text"]), shared.models)
         return {"bits": list(bits), "length": lengths, "strangeness": strangeness}
 
     measured = (
