@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import by_id, documents, prose, with_clutter
+from tests.support import assert_rows
+from wavepool.runtime import stored
 from wavepool.sources.store import Store
 
 BENCHMARK_ITEM = prose(30, "item")
@@ -67,6 +70,16 @@ def test_the_packed_tokens_are_those_of_the_redacted_texts(finished, library_ids
     assert ids == {doc_id: [*library_ids(row.text), 0] for doc_id, row in docs.items()}
 
 
+def test_every_stage_takes_extra_columns_and_a_repeated_row_is_packed_once(spark, finished, library_ids):
+    docs = documents(spark, [*CLEAN[:20], BENCHMARK_ITEM], [*CLEAN_LANGS[:20], "ka"])
+    docs = docs.withColumn("doc_id", F.nullif("doc_id", F.lit(20))).union(docs.where("doc_id < 5"))
+    assert corpus_pipeline.remove_benchmark_leaks(spark, docs, finished[0]).count() == 25
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, with_clutter(docs, "count", "row", "score", "start"), finished[0]))
+    expected = [(number, len(library_ids(text)) + 1) for number, text in enumerate(CLEAN[:20])]
+    assert_rows(docs.groupBy("doc_id").sum("length"), expected)
+
+
 def test_a_second_run_repeats_no_finished_stage(spark, finished):
     folder, store = finished
     corpus_pipeline.run(spark, folder, store.root)

@@ -84,6 +84,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return Lookup.of(later.select("doc_id")).join_onto(docs, ["doc_id"], "left_anti")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id``, and of several with one id the least. Only those are shuffled."""
+    docs = docs.where(F.col("doc_id").isNotNull())
+    repeated = Lookup.of(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.n_rows == 0:
+        return docs
+    least = repeated.join_onto(docs, ["doc_id"], "left_semi").groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
+    return repeated.join_onto(docs, ["doc_id"], "left_anti").union(least.select("row.*"))
+
+
 def _build_index(docs: DataFrame, similarity: Similarity) -> _Index:
     """Set aside the documents without a partner and all exact copies, and index the rest."""
     texts = identified(docs)
