@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
 back, so a stage never recomputes an earlier one, and a run that stopped can go on where it was.
+
+Every stage reads texts of any length whole, ignores columns other than those of documents, and gives no
+rows for an empty table. Repeated rows and rows without an id end at the second stage.
 """
 
 import argparse
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from wavepool.llm.decontamination import drop_contaminated
 from wavepool.llm.jobs import describe_pieces, load_tokenizer, read_corpus
 from wavepool.llm.language import fit_identifier, identify_languages
-from wavepool.llm.near_duplicates import drop_near_duplicates
+from wavepool.llm.near_duplicates import drop_near_duplicates, one_row_per_id
 from wavepool.llm.packing import pack_documents
 from wavepool.llm.secret_scan import redact_secrets
 from wavepool.llm.shingles import Similarity
@@ -31,13 +34,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies. Texts without words are in no group."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), Similarity(shingle_words=5, min_percent=80))
+    """Keep the smallest ``doc_id`` of each group of near copies. Texts without words are in no group.
+
+    Of rows that share an id the least one stays, and a row without an id goes.
+    """
+    distinct = one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(distinct, Similarity(shingle_words=5, min_percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the input folder's benchmark. Texts without words stay."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_corpus(spark, sf_dir, "benchmark"))
+    """Drop every document that holds a passage of the input folder's benchmark. Texts without words stay.
+
+    Rows that share an id stay or go together, and a row without an id cannot be cleared and goes.
+    """
+    identified = docs.select(*DOCUMENT_COLUMNS).where(F.col("doc_id").isNotNull())
+    return drop_contaminated(identified, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
