@@ -59,9 +59,10 @@ def test_six_thousand_patterns_find_what_trying_each_one_does(spark, ignore_case
     labels = [*LABELS, *map(str.upper, LABELS[:50]), "2024", "jazz"]
     expected = [any(pattern.search(label) for pattern in compiled) for label in labels]
     table = spark.createDataFrame([(label,) for label in (*labels, None)], "var_label string")
-    found = table.select(match_labels_regex(patterns, ignore_case), exclude_labels(patterns)).collect()
-    assert [row[0] for row in found] == [*expected, None] and 50 < sum(expected) < 200
-    assert ignore_case or [row[1] for row in found] == [*(not hit for hit in expected), True]
+    searches = {"hit": match_labels_regex(patterns, ignore_case), "kept": exclude_labels(patterns)}
+    rows = table.withColumns(searches).collect()
+    assert [row.hit for row in rows] == [*expected, None] and 50 < sum(expected) < 200
+    assert ignore_case or [row.kept for row in rows] == [*(not hit for hit in expected), True]
 
 
 def test_a_label_meets_few_of_six_thousand_rules(spark):

@@ -4,6 +4,7 @@ Spark knows buckets only through its catalog. A folder is entered there as an ex
 long as it takes to write or to open it, so nothing depends on the catalog afterwards.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 from wavepool.keys import RESPONDENT
 from wavepool.sources import filesystem
 
+# Holds the number of buckets and the schema, as a table without rows has no files.
+_MARKER = "_BUCKETS"
+
 
 def write_buckets(table: DataFrame, folder: str, n_buckets: int) -> DataFrame:
     """Write one sorted file per bucket into a new folder, and return the copy."""
@@ -21,13 +25,20 @@ def write_buckets(table: DataFrame, folder: str, n_buckets: int) -> DataFrame:
     writer = table.repartition(n_buckets, *RESPONDENT).write.bucketBy(n_buckets, *RESPONDENT).sortBy(*RESPONDENT)
     with _catalog_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, folder))
+        filesystem.create_marker(spark, f"{folder}/{_MARKER}", json.dumps([n_buckets, table.schema.jsonValue()]))
         return spark.table(name)
 
 
-def read_buckets(spark: SparkSession, folder: str, schema: StructType, n_buckets: int) -> DataFrame:
+def has_buckets(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written by ``write_buckets``."""
+    return filesystem.exists(spark, f"{folder}/{_MARKER}")
+
+
+def read_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """A table from ``write_buckets``, in a way that lets Spark use its buckets."""
-    keys = ", ".join(RESPONDENT)
-    layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS"
+    n_buckets, fields = json.loads(filesystem.read_marker(spark, f"{folder}/{_MARKER}"))
+    schema, keys = StructType.fromJson(fields), ", ".join(RESPONDENT)
+    layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets:d} BUCKETS"
     with _catalog_name(spark) as name:
         statement = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :folder"
         spark.sql(statement, {"folder": filesystem.qualified(spark, folder)})

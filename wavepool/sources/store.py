@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wavepool.keys import RESPONDENT
 from wavepool.runtime import concurrently, scratch_folder
 from wavepool.sources import filesystem
-from wavepool.sources.buckets import read_buckets, write_buckets
+from wavepool.sources.buckets import has_buckets, read_buckets, write_buckets
 from wavepool.sources.csv_tables import read_csv_table, write_csv_table
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,6 @@ ROWS_PER_GROUP = 250_000
 _VERSION = re.compile(r"v[0-9]{8}")
 _MARKER = "_COMPLETE"
 _JOINT_MARKER = "_COMMITTED_BY"
-_BUCKETS_MARKER = "_BUCKETS"
 
 # A table, or a function that makes it if preparing it runs Spark jobs.
 Pending = DataFrame | Callable[[], DataFrame]
@@ -85,9 +84,9 @@ class Store:
         version = self.current(name)
         if version is None:
             raise FileNotFoundError(f"no complete table in {self.folder(name)}")
-        table = self.spark.read.parquet(version)
-        n_buckets = filesystem.read_marker(self.spark, f"{version}/{_BUCKETS_MARKER}")
-        return read_buckets(self.spark, version, table.schema, int(n_buckets)) if n_buckets else table
+        if has_buckets(self.spark, version):
+            return read_buckets(self.spark, version)
+        return self.spark.read.parquet(version)
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """The version in force with a declared schema; no rows if there is none yet."""
@@ -142,9 +141,7 @@ class Store:
     def fill(self, version: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table into a folder that is not in force yet, and return the copy."""
         if self.buckets and not partition_by and set(RESPONDENT) <= set(table.columns):
-            copy = write_buckets(table, version, self.buckets)
-            filesystem.create_marker(self.spark, f"{version}/{_BUCKETS_MARKER}", str(self.buckets))
-            return copy
+            return write_buckets(table, version, self.buckets)
         writer = table.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
         writer.parquet(version, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(table.schema).parquet(version).select(*table.columns)
