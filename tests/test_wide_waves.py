@@ -76,7 +76,7 @@ def test_values_of_every_type_have_the_same_codes_stored_or_not(spark, tmp_path)
     values = ["0.1F", "1e22D", "double('NaN')", "true", "1.50BD", "0.0000000000BD", "date'2024-01-02'", "7Y", "''"]
     wave = spark.range(1).selectExpr(*(f"{value} v{number}" for number, value in enumerate(values)))
     wave.write.parquet(str(tmp_path / "W"))
-    codes = dict(wide_waves.to_long(wave, []).collect())
+    codes = dict(wide_waves.as_codes(wide_waves.to_long(wave, [])).collect())
     assert list(codes.values()) == ["0.1", "1" + "0" * 22, None, "1", "1.5", "0", "2024-01-02", "7", ""]
     assert_rows(all_responses(wide_waves.read_waves(spark, str(tmp_path))), [("W", 1, *code) for code in codes.items()])
 

@@ -28,6 +28,7 @@ FOLDER_PREFIX = "archive_id="
 # No plan has more scans than this, however many layouts the archive has.
 SCANS_PER_JOB = 32
 
+_VALUE_PREFIX = "value as "
 _LABELS = f"struct<{LABEL}: string, {VALUE_LABELS}: map<string, string>>"
 _LABELLED_SCHEMA = f"fields array<struct<name: string, type: string, metadata: {_LABELS}>>"
 # Spark can read these types as doubles without loss, so that fewer waves differ in the type of a name.
@@ -90,13 +91,13 @@ def response_scans(waves: DataFrame, selection: Lookup) -> Iterator[DataFrame]:
         origin, file = "_" + max(["origin", *scan.columns], key=len), wide.metadataColumn("_metadata")
         place = F.struct(file["file_path"].alias("path"), file["row_index"].alias("row")).alias(origin)
         long = to_long(project_wave(wide, list(scan.columns), [place]), [origin])
-        return long.select(f"{quoted_name(origin)}.*", "var_name", "value_code")
+        return long.select(f"{quoted_name(origin)}.*", "*").drop(origin)
 
     offsets = checkpoint(file_offsets(read(StructType(), (place.folder for place in places)), chosen, root))
     for scans in in_chunks(share_scans(_wave_columns(chosen, offsets, wanted)), SCANS_PER_JOB):
         folders = ", ".join(quoted_text(folder) for scan in scans for folder in scan.folders)
         responses = assign_case_ids(stack_waves(map(long_rows, scans)), offsets.where(f"folder IN ({folders})"))
-        yield wanted.join_onto(responses, VARIABLE, "left_semi")
+        yield as_codes(wanted.join_onto(responses, VARIABLE, "left_semi"))
 
 
 def file_offsets(scan: DataFrame, waves: DataFrame, root: str) -> DataFrame:
@@ -133,19 +134,23 @@ def strip_labels(wave: DataFrame) -> DataFrame:
 
 
 def to_long(wave: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """One row per respondent and variable with its ``value_code``, nulls included.
-
-    Values keep their types until they are rows, so the plan has one conversion per type, not per variable.
-    """
-    types = {field.name: field.dataType for field in wave.schema if field.name not in ids}
-    slots = {kind: f"_value_{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
-    arrays = {"var_name": map(quoted_text, types)} | {
-        slot: [quoted_name(name) if types[name] == kind else "NULL" for name in types] for kind, slot in slots.items()
+    """One row per respondent and variable, nulls included, with the value in a column for its type."""
+    slots = {name: _VALUE_PREFIX + kind for name, kind in wave.dtypes if name not in ids}
+    arrays = {"var_name": map(quoted_text, slots)} | {
+        quoted_name(slot): [quoted_name(name) if slots[name] == slot else "NULL" for name in slots]
+        for slot in sorted(set(slots.values()))
     }
     ids = list(map(quoted_name, ids))
+    # Spark's own unpivot would give each variable a projection, and takes only one type.
     packed = wave.selectExpr(*ids, *(f"array({', '.join(values)}) AS {name}" for name, values in arrays.items()))
-    code = F.coalesce(*(canonical_code(F.col(slot), kind) for kind, slot in slots.items()))
-    return packed.select(*ids, F.inline(F.arrays_zip(*arrays))).select(*ids, "var_name", code.alias("value_code"))
+    return packed.selectExpr(*ids, f"inline(arrays_zip({', '.join(arrays)}))")
+
+
+def as_codes(long: DataFrame) -> DataFrame:
+    """Rows from ``to_long`` with one ``value_code`` in place of their typed values."""
+    typed = [field for field in long.schema if field.name.startswith(_VALUE_PREFIX)]
+    code = F.coalesce(*(canonical_code(F.col(quoted_name(field.name)), field.dataType) for field in typed))
+    return long.withColumn("value_code", code).drop(*(field.name for field in typed))
 
 
 def stack_waves(waves: Mapping[str, DataFrame] | Iterable[DataFrame]) -> DataFrame:
@@ -156,9 +161,16 @@ def stack_waves(waves: Mapping[str, DataFrame] | Iterable[DataFrame]) -> DataFra
 
 
 def wide_session(spark: SparkSession) -> SparkSession:
-    """A session in which ``q1`` and ``Q1`` are two variables, and not every folder is listed by a task of its own."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    return session_with(spark, listing | {"spark.sql.caseSensitive": "true"})
+    """A copy of a session that suits many wide tables."""
+    settings = {
+        # In a wave, q1 and Q1 are two variables.
+        "spark.sql.caseSensitive": "true",
+        # The reader sets this many values aside for every column of every file that it opens.
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+        # Otherwise every wave's folder is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_with(spark, settings)
 
 
 def _folder_of(spark: SparkSession, root: str, path: Column) -> Column:
