@@ -7,7 +7,7 @@ import numpy as np
 from wavepool.llm.arrays import bounds_of, ranges, run_starts
 
 _SPLIT_STEPS = 8
-_TIE_RATIO = 1.03
+_TIE_RATIO = 1.005
 _DEGREE = 12
 # A search keeps following the edges of this many nearest centroids, whether it selects them or not.
 _BEAM = 16

@@ -122,6 +122,8 @@ class _Shard:
         for asking, rows in self._meetings(query, lists):
             scores = asked[asking] @ self.vectors[rows].T
             scores[own_ids[asking, None] == self.ids[rows]] = -np.inf
+            if len(rows) > 8 * n:
+                floors[asking] = np.maximum(floors[asking], np.partition(scores, -n)[:, -n] - slack[asking])
             i, j = np.nonzero(scores >= floors[asking, None])
             shortlist.append((asking[i], rows[j], scores[i, j]))
             if (n_waiting := n_waiting + len(i)) > 4 * n * len(asked):
