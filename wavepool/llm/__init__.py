@@ -4,4 +4,5 @@ Each operator has a module of its own, from DataFrames to a DataFrame, and ``job
 the tables of an input folder. The rest of wavepool does not depend on this package.
 
 Documents have a ``text`` and, where an operator relates them to each other, an integer ``doc_id``.
+Embeddings likewise have an ``embedding`` and a ``vec_id``.
 """
