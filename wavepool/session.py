@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # These take effect only when the session starts.
@@ -45,5 +47,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     usual = copy.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():
         if usual.get(key) != value:
-            copy.conf.set(key, value)
+            # A builder can leave settings of the whole application in a session, where they have no effect.
+            with suppress(AnalysisException):
+                copy.conf.set(key, value)
     return copy
