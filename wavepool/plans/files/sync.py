@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavepool.keys import RESPONDENT, VARIABLE, WAVE
-from wavepool.operators.joins import Lookup
 from wavepool.runtime import checkpoint_with_totals, concurrently
 from wavepool.sources import labelled_waves
 from wavepool.sources.csv_waves import csv_problems, csv_responses, split_csv_files
