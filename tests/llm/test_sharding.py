@@ -5,10 +5,12 @@ import zlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clutter
 from tests.support import input_rows
+from wavepool.llm import sharding
 from wavepool.llm.jobs import shard_manifest
 from wavepool.llm.sharding import assign_shards, write_shards
 
@@ -30,7 +32,42 @@ def assert_balanced(shards, n_shards):
     sizes = [sum(row.size for row in shards[number]) for number in range(n_shards)]
     mean, largest = sum(sizes) / n_shards, max(row.size for rows in shards.values() for row in rows)
     assert len(shards) == n_shards
-    assert max(abs(size - mean) for size in sizes) <= max(largest, 0.02 * mean)
+    assert max(abs(size - mean) for size in sizes) <= largest
+
+
+def plain_shards(rows, n_shards):
+    """The shard of each id among rows of an id, a text and numbers, by sorting and splitting recursively."""
+    ids, texts, *axes = zip(*rows)
+    shares = list(zip(*([(value - min(axis)) / (max(axis) - min(axis)) for value in axis] for axis in axes)))
+    lowest = dict(sorted(zip(texts, shares), reverse=True))
+    points = [(lowest[text], zlib.crc32(text.encode()), doc_id, len(text) + 8) for doc_id, text in zip(ids, texts)]
+    mean = sum(point[3] for point in points) / n_shards
+
+    def split(points, first, n_leaves, before):
+        if n_leaves == 1:
+            return {point[2]: first for point in points}
+        widths = [max(axis) - min(axis) for axis in zip(*(point[0] for point in points))]
+        widest, n_left, left, filled = widths.index(max(widths)), n_leaves // 2, [], before
+        right = sorted(points, key=lambda point: (point[0][widest], point[1:]))
+        while filled + right[0][3] / 2 <= (first + n_left) * mean:
+            filled += right[0][3]
+            left.append(right.pop(0))
+        return split(left, first, n_left, before) | split(right, first + n_left, n_leaves - n_left, filled)
+
+    return split(points, 0, n_shards, 0)
+
+
+@pytest.mark.parametrize("n_bins", [16, 1024])
+def test_the_shards_are_those_of_sorting_and_splitting(spark, monkeypatch, n_bins):
+    monkeypatch.setattr(sharding, "_N_BINS", n_bins)
+    draw = random.Random(2)
+    texts = ["hot copy"] * 200 + [f"{draw.randrange(300)} " * draw.randint(1, 2) for _ in range(400)]
+    # The ids are too large for a double, and one outlier leaves all others within a millionth of an axis.
+    rows = [((-1) ** n * (2**62 + n), text, draw.random(), float(draw.randrange(3))) for n, text in enumerate(texts)]
+    rows.append((0, "outlier", 1e6, 0.0))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, x double, y double")
+    manifest = assign_shards(docs, ["x", "y"], n_shards=5)
+    assert dict(manifest.select("doc_id", "shard").collect()) == plain_shards(rows, 5)
 
 
 def test_the_tree_cuts_the_widest_dimension_until_leaves_have_the_target_size(spark):
@@ -68,14 +105,12 @@ def test_an_empty_table_has_an_empty_manifest(spark):
     assert assign_shards(documents(spark, []), ["source"], n_shards=2).count() == 0
 
 
-def test_the_samples_fill_their_shards_evenly_and_small_groups_stay_together(spark, sample_dir):
+def test_the_samples_fill_their_shards_evenly_and_only_a_cut_parts_copies(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in input_rows(sample_dir, "documents")}
     shards = shards_of(shard_manifest(spark, sample_dir), texts)
     assert_balanced(shards, 24)
     rows, groups = [row for members in shards.values() for row in members], defaultdict(list)
     for row in rows:
         groups[texts[row.doc_id]].append(row)
-    largest = max(row.size for row in rows)
-    parted = [group for group in groups.values() if len({row.shard for row in group}) > 1]
-    assert all(sum(row.size for row in group) > largest for group in parted)
+    assert sum(len({row.shard for row in group}) - 1 for group in groups.values()) < 24
     assert {(row.law, row.grown_shard) for row in shards[0]} == {("bytes", None)}

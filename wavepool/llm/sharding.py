@@ -13,13 +13,11 @@ from wavepool.runtime import checkpoint
 # What a document takes in a shard besides its text.
 RECORD_OVERHEAD_BYTES = 8
 
-# Along an axis, documents are ordered by a key of three parts: coordinate, hash of the text, hash of the id.
-_COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 10, 30, 20
-_DIGIT_BITS = 10
-# Equal texts may be parted only if together they exceed both this share of a shard and any one document.
-_GROUP_SHARE = 0.02
-_SLOT_CELL_ROWS = 256
-_NODE_BYTES, _NODES_PER_TASK = 80, 1000
+# A pass of the search for a median narrows it down to one of this many bins.
+_N_BINS = 1024
+# What orders documents at one coordinate: the text's checksum, then the id in two halves that doubles hold exactly.
+_TIE_BREAKS = ("text_crc32", "shiftright(doc_id, 32)", "doc_id & 4294967295")
+_NODE_BYTES, _NODES_PER_TASK = 200, 1000
 
 
 def assign_shards(
@@ -32,21 +30,24 @@ def assign_shards(
 
     There are as many shards as ``target_bytes`` calls for, unless ``n_shards`` says otherwise. Each node
     of the tree is cut along its widest dimension at the exact median by bytes, or off the middle where
-    it has an odd number of leaves. So no shard misses the mean by more than one document or small group
-    of equal texts; these stay together. Numbers count by value, other dimensions by their hash.
+    it has an odd number of leaves. So no shard misses the mean by more than one document. Numbers count
+    by value, other dimensions by their hash, and a width is a share of that of all documents.
 
-    A null text is empty, and a null dimension is the lowest. Ties are broken by hashes, so that even
-    one source or one group of copies is spread over as many shards as it fills. Repeated rows count
-    once, rows without an id are left out, other columns are ignored, and shards may be empty if there
-    are few documents.
+    Equal texts lie side by side at the lowest of their positions, so they are parted only where a cut
+    falls among them. Ties go by the text's checksum and then by ``doc_id``, which spreads even one source
+    or one group of copies over as many shards as it fills.
+
+    A null text is empty, a text of any length counts whole, and a null dimension is the lowest. Repeated
+    rows count once, rows without an id are left out, and other columns are ignored. Shards may be empty
+    if there are few documents, and an empty table gives no rows.
     """
-    points, total, largest = _points(docs, dimensions)
+    points, total = _points(docs, dimensions)
     n_shards = n_shards or max(-(-total // target_bytes), 1)
     root = {"shard": F.lit(0), "n_leaves": F.lit(n_shards), "bytes_before": F.lit(0).cast("bigint")}
-    points = _with_tie_breaks(points, max(largest, _GROUP_SHARE * total / n_shards)).withColumns(root)
+    points = _with_copies_together(points).withColumns(root)
     for _ in range((n_shards - 1).bit_length()):
         points = _split_nodes(checkpoint(points), len(dimensions), n_shards, total / n_shards)
-    return _with_slots(checkpoint(points.select("doc_id", "size", "text_crc32", "shard", "tie_break")))
+    return _with_slots(checkpoint(points.select("doc_id", "size", "text_crc32", "shard")))
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
@@ -56,8 +57,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(folder)
 
 
-def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFrame, int, int]:
-    """The documents without their texts, on a grid that spans every dimension; all bytes; the most of one."""
+def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The documents without their texts, at a ``position`` from 0 to 1 in every dimension, and all their bytes."""
     values = []
     for dimension in dimensions:
         column = F.col(dimension) if isinstance(dimension, str) else dimension
@@ -66,7 +67,7 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFr
         values.append(F.when(F.abs(value) < float("inf"), value))
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     described = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id",
+        F.col("doc_id").cast("bigint"),
         (F.length(content).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("text_hash"),
@@ -74,63 +75,56 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFr
     )
     axes = [F.col("position")[axis] for axis in range(len(values))]
     extremes = [extreme(axis) for axis in axes for extreme in (F.min, F.max)]
-    points, (total, largest, *ends) = settled_with_totals(
-        described.distinct(), F.sum("size"), F.max("size"), *extremes
-    )
-    steps = [
-        F.coalesce(F.try_divide(axis - low, F.lit(high) - low) * (2**_COORDINATE_BITS - 1), F.lit(0))
+    points, (total, *ends) = settled_with_totals(described.distinct(), F.sum("size"), *extremes)
+    shares = [
+        # Halves cannot overflow when they are subtracted.
+        F.coalesce(F.try_divide(axis / 2 - F.lit(low) / 2, F.lit(high) / 2 - F.lit(low) / 2), F.lit(0.0))
         for axis, low, high in zip(axes, ends[::2], ends[1::2])
     ]
-    return points.withColumn("position", F.array(*steps).cast("array<bigint>")), total or 0, largest or 0
+    return points.withColumn("position", F.array(*shares)), total or 0
 
 
-def _with_tie_breaks(points: DataFrame, max_group_bytes: float) -> DataFrame:
-    """Put equal texts at one position. They differ in ``tie_break`` only if they are too many."""
-    groups = (
-        points.groupBy("text_hash")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("group_bytes"), F.min("position").alias("common"))
-        .where(F.col("n") > 1)
-    )
-    by_text = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - _TEXT_BITS), _ID_BITS)
-    by_id = F.when(F.col("group_bytes") > max_group_bytes, F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS))
-    return Lookup.of(groups).join_onto(points, ["text_hash"], "left").select(
-        "doc_id",
-        "size",
-        "text_crc32",
-        F.coalesce("common", "position").alias("position"),
-        (by_text + by_id.otherwise(0)).alias("tie_break"),
-    )
+def _with_copies_together(points: DataFrame) -> DataFrame:
+    """Move equal texts to the lowest of their positions."""
+    groups = points.groupBy("text_hash").agg(F.min("position").alias("lowest"), F.max("position").alias("highest"))
+    scattered = Lookup.of(groups.where("lowest < highest").drop("highest"))
+    position = F.coalesce("lowest", "position").alias("position")
+    return scattered.join_onto(points, ["text_hash"], "left").select("doc_id", "size", "text_crc32", position)
 
 
 def _key() -> Column:
-    return F.shiftleft(F.get("position", "axis"), _TEXT_BITS + _ID_BITS) + F.col("tie_break")
+    """The order of the documents along a node's ``axis``."""
+    return F.array(F.get("position", "axis"), *map(F.expr, _TIE_BREAKS))
 
 
 def _split_nodes(points: DataFrame, n_axes: int, n_shards: int, shard_bytes: float) -> DataFrame:
     """Grow the tree by a level. A node goes by its first ``shard`` and is to get ``n_leaves`` of them."""
     n_left = F.shiftright("n_leaves", 1)
-    widths = F.array(*(F.max(F.col("position")[axis]) - F.min(F.col("position")[axis]) for axis in range(n_axes)))
+    lows, highs = ([extreme(F.col("position")[axis]) for axis in range(n_axes)] for extreme in (F.min, F.max))
+    widths = F.array(*(high - low for low, high in zip(lows, highs)))
+    widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     nodes = (
         points.where(F.col("n_leaves") > 1)
-        .groupBy("shard", "n_leaves", "bytes_before")
-        .agg(widths.alias("widths"), F.count("*").alias("n"))
-        .select(
-            "shard",
-            (F.array_position("widths", F.array_max("widths")) - 1).cast("int").alias("axis"),
-            # Aiming at a share of all bytes, not of the node's, keeps errors from adding up.
-            ((F.col("shard") + n_left) * shard_bytes).alias("goal"),
-            F.col("bytes_before").alias("below"),
-            "n",
+        .groupBy("shard", "n_leaves", F.col("bytes_before").alias("below"))
+        .agg(
+            widest.alias("axis"),
+            F.array(F.get(F.array(*lows), widest), *(F.min(F.expr(part)) for part in _TIE_BREAKS)).alias("low"),
+            F.array(F.get(F.array(*highs), widest), *(F.max(F.expr(part)) for part in _TIE_BREAKS)).alias("high"),
+            F.count("*").alias("n"),
         )
+        # Aiming at a share of all bytes, not of the node's, keeps errors from adding up.
+        .withColumn("goal", (F.col("shard") + n_left) * shard_bytes)
+        .drop("n_leaves")
     )
     goes_left = F.col("below") + F.col("bytes") / 2 <= F.col("goal")
     cuts = _weighted_medians(points, nodes, n_shards).select(
         "shard",
         "axis",
-        (F.col("low") + goes_left.cast("int")).alias("cut"),
+        F.col("low").alias("median"),
+        goes_left.alias("goes_left"),
         (F.col("below") + goes_left.cast("int") * F.col("bytes")).alias("bytes_to_cut"),
     )
-    is_right = _key() >= F.col("cut")
+    is_right = F.when(F.col("goes_left"), _key() > F.col("median")).otherwise(_key() >= F.col("median"))
     children = {
         "shard": F.when(is_right, F.col("shard") + n_left).otherwise(F.col("shard")),
         "n_leaves": F.when(is_right, F.col("n_leaves") - n_left).otherwise(F.greatest(n_left, F.lit(1))),
@@ -142,23 +136,24 @@ def _split_nodes(points: DataFrame, n_axes: int, n_shards: int, shard_bytes: flo
 def _weighted_medians(points: DataFrame, nodes: DataFrame, n_shards: int) -> DataFrame:
     """For each node the key ``low`` at which its bytes reach the ``goal``, with the bytes ``below`` it.
 
-    A pass sums the bytes by one more digit of the key and keeps the bin that holds the goal. Only
-    these sums are shuffled, never the documents. The last few keys each get a bin of their own.
+    A pass sums the bytes in bins of the keys between ``low`` and ``high``, and keeps the bin that holds
+    the goal. Only these sums are shuffled, never the documents. The last few keys each get a bin of their own.
     """
-    n_bits = _COORDINATE_BITS + _TEXT_BITS + _ID_BITS
-    nodes = nodes.withColumns({"low": F.lit(0), "high": F.lit(2**n_bits)})
+    key, low, high = ([F.col(name)[part] for part in range(1 + len(_TIE_BREAKS))] for name in ("key", "low", "high"))
+    # A part on which all remaining keys agree has no bins, which leaves it to the next part.
+    coarse = F.coalesce(*(F.width_bucket(*part, F.lit(_N_BINS)) for part in zip(key, low, high)))
+    fine = F.when(F.col("n") <= _N_BINS, F.col("key"))
     in_order = Window.partitionBy("shard").orderBy("low")
-    for shift in range(n_bits - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        digits = F.when(F.col("n") > 2**_DIGIT_BITS, F.shiftright("key", shift)).otherwise(F.col("key"))
+    while True:
         bins = (
             _per_node(nodes, n_shards)
             .join_onto(points, ["shard"])
             .withColumn("key", _key())
             .where(F.col("key").between(F.col("low"), F.col("high")))
-            .groupBy("shard", "axis", "goal", "below", digits.alias("digits"))
+            .groupBy("shard", "axis", "goal", "below", F.struct(coarse, fine).alias("bin"))
             .agg(
-                F.min("key").alias("low"),
-                F.max("key").alias("high"),
+                F.array(*map(F.min, key)).alias("low"),
+                F.array(*map(F.max, key)).alias("high"),
                 F.count("*").alias("n"),
                 F.sum("size").alias("bytes"),
             )
@@ -166,11 +161,10 @@ def _weighted_medians(points: DataFrame, nodes: DataFrame, n_shards: int) -> Dat
         )
         starts_in_time = (F.col("below") < F.col("goal")) | F.lag("low").over(in_order).isNull()
         gets_there = (F.col("below") + F.col("bytes") >= F.col("goal")) | F.lead("low").over(in_order).isNull()
-        chosen = bins.withColumn("chosen", starts_in_time & gets_there).where("chosen").drop("chosen", "digits")
+        chosen = bins.withColumn("chosen", starts_in_time & gets_there).where("chosen").drop("chosen", "bin")
         nodes, (n_unsettled,) = settled_with_totals(chosen, F.count_if(F.col("low") < F.col("high")))
         if not n_unsettled:
-            break
-    return nodes
+            return nodes
 
 
 def _per_node(nodes: DataFrame, n_shards: int) -> Lookup:
@@ -179,12 +173,12 @@ def _per_node(nodes: DataFrame, n_shards: int) -> Lookup:
 
 
 def _with_slots(points: DataFrame) -> DataFrame:
-    """Number each shard's documents from 0, in small cells so that no task has to sort a whole shard."""
-    sizes = points.groupBy("shard").agg(F.ceil(F.count("*") / _SLOT_CELL_ROWS).alias("n_cells"))
-    cell = F.pmod(F.xxhash64("tie_break"), F.col("n_cells"))
+    """Number each shard's documents from 0, in cells, so that no task sorts more than the root of their number."""
+    sizes = points.groupBy("shard").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_cells"))
+    cell = F.pmod(F.xxhash64("doc_id"), F.col("n_cells"))
     points = Lookup.of(sizes).join_onto(points, ["shard"]).withColumn("cell", cell)
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
     firsts = points.groupBy("shard", "cell").count().select("shard", "cell", earlier.alias("first"))
-    in_cell = Window.partitionBy("shard", "cell").orderBy("tie_break", "doc_id")
+    in_cell = Window.partitionBy("shard", "cell").orderBy("text_crc32", "doc_id")
     slot = (F.col("first") + F.row_number().over(in_cell) - 1).alias("slot")
     return Lookup.of(firsts).join_onto(points, ["shard", "cell"]).select("doc_id", "size", "text_crc32", "shard", slot)
