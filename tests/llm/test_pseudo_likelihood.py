@@ -1,8 +1,12 @@
 """Masked pseudo-likelihood and the network behind it."""
 
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clutter
@@ -10,6 +14,7 @@ from tests.support import NOTHING_IS_SMALL, input_rows, settings
 from wavepool.llm import pseudo_likelihood
 from wavepool.llm.jobs import fluency_scores
 from wavepool.llm.pseudo_likelihood import MaskedTraining, fit_masked_model, score_documents
+from wavepool.llm.texts import ALPHANUMERIC, Texts
 from wavepool.llm.window_network import WindowNetwork
 
 # A made-up grammar: each sentence takes one word from each list.
@@ -22,6 +27,34 @@ def sentences(n, seed):
     return " ".join(draw.choice(choices) for _ in range(n) for choices in GRAMMAR)
 
 
+def plain_log_probability(network, left, token, right):
+    """One forward pass of the network, for one masked id."""
+    weights, bounds = network.parts(network.values.astype(float)), network.class_bounds.tolist()
+    inputs = np.concatenate([weights.embeddings[neighbour] for neighbour in left + right])
+    hidden = np.maximum(inputs @ weights.hidden + weights.hidden_bias, 0)
+    odds = np.exp(weights.outputs @ hidden + weights.output_bias[:, 0])
+    group = max(number for number, start in enumerate(bounds) if start <= token)
+    of_group = odds[bounds[-1] + group] / odds[bounds[-1] :].sum()
+    return np.log(of_group * odds[token] / odds[bounds[group] : bounds[group + 1]].sum())
+
+
+def plain_log_likelihood(text, counts, network, training):
+    """The score of a text of plain words, word by word, in a corpus with these counts."""
+    found, radius, n_shared = re.findall(r"\w+", text), training.radius, training.n_shared_ids
+    listed = [*counts, *found]
+    hashes = dict(zip(listed, Texts.of(pa.array(listed)).words(ALPHANUMERIC).hashes.view(np.int64).tolist()))
+    frequent = sorted(counts, key=lambda word: (-counts[word], hashes[word]))[: training.n_own_ids]
+    ids = {word: hashes[word] % n_shared for word in listed} | {word: n_shared + n for n, word in enumerate(frequent)}
+    edge = [n_shared + len(frequent)] * radius
+    line, total = edge + [ids[word] for word in found] + edge, 0
+    for place, word in enumerate(found, radius):
+        total += plain_log_probability(network, line[place - radius : place], line[place], line[place + 1 :][:radius])
+        if word not in frequent:
+            n_sharing = sum(n for other, n in counts.items() if ids[other] == ids[word])
+            total += np.log((counts[word] or 0.5) / (n_sharing + 0.5))
+    return total
+
+
 @pytest.fixture
 def network():
     initial = WindowNetwork.initial(np.arange(200, 0, -1), radius=2, embedding_size=3, hidden_size=4)
@@ -72,31 +105,42 @@ def test_training_does_not_depend_on_the_partitioning(corpus, model):
 def test_odd_long_and_repeated_rows_are_scored_whole_and_by_themselves(spark, model):
     sentence = "the red fox sees us. "
     texts = [sentence * 2, sentence * 3, sentence * 100_002, *ODD_TEXTS, sentence * 2]
-    docs = with_clutter(documents(spark, texts), "n_tokens")
+    docs = with_clutter(documents(spark, texts), "n_tokens", "row", "tokens")
     rows = score_documents(docs.union(docs), model).orderBy("doc_id").collect()[::2]
     two, three, long = (row.log_likelihood for row in rows[:3])
     assert long == pytest.approx(two + 100_000 * (three - two), rel=1e-4)
     assert rows[-1].log_likelihood == pytest.approx(two) and rows[0].n_tokens == 12
     for row in rows:
-        if not (row.text or "").strip():
+        if not (texts[row.doc_id] or "").strip():
             assert (row.n_tokens, row.log_likelihood, row.pseudo_perplexity) == (0, 0, None)
         else:
             assert row.pseudo_perplexity == pytest.approx(np.exp(-row.log_likelihood / row.n_tokens))
 
 
-def test_a_rare_token_is_scored_by_its_own_count(spark, monkeypatch):
+@pytest.mark.parametrize("n_shared_ids", [3, 2**16 + 3])
+def test_scores_are_plain_forward_passes_and_the_counts_of_rare_tokens(spark, monkeypatch, n_shared_ids):
     monkeypatch.setattr(pseudo_likelihood, "_TOKENS_PER_BUCKET", 2)
-    counts = {"fox": 40, "owl": 5, "elk": 1, "yak": 0}
-    corpus = documents(spark, [f"a {word} a" for word, n in counts.items() for _ in range(n)])
-    model = fit_masked_model(corpus, MaskedTraining(vocabulary_size=1))
-    docs = documents(spark, [f"a {word} {word} fox" for word in counts])
+    texts = [sentences(seed % 5, seed).replace(".", "") for seed in range(30)]
+    training = MaskedTraining(n_own_ids=4, n_shared_ids=n_shared_ids, mask_share=0.5, n_rounds=1, batch_size=16)
+    model, counts = fit_masked_model(documents(spark, texts), training), Counter(" ".join(texts).split())
+    scored = [*texts[:5], "a yak yak fox", "owl"]
+    docs = documents(spark, scored)
     with settings(spark, NOTHING_IS_SMALL):
         rows = sorted(score_documents(docs.union(docs), model).collect(), key=lambda row: row.doc_id)
-    three_bytes, frequent, edge = 2, 24, 25
-    ids = [edge, edge, frequent, three_bytes, three_bytes, three_bytes, edge, edge]
-    by_class = model.network.log_probabilities(np.array([ids[start : start + 5] for start in range(4)])).sum()
-    shares = np.log(np.array([40, 5, 1, 0.5]) / 46.5)
-    assert [row.log_likelihood for row in rows] == pytest.approx(np.repeat(by_class + 2 * shares + shares[0], 2))
+    expected = [plain_log_likelihood(text, counts, model.network, training) for text in scored]
+    assert [row.log_likelihood for row in rows] == pytest.approx(np.repeat(expected, 2), rel=1e-5)
+
+
+def test_tokens_without_an_id_of_their_own_are_predicted_from_their_neighbours(spark, corpus):
+    model = fit_masked_model(corpus, replace(TRAINING, n_own_ids=1))
+    scores = by_id(score_documents(documents(spark, ["the red fox sees us .", "the fox red sees us ."]), model))
+    assert scores[0].log_likelihood > scores[1].log_likelihood + 5
+
+
+def test_a_row_without_an_id_is_scored(spark, model):
+    docs = spark.createDataFrame([(None, "the red fox"), (1, "the red fox")], "doc_id bigint, text string")
+    scores = by_id(score_documents(docs, model))
+    assert scores[None].log_likelihood == pytest.approx(scores[1].log_likelihood)
 
 
 def test_an_empty_corpus_gives_a_model_that_still_scores(spark):

@@ -115,7 +115,7 @@ def token_counts(spark: SparkSession, input_dir: str, tokenizer: str = "", windo
 def fluency_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how predictable each document is for a masked language model of the whole corpus."""
     docs = spread(read_corpus(spark, input_dir).select("doc_id", "text"))
-    return score_documents(docs, fit_masked_model(docs)).drop("text")
+    return score_documents(docs, fit_masked_model(docs))
 
 
 def packed_pieces(spark: SparkSession, input_dir: str, tokenizer: str = "", window: int = 1024) -> DataFrame:

@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model of the corpus itself.
 
-A token is a run of letters and digits or a run of punctuation. The network knows the frequent ones. Any
-other is predicted as "a rare token of this length", and then by its own count among all such tokens.
+A token is a run of letters and digits or a run of punctuation. A frequent one has an embedding and an
+output of its own in the network. The others are hashed to shared ones, and their counts in the corpus
+divide the probability of an output among the tokens that share it.
 """
 
 from collections.abc import Iterator
@@ -19,16 +20,12 @@ from wavepool.llm.arrays import as_binary, factorize, from_binary, look_up, mix,
 from wavepool.llm.blocks import map_blocks, map_groups, whole_text
 from wavepool.llm.texts import ALPHANUMERIC, Texts, Words, byte_kinds
 from wavepool.llm.window_network import WindowNetwork
-from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
 
 _TOKENS = byte_kinds(lambda byte: 0 if byte.isspace() else 2 - ALPHANUMERIC[byte[0]])
-# Rare tokens of this many bytes or more are one class.
-_N_LENGTHS = 24
-_ID_TYPE = np.uint16
 _COUNTING_BLOCK_BYTES = 4 << 20
 _MODELS_PER_AVERAGE = 16
-# Each class of rare tokens sets this count aside for a token that the corpus does not have.
+# Each shared id sets this count aside for a token that the corpus does not have.
 _UNSEEN_COUNT = 0.5
 # These size the tasks that look up counts. More tokens get more buckets and tasks.
 _TOKENS_PER_BUCKET = 1 << 18
@@ -39,7 +36,9 @@ _LOOKUPS_PER_TASK = 1 << 21
 class MaskedTraining:
     """The size of the model and how it is trained."""
 
-    vocabulary_size: int = 4096
+    # How many of the commonest tokens have an id of their own, and over how many ids the others are hashed.
+    n_own_ids: int = 4096
+    n_shared_ids: int = 2048
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
@@ -52,7 +51,7 @@ class MaskedTraining:
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the frequent tokens. The classes of rare ones, by length, take the ids before them.
+    """The hashes of the frequent tokens. The ids that the rare ones share come before theirs.
 
     ``counts`` says how often each id occurs in the corpus.
     """
@@ -60,12 +59,18 @@ class Vocabulary(NamedTuple):
     frequent: pa.Array
     counts: np.ndarray
 
+    @property
+    def n_shared(self) -> int:
+        """The number of ids for rare tokens."""
+        return len(self.counts) - len(self.frequent)
+
     def windows(self, words: Words, radius: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The ids of every token, or of the chosen ones, and of its neighbours within its text."""
-        known = pc.index_in(words.hashes.view(np.int64), self.frequent).fill_null(-1).to_numpy()
-        ids = np.where(known >= 0, _N_LENGTHS + known, np.minimum(words.lengths, _N_LENGTHS) - 1)
-        starts = np.arange(len(ids)) + radius * owners_of(words.bounds)
-        padded = np.full(len(ids) + radius * (len(words.bounds) + 1) + 1, len(self.counts), _ID_TYPE)
+        hashes = words.hashes.view(np.int64)
+        known = pc.index_in(hashes, self.frequent).fill_null(-1).to_numpy()
+        ids = np.where(known >= 0, self.n_shared + known, hashes % self.n_shared)
+        starts, beyond = np.arange(len(ids)) + radius * owners_of(words.bounds), len(self.counts)
+        padded = np.full(len(ids) + radius * (len(words.bounds) + 1) + 1, beyond, np.min_scalar_type(beyond))
         padded[starts + radius] = ids
         return sliding_window_view(padded, 2 * radius + 1)[starts[chosen]]
 
@@ -89,10 +94,8 @@ def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(
     worker trains a copy of the network and the copies are averaged. A larger corpus gets more workers,
     not busier ones, and the result does not depend on how the input is partitioned.
     """
-    if _N_LENGTHS + training.vocabulary_size > np.iinfo(_ID_TYPE).max:
-        raise ValueError("the vocabulary is too large for 16-bit token ids")
     counts = stored(_count_tokens(docs))
-    vocabulary = _fit_vocabulary(counts, training.vocabulary_size)
+    vocabulary = _fit_vocabulary(counts, training)
     network = WindowNetwork.initial(vocabulary.counts, training.radius, training.embedding_size, training.hidden_size)
     examples = stored(_masked_windows(docs, vocabulary, training))
     per_round = vocabulary.counts.sum() * training.mask_share / training.n_rounds
@@ -104,43 +107,40 @@ def fit_masked_model(docs: DataFrame, training: MaskedTraining = MaskedTraining(
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity`` to each document.
+    """For each row its ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood sums, over all tokens of the whole text, the log-probability of each given its
     neighbours on both sides. A null or empty text has likelihood 0 and a null perplexity. Each row
-    stands alone, equal texts score alike, and columns of these names are replaced.
+    stands alone, also a repeated one or one without an id, and equal texts score alike. Other columns
+    are ignored, and an empty table gives no rows.
     """
     vocabulary, network = model.vocabulary, model.network
-    class_costs = np.log(vocabulary.counts[:_N_LENGTHS] + _UNSEEN_COUNT)
+    shared_costs = np.log(vocabulary.counts[: vocabulary.n_shared] + _UNSEEN_COUNT)
 
     def score(block: pa.RecordBatch) -> dict:
         words = Texts.of(block["text"]).words(_TOKENS)
         windows = vocabulary.windows(words, network.radius)
-        rare = np.flatnonzero(windows[:, network.radius] < _N_LENGTHS)
+        rare = np.flatnonzero(windows[:, network.radius] < vocabulary.n_shared)
         rare_bounds = np.searchsorted(rare, words.bounds)
         predicted = sums(network.log_probabilities(windows), words.bounds, np.float64)
         return {
-            "_digest": block["_digest"],
+            "doc_id": block["doc_id"],
             "n_tokens": np.diff(words.bounds),
-            "log_likelihood": predicted - sums(class_costs[windows[rare, network.radius]], rare_bounds, np.float64),
+            "log_likelihood": predicted - sums(shared_costs[windows[rare, network.radius]], rare_bounds, np.float64),
             "tokens": as_binary(words.hashes[rare], rare_bounds),
             "n_rare": np.diff(rare_bounds),
         }
 
-    keyed = docs.withColumn("_digest", F.unhex(F.sha2(whole_text(), 256)))
-    schema = "_digest binary, n_tokens bigint, log_likelihood double, tokens binary, n_rare bigint"
-    scored = map_blocks(keyed.select(whole_text(), "_digest"), score, schema)
+    schema = "doc_id bigint, n_tokens bigint, log_likelihood double, tokens binary, n_rare bigint"
+    scored = map_blocks(docs.select(F.col("doc_id").cast("bigint"), whole_text()), score, schema)
     # Once stored, these numbers no longer change when a task is run again.
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     total = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
-    by_text = (
-        scored.join(_log_counts(scored, model), "row", "left")
-        .groupBy("_digest")
-        .agg(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("log_likelihood"))
+    return (
+        scored.join(_log_counts(scored, model).hint("merge"), "row", "left")
+        .select("doc_id", "n_tokens", total.alias("log_likelihood"))
         .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
     )
-    unscored = keyed.drop("n_tokens", "log_likelihood", "pseudo_perplexity")
-    return Lookup.of(by_text).join_onto(unscored, ["_digest"], "left").drop("_digest")
 
 
 def _log_counts(scored: DataFrame, model: MaskedModel) -> DataFrame:
@@ -188,22 +188,19 @@ def _log_counts(scored: DataFrame, model: MaskedModel) -> DataFrame:
 
 def _count_tokens(docs: DataFrame) -> DataFrame:
     def count(block: pa.RecordBatch) -> dict:
-        words = Texts.of(block["text"]).words(_TOKENS)
-        tokens, places = factorize(words.hashes.view(np.int64))
-        lengths = np.zeros(len(tokens), np.int32)
-        lengths[places] = np.minimum(words.lengths, _N_LENGTHS)
-        return {"token": tokens, "length": lengths, "n": np.bincount(places)}
+        tokens, places = factorize(Texts.of(block["text"]).words(_TOKENS).hashes.view(np.int64))
+        return {"token": tokens, "n": np.bincount(places)}
 
-    schema = "token bigint, length int, n bigint"
-    by_block = map_blocks(docs.select(whole_text()), count, schema, size=_COUNTING_BLOCK_BYTES)
-    return by_block.groupBy("token", "length").agg(F.sum("n").alias("n"))
+    by_block = map_blocks(docs.select(whole_text()), count, "token bigint, n bigint", size=_COUNTING_BLOCK_BYTES)
+    return by_block.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _fit_vocabulary(counts: DataFrame, size: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
-    n_rare = np.zeros(_N_LENGTHS, np.int64)
-    for length, n in counts.groupBy("length").agg(F.sum("n")).collect():
-        n_rare[length - 1] = n - frequent["n"].filter(pc.equal(frequent["length"], length)).to_numpy().sum()
+def _fit_vocabulary(counts: DataFrame, training: MaskedTraining) -> Vocabulary:
+    frequent = counts.orderBy(F.desc("n"), "token").limit(training.n_own_ids).toArrow()
+    hashed = counts.groupBy(F.pmod("token", F.lit(training.n_shared_ids))).agg(F.sum("n")).toArrow()
+    n_rare = np.zeros(training.n_shared_ids, np.int64)
+    n_rare[hashed[0].to_numpy()] = hashed[1].to_numpy()
+    np.subtract.at(n_rare, frequent["token"].to_numpy() % len(n_rare), frequent["n"].to_numpy())
     return Vocabulary(frequent["token"].combine_chunks(), np.concatenate([n_rare, frequent["n"].to_numpy()]))
 
 
@@ -239,7 +236,8 @@ def _train_round(
 
     def train(batches: Iterator[pa.RecordBatch]) -> dict:
         rows = pa.Table.from_batches(batches)
-        windows = from_binary(rows["windows"].combine_chunks(), _ID_TYPE)[0].reshape(-1, 2 * network.radius + 1)
+        ids, _ = from_binary(rows["windows"].combine_chunks(), np.min_scalar_type(network.class_bounds[-1]))
+        windows = ids.reshape(-1, 2 * network.radius + 1)
         values = network.trained(windows, training.batch_size, training.learning_rate).values
         return {"member": [rows["team"][0].as_py()], "n": [len(windows)], "values": [values.tobytes()]}
 

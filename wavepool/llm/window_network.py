@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_N_CLASSES = 32
+_N_CLASSES = 48
 _ROWS_AT_ONCE = 8192
 
 
