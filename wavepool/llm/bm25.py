@@ -1,14 +1,27 @@
 """BM25 retrieval (Robertson and Zaragoza, 2009) within one shard, with the statistics of all shards."""
 
-from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from wavepool.llm.arrays import bounds_of, owners_of, ranges, sums
+from wavepool.llm.arrays import bounds_of, from_binary, owners_of, ranges, sums
+
+COUNT_TYPE = np.dtype("<u4")
 
 _K1, _B = 1.2, 0.75
+# Weights are rounded up to this many steps a unit. Scores below 16,384 then add up alike in any order.
+_STEPS = 1024
+# A matrix product makes about this many additions in the time that it takes to follow one posting.
+_MATRIX_GAIN = 200
+_MATRIX_TERMS = 1536
+_POSTINGS_AT_ONCE = 1 << 15
+
+
+def term_type(n_terms: int) -> np.dtype:
+    """The narrowest type that holds the number of any term."""
+    return np.min_scalar_type(n_terms - 1).newbyteorder("<")
 
 
 class TermCounts(NamedTuple):
@@ -23,69 +36,77 @@ class CorpusStatistics(NamedTuple):
     """The inverse document frequency of each term, and the mean length of a document."""
 
     idf: np.ndarray
-    is_shared: np.ndarray
     mean_length: float
 
     @classmethod
     def of(cls, n_docs_with: np.ndarray, n_docs: int, n_tokens: int) -> "CorpusStatistics":
         """From the number of documents that have each term."""
         idf = np.log1p((n_docs - n_docs_with + 0.5) / (n_docs_with + 0.5))
-        return cls(idf.astype(np.float32), n_docs_with > 1, n_tokens / max(n_docs, 1))
+        return cls(idf, n_tokens / max(n_docs, 1))
+
+    def terms(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The packed column ``terms`` as numbers, and the bounds of the rows."""
+        terms, bounds = from_binary(rows["terms"], term_type(len(self.idf)))
+        return terms.astype(np.intp), bounds
+
+    def term_counts(self, rows: pa.RecordBatch) -> TermCounts:
+        """The packed columns ``terms`` and ``counts``."""
+        return TermCounts(self.terms(rows)[0], *from_binary(rows["counts"], COUNT_TYPE))
 
     def weights(self, docs: TermCounts) -> np.ndarray:
         """What each term of each document adds to the score of a query that has it."""
         damping = _K1 * (1 - _B + _B * sums(docs.counts, docs.bounds) / self.mean_length)
-        counts = docs.counts.astype(np.float32)
-        saturated = counts * (_K1 + 1) / (counts + np.repeat(damping.astype(np.float32), np.diff(docs.bounds)))
-        return self.idf.take(docs.terms) * saturated
+        saturated = docs.counts * (_K1 + 1) / (docs.counts + np.repeat(damping, np.diff(docs.bounds)))
+        return np.ceil(self.idf.take(docs.terms) * saturated * _STEPS).astype(np.float32) / _STEPS
 
     def key_terms(self, docs: TermCounts) -> np.ndarray:
-        """Each document's weightiest term among those that another one has too; the lowest in a tie."""
-        weights = self.weights(docs) * self.is_shared.take(docs.terms)
+        """Each document's term with the highest tf-idf, which tells its language or topic; the lowest in a tie."""
+        weights = self.idf.take(docs.terms) * docs.counts
         best = np.repeat(np.maximum.reduceat(weights, docs.bounds[:-1]), np.diff(docs.bounds))
         places = np.flatnonzero(weights == best)
         return docs.terms[places[np.searchsorted(places, docs.bounds[:-1])]]
 
-    def queries(self, docs: TermCounts, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's weightiest terms among those that another one has too, and their bounds."""
-        weights, chosen = self.weights(docs) * self.is_shared.take(docs.terms), []
-        for start, end in pairwise(docs.bounds.tolist()):
-            chosen.append(start + np.argsort(-weights[start:end], kind="stable")[:n_terms])
-        return docs.terms[np.concatenate(chosen)], bounds_of(list(map(len, chosen)))
-
 
 class InvertedIndex:
-    """For each term, the documents of a shard that have it."""
+    """For each term, the documents that have it with its weight there. The longest lists are also held as a matrix."""
 
     def __init__(self, docs: TermCounts, statistics: CorpusStatistics):
-        self._docs, self._weights = docs, statistics.weights(docs)
-        n_terms = len(statistics.idf)
-        order = np.argsort(docs.terms.astype(np.min_scalar_type(n_terms)), kind="stable")
-        self._lengths = np.bincount(docs.terms, minlength=n_terms)
+        weights, owners, n_terms = statistics.weights(docs), owners_of(docs.bounds), len(statistics.idf)
+        order = np.argsort(docs.terms.astype(term_type(n_terms)), kind="stable")
+        self._n_docs, self._lengths = len(docs.bounds) - 1, np.bincount(docs.terms, minlength=n_terms)
         self._starts = bounds_of(self._lengths)
-        self._posted_docs = owners_of(docs.bounds).astype(np.int32).take(order)
-        self._posted_weights = self._weights.take(order)
-
-    def query_of(self, doc: int, n_terms: int | None = None) -> np.ndarray:
-        """A document's terms, or the weightiest of those that can find another document."""
-        own = slice(*self._docs.bounds[doc : doc + 2])
-        terms = self._docs.terms[own]
-        if n_terms is None or len(terms) <= n_terms:
-            return terms
-        weights = self._weights[own] * (self._lengths.take(terms) > 1)
-        return terms[np.argpartition(weights, -n_terms)[-n_terms:]]
-
-    def scores(self, query: np.ndarray) -> np.ndarray:
-        """The score of every document of the shard."""
-        postings = ranges(self._starts[query], self._lengths[query])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(self._docs.bounds) - 1)
-
-    def scores_of_many(self, queries: Iterable[list[int]]) -> Iterator[np.ndarray]:
-        """``scores`` for each query. Every term's postings are sliced once, which pays for many queries."""
-        spans = [slice(*span) for span in pairwise(self._starts.tolist())]
-        docs, weights = memoryview(self._posted_docs), memoryview(self._posted_weights)
-        docs, weights = [docs[span] for span in spans], [weights[span] for span in spans]
-        for query in queries:
-            found = np.frombuffer(b"".join([docs[term] for term in query]), self._posted_docs.dtype)
-            added = np.frombuffer(b"".join([weights[term] for term in query]), self._posted_weights.dtype)
-            yield np.bincount(found, added, len(self._docs.bounds) - 1)
+        self._posted_docs, self._posted_weights = owners.astype(np.int32).take(order), weights.take(order)
+        common = np.flatnonzero(self._lengths * _MATRIX_GAIN > self._n_docs)
+        self._common = common[np.argsort(-self._lengths[common])[:_MATRIX_TERMS]]
+        self._matrix = np.zeros((len(self._common) + 1, self._n_docs), np.float32)
+        self._matrix[self._places_among(self._common, docs.terms), owners] = weights
+
+    def scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each of some queries a row with the score of every document.
+
+        Terms that many queries share with many documents go through a matrix product, and all others
+        through their postings. Which way a term takes has no effect on the result.
+        """
+        n_queries, query = len(bounds) - 1, owners_of(bounds)
+        n_postings = (np.bincount(terms, minlength=len(self._lengths)) * self._lengths)[self._common]
+        rows = np.flatnonzero(n_postings * _MATRIX_GAIN > n_queries * self._n_docs)
+        columns = self._places_among(self._common[rows], terms)
+        asked = np.zeros((n_queries, len(rows) + 1), np.float32)
+        asked.ravel()[query * asked.shape[1] + columns] = 1
+        scores, rest = asked[:, :-1] @ self._matrix[rows], np.flatnonzero(columns == len(rows))
+        self._add_postings(scores.ravel(), query[rest] * self._n_docs, terms[rest])
+        return scores
+
+    def _add_postings(self, scores: np.ndarray, offsets: np.ndarray, terms: np.ndarray) -> None:
+        starts, lengths = self._starts[terms], self._lengths[terms]
+        firsts = np.searchsorted(bounds_of(lengths), np.arange(0, lengths.sum(), _POSTINGS_AT_ONCE))
+        for first, last in pairwise([*firsts.tolist(), len(terms)]):
+            postings = ranges(starts[first:last], lengths[first:last])
+            cells = offsets[first:last].repeat(lengths[first:last]) + self._posted_docs.take(postings)
+            np.add.at(scores, cells, self._posted_weights.take(postings))
+
+    def _places_among(self, chosen: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The place of each term among the chosen ones, or their number if it is none of them."""
+        places = np.full(len(self._lengths), len(chosen))
+        places[chosen] = np.arange(len(chosen))
+        return places.take(terms)

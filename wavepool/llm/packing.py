@@ -2,18 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import as_binary, bounds_of, from_binary, owners_of, ranges, sorted_sets
-from wavepool.llm.blocks import identified, map_blocks, map_groups, settled
-from wavepool.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
+from wavepool.llm.blocks import identified, map_blocks, map_groups, with_block_columns
+from wavepool.llm.bm25 import COUNT_TYPE, CorpusStatistics, InvertedIndex, term_type
 from wavepool.llm.bpe import BLOCK_BYTES, ByteBpe
-from wavepool.llm.link_order import ranks, tree_paths
+from wavepool.llm.claims import settle_claims
+from wavepool.llm.lexical_search import best_neighbours
+from wavepool.llm.ranks import ranks
 from wavepool.llm.texts import Texts
 from wavepool.operators.joins import Lookup
 from wavepool.runtime import stored
@@ -21,12 +22,9 @@ from wavepool.runtime import stored
 ID_TYPE = np.dtype("<u4")
 
 _SPAN = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary"
-_CHUNKS = f"{_SPAN}, tail_ids binary, terms binary, counts binary"
+_CHUNKS = f"{_SPAN}, length bigint, tail_ids binary, terms binary, counts binary"
 _PIECES = f"{_SPAN}, sequence_id bigint, offset bigint"
 _TERM_BLOCK_BYTES = 4 << 20
-# These size the tasks of the search. Every query meets every index, however many there are.
-_DOCS_PER_INDEX = 1 << 14
-_QUERIES_PER_TASK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -35,9 +33,12 @@ class Packing:
 
     window: int = 1024
     separator_id: int = 0
+    # A seed's last neighbour spills over into a second sequence, so one seed for every two is enough.
+    seeds_per_sequence: float = 0.5
+    # The length of a seed's list of neighbours.
+    n_neighbours: int = 16
+    # How many seeds and unclaimed documents are laid out together. A task holds the square of this in scores.
     docs_per_shard: int = 1024
-    # A seed asks with this many of its terms, and with all of them if that finds nothing unused.
-    query_terms: int = 24
 
 
 def pack_documents(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packing()) -> DataFrame:
@@ -46,27 +47,39 @@ def pack_documents(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packi
     A piece has ``length`` of the document's ``doc_tokens`` from ``start`` on, and lies at ``offset`` in
     the sequence ``sequence_id``. Those ids are unique but not consecutive.
 
-    A long document first fills sequences of its own. Every document is linked to its best BM25 neighbour
-    in the whole corpus, with token ids as terms, and what is left of it goes to a shard formed from those
-    links. There a seed's best unused neighbours fill its sequence, and the one that does not fit is cut
-    and seeds the next. So only the last sequence of a shard has any padding.
+    A long document first fills sequences of its own. Seeds are drawn by a checksum of ``doc_id``, and each gets
+    its best BM25 neighbours in the whole corpus, with all token ids of both texts as terms. Those that no
+    better seed claims fill its window, and the one that does not fit is cut. Whatever is left over is laid
+    out in shards of like documents, where each cut document draws its best unused neighbours of that shard.
+    So only the last sequence of a shard has any padding.
 
-    A null or empty text is the separator alone. Ties go to the smaller ``doc_id``. A repeated row is
-    packed each time, rows without an id are left out, and other columns are ignored.
+    A null or empty text is the separator alone. Ties go to the smaller ``doc_id``. A repeated row is packed
+    each time, rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     n_terms = max(tokenizer.n_ids, packing.separator_id + 1)
     chunks = _chunks(identified(docs), tokenizer, n_terms, packing)
     # Once stored, these numbers no longer change when a task is run again.
-    chunks = stored(chunks.withColumn("sequence_id", F.monotonically_increasing_id()))
+    chunks = stored(chunks.withColumn("row", F.monotonically_increasing_id()))
     is_last = F.col("start") + packing.window >= F.col("doc_tokens")
     tails = chunks.where(is_last).drop("token_ids")
-    statistics = _corpus_statistics(tails, n_terms, packing)
+    n_docs, n_tokens, mean_tail = tails.agg(F.count("*"), F.sum("doc_tokens"), F.avg("length")).first()
+    statistics = _corpus_statistics(tails, n_terms, n_docs, n_tokens or 0)
+    statistics.idf[packing.separator_id] = 0
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> dict:
-        return _pack_shard(pa.concat_batches(list(batches)), statistics, packing)
+    def key(block: pa.RecordBatch) -> dict:
+        return {"key_term": statistics.key_terms(statistics.term_counts(block))}
 
-    packed = map_groups(_with_shards(tails, statistics, packing), "shard", ["doc_id"], pack, _PIECES)
-    pieces = chunks.where(~is_last).withColumn("offset", F.lit(0)).select(packed.columns).union(packed)
+    def pack(batches: Iterator[pa.RecordBatch]) -> dict:
+        return _pack_shard(pa.concat_batches(list(batches)), statistics, packing.window)
+
+    keyed = with_block_columns(tails, [F.col("terms"), F.col("counts")], key, "key_term bigint")
+    seed_share = packing.seeds_per_sequence * (mean_tail or 0) / packing.window
+    is_seed = F.crc32(F.col("doc_id").cast("string").cast("binary")) < seed_share * 2**32
+    claimed = settle_claims(best_neighbours(keyed, is_seed, statistics, packing.n_neighbours), packing.window)
+    placed = _placement(keyed, Lookup.of(claimed), packing.docs_per_shard).join_onto(tails, ["row"])
+    packed = map_groups(placed, "shard", ["seed_id", "seed", "turn"], pack, _PIECES)
+    whole = chunks.where(~is_last).withColumns({"sequence_id": F.col("row"), "offset": F.lit(0)})
+    pieces = whole.select(packed.columns).union(packed)
     return pieces.withColumn("length", (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint"))
 
 
@@ -100,7 +113,7 @@ def _chunks(texts: DataFrame, tokenizer: ByteBpe, n_terms: int, packing: Packing
         firsts, chunk_bounds = ranges(bounds[:-1], n_chunks, packing.window), bounds_of(n_chunks)
         doc = owners_of(chunk_bounds)
         terms, counts, term_bounds = sorted_sets(ids, bounds)
-        terms = terms.astype(_term_type(n_terms))
+        terms = terms.astype(term_type(n_terms))
         rows, sizes = np.append(doc, len(lengths)), np.diff(firsts, append=len(ids))
         is_last = np.diff(rows) > 0
         in_tail = np.repeat(is_last, sizes)
@@ -109,139 +122,80 @@ def _chunks(texts: DataFrame, tokenizer: ByteBpe, n_terms: int, packing: Packing
             "start": firsts - bounds[doc],
             "doc_tokens": lengths[doc],
             "token_ids": as_binary(ids[~in_tail], bounds_of(sizes * ~is_last)),
+            "length": sizes,
             "tail_ids": as_binary(ids[in_tail].astype(terms.dtype), bounds_of(sizes * is_last)),
             "terms": as_binary(terms, term_bounds[rows]),
-            "counts": as_binary(counts.astype(ID_TYPE), term_bounds[rows]),
+            "counts": as_binary(counts.astype(COUNT_TYPE), term_bounds[rows]),
         }
 
     return map_blocks(texts, cut, _CHUNKS, size=BLOCK_BYTES)
 
 
-def _term_type(n_terms: int) -> np.dtype:
-    return np.min_scalar_type(n_terms - 1).newbyteorder("<")
-
-
-def _term_counts(rows: pa.RecordBatch, statistics: CorpusStatistics) -> TermCounts:
-    terms = from_binary(rows["terms"], _term_type(len(statistics.idf)))[0]
-    return TermCounts(terms.astype(np.intp), *from_binary(rows["counts"], ID_TYPE))
-
-
-def _corpus_statistics(tails: DataFrame, n_terms: int, packing: Packing) -> CorpusStatistics:
+def _corpus_statistics(tails: DataFrame, n_terms: int, n_docs: int, n_tokens: int) -> CorpusStatistics:
     """Exact statistics of all documents; the tokenizer's vocabulary bounds their size."""
 
     def count(block: pa.RecordBatch) -> dict:
-        n_docs = np.bincount(from_binary(block["terms"], _term_type(n_terms))[0])
-        return {"term": np.flatnonzero(n_docs), "n": n_docs[n_docs > 0]}
+        n_with = np.bincount(from_binary(block["terms"], term_type(n_terms))[0])
+        return {"term": np.flatnonzero(n_with), "n": n_with[n_with > 0]}
 
     by_block = map_blocks(tails.select("terms"), count, "term bigint, n bigint", "terms", _TERM_BLOCK_BYTES)
-    n_docs_with = _sums_by_term(by_block, n_terms)
-    n_tokens = tails.agg(F.sum("doc_tokens")).first()[0]
-    return CorpusStatistics.of(n_docs_with, n_docs_with[packing.separator_id], n_tokens or 0)
-
+    summed, n_docs_with = by_block.groupBy("term").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_terms, np.int64)
+    n_docs_with[summed["term"].to_numpy()] = summed["n"].to_numpy()
+    return CorpusStatistics.of(n_docs_with, n_docs, n_tokens)
 
-def _sums_by_term(counts: DataFrame, n_terms: int) -> np.ndarray:
-    summed, totals = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow(), np.zeros(n_terms, np.int64)
-    totals[summed["term"].to_numpy()] = summed["n"].to_numpy()
-    return totals
 
+def _placement(keyed: DataFrame, claimed: Lookup, docs_per_shard: int) -> Lookup:
+    """The ``shard`` of every ``row``, and its ``turn`` after its ``seed``. One that nobody claimed is its own seed."""
+    unclaimed = claimed.select("row").join_onto(keyed.select("row", "doc_id", "key_term"), ["row"], "left_anti")
+    leaders = stored(unclaimed.selectExpr("row AS seed", "doc_id AS seed_id", "key_term"))
+    line = ranks(leaders, ["key_term", "seed_id"], "seed")
+    shards = Lookup.of(line.select("seed", F.floor(F.col("rank") / docs_per_shard).alias("shard")))
+    members = claimed.table.unionByName(leaders.selectExpr("seed AS row", "seed", "seed_id", "0L AS turn"))
+    return Lookup.of(shards.join_onto(members, ["seed"]))
 
-def _with_shards(tails: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
-    """Line up the trees of links to best neighbours, by their roots' key terms, and cut the line into shards."""
-    n_docs = tails.count()
-    if n_docs <= packing.docs_per_shard:
-        return tails.withColumn("shard", F.lit(0))
-
-    def ask(block: pa.RecordBatch) -> dict:
-        docs = _term_counts(block, statistics)
-        terms, bounds = statistics.queries(docs, packing.query_terms)
-        query = as_binary(terms.astype(_term_type(len(statistics.idf))), bounds)
-        return {"doc_id": block["doc_id"], "key_term": statistics.key_terms(docs), "query": query}
-
-    vectors = tails.select("doc_id", "terms", "counts")
-    queries = stored(map_blocks(vectors, ask, "doc_id bigint, key_term bigint, query binary", "terms"))
-    paths = tree_paths(settled(_best_neighbours(vectors, queries, statistics, n_docs)))
-    key_terms = Lookup.of(queries.groupBy(F.col("doc_id").alias("root")).agg(F.min("key_term").alias("key_term")))
-    rows = key_terms.join_onto(tails.select("doc_id", "sequence_id").join(paths, "doc_id"), ["root"])
-    line = ranks(rows, ["key_term", "path"], "sequence_id")
-    shards = line.select("sequence_id", F.floor(F.col("rank") / packing.docs_per_shard).alias("shard"))
-    return Lookup.of(shards).join_onto(tails, ["sequence_id"], "left")
-
-
-def _best_neighbours(vectors: DataFrame, queries: DataFrame, statistics: CorpusStatistics, n_docs: int) -> DataFrame:
-    """For each ``doc_id`` the ``neighbour`` that scores highest of all others, or itself if none scores.
-
-    Documents are dealt to the indexes by a hash, which splits the postings of a hot term evenly.
-    """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> dict:
-        rows = pa.concat_batches(list(batches))
-        indexed, asking = rows[: rows["query"].null_count], rows[rows["query"].null_count :]
-        ids, askers = indexed["doc_id"].to_numpy(), asking["doc_id"].to_numpy()
-        neighbours, best = askers.copy(), np.zeros(len(asking))
-        if len(indexed):
-            terms, bounds = from_binary(asking["query"], _term_type(len(statistics.idf)))
-            asked = (terms[start:end].tolist() for start, end in pairwise(bounds.tolist()))
-            own = map(slice, *(np.searchsorted(ids, askers, side).tolist() for side in ("left", "right")))
-            index = InvertedIndex(_term_counts(indexed, statistics), statistics)
-            for number, (scores, itself) in enumerate(zip(index.scores_of_many(asked), own)):
-                scores[itself] = 0
-                if scores[found := scores.argmax()]:
-                    neighbours[number], best[number] = ids[found], scores[found]
-        return {"doc_id": askers, "neighbour": neighbours, "score": best}
-
-    def dealt(n: int) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.lit(n))
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    n_indexes = max(-(-n_docs // _DOCS_PER_INDEX), vectors.sparkSession.sparkContext.defaultParallelism)
-    n_groups = -(-n_docs // _QUERIES_PER_TASK)
-    postings = vectors.select("*", dealt(n_indexes).alias("index"), every(n_groups).alias("group"))
-    copies = queries.select("doc_id", "query", every(n_indexes).alias("index"), dealt(n_groups).alias("group"))
-    cell, asks = F.col("group") * n_indexes + F.col("index"), F.col("query").isNotNull()
-    both = postings.unionByName(copies, allowMissingColumns=True).withColumns({"cell": cell, "asks": asks})
-    schema, n_tasks = "doc_id bigint, neighbour bigint, score double", 4 * n_indexes * n_groups
-    found = map_groups(both.drop("index", "group"), "cell", ["asks", "doc_id"], search, schema, n_tasks)
-    first = F.min(F.struct((-F.col("score")).alias("cost"), "neighbour"))
-    return found.groupBy("doc_id").agg(first["neighbour"].alias("neighbour"))
-
-
-def _retrieval_order(index: InvertedIndex, lengths: list[int], packing: Packing) -> np.ndarray:
-    """The documents of a shard in the order in which they fill its sequences."""
+def _retrieval_order(scores: np.ndarray, lengths: list[int], window: int) -> list[int]:
+    """The order in which documents fill sequences, given the score of each for each."""
     is_unused, order, filled = np.ones(len(lengths), bool), [], 0
-    while len(order) < len(lengths):
-        ranked = []
-        # At the start of a sequence there is no seed yet, and the first unused document becomes one.
-        for n_terms in (packing.query_terms, None) if filled else ():
-            scores = index.scores(index.query_of(order[-1], n_terms)) * is_unused
-            if len(found := np.flatnonzero(scores)):
-                ranked = found[np.argsort(-scores[found], kind="stable")].tolist()
-                break
-        for doc in ranked or [int(is_unused.argmax())]:
-            order.append(doc)
-            is_unused[doc] = False
-            filled += lengths[doc]
-            if filled >= packing.window:
-                filled -= packing.window
-                break
-    return np.array(order)
-
-
-def _pack_shard(tails: pa.RecordBatch, statistics: CorpusStatistics, packing: Packing) -> dict:
-    term_type = _term_type(len(statistics.idf))
-    lengths = np.diff(from_binary(tails["tail_ids"], term_type)[1])
-    order = _retrieval_order(InvertedIndex(_term_counts(tails, statistics), statistics), lengths.tolist(), packing)
-    ids, bounds = from_binary(tails["tail_ids"].take(order), term_type)
-    cuts = np.union1d(bounds, np.arange(0, len(ids), packing.window))
-    rank = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    sequence, offset = np.divmod(cuts[:-1], packing.window)
+    no_seed = wanted = np.zeros(len(lengths))
+    for _ in lengths:
+        doc = int(np.where(is_unused, wanted, -1).argmax())
+        order.append(doc)
+        is_unused[doc] = False
+        begins_a_sequence = filled == 0 or filled + lengths[doc] >= window
+        filled = (filled + lengths[doc]) % window
+        if begins_a_sequence:
+            wanted = scores[doc] if filled else no_seed
+    return order
+
+
+def _layout(tails: pa.RecordBatch, bounds: np.ndarray, statistics: CorpusStatistics, window: int) -> np.ndarray:
+    """The places of a shard's ids in their new order: the windows that seeds have filled, then all that is left."""
+    firsts = np.append(np.flatnonzero(tails["turn"].to_numpy() == 0), len(tails))
+    starts, lengths = bounds[firsts[:-1]], np.diff(bounds[firsts])
+    in_window = window * (lengths >= window)
+    # The rest of a filled window is a part of its last document. One that is still open goes by its seed.
+    speakers = np.where(in_window, firsts[1:] - 1, firsts[:-1])
+    left = np.flatnonzero(lengths > in_window)
+    left = left[np.argsort(tails["doc_id"].to_numpy()[speakers[left]], kind="stable")]
+    docs = statistics.term_counts(tails.take(speakers[left]))
+    scores = InvertedIndex(docs, statistics).scores(docs.terms, docs.bounds)
+    left = left[_retrieval_order(scores, (lengths - in_window)[left].tolist(), window)]
+    return ranges(np.append(starts, (starts + in_window)[left]), np.append(in_window, (lengths - in_window)[left]))
+
+
+def _pack_shard(tails: pa.RecordBatch, statistics: CorpusStatistics, window: int) -> dict:
+    ids, bounds = from_binary(tails["tail_ids"], term_type(len(statistics.idf)))
+    places = _layout(tails, bounds, statistics, window)
+    owners = owners_of(bounds)[places]
+    cuts = np.union1d(np.flatnonzero(np.diff(owners)) + 1, np.arange(0, len(ids), window))
+    doc, (sequence, offset) = owners[cuts], np.divmod(cuts, window)
     return {
-        "doc_id": tails["doc_id"].take(order[rank]),
-        "start": tails["start"].to_numpy()[order[rank]] + cuts[:-1] - bounds[rank],
-        "doc_tokens": tails["doc_tokens"].take(order[rank]),
-        "token_ids": as_binary(ids.astype(ID_TYPE), cuts),
-        # A shard never has more sequences than chunks, so it can use their unique numbers.
-        "sequence_id": tails["sequence_id"].take(sequence),
+        "doc_id": tails["doc_id"].take(doc),
+        "start": tails["start"].to_numpy()[doc] + places[cuts] - bounds[doc],
+        "doc_tokens": tails["doc_tokens"].take(doc),
+        "token_ids": as_binary(ids[places].astype(ID_TYPE), np.append(cuts, len(ids))),
+        # A shard never has more sequences than rows, so it can use their unique numbers.
+        "sequence_id": tails["row"].take(sequence),
         "offset": offset,
     }
