@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wavepool.llm.blocks import settled_with_totals
+from wavepool.llm.blocks import settled
 from wavepool.operators.joins import Lookup
 
 
@@ -18,15 +18,14 @@ def settle_claims(neighbours: DataFrame, window: int) -> DataFrame:
     """
     before = F.sum("length").over(Window.partitionBy("seed").orderBy("rank")) - F.col("length")
     best = F.min(F.struct((-F.col("score")).alias("cost"), "seed_id", "seed", "turn", "length"))
-    granted, wishes = [], neighbours.drop("doc_id")
-    while True:
-        wishes, (n_wishes,) = settled_with_totals(wishes.where(F.col("filled") < window), F.count("*"))
-        if granted and not n_wishes:
-            return reduce(DataFrame.union, granted)
-        claims = wishes.withColumn("offset", F.col("filled") + before).where(F.col("offset") < window)
+    granted, wishes = [], Lookup.of(settled(neighbours.drop("doc_id")))
+    while wishes.n_rows or not granted:
+        claims = wishes.table.withColumn("offset", F.col("filled") + before).where(F.col("offset") < window)
         claims = claims.withColumn("turn", len(granted) * window + F.col("offset"))
         won = Lookup.of(claims.groupBy("row").agg(best.alias("claim")).select("row", "claim.*"))
         granted.append(won.table.select("row", "seed", "seed_id", "turn"))
         gains = won.narrowed(lambda table: table.groupBy("seed").agg(F.sum("length").alias("gained")))
-        unused = gains.join_onto(won.select("row").join_onto(wishes, ["row"], "left_anti"), ["seed"], "left")
-        wishes = unused.withColumn("filled", F.col("filled") + F.coalesce("gained", F.lit(0))).drop("gained")
+        unused = gains.join_onto(won.select("row").join_onto(wishes.table, ["row"], "left_anti"), ["seed"], "left")
+        fuller = unused.withColumn("filled", F.col("filled") + F.coalesce("gained", F.lit(0))).drop("gained")
+        wishes = Lookup.of(fuller.where(F.col("filled") < window))
+    return reduce(DataFrame.union, granted)

@@ -147,7 +147,7 @@ def _corpus_statistics(tails: DataFrame, n_terms: int, n_docs: int, n_tokens: in
 def _placement(keyed: DataFrame, claimed: Lookup, docs_per_shard: int) -> Lookup:
     """The ``shard`` of every ``row``, and its ``turn`` after its ``seed``. One that nobody claimed is its own seed."""
     unclaimed = claimed.select("row").join_onto(keyed.select("row", "doc_id", "key_term"), ["row"], "left_anti")
-    leaders = stored(unclaimed.selectExpr("row AS seed", "doc_id AS seed_id", "key_term"))
+    leaders = Lookup.of(unclaimed.selectExpr("row AS seed", "doc_id AS seed_id", "key_term")).table
     line = ranks(leaders, ["key_term", "seed_id"], "seed")
     shards = Lookup.of(line.select("seed", F.floor(F.col("rank") / docs_per_shard).alias("shard")))
     members = claimed.table.unionByName(leaders.selectExpr("seed AS row", "seed", "seed_id", "0L AS turn"))
