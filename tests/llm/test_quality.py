@@ -28,6 +28,24 @@ def plain_statistics(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeats), failed
 
 
+def plain_histograms(text):
+    """The character classes and the words of a text of ASCII letters, spaces, full stops and number signs."""
+    classes = ("lower" if letter.islower() else "upper" if letter.isupper() else letter for letter in text)
+    return Counter(classes), Counter(re.findall(r"\w+", text.lower()))
+
+
+def plain_excess(counts, reference, least_share):
+    """By how much a histogram diverges from a reference beyond chance, once its small bins are pooled."""
+    n, shares = counts.total(), {key: count / reference.total() for key, count in reference.items()}
+    bins = [(counts[key] / n, share) for key, share in shares.items() if share >= least_share and n * share >= 2]
+    uncommon = [key for key in {*counts, *shares} if shares.get(key, 0) < least_share]
+    if n * (share := sum(shares.get(key, 0) for key in uncommon)) >= 2:
+        bins.append((sum(counts[key] for key in uncommon) / n, share))
+    pooled = tuple(max(1 - sum(side), 0) for side in zip(*bins))
+    divergence = sum(x * math.log2(2 * x / sum(pair)) / 2 for pair in (*bins, pooled) for x in pair if x)
+    return divergence - (len(bins) + 3 * math.sqrt(2 * len(bins))) / (8 * math.log(2) * n)
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     langs = ["ka", "sz"] * 30
@@ -65,6 +83,22 @@ def test_each_distance_catches_its_kind_of_junk(spark, references):
     assert judged[5].word_distance == judged[0].word_distance and judged[5].char_distance > 0.5
 
 
+def test_verdicts_follow_the_plain_histograms_and_a_tie_goes_to_the_first_language(spark):
+    corpus = [prose(300, seed) for seed in range(20)]
+    fitted = fit_references(documents(spark, corpus * 2, ["twin"] * 20 + ["ka"] * 20))
+    texts = [prose(200, n).replace(" ", "## ", 8 * n) for n in range(20)]
+    texts += [f"{prose(1000 - 40 * n, n)} {' '.join(f'q{word}' for word in words(40 * n, n))}" for n in range(20)]
+    judged = by_id(judge_quality(documents(spark, texts), fitted))
+    all_classes, all_words = plain_histograms("".join(corpus))
+    expected = [
+        plain_excess(classes, all_classes, 0) <= 0.25**2 and plain_excess(found, all_words, 0.002) <= 0.2**2
+        for classes, found in map(plain_histograms, texts)
+    ]
+    assert [judged[number].kept for number in range(40)] == expected
+    assert set(expected[:20]) == set(expected[20:]) == {True, False}
+    assert {row.reference_lang for row in judged.values()} == {"ka"}
+
+
 def test_the_divergence_follows_its_definition():
     counts, shares = np.array([[50, 50, 0], [25, 25, 50], [0, 0, 0]]), np.array([0.25, 0.25, 0.5])
     divergence, noise = jensen_shannon(counts, shares, min_expected=2)

@@ -83,7 +83,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
     for language, words in sorted(candidates.items()):
         classes, shares = (bins[language, kind] / bins[language, kind].sum() for kind in ("class", "word"))
         common = np.flatnonzero(shares[:-1] >= rules.common_word_share)
-        others = np.delete(shares, common).sum()
+        others = np.delete(bins[language, "word"], common).sum() / bins[language, "word"].sum()
         references[language] = Reference(classes, words[common], np.append(shares[common], others))
     return references
 
@@ -99,7 +99,8 @@ def judge_quality(
     reference the distances are null and the base rules decide.
 
     A null text is empty, and so not kept. Texts of any length are read whole, each row is judged by
-    itself, a tie goes to the first language, and columns named like the new ones are replaced.
+    itself, a tie goes to the first language, and columns named like the new ones are replaced. An empty
+    table gives no rows.
     """
 
     def judge(block: pa.RecordBatch) -> dict:
