@@ -1,7 +1,7 @@
 """Answers from a table of wide CSV exports, each with its own header.
 
 Spark's CSV source needs one schema for all files and does not number records, so tasks split the
-files with the standard library's reader.
+files with the standard library's reader. Files that tasks can open are read by ranges of bytes.
 """
 
 import codecs
@@ -9,6 +9,7 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count, islice
 
 import numpy as np
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wavepool.functions.codes import drop_zero_fraction
+from wavepool.operators.joins import Lookup
 from wavepool.runtime import map_batches, stored
 from wavepool.sources import decoding
+from wavepool.sources.csv_ranges import RECORD, SCAN, first_record, record_runs, scan_range
 from wavepool.sources.decoding import (
     VALUES_PER_CHUNK,
     UnreadableFile,
@@ -28,7 +31,7 @@ from wavepool.sources.decoding import (
     pieces_of,
     response_batch,
 )
-from wavepool.sources.direct_files import read_bytes
+from wavepool.sources.direct_files import open_file
 from wavepool.sources.tables import SCHEMAS
 
 _ORIGIN = {"archive_id": pa.string(), "file_path": pa.string()}
@@ -43,9 +46,12 @@ _PROBLEM = pa.schema(
     | {"caseid": _NUMBER, "problem": pa.string(), "fields": pa.list_(pa.string())}
     | {"first_byte": _NUMBER, "n_bytes": _NUMBER, "n_lines": _NUMBER}
 )
-# Where the reader ends a record: at a line break outside quotes. A quote opens only at the start of a
-# field, and after a misplaced one or a carriage return the reader gives up the rest of the line.
-_RECORD = rb"""(?:[^"\r\n]+|(?<=[^,\n])"|"(?:[^"]+|"")*+"(?:[^,\n][^\n]*)?|\r[^\n]*)*+\n"""
+_SCANNED = pa.schema(
+    _ORIGIN
+    | {"uri": pa.string(), "length": _NUMBER, "first_byte": _NUMBER, "header_bytes": _NUMBER, "problem": pa.string()}
+    | SCAN
+)
+_NOT_TEXT = "not UTF-8"
 
 Record = tuple[int, list[str]]
 
@@ -53,12 +59,13 @@ Record = tuple[int, list[str]]
 def split_csv_files(files: DataFrame) -> DataFrame:
     """The pieces of each file, or else its ``problem``, stored after one pass over the content."""
     piece_bytes = decoding.PIECE_BYTES
+    if "uri" in files.columns:
+        return _split_by_ranges(files, piece_bytes)
 
     def parts(download: dict) -> Iterator[dict]:
         origin = {name: download[name] for name in _ORIGIN}
-        content = read_bytes(download["uri"]) if "uri" in download else download["content"]
         try:
-            yield from (origin | piece for piece in _cut(content, piece_bytes))
+            yield from (origin | piece for piece in _cut(download["content"], piece_bytes))
         except UnreadableFile as problem:
             yield origin | {"problem": str(problem)}
 
@@ -89,13 +96,61 @@ def csv_problems(parts: DataFrame) -> DataFrame:
     return of_records.unionByName(of_files, allowMissingColumns=True)
 
 
+def _split_by_ranges(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The pieces as places in their files. No task reads more than a range, the header and one record."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((part | _scan(part, piece_bytes) for part in each_file(batches)), _SCANNED)
+
+    listed, cores = Lookup.of(files).table, files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, (listed.agg(F.sum("length")).first()[0] or 0) // decoding.TASK_BYTES)
+    ranges = listed.withColumn("first_byte", F.explode(F.sequence(F.lit(0), "length", F.lit(piece_bytes))))
+    dealt = ranges.repartition(n_tasks, "file_path", "first_byte")
+    scans = stored(map_batches(dealt, scan, from_arrow_schema(_SCANNED)))
+    gravest = F.max_by("problem", F.col("problem") == _NOT_TEXT).alias("problem")
+    damaged = Lookup.of(scans.dropna(subset="problem").groupBy(*_ORIGIN).agg(gravest))
+    runs = record_runs(damaged.select("file_path").join_onto(scans, ["file_path"], "left_anti"))
+    shift = F.col("start") - F.col("header_bytes")
+    pieces = runs.withColumns({"shift": shift, "n_bytes": F.col("end") - shift})
+    return stored(pieces.unionByName(damaged.table, allowMissingColumns=True))
+
+
+def _scan(part: dict, piece_bytes: int) -> dict:
+    try:
+        with _open_listed(part) as file:
+            header, start = first_record(file), part["first_byte"]
+            scanned = scan_range(file, start, start + piece_bytes, len(header))
+        _open(io.BytesIO(header))
+        return scanned | {"header_bytes": len(header)}
+    except UnreadableFile as problem:
+        return {"problem": str(problem)}
+    except UnicodeDecodeError:
+        return {"problem": _NOT_TEXT}
+
+
+@contextmanager
+def _open_listed(part: dict) -> Iterator[pa.NativeFile]:
+    with open_file(part["uri"]) as file:
+        if file.size() != part["length"]:
+            raise UnreadableFile("changed since it was listed")
+        yield file
+
+
+def _content(piece: dict) -> bytes:
+    """A piece as a file of its own, which begins with the header."""
+    if "uri" not in piece:
+        return piece["content"]
+    with _open_listed(piece) as file:
+        return file.read_at(piece["header_bytes"], 0) + file.read_at(piece["end"] - piece["start"], piece["start"])
+
+
 def _open(file: io.BytesIO) -> tuple[list[str], Iterator[Record]]:
     """The header of a file, and its records numbered from 1."""
     content = file.getvalue()
     try:
         content.decode()
     except UnicodeDecodeError as error:
-        raise UnreadableFile("not UTF-8") from error
+        raise UnreadableFile(_NOT_TEXT) from error
     if content.startswith(codecs.BOM_UTF8):
         file.seek(len(codecs.BOM_UTF8))
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
@@ -125,7 +180,7 @@ def _cut(content: bytes, piece_bytes: int) -> Iterator[dict]:
     _open(file)
     header, start, n_before = content[: file.tell()], file.tell(), 0
     per_step = max(content.count(b"\n") * piece_bytes // (8 * max(len(content), piece_bytes)), 1)
-    step = re.compile(b"(?:%b){%d}+" % (_RECORD, per_step))
+    step = re.compile(b"(?:%b){%d}+" % (RECORD, per_step))
     while start < len(content):
         end, n_records = start, 0
         while end < min(start + piece_bytes, len(content)):
@@ -138,7 +193,7 @@ def _cut(content: bytes, piece_bytes: int) -> Iterator[dict]:
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in each_file(batches):
-        header, records = _open(io.BytesIO(piece["content"]))
+        header, records = _open(io.BytesIO(_content(piece)))
         fitting = (record for record in records if len(record[1]) == len(header))
         while chunk := list(islice(fitting, max(VALUES_PER_CHUNK // len(header), 1))):
             numbers, rows = zip(*chunk)
@@ -147,7 +202,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _problems(piece: dict) -> Iterator[dict]:
-    file = io.BytesIO(piece["content"])
+    content = _content(piece)
+    file = io.BytesIO(content)
     header, records = _open(file)
     end = file.tell()
     for number, fields in records:
@@ -159,5 +215,5 @@ def _problems(piece: dict) -> Iterator[dict]:
                 "fields": fields,
                 "first_byte": piece["shift"] + start,
                 "n_bytes": end - start,
-                "n_lines": piece["content"].count(b"\n", start, end - 1) + 1,
+                "n_lines": content.count(b"\n", start, end - 1) + 1,
             }

@@ -32,12 +32,6 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def read_bytes(uri: str) -> bytes:
-    """All of a file."""
-    with open_file(uri) as file:
-        return file.read()
-
-
 def write_parquet(table: pa.Table, folder: str, name: str) -> None:
     """Write a file that appears under its name only once it is whole, so that a task can be run again."""
     system, location = _locate(folder)
