@@ -1,6 +1,7 @@
 """Keeping stored tables current wave by wave. The unfinished and spoiled files here are made up for the tests."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -13,6 +14,7 @@ from wavepool.operators.joins import Lookup
 from wavepool.plans.files.sync import SyncedArchive, sync_wave_archive
 from wavepool.sources import wave_tables
 from wavepool.sources.store import Store
+from wavepool.sources.stored_crosswalk import StoredCrosswalk
 from wavepool.sources.tables import read_table
 from wavepool.sources.variable_list import VariableList
 from wavepool.sources.wave_tables import WaveTables
@@ -118,3 +120,25 @@ def test_a_release_writes_only_its_wave_and_an_old_or_repeated_one_nothing(spark
     variables.merge(frame(spark, "dictionary_updates", [("A", 2, "v3"), ("A", 1, "v9")]))
     assert files_below(store.root) == before
     assert_rows(variables.rows().select("archive_id", "var_name", "release_no"), [("A", "v3", 2), ("B", "v1", None)])
+
+
+def test_edits_write_only_the_waves_in_which_they_win_and_survive_a_stop(spark, store, monkeypatch):
+    crosswalk = StoredCrosswalk(store)
+
+    def merge(*edits):
+        rows = [(day, wave, "d10", "1", "sex", value, False, datetime(2024, 1, day)) for wave, day, value in edits]
+        crosswalk.merge(frame(spark, "crosswalk_edits", rows))
+
+    merge(("A", 5, "male"), ("B", 6, "male"), ("C", 7, "male"))
+    late_and_new = ("A", 1, "female"), ("B", 9, "female")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up stop"):
+        patched.setattr(Store, "commit", stop)
+        merge(*late_and_new)
+    assert {row.target_value for row in crosswalk.mappings().collect()} == {"male"}
+    merge(*late_and_new)
+    assert waves_written_last(spark, store, "crosswalk_in_force", "edits") == {"B"}
+    written = files_below(store.root)
+    merge(*late_and_new)
+    assert files_below(store.root) == written
+    values = crosswalk.mappings().select("archive_id", "target_value")
+    assert_rows(values, [("A", "male"), ("B", "female"), ("C", "male")])

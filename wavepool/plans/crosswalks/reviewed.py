@@ -24,6 +24,7 @@ from wavepool.operators.validation import require_one_row_per
 from wavepool.runtime import checkpoint
 from wavepool.sources.archives import Archive
 from wavepool.sources.store import Store
+from wavepool.sources.stored_crosswalk import StoredCrosswalk
 from wavepool.sources.tables import read_table
 
 BACKGROUND_TARGETS = ("sex", "education", "settlement")
@@ -39,8 +40,8 @@ def merge_crosswalk_edits(
 ) -> DataFrame:
     """Merge inserts, corrections and withdrawals into the stored crosswalk, and return it.
 
-    The log is merged in batches of rising ``edit_id``. Each batch is stored by itself, and neither
-    the cuts nor a repeated batch have an effect on the result.
+    The log is merged in batches of rising ``edit_id``. Each batch writes only the waves that it changes,
+    and neither the cuts nor a repeated batch have an effect on the result.
     """
     store = Store(spark, output_dir)
     edits = read_table(spark, input_dir, "crosswalk_edits")
@@ -52,9 +53,10 @@ def merge_crosswalk_edits(
 
 
 def merge_edit_batch(store: Store, edits: DataFrame) -> DataFrame:
-    """Merge edits into the table ``edits_in_force``, and return the crosswalk that it holds."""
-    earlier = store.read_or_empty("edits_in_force", edits.schema)
-    return standing_mappings(store.write("edits_in_force", latest_edits(earlier.union(edits))))
+    """Merge edits into the stored crosswalk, and return that."""
+    crosswalk = StoredCrosswalk(store)
+    crosswalk.merge(edits)
+    return crosswalk.mappings()
 
 
 def apply_reviewed_crosswalk(
