@@ -46,7 +46,8 @@ def best_neighbours(docs: DataFrame, is_seed: Column, statistics: CorpusStatisti
         return (shortlist.rows() for shortlist in shortlists)
 
     n_seeds, n_others = docs.agg(F.count_if(is_seed), F.count_if(~is_seed)).first()
-    n_shards = max(-(-n_others // _DOCS_PER_SHARD), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(-(-n_others // _DOCS_PER_SHARD), min(n_others // _DOCS_AT_ONCE + 1, cores))
     n_groups = max(-(-n_seeds // _SEEDS_PER_TASK), 1)
     shard, group = (F.pmod(F.xxhash64("row"), F.lit(size)) for size in (n_shards, n_groups))
     every_shard = F.sequence(group * n_shards, (group + 1) * n_shards - 1)
