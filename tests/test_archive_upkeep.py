@@ -13,10 +13,12 @@ from wavepool import cli
 from wavepool.operators.joins import Lookup
 from wavepool.plans.files.sync import SyncedArchive, sync_wave_archive
 from wavepool.sources import wave_tables
+from wavepool.sources.file_register import FileRegister
 from wavepool.sources.store import Store
 from wavepool.sources.stored_crosswalk import StoredCrosswalk
 from wavepool.sources.tables import read_table
 from wavepool.sources.variable_list import VariableList
+from wavepool.sources.wave_files import read_wave_folder
 from wavepool.sources.wave_tables import WaveTables
 
 FIRST = stata_file([Variable("old", "b", [1, MISSING_BYTE], "Old", "set")], {"set": {1: "Yes", 2: "No"}})
@@ -122,6 +124,35 @@ def test_a_release_writes_only_its_wave_and_an_old_or_repeated_one_nothing(spark
     assert_rows(variables.rows().select("archive_id", "var_name", "release_no"), [("A", "v3", 2), ("B", "v1", None)])
 
 
+def test_the_register_opens_only_changed_files_and_writes_only_their_waves(spark, tmp_path, store, monkeypatch):
+    register, same = FileRegister(store), {"Back_v1-0-0.dta": FIRST, "Same_v1-0-0.dta": FIRST}
+    gone = {"Back_v2-0-0.dta": REVISED, "Gone_v1-0-0.dta": FIRST}
+    deliver(tmp_path / "earlier", same | gone | {"Late_v1-0-0.dta": FIRST[:900]})
+    # One file keeps its length and date, and would be unreadable if it were opened again.
+    deliver(tmp_path / "later", same | {"Same_v1-0-0.dta": b"?" * len(FIRST), "Late_v1-0-0.dta": FIRST})
+    earlier, later = (read_wave_folder(spark, str(tmp_path / name)) for name in ("earlier", "later"))
+    register.follow(earlier)
+    before = register.rows().collect()
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up stop"):
+        patched.setattr(Store, "commit", stop)
+        register.follow(later)
+    assert_rows(register.rows(), before)
+    register.follow(later)
+    assert waves_written_last(spark, store, "file_register", "files") == {"Back", "Late"}
+    entries = register.rows().select("archive_id", "version", "readable", "is_newest")
+    assert_rows(entries, [(wave, "1-0-0", True, True) for wave in ("Back", "Late", "Same")])
+
+
+def test_a_path_twice_in_a_batch_is_registered_once_and_a_replay_writes_nothing(spark, store):
+    register, downloads = FileRegister(store), [("A/A_v1-0-0.dta", content) for content in (FIRST, FIRST[:900])]
+    batch = spark.createDataFrame(downloads, "file_path string, content binary")
+    register.add(batch)
+    written = files_below(store.root)
+    register.add(batch)
+    assert files_below(store.root) == written
+    assert_rows(register.rows(), [("A/A_v1-0-0.dta", "A", "1-0-0", True, 2, 1, True)])
+
+
 def test_edits_write_only_the_waves_in_which_they_win_and_survive_a_stop(spark, store, monkeypatch):
     crosswalk = StoredCrosswalk(store)
 

@@ -1,36 +1,18 @@
 """Following the archive as variable lists, answers and wave files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wavepool.keys import VARIABLE, WAVE
+from wavepool.keys import VARIABLE
 from wavepool.operators.crosswalk import recode_covered
 from wavepool.operators.joins import Lookup
 from wavepool.plans.crosswalks.reviewed import read_reviewed_crosswalk
-from wavepool.runtime import checkpoint
 from wavepool.sources import filesystem
-from wavepool.sources.labelled_waves import describe_files
+from wavepool.sources.file_register import FileRegister
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_stream, table_path
 from wavepool.sources.variable_list import VariableList
-from wavepool.sources.wave_files import (
-    ADDED,
-    REMOVED,
-    REPLACED,
-    STAMP,
-    UNCHANGED,
-    compare_listings,
-    data_files,
-    listed_files,
-    read_wave_files,
-    recency,
-)
-from wavepool.streaming.runner import keep_merged, run_to_date
-
-REGISTER_SCHEMA = (
-    "file_path string, archive_id string, version string, readable boolean, "
-    "n_respondents bigint, n_variables int, is_newest boolean"
-)
+from wavepool.sources.wave_files import read_wave_files
+from wavepool.streaming.runner import run_to_date
 
 
 def stream_dictionary_releases(
@@ -64,19 +46,13 @@ def stream_wave_file_arrivals(
 
 
 def follow_listing(files: DataFrame, store: Store) -> DataFrame:
-    """Bring ``file_register`` up to date with a folder, by comparing it with the stored ``file_listing``.
+    """Bring ``file_register`` up to date with a folder, by the path, length and date of each file.
 
     Spark's file stream reads a path only once, and so would miss a download that finishes later.
     """
-    now = data_files(files).where(F.col("format") == "dta").select("archive_id", *STAMP)
-    compared = checkpoint(compare_listings(store.read_or_empty("file_listing", now.schema), now, "file_path"))
-    register, action = store.read_or_empty("file_register", REGISTER_SCHEMA), F.col("action")
-    if compared.where(action != UNCHANGED).isEmpty():
-        return register
-    standing = register.join(compared.where(action == UNCHANGED), "file_path", "left_semi")
-    fresh = listed_files(files, compared.where(action.isin(ADDED, REPLACED)), "dta")
-    listing = compared.where(action != REMOVED).select(*now.columns)
-    return store.write_all(file_register=register_files(standing, fresh), file_listing=listing)["file_register"]
+    register = FileRegister(store)
+    register.follow(files)
+    return register.rows()
 
 
 def keep_newest_releases(updates: DataFrame, store: Store) -> DataFrame:
@@ -105,24 +81,10 @@ def append_recoded(responses: DataFrame, store: Store, crosswalk: DataFrame) ->
 
 
 def keep_file_register(files: DataFrame, store: Store) -> DataFrame:
-    """Maintain ``file_register`` from a stream of downloaded files."""
-    labelled = data_files(files).where(F.col("format") == "dta")
-    return keep_merged(labelled, register_files, store, "file_register", REGISTER_SCHEMA)
-
-
-def register_files(register: DataFrame, files: DataFrame) -> DataFrame:
-    """Add files to the register; a path that is downloaded again replaces its entry."""
-    entries = checkpoint(
-        data_files(describe_files(files)).select(
-            "file_path",
-            "archive_id",
-            "version",
-            F.col("problem").isNull().alias("readable"),
-            "n_respondents",
-            F.array_size("variables").alias("n_variables"),
-        )
-    )
-    known = register.drop("is_newest").join(entries, "file_path", "left_anti").unionByName(entries)
-    newest = Lookup.of(known.groupBy(*WAVE).agg(F.max(recency())["file_path"].alias("newest")))
-    is_newest = (F.col("file_path") == F.col("newest")).alias("is_newest")
-    return newest.join_onto(known, WAVE).select(*entries.columns, is_newest)
+    """Maintain ``file_register`` from a stream of downloaded files. A batch writes only what it changes."""
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        FileRegister(Store(batch.sparkSession, store.root)).add(batch)
+
+    run_to_date(files.writeStream.foreachBatch(add), store, FileRegister.NAME)
+    return FileRegister(store).rows()
