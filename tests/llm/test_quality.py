@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clutter, words
 from tests.support import input_rows
+from wavepool.llm import quality
 from wavepool.llm.jobs import quality_verdicts
 from wavepool.llm.quality import QualityRules, fit_references, jensen_shannon, judge_quality
 
@@ -99,6 +100,19 @@ def test_verdicts_follow_the_plain_histograms_and_a_tie_goes_to_the_first_langua
     assert {row.reference_lang for row in judged.values()} == {"ka"}
 
 
+def test_more_languages_than_one_pass_holds_give_the_same_verdicts(spark, monkeypatch):
+    styles = {"a": "ka", "b": "sz", "c": "ou", "d": "ka", "e": "sz"}
+    corpus = documents(spark, [prose(3000, 1, style) for style in styles.values()], list(styles))
+    cases = [(prose(200, 2, style), lang) for style in ("ka", "sz", "ou") for lang in (*styles, None, "unheard of")]
+    docs = documents(spark, *zip(*cases, (None, "d")))
+    at_once = by_id(judge_quality(docs, fit_references(corpus)))
+    monkeypatch.setattr(quality, "_LANGUAGES_AT_ONCE", 2)
+    fitted = fit_references(corpus)
+    assert list(fitted) == list(styles) and "f" not in fitted
+    assert by_id(judge_quality(docs, fitted)) == at_once
+    assert "".join(at_once[number].reference_lang for number in range(len(cases))) == "abcdeaaabcdebbabcdecc"
+
+
 def test_the_divergence_follows_its_definition():
     counts, shares = np.array([[50, 50, 0], [25, 25, 50], [0, 0, 0]]), np.array([0.25, 0.25, 0.5])
     divergence, noise = jensen_shannon(counts, shares, min_expected=2)

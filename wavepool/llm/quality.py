@@ -1,23 +1,26 @@
 """Quality rules: how far a document's characters and common words are from those of its language."""
 
 import unicodedata
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavepool.llm.arrays import GOLDEN, factorize, histograms, owners_of, sorted_sets, sums
 from wavepool.llm.blocks import map_blocks, whole_text, with_block_columns
 from wavepool.llm.texts import ALPHANUMERIC, NON_SPACE, CharacterTable, Texts, byte_kinds
 from wavepool.operators.joins import Lookup
-from wavepool.runtime import checkpoint, collect_at_most
+from wavepool.runtime import checkpoint, stored, stored_in_parts
 
-# More than there are language codes. Each reference takes about two kilobytes.
-MAX_LANGUAGES = 10_000
+# A pass over the texts holds this many references, of about two kilobytes each. More languages take more passes.
+_LANGUAGES_AT_ONCE = 10_000
 
 # Character classes: first those given by their members, then by the start of the Unicode category.
 _LISTED_CLASSES = (" \t", "\n\r", ".,;:", "!?", "#*$%&|<>@/\\_")
@@ -30,6 +33,8 @@ _LINES = byte_kinds(lambda byte: byte != b"\n")
 _REPEAT_WINDOW = 3
 
 _COUNTS = "lang string, kind string, key bigint, n bigint"
+_REFERENCES = "lang string, class_shares binary, words binary, word_shares binary"
+_COMPARISON = ("kept", "reference_lang", "char_distance", "word_distance")
 _VERDICTS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double"
@@ -60,7 +65,29 @@ class Reference(NamedTuple):
     word_shares: np.ndarray
 
 
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, Reference]:
+class References(Mapping[str, Reference]):
+    """The references of any number of languages. They stay in a stored table, and are fetched a page at a time."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+
+    def __getitem__(self, language: str) -> Reference:
+        return dict(References(self.table.where(F.col("lang") == language)).items())[language]
+
+    def __iter__(self) -> Iterator[str]:
+        return (language for language, _ in self.items())
+
+    def __len__(self) -> int:
+        return self.table.count()
+
+    def items(self) -> Iterator[tuple[str, Reference]]:
+        """Each language with its reference, in the order of their names."""
+        for page in _pages(self.table):
+            for language, *arrays in page:
+                yield language, Reference(*map(np.frombuffer, arrays, (np.float64, np.uint64, np.float64)))
+
+
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
     """The exact histograms of each ``lang``, from all of its documents.
 
     The vocabulary is never shuffled. A first pass counts a word only in the blocks where it has half
@@ -68,28 +95,12 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> dic
     words that may therefore be common.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(whole_text(), F.col("lang").cast("string"))
-    candidates = _candidate_words(labelled, rules)
-
-    def count(language: str, texts: Texts) -> dict[str, tuple]:
-        if language not in candidates:
-            return {}
-        classes = np.bincount(_CLASSES[texts.characters()[0]], minlength=_N_CLASSES)
-        words = _word_histograms(texts, candidates[language]).sum(axis=0)
-        return {"class": (np.arange(_N_CLASSES), classes), "word": (np.arange(len(words)), words)}
-
-    counts = _count_by_language(labelled, count).toArrow().sort_by("key").to_pandas()
-    bins = {group: rows["n"].to_numpy() for group, rows in counts.groupby(["lang", "kind"])}
-    references = {}
-    for language, words in sorted(candidates.items()):
-        classes, shares = (bins[language, kind] / bins[language, kind].sum() for kind in ("class", "word"))
-        common = np.flatnonzero(shares[:-1] >= rules.common_word_share)
-        others = np.delete(bins[language, "word"], common).sum() / bins[language, "word"].sum()
-        references[language] = Reference(classes, words[common], np.append(shares[common], others))
-    return references
+    fitted = (_fit_page(labelled, page, rules) for page in _pages(_candidate_words(labelled, rules)))
+    return References(stored_in_parts(docs.sparkSession, fitted, _REFERENCES))
 
 
 def judge_quality(
-    docs: DataFrame, references: dict[str, Reference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: Mapping[str, Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Add word statistics, two Jensen-Shannon distances and the verdict ``kept`` to each document.
 
@@ -102,16 +113,11 @@ def judge_quality(
     itself, a tie goes to the first language, and columns named like the new ones are replaced. An empty
     table gives no rows.
     """
-
-    def judge(block: pa.RecordBatch) -> dict:
-        texts = Texts.of(block["text"])
-        base = _base_statistics(texts)
-        repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
-        failed = (base["n_words"] < rules.min_words) | repetitive
-        distances, diverges = _compare(block, references, rules)
-        return base | distances | {"base_failed": failed, "kept": ~failed & ~diverges}
-
-    return with_block_columns(docs, [whole_text(), F.col("lang").cast("string").alias("lang")], judge, _VERDICTS)
+    remaining = iter(references.items())
+    judged = _judge(docs, dict(islice(remaining, _LANGUAGES_AT_ONCE)), rules)
+    while page := dict(islice(remaining, _LANGUAGES_AT_ONCE)):
+        judged = _judge_again(stored(judged), page, rules)
+    return judged
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray, min_expected: float) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +173,7 @@ def _count_by_language(labelled: DataFrame, count) -> DataFrame:
     return map_blocks(labelled, count_block, _COUNTS).groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _candidate_words(labelled: DataFrame, rules: QualityRules) -> dict[str, np.ndarray]:
+def _candidate_words(labelled: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language at most ``2 / common_word_share`` words, among them all its common ones."""
     half_share = rules.common_word_share / 2
 
@@ -181,11 +187,68 @@ def _candidate_words(labelled: DataFrame, rules: QualityRules) -> dict[str, np.n
     is_total = (F.col("kind") == "all") & (F.col("n") >= max(rules.min_reference_words, 1))
     totals = Lookup.of(counts.where(is_total).select("lang", F.col("n").alias("total")))
     frequent = totals.join_onto(counts, ["lang"]).where(F.col("n") >= half_share * F.col("total"))
-    listed = frequent.groupBy("lang").agg(F.collect_list(F.when(F.col("kind") == "word", F.col("key"))))
-    return {
-        language: np.sort(np.array(words, np.int64).view(np.uint64))
-        for language, words in collect_at_most(listed, MAX_LANGUAGES, "languages")
-    }
+    words = F.collect_list(F.when(F.col("kind") == "word", F.col("key")))
+    return checkpoint(frequent.groupBy("lang").agg(words.alias("words")))
+
+
+def _pages(languages: DataFrame) -> Iterator[list[Row]]:
+    """All rows of a table that has one for each ``lang``, in order and a bounded number at a time."""
+    remaining = languages
+    while page := remaining.orderBy("lang").take(_LANGUAGES_AT_ONCE):
+        yield page
+        if len(page) < _LANGUAGES_AT_ONCE:
+            return
+        remaining = languages.where(F.col("lang") > page[-1].lang)
+
+
+def _fit_page(labelled: DataFrame, page: list[Row], rules: QualityRules) -> DataFrame:
+    """The references of some languages, from the exact counts of their ``_candidate_words``."""
+    candidates = {language: np.sort(np.array(words, np.int64).view(np.uint64)) for language, words in page}
+
+    def count(language: str, texts: Texts) -> dict[str, tuple]:
+        if language not in candidates:
+            return {}
+        classes = np.bincount(_CLASSES[texts.characters()[0]], minlength=_N_CLASSES)
+        words = _word_histograms(texts, candidates[language]).sum(axis=0)
+        return {"class": (np.arange(_N_CLASSES), classes), "word": (np.arange(len(words)), words)}
+
+    on_page = labelled.where(F.col("lang").between(page[0].lang, page[-1].lang))
+    counts = _count_by_language(on_page, count).toArrow().sort_by("key").to_pandas()
+    bins = {group: rows["n"].to_numpy() for group, rows in counts.groupby(["lang", "kind"])}
+    rows = []
+    for language, words in candidates.items():
+        classes, shares = (bins[language, kind] / bins[language, kind].sum() for kind in ("class", "word"))
+        common = np.flatnonzero(shares[:-1] >= rules.common_word_share)
+        others = np.delete(bins[language, "word"], common).sum() / bins[language, "word"].sum()
+        reference = Reference(classes, words[common], np.append(shares[common], others))
+        rows.append({"lang": language} | {name: array.tobytes() for name, array in reference._asdict().items()})
+    return labelled.sparkSession.createDataFrame(pa.Table.from_pylist(rows), _REFERENCES)
+
+
+def _judge(docs: DataFrame, references: dict[str, Reference], rules: QualityRules) -> DataFrame:
+    def judge(block: pa.RecordBatch) -> dict:
+        texts = Texts.of(block["text"])
+        base = _base_statistics(texts)
+        repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
+        failed = (base["n_words"] < rules.min_words) | repetitive
+        distances, diverges = _compare(block, references, rules)
+        return base | distances | {"base_failed": failed, "kept": ~failed & ~diverges}
+
+    return with_block_columns(docs, [whole_text(), F.col("lang").cast("string").alias("lang")], judge, _VERDICTS)
+
+
+def _judge_again(judged: DataFrame, references: dict[str, Reference], rules: QualityRules) -> DataFrame:
+    """Revise the verdicts of texts whose own language, or else a nearer one, is among some further references."""
+    name, stated = f"_{uuid.uuid4().hex}", F.col("lang").cast("string")
+    both = _judge(judged.withColumn(name, F.struct(*_COMPARISON)), references, rules)
+    earlier, later = F.col(name), F.struct(*_COMPARISON)
+
+    def remoteness(comparison: Column) -> Column:
+        divergence = comparison["char_distance"] ** 2 + comparison["word_distance"] ** 2
+        return F.when(comparison["reference_lang"] == stated, -1).otherwise(divergence)
+
+    better = both.withColumn(name, F.when(remoteness(later) < remoteness(earlier), later).otherwise(earlier))
+    return better.withColumns({field: F.col(name)[field] for field in _COMPARISON}).drop(name)
 
 
 def _base_statistics(texts: Texts) -> dict[str, np.ndarray]:
