@@ -13,8 +13,10 @@ COUNT_TYPE = np.dtype("<u4")
 _K1, _B = 1.2, 0.75
 # Weights are rounded up to this many steps a unit. Scores below 16,384 then add up alike in any order.
 _STEPS = 1024
+# Higher scores may be off by this share, which a bound has to allow for.
+_ROUNDING = 1 / 256
 # A matrix product makes about this many additions in the time that it takes to follow one posting.
-_MATRIX_GAIN = 200
+_MATRIX_GAIN = 600
 _MATRIX_TERMS = 1536
 _POSTINGS_AT_ONCE = 1 << 15
 
@@ -32,6 +34,27 @@ class TermCounts(NamedTuple):
     bounds: np.ndarray
 
 
+class Ceilings(NamedTuple):
+    """A number for each query and each document. No pair scores more than the sum of its two."""
+
+    of_queries: np.ndarray
+    of_docs: np.ndarray
+
+    def mean(self) -> float:
+        """The bound of an average pair."""
+        return self.of_queries.mean() + self.of_docs.mean()
+
+    def cover(self, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Few queries and few documents, such that every pair that may reach its query's floor has one of them."""
+        needed = floors * (1 - _ROUNDING) - self.of_queries
+        order, n_queries, n_docs = np.argsort(needed), len(needed), len(self.of_docs)
+        limits = np.append(needed[order], np.inf)
+        n_reaching = n_docs - np.searchsorted(np.sort(self.of_docs), limits)
+        # A chosen document has to be indexed again, which costs about as much as scoring it.
+        n_chosen = np.argmin(np.arange(n_queries + 1) * n_docs + 2 * n_queries * n_reaching)
+        return np.sort(order[:n_chosen]), np.flatnonzero(self.of_docs >= limits[n_chosen])
+
+
 class CorpusStatistics(NamedTuple):
     """The inverse document frequency of each term, and the mean length of a document."""
 
@@ -78,8 +101,22 @@ class InvertedIndex:
         self._posted_docs, self._posted_weights = owners.astype(np.int32).take(order), weights.take(order)
         common = np.flatnonzero(self._lengths * _MATRIX_GAIN > self._n_docs)
         self._common = common[np.argsort(-self._lengths[common])[:_MATRIX_TERMS]]
-        self._matrix = np.zeros((len(self._common) + 1, self._n_docs), np.float32)
-        self._matrix[self._places_among(self._common, docs.terms), owners] = weights
+        self._matrix = np.zeros((len(self._common) + 1, self._n_docs), np.min_scalar_type(int(weights.max() * _STEPS)))
+        self._matrix[self._places_among(self._common, docs.terms), owners] = weights * _STEPS
+        self._means = sums(self._posted_weights, self._starts, np.float32) / self._n_docs
+        self._highest, present = np.zeros(n_terms, np.float32), np.flatnonzero(self._lengths)
+        self._highest[present] = np.maximum.reduceat(self._posted_weights, self._starts[present])
+
+    def ceilings(self, terms: np.ndarray, bounds: np.ndarray) -> Ceilings:
+        """Upper bounds on the ``scores`` of some queries, for the cost of scoring one.
+
+        A term is charged either to the documents that have it, as if every query asked for it, or to the
+        queries that ask for it, as if every document had its highest weight. It goes where it adds less.
+        """
+        asking = np.bincount(terms, minlength=len(self._lengths)) / (len(bounds) - 1)
+        on_docs = asking * self._highest > self._means
+        (of_docs,) = self.scores(np.flatnonzero(on_docs), np.array([0, on_docs.sum()]))
+        return Ceilings(sums((self._highest * ~on_docs).take(terms), bounds, np.float64), of_docs)
 
     def scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each of some queries a row with the score of every document.
@@ -92,8 +129,8 @@ class InvertedIndex:
         rows = np.flatnonzero(n_postings * _MATRIX_GAIN > n_queries * self._n_docs)
         columns = self._places_among(self._common[rows], terms)
         asked = np.zeros((n_queries, len(rows) + 1), np.float32)
-        asked.ravel()[query * asked.shape[1] + columns] = 1
-        scores, rest = asked[:, :-1] @ self._matrix[rows], np.flatnonzero(columns == len(rows))
+        asked.ravel()[query * asked.shape[1] + columns] = 1 / _STEPS
+        scores, rest = asked[:, :-1] @ self._matrix[rows].astype(np.float32), np.flatnonzero(columns == len(rows))
         self._add_postings(scores.ravel(), query[rest] * self._n_docs, terms[rest])
         return scores
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from wavepool.llm.arrays import as_lists, bounds_of, run_starts
 from wavepool.llm.blocks import stream_groups
 from wavepool.llm.bm25 import CorpusStatistics, InvertedIndex
+from wavepool.llm.term_blocks import like_blocks
 from wavepool.runtime import in_chunks
 
-# These size tasks and their arrays. Every seed is scored against every shard, however many there are.
+# These size tasks and their arrays. Every seed searches every shard, however many there are.
 _DOCS_PER_SHARD, _DOCS_AT_ONCE = 1 << 16, 4096
 _SEEDS_PER_TASK, _SEEDS_AT_ONCE = 1 << 16, 1024
+_SHELF_BYTES = 48 << 20
 
 _HIT = np.dtype([("score", "f4"), ("doc_id", "i8"), ("row", "i8"), ("length", "i8")])
 _HITS = (
@@ -32,17 +34,19 @@ def best_neighbours(docs: DataFrame, is_seed: Column, statistics: CorpusStatisti
     ``filled``. Ties go to the smaller id, and a document that shares no term with a seed is no neighbour.
 
     Documents are dealt to the shards by a hash, which splits the postings of a hot term evenly. A task holds
-    a bounded group of seeds while one shard streams past them, so the work grows with seeds times documents.
+    a bounded group of seeds while one shard streams past them. It skips the pairs whose upper bound is below a
+    seed's n-th best score so far, which are those of unlike texts. Among like ones the work still grows with
+    seeds times documents.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         seeds, others = _seeds_and_others(batches)
-        shortlists = [_Shortlists(block, n) for block in in_chunks(seeds, _SEEDS_AT_ONCE)]
-        for block in (block for batch in others for block in in_chunks(batch, _DOCS_AT_ONCE)):
-            block = block.sort_by([("doc_id", "ascending"), ("row", "ascending")])
-            index = InvertedIndex(statistics.term_counts(block), statistics)
+        shortlists = [_Shortlists(seeds.take(block), n) for block in like_blocks(seeds, statistics, _SEEDS_AT_ONCE)]
+        while load := _next_load(others):
+            shelf = _Shelf(load, statistics)
             for shortlist in shortlists:
-                shortlist.offer(block, index.scores(*statistics.terms(shortlist.seeds)))
+                shortlist.search(shelf)
+            del shelf
         return (shortlist.rows() for shortlist in shortlists)
 
     n_seeds, n_others = docs.agg(F.count_if(is_seed), F.count_if(~is_seed)).first()
@@ -58,13 +62,33 @@ def best_neighbours(docs: DataFrame, is_seed: Column, statistics: CorpusStatisti
         (~is_seed).alias("is_indexed"),
         F.explode(F.when(is_seed, every_shard).otherwise(every_group)).alias("task"),
     )
-    # Documents with one key term have many terms in common, and most such blocks share few with each other.
     found = stream_groups(dealt, "task", ["is_indexed", "key_term"], search, _HITS, 8 * n_shards * n_groups)
     hits = found.repartition("seed").select("seed", "seed_id", "filled", F.inline("hits"))
     rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "doc_id", "row"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+class _Shelf:
+    """Some documents in the order of their ids, with an index for each block of like ones."""
+
+    def __init__(self, docs: pa.RecordBatch, statistics: CorpusStatistics):
+        self.docs, self.statistics = docs, statistics
+        self.blocks = like_blocks(docs, statistics, _DOCS_AT_ONCE)
+        self.indexes = list(map(self.index, self.blocks))
+
+    def index(self, places: np.ndarray) -> InvertedIndex:
+        """A new index of some of the documents."""
+        return InvertedIndex(self.statistics.term_counts(self.docs.take(places)), self.statistics)
+
+    def hits(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Some of the documents as hits with these scores."""
+        hits = np.zeros(len(places), _HIT)
+        hits["score"] = scores
+        for name in _HIT.names[1:]:
+            hits[name] = self.docs[name].to_numpy()[places]
+        return hits
+
+
 class _Shortlists:
     """The best hits so far of a block of seeds."""
 
@@ -74,19 +98,22 @@ class _Shortlists:
         # What a hit has to score to get onto each list.
         self._floors = np.full(len(seeds), np.finfo(np.float32).tiny)
 
-    def offer(self, docs: pa.RecordBatch, scores: np.ndarray) -> None:
-        """Take in a row of scores for each seed, of documents that are in the order of their ids."""
-        seed, doc = np.divmod(self._contenders(scores), len(docs))
-        hits = np.zeros(len(doc), _HIT)
-        hits["score"] = scores[seed, doc]
-        for name in _HIT.names[1:]:
-            hits[name] = docs[name].to_numpy()[doc]
-        owners, hits = np.append(self._owners, seed), np.append(self._hits, hits)
-        order = np.lexsort((hits["row"], hits["doc_id"], -hits["score"], owners))
-        places = np.arange(len(order)) - run_starts(owners[order])
-        kept, last = order[places < self._n], order[places == self._n - 1]
-        self._owners, self._hits = owners[kept], hits.take(kept)
-        self._floors[owners[last]] = hits["score"][last]
+    def search(self, shelf: _Shelf) -> None:
+        """Take in a shelf's best documents. The likeliest blocks go first, so that their hits rule out the others.
+
+        A few unusual documents would keep a whole block in play. They are set aside and scored together at the end.
+        """
+        queries, set_aside = shelf.statistics.terms(self.seeds), []
+        bounded = [(index.ceilings(*queries), index, block) for index, block in zip(shelf.indexes, shelf.blocks)]
+        for ceilings, index, block in sorted(bounded, key=lambda entry: -entry[0].mean()):
+            seeds, unusual = ceilings.cover(self._floors)
+            set_aside.append(block[unusual])
+            if len(seeds):
+                scores = index.scores(*shelf.statistics.terms(self.seeds.take(seeds)))
+                scores[:, unusual] = 0
+                self._offer(seeds, shelf, block, scores)
+        for block in in_chunks(np.sort(np.concatenate(set_aside)), _DOCS_AT_ONCE):
+            self._offer(np.arange(len(self.seeds)), shelf, block, shelf.index(block).scores(*queries))
 
     def rows(self) -> dict:
         """A row for each seed, with its hits."""
@@ -95,18 +122,41 @@ class _Shortlists:
         seeds = self.seeds
         return {"seed": seeds["row"], "seed_id": seeds["doc_id"], "filled": seeds["length"], "hits": lists}
 
-    def _contenders(self, scores: np.ndarray) -> np.ndarray:
+    def _offer(self, seeds: np.ndarray, shelf: _Shelf, block: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a row of scores for some seeds, of documents that are in the order of their ids."""
+        seed, doc = np.divmod(self._contenders(seeds, scores), len(block))
+        if len(doc) == 0:
+            return
+        owners = np.append(self._owners, seeds[seed])
+        hits = np.append(self._hits, shelf.hits(block[doc], scores[seed, doc]))
+        order = np.lexsort((hits["row"], hits["doc_id"], -hits["score"], owners))
+        places = np.arange(len(order)) - run_starts(owners[order])
+        kept, last = order[places < self._n], order[places == self._n - 1]
+        self._owners, self._hits = owners[kept], hits.take(kept)
+        self._floors[owners[last]] = hits["score"][last]
+
+    def _contenders(self, seeds: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The cells that may get onto a list: a few for each seed, even among thousands of equal scores."""
-        n_seeds, n_docs = scores.shape
+        floors, n_docs = self._floors[seeds], scores.shape[1]
         if n_docs >= (n_runs := 8 * self._n):
             # The n-th highest of the maxima of some disjoint sets is at most the n-th highest of all.
-            maxima = scores[:, : n_docs - n_docs % n_runs].reshape(n_seeds, -1, n_runs).max(axis=1)
-            self._floors = np.maximum(self._floors, np.partition(maxima, -self._n)[:, -self._n])
-        cells = np.flatnonzero(scores >= self._floors[:, None])
-        tied = np.flatnonzero(scores.take(cells) == self._floors[cells // n_docs])
+            maxima = scores[:, : n_docs - n_docs % n_runs].reshape(len(seeds), -1, n_runs).max(axis=1)
+            floors = np.maximum(floors, np.partition(maxima, -self._n)[:, -self._n])
+        cells = np.flatnonzero(scores >= floors[:, None])
+        tied = np.flatnonzero(scores.take(cells) == floors[cells // n_docs])
         return np.delete(cells, tied[np.arange(len(tied)) - run_starts(cells[tied] // n_docs) >= self._n])
 
 
+def _next_load(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
+    """As many of the remaining documents as a shelf holds, in the order of their ids."""
+    load, n_bytes = [], 0
+    for batch in batches:
+        load.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= _SHELF_BYTES:
+            break
+    return pa.concat_batches(load).sort_by([("doc_id", "ascending"), ("row", "ascending")]) if load else None
+
+
 def _seeds_and_others(batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]:
     """The seeds that a task's rows begin with, and the batches of its shard that follow."""
     seeds = []
