@@ -134,7 +134,8 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List where each document holds credentials, without repeating them.
 
     The counts and ``base_sha256`` cover those in plain sight. ``spans`` also has the ones that were found
-    by decoding, whose kinds begin with ``encoded_``.
+    by decoding, whose kinds begin with ``encoded_``. A span is a whole match, so that of an assignment
+    begins at its name.
     """
 
     def listed(findings: Column) -> Column:
@@ -148,7 +149,8 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda finding: finding["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda finding: F.size(finding["layers"]) == 0)
-    return scan_secrets(spread(read_corpus(spark, input_dir).select("doc_id", "text"))).select(
+    docs = spread(read_corpus(spark, input_dir).select("doc_id", "text"))
+    return scan_secrets(docs, whole_matches=True).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(listed(plain), 256).alias("base_sha256"),

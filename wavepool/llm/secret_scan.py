@@ -59,16 +59,18 @@ class _Layer(NamedTuple):
         return _Layer(decoded.text, path, self.starts[decoded.starts], self.ends[decoded.ends - 1])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, the list of each text's findings by start, kind and end.
 
+    The span of an assignment is its value, or with ``whole_matches`` all from its name to the end of that.
+
     A null or empty text has an empty list, and a long one is scanned whole. Each row stands alone, repeated
     or not, so nothing is shuffled. A column of that name is replaced, and an empty table gives no rows.
     """
 
     def scan(block: pa.RecordBatch) -> dict:
         secrets = [[]] * len(block)
-        for row, _, findings in _scan_block(block["text"]):
+        for row, _, findings in _scan_block(block["text"], whole_matches):
             secrets[row] = findings
         return {"secrets": secrets}
 
@@ -96,7 +98,7 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     return changed.withColumns({"text": F.coalesce("n_secrets.text", "text"), "n_secrets": F.col("n_secrets.n")})
 
 
-def find_secrets(text: str) -> list[Finding]:
+def find_secrets(text: str, whole_matches: bool = False) -> list[Finding]:
     """Scan a text and everything that decodes from it, until no layer is new.
 
     Compressed data gives its next passage only when nothing else is waiting, so little of it is ever held.
@@ -130,7 +132,7 @@ def find_secrets(text: str) -> list[Finding]:
             streams.pop()
         elif (identity := _identity(layer)) not in seen:
             seen.add(identity)
-            for kind, start, end in _matches(layer.text):
+            for kind, start, end in _matches(layer.text, whole_matches):
                 found.setdefault((kind, *layer.origin(start, end)), layer.encodings)
             for name, sign, decode in ENCODINGS:
                 for decoded in decode(layer.text) if sign.search(layer.text) else ():
@@ -139,18 +141,20 @@ def find_secrets(text: str) -> list[Finding]:
     return sorted(findings, key=lambda f: (f.start, bool(f.layers), KINDS.index(f.kind), f.end))
 
 
-def _scan_block(texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
+def _scan_block(texts: pa.Array, whole_matches: bool = False) -> Iterator[tuple[int, str, list[Finding]]]:
     """The texts that hold secrets. One linear pass rules out those with nothing to match or decode."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
         text = texts[row].as_py()
-        if findings := find_secrets(text):
+        if findings := find_secrets(text, whole_matches):
             yield row, text, findings
 
 
-def _matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _matches(text: str, whole: bool) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, fewest) in _COMPILED.items():
-        spans = (match.span(pattern.groups) for match in pattern.finditer(text))
-        yield from ((kind, start, end) for start, end in spans if end - start >= fewest)
+        for match in pattern.finditer(text):
+            start, end = match.span(pattern.groups)
+            if end - start >= fewest:
+                yield kind, match.start() if whole else start, end
 
 
 def _identity(layer: _Layer) -> tuple:
