@@ -8,13 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.stata_files import Variable, stata_file
-from tests.support import arrow_table, assert_matches_sql, assert_rows, input_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, input_rows, settings
 from wavepool import streaming
 from wavepool.definitions import sql_definitions
+from wavepool.operators.crosswalk import recode_covered
+from wavepool.operators.joins import BROADCAST_SETTING, Lookup
+from wavepool.plans.crosswalks.reviewed import read_reviewed_crosswalk
+from wavepool.sources.increments import BatchIncrements
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_stream, table_path
 from wavepool.streaming.archive import keep_newest_releases
-from wavepool.streaming.runner import STATE_SETTINGS
+from wavepool.streaming.runner import STATE_SETTINGS, run_to_date
 
 NOON = datetime(2024, 3, 9, 12)
 
@@ -106,6 +110,56 @@ def test_each_answer_is_recoded_once_by_the_crosswalk_of_the_first_run(spark, ro
     assert assert_matches_sql(recoded, sql_definitions()["recoded_responses"], rough_dir)
 
 
+def sex_edits(waves):
+    return [(number, wave, "v1", "1", "sex", "man", False, NOON) for number, wave in enumerate(waves)]
+
+
+def recoded_men(*caseids):
+    return [("W1", caseid, "v1", "1", "sex", "man", "mapped") for caseid in caseids]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "-1"])
+def test_a_batch_meets_one_copy_of_the_mappings_of_its_waves(spark, land, monkeypatch, broadcast_bytes):
+    met = []
+
+    def watched(responses, crosswalk):
+        recoded = recode_covered(responses, crosswalk)
+        met.append((crosswalk.n_rows, "_salt" in recoded._jdf.queryExecution().analyzed().toString()))
+        return recoded
+
+    monkeypatch.setattr(streaming.archive, "recode_covered", watched)
+    land("crosswalk_edits", sex_edits(f"W{number}" for number in range(500)))
+    input_dir = land("responses", [("W1", 1, "v1", "1"), ("W2", 1, "v1", "9"), ("Unknown", 1, "v1", "1")])
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        recoded = streaming.stream_recode_responses(spark, input_dir)
+    assert_rows(recoded, [*recoded_men(1), ("W2", 1, "v1", "9", None, None, "unmapped")])
+    assert met == [(2, False)]
+
+
+def test_a_batch_that_stops_after_writing_is_neither_lost_nor_doubled(spark, land, store, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("made-up stop")
+
+    land("crosswalk_edits", sex_edits(["W1"]))
+    streaming.stream_recode_responses(spark, land("responses", [("W1", 1, "v1", "1")]), store.root)
+    input_dir = land("responses", [("W1", 2, "v1", "1")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
+        patch.setattr(Store, "commit", stop)
+        streaming.stream_recode_responses(spark, input_dir, store.root)
+    assert_rows(BatchIncrements(store, "recoded_responses").rows(), recoded_men(1))
+    assert_rows(streaming.stream_recode_responses(spark, input_dir, store.root), recoded_men(1, 2))
+
+
+def test_recoded_answers_that_were_begun_as_a_file_sink_are_continued(spark, land, store):
+    land("crosswalk_edits", sex_edits(["W1"]))
+    input_dir, name = land("responses", [("W1", 1, "v1", "1")]), "recoded_responses"
+    crosswalk = Lookup.of(read_reviewed_crosswalk(spark, input_dir))
+    begun = recode_covered(read_stream(spark, input_dir, "responses"), crosswalk)
+    run_to_date(begun.writeStream.format("parquet").option("path", store.folder(name)), store, name)
+    land("responses", [("W1", 2, "v1", "1")])
+    assert_rows(streaming.stream_recode_responses(spark, input_dir, store.root), recoded_men(1, 2))
+
+
 def test_the_register_tracks_the_newest_version_readable_or_not(spark, land, store, stopped_run):
     job, whole = streaming.stream_wave_file_arrivals, stata_file([Variable("v", "b", [1, 2, 3])])
     input_dir = land("wave_files", [("A/A_v1-10-0.dta", NOON, b""), ("B/B_v1-0-0.dta", NOON, whole)])

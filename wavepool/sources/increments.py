@@ -1,9 +1,13 @@
-"""A stored table that grows wave by wave."""
+"""Stored tables that grow wave by wave, or batch by batch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from wavepool.sources import filesystem
 from wavepool.sources.store import Store
 
+_BATCH_MARKER = "_BATCH"
+
 
 class WaveIncrements:
     """Each run adds a folder with ``rows`` and the record of their finished ``waves``.
@@ -52,3 +56,32 @@ class WaveIncrements:
     def _read(self, part: str, schema: str | None, increments: list[str]) -> DataFrame:
         paths = [f"{increment}/{part}" for increment in increments]
         return self.store.spark.read.load(paths, "parquet", schema)
+
+
+class BatchIncrements:
+    """Each batch of a stream adds a folder with its rows and its number.
+
+    Both come into force together, when the folder is marked complete. So a batch that is delivered again
+    after a stop is written only if it was not finished. The schema may be left out once there is a batch.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType | str | None = None):
+        self.store = store
+        self.name = name
+        self.schema = schema
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is finished. Batches come in order."""
+        last = self.store.current(self.name)
+        return last is not None and batch_id <= int(filesystem.read_marker(self.store.spark, f"{last}/{_BATCH_MARKER}"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of the next batch."""
+        increment = self.store.next_version(self.name)
+        self.store.fill(increment, rows)
+        filesystem.create_marker(self.store.spark, f"{increment}/{_BATCH_MARKER}", str(batch_id))
+        self.store.commit(increment)
+
+    def rows(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.store.spark.read.load(self.store.history(self.name), "parquet", self.schema)

@@ -1,13 +1,16 @@
 """Following the archive as variable lists, answers and wave files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wavepool.keys import VARIABLE
+from wavepool.keys import VARIABLE, WAVE
 from wavepool.operators.crosswalk import recode_covered
 from wavepool.operators.joins import Lookup
+from wavepool.operators.selection import selected_waves
 from wavepool.plans.crosswalks.reviewed import read_reviewed_crosswalk
 from wavepool.sources import filesystem
 from wavepool.sources.file_register import FileRegister
+from wavepool.sources.increments import BatchIncrements
 from wavepool.sources.store import Store
 from wavepool.sources.tables import read_stream, table_path
 from wavepool.sources.variable_list import VariableList
@@ -72,12 +75,30 @@ def append_recoded(responses: DataFrame, store: Store, crosswalk: DataFrame) ->
 
     The first run stores the crosswalk and later runs use that copy, so that the whole table is
     recoded alike. To apply newer edits, start over in a new store.
+
+    A batch meets only the mappings of its own waves, so what it moves does not grow with the crosswalk.
     """
-    fixed = Lookup.of(store.write_once("recoded_responses_crosswalk", crosswalk))
-    recoded = recode_covered(responses, fixed)
-    folder = store.folder("recoded_responses")
-    run_to_date(recoded.writeStream.format("parquet").option("path", folder), store, "recoded_responses")
-    return store.spark.read.schema(recoded.schema).parquet(folder)
+    name = "recoded_responses"
+    fixed = store.write_once(f"{name}_crosswalk", crosswalk)
+    if filesystem.exists(store.spark, f"{store.folder(name)}/_spark_metadata"):
+        return _continue_file_sink(recode_covered(responses, Lookup.of(fixed)), store, name)
+    added = fixed.select("target_var", "target_value", "status")
+    recoded = BatchIncrements(store, name, StructType([*responses.schema, *added.schema]))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not recoded.has(batch_id):
+            whole = Store(batch.sparkSession, store.root).read_or_empty(f"{name}_crosswalk", fixed.schema)
+            needed = Lookup.of(selected_waves(batch)).join_onto(whole, WAVE, "left_semi")
+            recoded.append(recode_covered(batch, Lookup.of(needed)), batch_id)
+
+    run_to_date(responses.writeStream.foreachBatch(append), store, name)
+    return recoded.rows()
+
+
+def _continue_file_sink(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """A table that was begun as Spark's file sink stays one, as only that knows which batches it holds."""
+    run_to_date(rows.writeStream.format("parquet").option("path", store.folder(name)), store, name)
+    return store.spark.read.schema(rows.schema).parquet(store.folder(name))
 
 
 def keep_file_register(files: DataFrame, store: Store) -> DataFrame:
