@@ -181,6 +181,23 @@ def test_a_selection_of_too_many_waves_for_a_literal_still_skips_the_others(spar
     assert_rows(shares, [(wave, None, 5.0, 100, 1.0, 1.0) for wave in ("00", "03", "06")])
 
 
+@pytest.mark.parametrize("ingest", [files.ingest_labelled_files, files.sync_wave_archive])
+def test_very_many_small_waves_share_their_files(spark, tmp_path, monkeypatch, ingest):
+    monkeypatch.setattr(waves_module, "MAX_LITERAL_WAVES", 2)
+    content, waves = stata_file([Variable("v1", "b", [5])]), [f"W{number}" for number in range(300)]
+    downloads = [(f"{wave}/{wave}_v1-0-0.dta", None, content) for wave in waves]
+    archive_dir = str(tmp_path / "archive")
+    ingest(spark, write_inputs(tmp_path / "downloads", wave_files=downloads), archive_dir)
+    responses = read_table(spark, archive_dir, "responses")
+    assert len(responses.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert_rows(responses, [(wave, 1, "v1", "5") for wave in waves])
+
+
+def test_very_many_waves_get_a_folder_each_only_if_they_are_large():
+    assert waves_module.wave_partitions(30_000, 30_000 * (20 << 20)) == ("archive_id",)
+    assert waves_module.wave_partitions(30_000, 30_000 * (20 << 10)) == ()
+
+
 def test_literal_filters_keep_names_of_any_spelling(spark):
     names = [("it's",), ("back\\slash",), ("${env:HOME}",), ("żółć",), ("",), ("unwanted",)]
     table = spark.createDataFrame(names, "var_name string")

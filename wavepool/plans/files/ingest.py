@@ -1,6 +1,7 @@
 """Jobs that turn the download folder into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavepool.keys import VARIABLE
 from wavepool.operators.waves import attach_wave_metadata, wave_partitions
@@ -32,11 +33,12 @@ def ingest_labelled_files(
 
     Returns the stored ``responses``. A file that cannot be read goes to ``unreadable_files`` with
     the reason, and no older version stands in for it. The answers are stored in order of wave and
-    variable, and very many waves in a partition each, so that later jobs can skip what they do not need.
+    variable, and very many large waves in a partition each, so that later jobs can skip what they do not need.
     """
     parts = split_files(current_files(read_wave_files(spark, input_dir), "dta"))
+    n_waves, n_bytes = parts.agg(F.count_if(F.col("n_respondents") > 0), F.sum("n_bytes")).first()
     return Store(spark, output_dir).write_all(
-        {"responses": wave_partitions(parts.where("n_respondents > 0").count())},
+        {"responses": wave_partitions(n_waves, n_bytes or 0)},
         responses=labelled_responses(parts).sortWithinPartitions(*VARIABLE, "caseid"),
         var_dictionary=embedded_dictionary(parts),
         value_labels=embedded_value_labels(parts),
