@@ -118,6 +118,23 @@ def test_only_selected_columns_of_selected_waves_are_read_from_any_storage(spark
     assert_rows(wide_waves.wide_responses(waves, selection), expected)
 
 
+def test_each_job_of_scans_is_sent_only_the_variables_of_its_waves(spark, tmp_path, monkeypatch):
+    for wave, value in {"A": 1, "B": "1", "C": True}.items():
+        pq.write_to_dataset(pa.table({"v1": [value], "v2": [value]}), tmp_path / wave)
+    sent, join_onto = [], Lookup.join_onto
+
+    def watched(lookup, facts, on, how="inner"):
+        if "caseid" in facts.columns:
+            sent.append(lookup.table.count())
+        return join_onto(lookup, facts, on, how)
+
+    monkeypatch.setattr(wide_waves, "SCANS_PER_JOB", 1)
+    monkeypatch.setattr(Lookup, "join_onto", watched)
+    responses = all_responses(wide_waves.read_waves(spark, str(tmp_path)))
+    assert_rows(responses, [(wave, 1, name, "1") for wave in "ABC" for name in ("v1", "v2")])
+    assert sent == [2, 2, 2]
+
+
 def test_case_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     (tmp_path / "W").mkdir()
     for name, numbers in (("a b", range(1, 700)), ("a!", range(0)), ("a#", range(700, 2001))):
