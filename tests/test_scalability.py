@@ -14,9 +14,10 @@ from wavepool.keys import CELL
 from wavepool.operators import waves as waves_module
 from wavepool.operators.codebook import blank_crosswalk, value_frequencies
 from wavepool.operators.joins import BROADCAST_SETTING, Lookup
-from wavepool.operators.reshape import to_wide
+from wavepool.operators.reshape import attach_respondents, to_wide
 from wavepool.operators.weighting import rescale_weights
 from wavepool.plans import battery, crosswalks, files, monthly, scale
+from wavepool.plans.analysis import question_series
 from wavepool.plans.scale.pooling import store_harmonized_scale
 from wavepool.sources import store as store_module
 from wavepool.sources.archives import Archive
@@ -211,6 +212,47 @@ def test_a_small_part_of_a_large_lookup_is_broadcast(spark):
         assert "SortMergeJoin" not in executed_plan(part.join_onto(spark.range(9), ["id"]))
 
 
+def test_a_large_catalogue_costs_the_answers_of_a_series_no_shuffle_by_variable(spark, tmp_path, monkeypatch):
+    waves = [f"W{number}" for number in range(500)]
+    input_dir = write_inputs(
+        tmp_path,
+        survey_waves=[(wave, "core") for wave in waves],
+        var_dictionary=[(wave, "v1", "Mood", 1) for wave in waves],
+        value_labels=[(wave, "v1", "1", "Good") for wave in waves],
+        responses=[("W1", caseid, "v1", code) for caseid, code in enumerate("1112")],
+    )
+    plans, weighted_codes = [], question_series._weighted_codes
+
+    def watched(*inputs):
+        codes = weighted_codes(*inputs)
+        plans.append(executed_plan(codes))
+        return codes
+
+    monkeypatch.setattr(question_series, "_weighted_codes", watched)
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        series = question_series.repeated_question_series(spark, input_dir)
+    assert_rows(series.select("archive_id", "answer", "n", "share"), [("W1", "good", 3, 0.75), ("W1", "2", 1, 0.25)])
+    (plan,) = plans
+    assert not re.search(r"hashpartitioning\(xxhash64\(archive_id#\d+, var_name", plan)
+
+
+def test_answers_find_their_respondents_whatever_the_case_numbers(spark):
+    caseids = [-(2**63), -257, -1, 0, 1, 3, 255, 256, 2**63 - 1]
+    keys = [(wave, caseid) for wave in "AB" for caseid in caseids]
+    answers = spark.createDataFrame(keys * 2, "archive_id string, caseid bigint")
+    known = [("A", caseid, f"c{caseid}" if caseid else None) for caseid in [*caseids, 7] if caseid != 1]
+    respondents = spark.createDataFrame(known, "archive_id string, caseid bigint, country string")
+    expected = answers.join(respondents, answers.columns, "left").collect()
+    assert_rows(attach_respondents(answers, respondents), expected)
+
+
+def test_the_answers_of_neighbours_stay_together_when_respondents_are_attached(spark):
+    answers = spark.range(20_000).selectExpr("string(id div 200) archive_id", "id % 200 caseid")
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.shuffle.partitions": "32"}):
+        attached = attach_respondents(answers, answers.withColumn("weight", F.col("caseid") + 1))
+        assert len(attached.groupBy("archive_id", F.spark_partition_id()).sum("weight").collect()) == 100
+
+
 def test_a_job_survives_tasks_that_fail_halfway(spark, rough_dir, store):
     def fail_at_first(batches):
         yield from batches

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from wavepool.functions.search import contains_any
 from wavepool.functions.weights import impute_weight
-from wavepool.keys import CELL, CODE, RESPONDENT, VARIABLE
+from wavepool.keys import CELL, CODE, VARIABLE, WAVE
 from wavepool.operators.catalog import recurring_variables
 from wavepool.operators.crosswalk import attach_targets, restrict_to_variables
 from wavepool.operators.joins import Lookup, join_by_hash
-from wavepool.operators.reshape import drop_system_missing, to_wide
-from wavepool.operators.selection import find_candidates, first_match_per_wave, restrict_to_selected_waves
+from wavepool.operators.reshape import attach_respondents, drop_system_missing, to_wide
+from wavepool.operators.selection import (
+    find_candidates,
+    first_match_per_wave,
+    restrict_to_selected_waves,
+    selected_waves,
+)
 from wavepool.operators.waves import attach_wave_metadata
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import ScaleQuestion
@@ -33,7 +38,8 @@ def repeated_question_series(
     archive, scale = Archive.from_tables(spark, input_dir), ScaleQuestion.load(spark, input_dir, study)
     waves = read_wave_details(spark, input_dir, "programme", "year", "mid_survey")
     labelled = archive.value_labels.select(*VARIABLE).distinct()
-    sources = Lookup.of(join_by_hash(recurring_variables(archive.dictionary, waves), labelled, VARIABLE, "left_semi"))
+    coded = Lookup.of(join_by_hash(recurring_variables(archive.dictionary, waves), labelled, VARIABLE, "left_semi"))
+    sources = _in_answered_waves(archive, coded)
     chosen = first_match_per_wave(find_candidates(archive.dictionary, {role: scale.roles[role] for role in _ROLES}))
     codes = _weighted_codes(archive, sources, Lookup.of(restrict_to_selected_waves(chosen, sources.table)))
 
@@ -52,10 +58,16 @@ def repeated_question_series(
     return Store(spark, output_dir).write("repeated_question_series", series)
 
 
+def _in_answered_waves(archive: Archive, variables: Lookup) -> Lookup:
+    """A catalogue can be too large to broadcast, and would then cost every answer a shuffle by variable."""
+    answered = Lookup.of(selected_waves(archive.responses_to(variables)))
+    return Lookup.of(answered.join_onto(variables.table, WAVE, "left_semi"))
+
+
 def _weighted_codes(archive: Archive, sources: Lookup, roles: Lookup) -> DataFrame:
     """The count and weight of each code by country. Texts are attached only to these sums."""
     respondents = to_wide(attach_targets(drop_system_missing(archive.responses_to(roles)), roles), roles=_ROLES)
     given = restrict_to_variables(drop_system_missing(archive.responses_to(sources)), sources)
     weight = impute_weight(F.col("weight"))
-    counted = given.join(respondents, list(RESPONDENT), "left").where(weight > 0)
+    counted = attach_respondents(given, respondents).where(weight > 0)
     return counted.groupBy(*CODE, "country").agg(F.count("*").alias("n"), F.sum(weight).alias("mass"))
