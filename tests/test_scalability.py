@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.stata_files import Variable, stata_file
-from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, settings, write_inputs
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, input_rows, settings, write_inputs
+from wavepool import session as session_module
 from wavepool.definitions import sql_definitions
 from wavepool.keys import CELL
 from wavepool.operators import waves as waves_module
@@ -17,7 +18,7 @@ from wavepool.operators.joins import BROADCAST_SETTING, Lookup
 from wavepool.operators.reshape import attach_respondents, to_wide
 from wavepool.operators.weighting import rescale_weights
 from wavepool.plans import battery, crosswalks, files, monthly, scale
-from wavepool.plans.analysis import question_series
+from wavepool.plans.analysis import merged_file, question_series
 from wavepool.plans.scale.pooling import store_harmonized_scale
 from wavepool.sources import store as store_module
 from wavepool.sources.archives import Archive
@@ -236,6 +237,37 @@ def test_a_large_catalogue_costs_the_answers_of_a_series_no_shuffle_by_variable(
     assert not re.search(r"hashpartitioning\(xxhash64\(archive_id#\d+, var_name", plan)
 
 
+def test_a_series_shuffles_only_the_labels_of_its_sources(spark, tmp_path, monkeypatch):
+    # Made up for the test: the question recurs only in waves without answers, one of them without labels too.
+    waves = [f"W{number}" for number in range(50)]
+    variables = [(wave, "v1", "Mood", 1) for wave in waves]
+    input_dir = write_inputs(
+        tmp_path,
+        survey_waves=[(wave, "core") for wave in waves],
+        var_dictionary=[*variables, variables[1], ("W1", "v2", None, 2), *((w, "v3", "Pet", 3) for w in waves[:2])],
+        value_labels=[
+            *((wave, "v1", "1", "Good") for wave in waves[1:]),
+            *(("W1", name, "1", "Cat") for name in ("v2", "v3", None)),
+        ],
+        responses=[
+            *(("W1", caseid, "v1", code) for caseid, code in [(0, "1"), (0, "1"), (1, "2"), (2, None), (None, "1")]),
+            *(("W1", 0, name, "1") for name in ("v2", "v3", None)),
+        ],
+    )
+    n_labels, join_by_hash = [], question_series.join_by_hash
+
+    def watched(left, right, *how):
+        if "value_label" in right.columns:
+            n_labels.append(right.count())
+        return join_by_hash(left, right, *how)
+
+    monkeypatch.setattr(question_series, "join_by_hash", watched)
+    series = question_series.repeated_question_series(spark, input_dir)
+    expected = [("mood", "good", 3, 0.75), ("mood", "2", 1, 0.25), ("pet", "cat", 1, 1.0)]
+    assert_rows(series.select("question", "answer", "n", "share"), expected)
+    assert n_labels == [2]
+
+
 def test_answers_find_their_respondents_whatever_the_case_numbers(spark):
     caseids = [-(2**63), -257, -1, 0, 1, 3, 255, 256, 2**63 - 1]
     keys = [(wave, caseid) for wave in "AB" for caseid in caseids]

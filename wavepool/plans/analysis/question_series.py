Shuffle only the metadata that repeated_question_series uses

Symptom: repeated_question_series shuffled 269 MB to read 35 MB of tables.
Evidence: All value labels (44 MB) and all variables of the dictionary (65 MB) were shuffled before they were narrowed to the waves with answers. Question totals took another shuffle and a broadcast that grew with the archive.
Fix: Variables and labels are narrowed to the answered waves before their shuffles, while a question still recurs by the whole dictionary. Shares are summed in the partitions that already hold a question's answers.
Effect: at 1 GB of input CPU 1299 -> 1070 s, shuffle 3.37 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.01 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 333 -> 162 MB; at 6 GB of input CPU 4544 -> 4053 s, shuffle 23.44 -> 13.34 GB, spill 0.12 -> 0.12 GB, read 5.75 -> 5.74 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 1276 -> 1054 s, shuffle 3.53 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.01 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 342 -> 196 MB.

@@ -1,6 +1,6 @@
 """Time series of all repeated questions at once, without a crosswalk for any of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wavepool.functions.search import contains_any
@@ -19,7 +19,6 @@ from wavepool.operators.selection import (
 from wavepool.operators.waves import attach_wave_metadata
 from wavepool.plans.inputs import read_wave_details
 from wavepool.plans.scale.question import ScaleQuestion
-from wavepool.runtime import checkpoint
 from wavepool.sources.archives import Archive
 from wavepool.sources.store import Store
 from wavepool.study import DEFAULT_STUDY, Study
@@ -37,29 +36,31 @@ def repeated_question_series(
     """
     archive, scale = Archive.from_tables(spark, input_dir), ScaleQuestion.load(spark, input_dir, study)
     waves = read_wave_details(spark, input_dir, "programme", "year", "mid_survey")
-    labelled = archive.value_labels.select(*VARIABLE).distinct()
-    coded = Lookup.of(join_by_hash(recurring_variables(archive.dictionary, waves), labelled, VARIABLE, "left_semi"))
-    sources = _in_answered_waves(archive, coded)
+    coded = _in_answered_waves(archive, Lookup.of(archive.value_labels.select(*VARIABLE).distinct()))
+    sources = Lookup.of(recurring_variables(archive.dictionary, waves, among=coded))
     chosen = first_match_per_wave(find_candidates(archive.dictionary, {role: scale.roles[role] for role in _ROLES}))
     codes = _weighted_codes(archive, sources, Lookup.of(restrict_to_selected_waves(chosen, sources.table)))
 
     label, asked = F.col("value_label"), (*CELL, "question")
-    answers = checkpoint(
-        sources.join_onto(join_by_hash(codes, archive.value_labels, CODE, "left"), VARIABLE)
+    labels = restrict_to_variables(archive.value_labels, sources)
+    # A question has a row for each code here and not for each respondent, so one shuffle serves both sums.
+    answers = (
+        sources.join_onto(join_by_hash(codes, labels, CODE, "left"), VARIABLE)
         .where(label.isNull() | ~contains_any(label, study.nonresponse_markers))
-        .groupBy(*asked, F.coalesce(F.trim(F.lower(label)), "value_code").alias("answer"))
+        .select(*asked, F.coalesce(F.trim(F.lower(label)), "value_code").alias("answer"), "n", "mass")
+        .repartition(*asked)
+        .groupBy(*asked, "answer")
         .agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"))
+        .withColumn("share", F.col("mass") / F.sum("mass").over(Window.partitionBy(*asked)))
     )
-    totals = Lookup.of(answers.groupBy(*asked).agg(F.sum("mass").alias("total")))
-    share = (F.col("mass") / F.col("total")).alias("share")
-    series = attach_wave_metadata(totals.join_onto(answers, asked), waves).select(
-        "programme", "question", "archive_id", "year", "mid_survey", "country", "answer", "n", share
+    series = attach_wave_metadata(answers, waves).select(
+        "programme", "question", "archive_id", "year", "mid_survey", "country", "answer", "n", "share"
     )
     return Store(spark, output_dir).write("repeated_question_series", series)
 
 
 def _in_answered_waves(archive: Archive, variables: Lookup) -> Lookup:
-    """A catalogue can be too large to broadcast, and would then cost every answer a shuffle by variable."""
+    """A catalogue also describes waves without answers, whose variables need not be shuffled or joined."""
     answered = Lookup.of(selected_waves(archive.responses_to(variables)))
     return Lookup.of(answered.join_onto(variables.table, WAVE, "left_semi"))
 
